@@ -1,0 +1,58 @@
+"""What a family of listing sites looks like: its URLs, its markup and its wording."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Site:
+    """Everything that discovery and extraction need to know about a site."""
+
+    # URL paths that stand between the host and the place.
+    listing_paths: tuple[str, ...]
+    # Offer type by URL fragment; the first fragment found decides.
+    type_markers: Mapping[str, str]
+    # Query parameter that asks for the largest result page.
+    page_size_parameter: str
+    # Pattern whose group is the number of result pages.
+    page_count_pattern: str
+    # Id of the div that links to nearby listings.
+    links_id: str
+    # An article is a card if its id starts with this; the rest of the id is the advert's.
+    card_id_prefix: str
+    title_class: str
+    params_class: str
+    footer_class: str
+    # The words before the place, by offer type.
+    place_phrases: Mapping[str, str]
+    # A number is a room count if one of these characters starts the word after it.
+    room_initials: str
+    currency: str
+    area_unit: str
+    price_on_request: str
+
+
+POLISH_FLATS = Site(
+    listing_paths=("wynajem/mieszkanie/", "sprzedaz/mieszkanie/", "sprzedaz/nowe-mieszkanie/"),
+    type_markers={
+        "wynajem": "rent",
+        "sprzedaz/mieszkanie": "sell",
+        "sprzedaz/nowe-mieszkanie": "sell_new",
+    },
+    page_size_parameter="nrAdsPerPage=72",
+    page_count_pattern='"page_count":"([0-9]+)"',
+    links_id="locationLinks",
+    card_id_prefix="offer-item-ad_id",
+    title_class="offer-item-title",
+    params_class="params",
+    footer_class="offer-item-details-bottom",
+    place_phrases={
+        "rent": "Mieszkanie na wynajem: ",
+        "sell": "Mieszkanie na sprzedaż: ",
+        "sell_new": "Mieszkanie na sprzedaż: ",
+    },
+    room_initials="pokjeó|",
+    currency="zł",
+    area_unit=" m²",
+    price_on_request="Zapytaj o cenę",
+)
