@@ -15,7 +15,8 @@ NAME_PATTERN = r"(?s)(.+)_([0-9]{4}_[0-9]{2}_[0-9]{2})\.csv"
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"\A(?:{_FIELD},){{{len(STAGING) - 1}}}{_FIELD}\z"
-_CSV_OPTIONS = {"escape": '"'}
+# Only a quote escapes a quote; left unset, the second option gives that role to NUL as well.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def snapshot_name(source: Column | str = "source", day: Column | str = "ds") -> Column:

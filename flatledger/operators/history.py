@@ -25,21 +25,28 @@ _ATTRIBUTES = [name for name in HISTORY.names if name in OFFER.names]
 
 
 def match_current(day: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per offer of a day, with ``sk_offer`` and ``old_price`` of its current version."""
-    current = current_versions(history).selectExpr(OFFER_ID, "sk_offer", "price AS old_price")
-    return daily_winners(day).join(current, OFFER_ID, "left")
+    """One row per offer of a day, with its current version and the ``etl_action`` that follows.
+
+    The action is ``insert``, ``update`` (same price), ``SCD2`` (new price) or null (no effect).
+    """
+    current = current_versions(history).selectExpr(
+        OFFER_ID, "sk_offer", "price AS old_price", "offer_last_seen"
+    )
+    action = """CASE WHEN sk_offer IS NULL THEN 'insert'
+                     WHEN price = old_price THEN 'update'
+                     WHEN price != old_price THEN 'SCD2' END"""
+    return daily_winners(day).join(current, OFFER_ID, "left").withColumn("etl_action", F.expr(action))
 
 
 def classify_changes(day: DataFrame, history: DataFrame) -> DataFrame:
-    """What merging a day would do to each offer: ``insert``, ``update``, ``SCD2`` or nothing."""
-    return match_current(day, history).selectExpr(
-        "sk_offer",
-        *_ATTRIBUTES,
-        """CASE WHEN sk_offer IS NULL THEN 'insert'
-                WHEN price = old_price THEN 'update'
-                WHEN price != old_price THEN 'SCD2' END AS etl_action""",
-        "ds",
-    )
+    """A day's working set: ``match_current`` in the column order of the history."""
+    return match_current(day, history).selectExpr("sk_offer", *_ATTRIBUTES, "etl_action", "ds")
+
+
+def merge_effects(sightings: DataFrame, history: DataFrame) -> DataFrame:
+    """The versions that a merge would write, with the ``effect`` that it has on each."""
+    periods = _with_new_keys(_price_periods(history, sightings), greatest_key(history))
+    return _apply_periods(history, sightings, periods).where("effect IS NOT NULL")
 
 
 def greatest_key(history: DataFrame) -> Column:
@@ -62,7 +69,13 @@ def merge_sightings(
     """
     last_key = greatest_key(history) if last_key is None else last_key
     periods = _with_new_keys(_price_periods(history, sightings), last_key)
-    return _apply_periods(history, sightings, periods)
+    return _apply_periods(history, sightings, periods).drop("effect")
+
+
+def implied_sightings(history: DataFrame) -> DataFrame:
+    """The sightings that versions vouch for, their first and last day, with no ``source``."""
+    ends = F.expr("explode(array_distinct(array(price_start, offer_last_seen)))")
+    return conform(history.withColumn("ds", ends), STAGING)
 
 
 def overtaken_offers(history: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -101,8 +114,7 @@ def merge_out_of_order(
     untouched = marked.where("since IS NULL").drop("since")
     outdated = marked.where("since IS NOT NULL")
     replayed = join_lookup(merged_before, overtaken, [OFFER_ID]).where("ds >= since").drop("since")
-    period_ends = outdated.withColumn("ds", F.expr("explode(array(price_start, offer_last_seen))"))
-    sightings = sightings.unionByName(replayed).unionByName(conform(period_ends, STAGING))
+    sightings = sightings.unionByName(replayed).unionByName(implied_sightings(outdated))
 
     old_keys = outdated.groupBy(OFFER_ID, F.expr("price_start AS opened_on")).agg(
         F.max("sk_offer").alias("old_key")
@@ -115,7 +127,7 @@ def merge_out_of_order(
         .join(old_keys, [OFFER_ID, "opened_on"], "left")
         .withColumn("new_key", F.when(keeps_key, F.col("old_key")).otherwise(F.col("new_key")))
     )
-    return _apply_periods(untouched, sightings, periods)
+    return _apply_periods(untouched, sightings, periods).drop("effect")
 
 
 def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -199,6 +211,8 @@ def _apply_periods(history: DataFrame, sightings: DataFrame, periods: DataFrame)
     periods = periods.withColumnRenamed(OFFER_ID, "period_of")
     belongs = F.expr(f"{OFFER_ID} = period_of AND sk_offer <=> matched_key")
     opens, last_seen = "opened_on IS NOT NULL", "coalesce(last_seen, offer_last_seen)"
+    effect = f"""CASE WHEN is_repricing THEN 'opened' WHEN {opens} THEN 'inserted'
+                      WHEN is_closed THEN 'closed' WHEN last_seen IS NOT NULL THEN 'extended' END"""
     return (
         templates.join(periods, belongs, "left")
         .where("sk_offer IS NOT NULL OR period_of IS NOT NULL")
@@ -215,5 +229,5 @@ def _apply_periods(history: DataFrame, sightings: DataFrame, periods: DataFrame)
                 ),
             }
         )
-        .selectExpr(*HISTORY.names)
+        .selectExpr(*HISTORY.names, f"{effect} AS effect")
     )

@@ -42,6 +42,13 @@ def in_segment(history: DataFrame, segment: Segment) -> DataFrame:
     )
 
 
+def with_seen_months(history: DataFrame) -> DataFrame:
+    """Add the month numbers of the first and the last sighting."""
+    return history.withColumns(
+        {f"month_{end}_seen": F.month(f"offer_{end}_seen") for end in ("first", "last")}
+    )
+
+
 def seen_in_month(history: DataFrame, month: int, year: int | None = None) -> DataFrame:
     """The versions that had begun by the end of a month and were still seen in or after it.
 
@@ -51,9 +58,8 @@ def seen_in_month(history: DataFrame, month: int, year: int | None = None) -> Da
     if not 1 <= month <= 12:
         raise ValueError(f"month must be between 1 and 12, not {month}")
     if year is None:
-        return history.where(
-            f"month(offer_first_seen) <= {month} AND month(price_start) <= {month} "
-            f"AND month(offer_last_seen) >= {month}"
+        return with_seen_months(history).where(
+            f"greatest(month_first_seen, month(price_start)) <= {month} AND month_last_seen >= {month}"
         )
     first, last = dt.date(year, month, 1), dt.date(year, month, calendar.monthrange(year, month)[1])
     return history.where(
@@ -82,11 +88,18 @@ def price_stats(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def reported_offers(
+    history: DataFrame, month: int, year: int | None = None, segment: Segment = CLASSIC_RENTS
+) -> DataFrame:
+    """The segment's offers of a month, each at the last price that it had by then."""
+    return last_prices(seen_in_month(in_segment(history, segment), month, year))
+
+
 def monthly_price_report(
     history: DataFrame, month: int, year: int | None = None, segment: Segment = CLASSIC_RENTS
 ) -> DataFrame:
     """Statistics of each offer's last price in one month, by city and area band."""
-    offers = last_prices(seen_in_month(in_segment(history, segment), month, year))
+    offers = reported_offers(history, month, year, segment)
     return price_stats(with_area_band(offers, segment.area_edges), ["city", "area_category"])
 
 

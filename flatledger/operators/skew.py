@@ -121,11 +121,11 @@ def with_previous(
     and only the last row of each is passed on to the next.
     """
     value = F.struct(*columns)
-    window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    window = Window.partitionBy("_place").orderBy(*order)
     return (
         _with_carry(rows, keys, F.max_by(value, F.struct(*order)), F.last)
         .withColumn("previous", F.coalesce(F.lag(value).over(window), "_carry"))
-        .drop("_carry")
+        .drop("_carry", "_place")
     )
 
 
@@ -137,24 +137,26 @@ def with_running_total(
     ``rows`` has a column ``BLOCK`` that never falls along ``order``. Blocks are sorted apart,
     and only the total of each is passed on to the next.
     """
-    window = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    window = Window.partitionBy("_place").orderBy(*order)
     in_block = F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0))
     return (
         _with_carry(rows, keys, F.sum(value), F.sum)
         .withColumn(name, in_block + F.zeroifnull("_carry"))
-        .drop("_carry")
+        .drop("_carry", "_place")
     )
 
 
 def _with_carry(
     rows: DataFrame, keys: Sequence[str], summary: Column, combine: Callable[[str], Column]
 ) -> DataFrame:
-    """Add ``_carry``: the combined summaries of the group's earlier blocks."""
+    """Add ``_place``, the group and block, and ``_carry``, the earlier blocks' summaries combined."""
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    # Unlike plain columns, structs that hold nulls can be equal.
+    place = F.struct(*keys, BLOCK)
     carries = (
         rows.where(F.isnotnull(BLOCK))
         .groupBy(*keys, BLOCK)
         .agg(summary.alias("_summary"))
-        .select(*keys, BLOCK, combine("_summary").over(earlier).alias("_carry"))
+        .select(place.alias("_place"), combine("_summary").over(earlier).alias("_carry"))
     )
-    return rows.join(carries, [*keys, BLOCK], "left")
+    return rows.withColumn("_place", place).join(carries, "_place", "left")

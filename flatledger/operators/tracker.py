@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatledger.schemas import TRACKER
+
 SOURCE_DAY = ["source", "ds"]
 # The tracker names a source by its staging table.
 TABLE_PREFIX = "stg_"
@@ -36,9 +38,10 @@ def day_states(tracker: DataFrame) -> DataFrame:
     )
 
 
-def staged_days(tracker: DataFrame) -> DataFrame:
-    """The days logged as staged."""
-    return with_source(tracker).where("stg_loaded").select(*SOURCE_DAY).distinct()
+def condensed(tracker: DataFrame) -> DataFrame:
+    """The tracker in its own columns, but with a single row per source and day."""
+    states = day_states(tracker).withColumn("source", F.expr(f"'{TABLE_PREFIX}' || source"))
+    return states.toDF(*TRACKER.names)
 
 
 def merged_days(tracker: DataFrame) -> DataFrame:
@@ -51,11 +54,6 @@ def unstaged_days(days: DataFrame, tracker: DataFrame) -> DataFrame:
     return days.join(with_source(tracker).where("stg_loaded"), SOURCE_DAY, "left_anti")
 
 
-def high_water_marks(tracker: DataFrame) -> DataFrame:
-    """Each source's latest merged day."""
-    return _with_mark(day_states(tracker)).select("source", "high_water_mark").distinct()
-
-
 def pending_days(tracker: DataFrame) -> DataFrame:
     """Staged days that are later than their source's high-water mark, and so can be merged."""
     return _in_state(tracker, "pending")
@@ -99,6 +97,14 @@ def load_status(tracker: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
+def backlog(status: DataFrame) -> DataFrame:
+    """From ``load_status``, each source's high-water mark and the days and rows beyond it."""
+    return status.groupBy("source", "high_water_mark").agg(
+        F.expr("count_if(state = 'pending') AS n_pending_days"),
+        F.expr("sum(IF(state = 'pending', n_rows, 0)) AS n_pending_rows"),
+    )
+
+
 def classify_arrivals(announcements: DataFrame, earlier_days: DataFrame) -> DataFrame:
     """Decide for each newly announced day whether it comes in time.
 

@@ -7,14 +7,34 @@ Beside the functions lie ``.sql`` files that state the same results plainly, in
 dialect and without regard to scale. The tests compare the two.
 """
 
+import inspect
+import pkgutil
 import re
-from functools import cache
+from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's subpackages, by name."""
+    names = (module.name for module in pkgutil.walk_packages(__path__, f"{__name__}."))
+    modules = [import_module(name) for name in names if name != f"{__name__}.inputs"]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_files() -> dict[str, Path]:
+    """The SQL files by name."""
+    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+
 
-@cache
 def plain_sql(name: str) -> str:
     """The statement in ``<name>.sql``, where ``${other}`` stands for another file's result."""
-    (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
-    statement = path.read_text(encoding="utf-8")
+    statement = sql_files()[name].read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{plain_sql(other[1])})", statement)

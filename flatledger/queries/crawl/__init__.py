@@ -41,19 +41,19 @@ def page_budget(spark: SparkSession, data_dir: str, budget: int = 3) -> DataFram
 
 def offer_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every advert card with its raw texts, for diagnosing changes to a site."""
-    return _cards(spark, data_dir).select(*CARD_KEY, *pages.CARD.names).drop("repairs")
+    return inputs.cards(spark, data_dir).select(*CARD_KEY, *pages.CARD.names).drop("repairs")
 
 
 def card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's rooms, price and area, or the reason why it has none."""
     numbers = (f"IF(status = 'ok', {name}, NULL) AS {name}" for name in ("no_rooms", "price", "area"))
-    return extraction.with_numbers(_cards(spark, data_dir)).selectExpr(*CARD_KEY, "status", *numbers)
+    return extraction.with_numbers(inputs.cards(spark, data_dir)).selectExpr(*CARD_KEY, "status", *numbers)
 
 
 def location_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's place as province, county, city, district and neighbourhood."""
     places = ("offer_location_raw", "province", "county", "city", "district", "neighbourhood")
-    located = extraction.with_location(_cards(spark, data_dir))
+    located = extraction.with_location(inputs.cards(spark, data_dir))
     return located.select(*CARD_KEY, "offer_type", "is_valid", *places)
 
 
@@ -78,7 +78,7 @@ def broken_markup_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promoted_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts that a site repeats across its result pages within a day."""
-    return extraction.promoted_offers(_cards(spark, data_dir))
+    return extraction.promoted_offers(inputs.cards(spark, data_dir))
 
 
 def pages_to_snapshot(
@@ -93,7 +93,3 @@ def pages_to_snapshot(
     crawl = inputs.crawl(spark, data_dir, page_limit=page_limit, filter_cities=filter_cities)
     take_snapshots(warehouse, crawl, day)
     return warehouse.snapshot_rows().drop("file_name")
-
-
-def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.offer_cards(inputs.pages(spark, data_dir))

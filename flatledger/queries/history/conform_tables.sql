@@ -1,0 +1,4 @@
+SELECT unnest(list_distinct([price_start, offer_last_seen])) AS ds, NULL::VARCHAR AS source,
+       offer_source_id, offer_type, offer_title, offer_url, offer_location_raw, province, county,
+       city, district, neighbourhood, no_rooms, price, area, offer_source
+FROM offer_history

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatledger.operators.pages import offer_cards
 from flatledger.sources.files import Folder
 from flatledger.sources.offers import StoredPages
 from flatledger.sources.scratch import scratch_folder
@@ -31,6 +32,11 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "listing_pages"), "page_id")
 
 
+def cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advert cards of all stored pages."""
+    return offer_cards(pages(spark, data_dir))
+
+
 def crawl(spark: SparkSession, data_dir: str, **options) -> StoredPages:
     """The stored crawl as a source of offers."""
     start_lines = read_table(spark, data_dir, "start_urls")

@@ -3,13 +3,14 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators import extraction, listings
 from flatledger.operators.records import conform_payloads, refused_batches
-from flatledger.schemas import STAGING
+from flatledger.schemas import STAGING, conform
 from flatledger.site import POLISH_FLATS, Site
 from flatledger.sources.days import SourceDay, collect_days, on_days
 from flatledger.sources.scratch import materialize
@@ -104,3 +105,9 @@ class RecordTable(OfferSource):
 
     def _stamped(self) -> DataFrame:
         return self.records.withColumn("source", F.lit(self.source_id))
+
+
+def all_offers(sources: Sequence[OfferSource]) -> DataFrame:
+    """Everything that the sources can deliver, as one table in the shape of staging."""
+    deliveries = (source.deliver(collect_days(source.days())) for source in sources)
+    return reduce(DataFrame.unionByName, (conform(each.offers, STAGING) for each in deliveries))
