@@ -3,20 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatledger.functions.text import (
-    WHITE_SPACE,
-    empty_to_null,
-    first_that_applies,
-    literal_pattern,
-    strip,
-)
+from flatledger.functions.evaluation import first_that_applies
+from flatledger.functions.text import WHITE_SPACE, empty_to_null, literal_pattern, strip
 from flatledger.schemas import MONEY
 from flatledger.site import POLISH_FLATS, Site
 
 
 def _run_before(text: Column, characters: str, follower: str) -> Column:
     """The first run of ``characters`` right before the pattern ``follower``, else empty text."""
-    return F.regexp_extract(text, f"(?<![{characters}])([{characters}]++){follower}", 1)
+    return F.regexp_extract(text, f"(?U)(?<![{characters}])([{characters}]++){follower}", 1)
 
 
 def parse_rooms(text: Column, site: Site = POLISH_FLATS) -> Column:
@@ -26,7 +21,7 @@ def parse_rooms(text: Column, site: Site = POLISH_FLATS) -> Column:
 
 def parse_price(text: Column, site: Site = POLISH_FLATS) -> Column:
     """The 2500.50 of ``2 500,50 zł /mc``. A point ends the number: ``1.200 zł`` is 200."""
-    written = _run_before(text, "0-9," + WHITE_SPACE, literal_pattern(site.currency))
+    written = _run_before(text, r"0-9,\s", literal_pattern(site.currency))
     return F.translate(written, "," + WHITE_SPACE, ".").try_cast(MONEY)
 
 
@@ -52,15 +47,20 @@ def raw_location(place_text: Column, offer_type: Column, site: Site = POLISH_FLA
     )
 
 
+def location_pieces(location: Column) -> Column:
+    """The comma-separated pieces of a location, stripped, empty ones included."""
+    return F.split(strip(location), r"(?U)(?:(?<!\s)\s++)?,\s*+")
+
+
 def location_parts(pieces: Column) -> dict[str, Column]:
-    """Name the comma-separated pieces of a location, in lower case.
+    """Name the ``location_pieces``, in lower case.
 
     The first piece is the city. Districts are written with a capital and counties and provinces
     without, which tells ``Kraków, Podgórze, Płaszów`` from ``Skawina, krakowski, małopolskie``.
     Of more than three pieces only the city is known.
     """
     count = F.size(pieces)
-    first, second, third = (strip(F.get(pieces, index)) for index in range(3))
+    first, second, third = (F.get(pieces, index) for index in range(3))
     has_capital = second.rlike(r"\A\p{Lu}")
     in_city = count.isin(2, 3) & has_capital
     in_region = count.isin(2, 3) & ~has_capital
@@ -76,5 +76,5 @@ def location_parts(pieces: Column) -> dict[str, Column]:
 
 def is_readable_location(pieces: Column) -> Column:
     """False without a location, or if the piece that tells district from region is blank."""
-    is_ambiguous = F.size(pieces).isin(2, 3) & (strip(F.get(pieces, 1)) == "")
+    is_ambiguous = F.size(pieces).isin(2, 3) & (F.get(pieces, 1) == "")
     return pieces.isNotNull() & ~is_ambiguous

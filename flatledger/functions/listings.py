@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatledger.functions.text import first_that_applies, literal_pattern
+from flatledger.functions.evaluation import first_that_applies
+from flatledger.functions.text import literal_pattern
 from flatledger.site import POLISH_FLATS, Site
 
 

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatledger.functions.text import first_that_applies
+from flatledger.functions.evaluation import first_that_applies
 
 # Upper ends, in square metres, of the floor-area bands that reports use.
 AREA_EDGES = (38, 60, 90)

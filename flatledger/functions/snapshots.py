@@ -7,8 +7,9 @@ an empty field; fields with a comma, quote or line break are quoted, inner quote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from flatledger.schemas import STAGING
+from flatledger.schemas import STAGING, TEXT
 
 RECORD_END = "\r\n"
 NAME_PATTERN = r"(?s)(.+)_([0-9]{4}_[0-9]{2}_[0-9]{2})\.csv"
@@ -41,12 +42,15 @@ def encode_record() -> Column:
     Spark's CSV writer is not used, because with CRLF as the record end it also turns the line
     feeds inside a title into CRLF.
     """
-    fields = []
-    for name in STAGING.names:
-        text = f"coalesce(CAST({name} AS STRING), '')"
-        quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
-        fields.append(f"""IF({text} RLIKE '[",\r\n]', {quoted}, {text})""")
-    return F.expr(f"concat_ws(',', {', '.join(fields)})")
+    return F.expr(f"concat_ws(',', {', '.join(map(_encode_field, STAGING))})")
+
+
+def _encode_field(field: StructField) -> str:
+    name = field.name
+    if field.dataType != TEXT:
+        return f"coalesce(string({name}), '')"
+    needs_quotes = " OR ".join(f"contains({name}, '{mark}')" for mark in ',"\r\n')
+    return f"""IF({needs_quotes}, '"' || replace({name}, '"', '""') || '"', coalesce({name}, ''))"""
 
 
 def is_well_formed(record: Column) -> Column:

@@ -1,7 +1,5 @@
 """Small helpers for text columns."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,12 +24,3 @@ def empty_to_null(text: Column | str) -> Column:
 def literal_pattern(text: str) -> str:
     """A Java regular expression that matches exactly ``text``."""
     return rf"\Q{text}\E"
-
-
-def first_that_applies(cases: Iterable[tuple[Column | str, Column]]) -> Column:
-    """The outcome of the first ``(outcome, condition)`` that holds, or null if none does."""
-    (outcome, condition), *others = cases
-    chosen = F.when(condition, outcome)
-    for outcome, condition in others:
-        chosen = chosen.when(condition, outcome)
-    return chosen

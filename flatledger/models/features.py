@@ -1,20 +1,24 @@
 """Feature vectors shared by the models."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatledger.sources.scratch import materialize
+
 
 class NothingToLearnError(ValueError):
     """No offer is left to train on."""
 
 
-def count_examples(training: DataFrame) -> int:
-    """The number of training rows, which must not be zero."""
-    if count := training.count():
-        return count
+def store_examples(described: DataFrame, numbers: Sequence[str]) -> tuple[DataFrame, int]:
+    """The training columns, stored for the passes that a learner makes, and their row count."""
+    examples = materialize(described.select("label", "tokens", *numbers))
+    if count := examples.count():
+        return examples, count
     raise NothingToLearnError("the history has no usable offers in the training period")
 
 
@@ -25,18 +29,20 @@ def traits(*combinations: Sequence[str]) -> Column:
     )
 
 
-def with_features(
-    offers: DataFrame, numbers: Mapping[str, Column], tokens: Column, slots: int
-) -> DataFrame:
-    """Add the vector ``features``: the ``numbers``, then ``tokens`` hashed into ``slots``.
+def fit_model(
+    learner: Estimator, examples: DataFrame, numbers: Sequence[str], vocabulary: int
+) -> PipelineModel:
+    """Train a learner on ``label``, from the columns ``numbers`` and the array ``tokens``.
 
-    Hashing fixes the size of a model however many places and words there are, and gives unseen
-    ones a slot too.
+    The commonest tokens, up to ``vocabulary``, get a slot each. That fixes the size of a model
+    however many places and words there are; rarer and unseen ones simply add nothing.
     """
-    inputs = offers.withColumns({**numbers, "tokens": tokens})
-    hashed = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=slots, binary=True)
-    assembled = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
-    return assembled.transform(hashed.transform(inputs)).drop(*numbers, "tokens", "hashed")
+    steps = [
+        CountVectorizer(inputCol="tokens", outputCol="slots", vocabSize=vocabulary, binary=True),
+        VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features"),
+        learner,
+    ]
+    return Pipeline(stages=steps).fit(examples)
 
 
 def clamp(value: Column, limit: float) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.models.features import clamp, count_examples, traits, with_features
+from flatledger.models.features import clamp, fit_model, store_examples, traits
 from flatledger.models.valuation import Valuation
 from flatledger.operators.versions import earliest_versions, last_day
 from flatledger.schemas import OFFER_ID
@@ -17,7 +17,8 @@ from flatledger.sources.scratch import materialize
 _MAX_OVERPRICING = 4.0
 # Ridge penalty on the summed log loss; it keeps small advertisers near the average.
 _PENALTY = 20
-_SLOTS = 2**14
+_NUMBERS = ("overpricing",)
+_VOCABULARY = 2_000
 
 
 def label_price_cuts(history: DataFrame, within_days: int = 30) -> DataFrame:
@@ -45,20 +46,19 @@ def predict_price_cuts(history: DataFrame, train_before: dt.date, within_days: i
     offers = materialize(label_price_cuts(history, within_days))
     is_training = F.col("price_start") < train_before
     valuation = Valuation.fit(offers.where(is_training), train_before)
-    described = with_features(
-        valuation.appraise(offers).withColumn("label", F.expr("double(was_cut)")),
-        {"overpricing": clamp(F.expr("10 * ln(price / predicted_price)"), _MAX_OVERPRICING)},
-        traits(["offer_source"], ["offer_type"]),
-        _SLOTS,
+    described = valuation.appraise(offers).withColumns(
+        {
+            "label": F.expr("double(was_cut)"),
+            "overpricing": clamp(F.expr("10 * ln(price / predicted_price)"), _MAX_OVERPRICING),
+            "tokens": traits(["offer_source"], ["offer_type"]),
+        }
     )
+    examples, count = store_examples(described.where(is_training), _NUMBERS)
     learner = LogisticRegression(
-        family="binomial",
-        regParam=_PENALTY / count_examples(offers.where(is_training)),
-        standardization=False,
-        maxIter=30,
-        tol=1e-4,
+        family="binomial", regParam=_PENALTY / count, standardization=False, maxIter=30, tol=1e-4
     )
-    scored = learner.fit(described.where(is_training)).transform(described.where(~is_training))
+    model = fit_model(learner, examples, _NUMBERS, _VOCABULARY)
+    scored = model.transform(described.where(~is_training))
     return scored.select(
         OFFER_ID, "was_cut", vector_to_array(F.col("probability"))[1].alias("cut_probability")
     )

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions.offers import has_area
-from flatledger.models.features import NothingToLearnError, traits, with_features
+from flatledger.models.features import NothingToLearnError, fit_model, traits
 from flatledger.operators.versions import earliest_versions
 from flatledger.schemas import OFFER_ID
 from flatledger.sources.scratch import materialize
 
 # The model chooses among this many of the commonest room counts; rarer ones are misreadings.
 _ANSWERS = 32
-_SLOTS = 64
+_VOCABULARY = 32
 
 
 def impute_rooms(history: DataFrame, train_before: dt.date) -> DataFrame:
@@ -34,12 +34,10 @@ def impute_rooms(history: DataFrame, train_before: dt.date) -> DataFrame:
     if not answers:
         raise NothingToLearnError("no offer in the training period states its rooms")
 
-    described = with_features(
-        offers, {"log_area": F.ln("area")}, traits(["offer_type"], ["city"]), _SLOTS
-    )
+    described = offers.withColumn("tokens", traits(["offer_type"], ["city"]))
     label = F.array_position(F.lit(answers), F.col("no_rooms")) - 1
     examples = described.where("is_training").withColumn("label", label).where("label >= 0")
     tree = DecisionTreeClassifier(maxDepth=6, maxBins=128, minInstancesPerNode=20, seed=0)
     predicted = F.get(F.lit(answers), F.expr("int(prediction)")).alias("predicted_rooms")
-    scored = tree.fit(examples).transform(described.where("NOT is_training"))
-    return scored.select(OFFER_ID, "no_rooms", predicted)
+    model = fit_model(tree, examples, ["area"], _VOCABULARY)
+    return model.transform(described.where("NOT is_training")).select(OFFER_ID, "no_rooms", predicted)

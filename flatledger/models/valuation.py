@@ -5,12 +5,13 @@ import math
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions.offers import has_area, has_price_and_area, is_filled, price_per_m2
-from flatledger.models.features import clamp, count_examples, traits, with_features
+from flatledger.models.features import clamp, fit_model, store_examples, traits
 from flatledger.operators.medians import exact_median
 from flatledger.operators.skew import join_lookup
 from flatledger.operators.versions import earliest_versions
@@ -19,9 +20,10 @@ from flatledger.sources.scratch import materialize
 
 # A price this far from its type's level, as a logarithm, is a placeholder or a misreading.
 _PLAUSIBLE = math.log(4)
-# An effect seen in this many offers is believed by about half.
-_PRIOR_OFFERS = 2
-_SLOTS = 2**16
+# Ridge penalty on the summed error; it about halves an effect that only two offers show.
+_PENALTY = 0.6
+_NUMBERS = ("log_size", "years", "rent_years")
+_VOCABULARY = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class Valuation:
     """
 
     levels: DataFrame
-    regression: LinearRegressionModel
+    regression: PipelineModel
     as_of: dt.date
 
     @classmethod
@@ -41,19 +43,16 @@ class Valuation:
         """Learn from the priced ones among ``offers``, counting time from ``as_of``."""
         offers = offers.where(is_filled("offer_type") & has_price_and_area())
         levels = materialize(exact_median(offers, ["offer_type"], F.ln(price_per_m2()), "level"))
-        examples = (
+        plausible = (
             join_lookup(offers, levels, ["offer_type"])
             .withColumn("label", F.ln(price_per_m2()) - F.col("level"))
             .where(F.abs("label") <= _PLAUSIBLE)
         )
+        examples, count = store_examples(_describe(plausible, as_of), _NUMBERS)
         learner = LinearRegression(
-            regParam=_PRIOR_OFFERS * 0.3 / count_examples(examples),
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=30,
-            tol=1e-4,
+            regParam=_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4
         )
-        return cls(levels, learner.fit(_describe(examples, as_of)), as_of)
+        return cls(levels, fit_model(learner, examples, _NUMBERS, _VOCABULARY), as_of)
 
     def appraise(self, offers: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which never looks at ``price``; null without a usable area."""
@@ -84,4 +83,4 @@ def _describe(offers: DataFrame, as_of: dt.date) -> DataFrame:
     }
     words = F.regexp_extract_all(F.expr("lower(coalesce(offer_title, ''))"), F.lit(r"\p{L}+"), 0)
     places = traits(["offer_type"], ["province"], ["city"], ["city", "district"], ["no_rooms"])
-    return with_features(offers, numbers, F.concat(places, words), _SLOTS)
+    return offers.withColumns(numbers).withColumn("tokens", F.concat(places, words))

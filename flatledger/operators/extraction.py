@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions import cards as card
+from flatledger.functions.evaluation import computed_once, first_that_applies
 from flatledger.functions.listings import listing_type
-from flatledger.functions.text import empty_to_null, first_that_applies
+from flatledger.functions.text import empty_to_null
 from flatledger.operators.pages import offer_cards
 from flatledger.schemas import OFFER_ID, STAGING
 from flatledger.site import POLISH_FLATS, Site
@@ -53,7 +54,7 @@ def with_location(cards: DataFrame, site: Site = POLISH_FLATS) -> DataFrame:
     return (
         cards.withColumn("offer_type", listing_type(F.col("listing_url"), site))
         .withColumn("written", card.raw_location(F.col("place_text"), F.col("offer_type"), site))
-        .withColumn("pieces", F.split(written, ","))
+        .withColumn("pieces", card.location_pieces(written))
         .withColumn("is_valid", card.is_readable_location(pieces))
         .withColumns({name: F.when(is_valid, part) for name, part in parts.items()})
         .drop("written", "pieces")
@@ -74,8 +75,8 @@ def with_texts(cards: DataFrame) -> DataFrame:
 def parse_cards(pages: DataFrame, site: Site = POLISH_FLATS, separate: bool = False) -> DataFrame:
     """One row per card with every field that could be read, and a ``reason`` if it is rejected."""
     cards = with_texts(with_location(with_numbers(offer_cards(pages, site, separate), site), site))
-    return cards.selectExpr(
-        *CARD_KEY, "listing_url", "page_idx", "repairs", f"{_REASON} AS reason", *STAGING.names
+    return cards.withColumn("reason", computed_once(F.expr(_REASON))).selectExpr(
+        *CARD_KEY, "listing_url", "page_idx", "repairs", "reason", *STAGING.names
     )
 
 

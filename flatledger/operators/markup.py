@@ -43,8 +43,8 @@ _ITEM_SHIELDS = _BLOCKS - {"address", "div", "p"}
 class Page:
     """The tags of a page in order. An element is known by the position of its start tag."""
 
-    def __init__(self, html: str):
-        pieces = _TOKEN.split(html)
+    def __init__(self, html: str, max_tags: int = 0):
+        pieces = _TOKEN.split(html, maxsplit=max_tags)
         self._tags = [tag.lower() if tag else "" for tag in pieces[2::4]]
         self._attributes = pieces[3::4]
         self._text_after = pieces[4::4]
@@ -165,9 +165,11 @@ def read_cards(html: str, site: Site, separate: bool = False) -> list[dict]:
 
 def read_links(html: str, site: Site) -> list[str]:
     """The link targets, as written, in a page's box of nearby listings."""
-    page = Page(html)
-    for box in page.find("div"):
-        if page.attribute(box, "id") == site.links_id:
-            targets = (page.attribute(link, "href") for link in page.find("a", box))
-            return [target for target in targets if target is not None]
-    return []
+    # The box usually ends within the first tags, and nothing after its end can change it.
+    for max_tags in (64, 0):
+        page = Page(html, max_tags)
+        box = next((at for at in page.find("div") if page.attribute(at, "id") == site.links_id), None)
+        if box is not None and (box, "cut_off") not in page.repairs:
+            break
+    targets = [] if box is None else [page.attribute(link, "href") for link in page.find("a", box)]
+    return [target for target in targets if target is not None]

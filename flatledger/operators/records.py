@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions import snapshots
+from flatledger.functions.evaluation import computed_once, first_that_applies
 from flatledger.functions.numbers import to_float, to_int, to_money
 from flatledger.functions.payloads import payload_fields
-from flatledger.functions.text import first_that_applies
 from flatledger.operators.catalog import with_snapshot_day
 from flatledger.operators.tracker import SOURCE_DAY
 from flatledger.schemas import OFFER, STAGING
@@ -27,16 +27,36 @@ def check_field_names(names: Iterable[str]) -> None:
         raise UnknownFieldError(f"not offer fields: {', '.join(unknown)}")
 
 
-def check_layouts(feed: DataFrame) -> DataFrame:
-    """Per source and day, whether all JSON payloads have the same, known fields in one order."""
+def parse_payloads(feed: DataFrame) -> DataFrame:
+    """Each JSON record as a typed staging row, or with a ``problem`` and no offer fields.
+
+    ``layout`` lists the record's field names in written order.
+    """
+    texts = ", ".join(f"nullif(fields['{name}'], '') AS {name}" for name in OFFER.names)
+    records = feed.withColumn("fields", computed_once(payload_fields(F.col("payload"))))
+    records = records.withColumn("texts", F.expr(f"struct({texts})"))
+    typed = _with_offer_fields(records, [("malformed", F.isnull("fields"))])
+    return typed.selectExpr("record_id", "map_keys(fields) AS layout", "problem", *STAGING.names)
+
+
+def check_batches(parsed: DataFrame) -> DataFrame:
+    """Per source and day of ``parse_payloads``, a ``verdict`` on the field names.
+
+    It is ``ok`` if all records have the same, known fields in one order. ``refusal`` says why
+    the batch must not be stored, if so: for its names, or else for a bad value.
+    """
     known = ", ".join(f"'{name}'" for name in OFFER.names)
     layouts = (
-        feed.groupBy(*SOURCE_DAY, F.map_keys(payload_fields(F.col("payload"))).alias("layout"))
-        .agg(F.count("*").alias("n"))
+        parsed.groupBy(*SOURCE_DAY, "layout")
+        .agg(
+            F.count("*").alias("n"),
+            *(F.expr(f"any(problem = '{name}') AS bad_{name}") for name in _NUMBER_READERS),
+        )
         .selectExpr("*", f"posexplode_outer(array_except(layout, array({known}))) AS (at, unknown)")
     )
     # A layout now has a row per unknown name, and only its first row is counted.
     is_first = "coalesce(at, 0) = 0"
+    bad_value = first_that_applies((f"bad_{name}", F.some(f"bad_{name}")) for name in _NUMBER_READERS)
     verdict = """CASE WHEN n_malformed > 0 THEN 'malformed'
                       WHEN n_layouts > 1 THEN 'multiple_schemas'
                       WHEN size(unknown) > 0 THEN 'unknown_field' ELSE 'ok' END"""
@@ -47,32 +67,11 @@ def check_layouts(feed: DataFrame) -> DataFrame:
             F.expr("sum(IF(layout IS NULL, n, 0)) AS n_malformed"),
             F.expr(f"count_if({is_first} AND layout IS NOT NULL) AS n_layouts"),
             F.expr("sort_array(collect_set(unknown)) AS unknown"),
+            bad_value.alias("bad_value"),
         )
         .withColumns({"unknown_fields": F.array_join("unknown", ","), "verdict": F.expr(verdict)})
-        .drop("unknown")
-    )
-
-
-def conform_payloads(feed: DataFrame) -> DataFrame:
-    """Each JSON record as a typed staging row, or with a ``problem`` and no offer fields."""
-    texts = ", ".join(f"nullif(fields['{name}'], '') AS {name}" for name in OFFER.names)
-    records = _once(feed, "fields", payload_fields(F.col("payload")))
-    records = records.withColumn("texts", F.expr(f"struct({texts})"))
-    typed = _with_offer_fields(records, [("malformed", F.isnull("fields"))])
-    return typed.selectExpr("record_id", "problem", *STAGING.names)
-
-
-def refused_batches(feed: DataFrame) -> DataFrame:
-    """The batches that must not be stored, with a ``reason``: bad field names, else bad values."""
-    bad_layouts = check_layouts(feed).where("verdict != 'ok'").select(*SOURCE_DAY, "verdict")
-    bad_values = (
-        conform_payloads(feed)
-        .groupBy(*SOURCE_DAY)
-        .agg(F.min("problem").alias("problem"))
-        .where("problem IS NOT NULL")
-    )
-    return bad_layouts.join(bad_values, SOURCE_DAY, "full").selectExpr(
-        *SOURCE_DAY, "coalesce(verdict, 'bad_' || problem) AS reason"
+        .withColumn("refusal", F.expr("coalesce(nullif(verdict, 'ok'), bad_value)"))
+        .drop("unknown", "bad_value")
     )
 
 
@@ -83,7 +82,7 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     """
     record = F.col("csv_line")
     texts = F.when(snapshots.is_well_formed(record), snapshots.record_texts(record))
-    records = _once(with_snapshot_day(lines), "texts", texts)
+    records = with_snapshot_day(lines).withColumn("texts", computed_once(texts))
     problems = [
         ("shape", F.isnull("texts")),
         ("ds", F.expr("texts.ds IS DISTINCT FROM string(ds)")),
@@ -98,15 +97,6 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a column that is computed once per row.
-
-    The optimizer copies a plain column's expression into every filter that uses it, which
-    would parse a record a dozen times. It does not copy the output of a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(parsed)))
-
-
 def _with_offer_fields(records: DataFrame, problems: Sequence[tuple[str, Column]]) -> DataFrame:
     """Type the struct ``texts``. ``problem`` is the first of ``problems``, or a bad number."""
     typed = records.withColumns(

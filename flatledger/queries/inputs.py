@@ -37,6 +37,11 @@ def cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return offer_cards(pages(spark, data_dir))
 
 
+def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON records of the added sources, ready to be parsed on all cores."""
+    return use_all_cores(read_table(spark, data_dir, "feed_records"), "record_id")
+
+
 def crawl(spark: SparkSession, data_dir: str, **options) -> StoredPages:
     """The stored crawl as a source of offers."""
     start_lines = read_table(spark, data_dir, "start_urls")

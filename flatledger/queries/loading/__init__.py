@@ -29,18 +29,18 @@ def daily_etl_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the sound batches of the JSON feeds into an empty warehouse, and return its history."""
     warehouse = inputs.trial_warehouse(spark, data_dir)
-    run_outstanding(warehouse, [JsonFeed(read_table(spark, data_dir, "feed_records"))])
+    run_outstanding(warehouse, [JsonFeed(inputs.feed(spark, data_dir))])
     return inputs.exported(warehouse.history())
 
 
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed batch has one field layout and only known fields."""
-    return records.check_layouts(read_table(spark, data_dir, "feed_records"))
+    return records.check_batches(records.parse_payloads(inputs.feed(spark, data_dir))).drop("refusal")
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed record in the shape of staging, or what is wrong with it."""
-    return records.conform_payloads(read_table(spark, data_dir, "feed_records"))
+    return records.parse_payloads(inputs.feed(spark, data_dir)).drop("layout")
 
 
 def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:

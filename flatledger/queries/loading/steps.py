@@ -13,7 +13,7 @@ from flatledger.sources.tables import read_table
 
 def snapshot_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable feed records in snapshot order, stamped with day and source."""
-    conformed = records.conform_payloads(read_table(spark, data_dir, "feed_records"))
+    conformed = records.parse_payloads(inputs.feed(spark, data_dir))
     return conformed.where("problem IS NULL").selectExpr(*STAGING.names)
 
 
@@ -67,4 +67,4 @@ def load_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str) -> JsonFeed:
-    return JsonFeed(read_table(spark, data_dir, "feed_records"))
+    return JsonFeed(inputs.feed(spark, data_dir))

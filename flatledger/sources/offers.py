@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators import extraction, listings
-from flatledger.operators.records import conform_payloads, refused_batches
+from flatledger.operators.records import check_batches, parse_payloads
 from flatledger.schemas import STAGING, conform
 from flatledger.site import POLISH_FLATS, Site
 from flatledger.sources.days import SourceDay, collect_days, on_days
@@ -84,10 +84,10 @@ class JsonFeed(OfferSource):
         return self.records.select("source", "ds")
 
     def deliver(self, days: Sequence[SourceDay]) -> Delivery:
-        refused = materialize(refused_batches(self.records.where(on_days(days))))
-        accepted = self.records.where(on_days(set(days) - set(collect_days(refused))))
-        offers = conform_payloads(accepted).selectExpr(*STAGING.names)
-        return Delivery(offers, [(REFUSED_BATCHES, refused)])
+        parsed = materialize(parse_payloads(self.records.where(on_days(days))))
+        refused = materialize(check_batches(parsed).selectExpr("source", "ds", "refusal AS reason").dropna())
+        accepted = parsed.where(~on_days(collect_days(refused)))
+        return Delivery(accepted.selectExpr(*STAGING.names), [(REFUSED_BATCHES, refused)])
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flatledger.functions.evaluation import first_that_applies
 from flatledger.functions.snapshots import snapshot_day, snapshot_name
-from flatledger.functions.text import first_that_applies
 from flatledger.operators.catalog import file_sizes, with_snapshot_day
 from flatledger.operators.tracker import SOURCE_DAY, unstaged_days
 from flatledger.plans.staging import stage_lines

@@ -98,3 +98,10 @@ def test_links_come_from_the_first_box_only():
 @given(st.lists(st.sampled_from([*"<>/=\"' &!-?ap", "li", "<!--", "<script>", "</ul>", CARD])))
 def test_garbage_after_a_card_never_harms_it(garbage):
     assert cards(card_html() + "".join(garbage))[0] == cards(card_html())[0]
+
+
+@pytest.mark.parametrize("tags_before", [0, 60, 200])
+def test_a_long_late_or_unclosed_box_is_read_whole(tags_before):
+    targets = [f"/{number}" for number in range(100)]
+    box = '<div id="locationLinks">' + "".join(f'<a href="{each}"></a>' for each in targets)
+    assert read_links("<br>" * tags_before + box, POLISH_FLATS) == targets

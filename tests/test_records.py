@@ -54,7 +54,7 @@ def test_values_are_typed_strictly(spark):
         r'{"area": true}': ("area", None, None, None),
         None: ("malformed", None, None, None),
     }
-    conformed = records.conform_payloads(feed(spark, {"demo": cases}))
+    conformed = records.parse_payloads(feed(spark, {"demo": cases}))
     got = values(conformed, "record_id", "problem", "offer_title", "no_rooms", "price")
     assert [row[1:] for row in got] == list(cases.values())
 
@@ -67,7 +67,9 @@ def test_batches_are_refused_for_names_before_values(spark):
         "extra field": ['{"floor": 1, "price": "dużo"}'],
         "reordered": ['{"city": "a", "price": 1}', '{"price": 1, "city": "a"}'],
     }
-    assert values(records.refused_batches(feed(spark, batches)), "source", "reason") == [
+    checked = records.check_batches(records.parse_payloads(feed(spark, batches)))
+    assert values(checked, "source", "refusal") == [
+        ("all lack a field", None),
         ("bad value", "bad_price"),
         ("cut off", "malformed"),
         ("extra field", "unknown_field"),
