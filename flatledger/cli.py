@@ -116,7 +116,8 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> list[OfferSource]
         start_lines = read_start_urls(spark, args.start_urls)
         places = spark.read.schema(schemas.PLACES).parquet(args.places)
         pages = use_all_cores(spark.read.schema(schemas.PAGES).parquet(args.pages), "page_id")
-        sources.append(StoredPages(start_lines, places, pages, args.page_limit, not args.all_cities))
+        filter_cities = not args.all_cities
+        sources.append(StoredPages(start_lines, places, pages, args.page_limit, filter_cities))
     if args.feed:
         sources.append(JsonFeed(spark.read.schema(schemas.FEED_RECORDS).parquet(args.feed)))
     return sources
@@ -129,7 +130,7 @@ def _summarise(report: daily.RunReport) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="flatledger", description="Flat adverts and their prices.")
+    parser = argparse.ArgumentParser(prog="flatledger", description="Track flat prices.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:

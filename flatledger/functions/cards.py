@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.evaluation import first_that_applies
 from flatledger.functions.text import WHITE_SPACE, empty_to_null, literal_pattern, strip
 from flatledger.schemas import MONEY
-from flatledger.site import POLISH_FLATS, Site
+from flatledger.sites import POLISH_FLATS, Site
 
 
 def _run_before(text: Column, characters: str, follower: str) -> Column:
@@ -31,6 +31,12 @@ def parse_area(text: Column, site: Site = POLISH_FLATS) -> Column:
     return F.nullif(F.translate(written, ",", ".").try_cast("float"), F.expr("float('inf')"))
 
 
+def has_split_number(text: Column, site: Site = POLISH_FLATS) -> Column:
+    """Whether a price or area is written so that only its last digits are read."""
+    currency, area_unit = literal_pattern(site.currency), literal_pattern(site.area_unit)
+    return text.rlike(rf"(?U)[0-9](?:\.[0-9][0-9,\s]*+{currency}|[.\s][0-9][0-9,]*+{area_unit})")
+
+
 def advertiser(footer: Column) -> Column:
     """Who placed the advert: the second footer item, or the only one."""
     return F.coalesce(F.get(footer, 1), F.get(footer, 0))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.evaluation import first_that_applies
 from flatledger.functions.text import literal_pattern
-from flatledger.site import POLISH_FLATS, Site
+from flatledger.sites import POLISH_FLATS, Site
 
 
 def listing_slug(url: Column, site: Site = POLISH_FLATS) -> Column:

@@ -29,7 +29,7 @@ def to_float(text: Column) -> Column:
 def whole_mean(money: str) -> Column:
     """Aggregate: the exact mean of a money column in whole units, halves away from zero.
 
-    ``round(avg(x))`` would round twice, because a decimal average keeps only six places.
+    ``round(avg(x))`` would be rounded twice, because a decimal average keeps only six places.
     """
     total, count = f"sum(CAST({money} AS DECIMAL(20, 2)))", f"nullif(count({money}), 0)"
     return F.expr(f"(2 * {total} + IF({total} < 0, -{count}, {count})) DIV (2 * {count})")

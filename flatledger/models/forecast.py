@@ -79,6 +79,6 @@ def _trend_lines(history: DataFrame, segment: Segment) -> DataFrame:
     trust = f"offers / (offers + {_CREDIBLE_OFFERS})"
     scatter = "effective_months * greatest(var_y - 2 * slope * cov + slope * slope * var_t, 0)"
     freedom = f"effective_months - 1 + {_PRIOR_MONTHS}"
-    return moments.withColumn(
-        "slope", F.expr(f"{trust} * {own_slope} + (1 - {trust}) * {band_slope}")
-    ).withColumn("variance", F.expr(f"({scatter} + {_PRIOR_VARIANCE * _PRIOR_MONTHS}) / ({freedom})"))
+    slope = f"{trust} * {own_slope} + (1 - {trust}) * {band_slope}"
+    variance = f"({scatter} + {_PRIOR_VARIANCE * _PRIOR_MONTHS}) / ({freedom})"
+    return moments.withColumn("slope", F.expr(slope)).withColumn("variance", F.expr(variance))

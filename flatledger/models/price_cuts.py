@@ -37,7 +37,9 @@ def label_price_cuts(history: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
-def predict_price_cuts(history: DataFrame, train_before: dt.date, within_days: int = 30) -> DataFrame:
+def predict_price_cuts(
+    history: DataFrame, train_before: dt.date, within_days: int = 30
+) -> DataFrame:
     """Learn from offers that began before a day, and give later ones a ``cut_probability``.
 
     A logistic regression looks at the advertiser, the offer type, and how far the first price

@@ -27,7 +27,8 @@ def impute_rooms(history: DataFrame, train_before: dt.date) -> DataFrame:
     offers = materialize(
         earliest_versions(history)
         .where(has_area())
-        .select(OFFER_ID, "no_rooms", "area", "offer_type", "city", is_training.alias("is_training"))
+        .withColumn("is_training", is_training)
+        .select(OFFER_ID, "no_rooms", "area", "offer_type", "city", "is_training")
     )
     counts = offers.where("is_training").groupBy("no_rooms").count()
     answers = [row.no_rooms for row in counts.orderBy(F.desc("count"), "no_rooms").take(_ANSWERS)]
@@ -40,4 +41,5 @@ def impute_rooms(history: DataFrame, train_before: dt.date) -> DataFrame:
     tree = DecisionTreeClassifier(maxDepth=6, maxBins=128, minInstancesPerNode=20, seed=0)
     predicted = F.get(F.lit(answers), F.expr("int(prediction)")).alias("predicted_rooms")
     model = fit_model(tree, examples, ["area"], _VOCABULARY)
-    return model.transform(described.where("NOT is_training")).select(OFFER_ID, "no_rooms", predicted)
+    scored = model.transform(described.where("NOT is_training"))
+    return scored.select(OFFER_ID, "no_rooms", predicted)

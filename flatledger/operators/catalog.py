@@ -33,7 +33,8 @@ def snapshot_catalog(lines: DataFrame, pages: DataFrame) -> DataFrame:
         .withColumn("days", known.selectExpr("sequence(min(ds), max(ds))").scalar())
         .selectExpr("source", "explode(days) AS ds")
     )
-    state = "CASE WHEN n_lines > 0 THEN 'present' WHEN n_pages > 0 THEN 'to_extract' ELSE 'lost' END"
+    state = """CASE WHEN n_lines > 0 THEN 'present'
+                    WHEN n_pages > 0 THEN 'to_extract' ELSE 'lost' END"""
     return (
         calendar.unionByName(known, allowMissingColumns=True)
         .groupBy(*SOURCE_DAY)

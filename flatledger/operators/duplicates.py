@@ -134,10 +134,10 @@ def _representatives(flats: DataFrame) -> DataFrame:
 
 def _matches(flats: DataFrame, targets: DataFrame) -> DataFrame:
     """Each flat with every duplicate ``target`` that was running when it began, itself included."""
-    sizes = f"array_distinct(array(size_cell - {MAX_AREA_GAP}, size_cell, size_cell + {MAX_AREA_GAP}))"
+    sizes = f"array(size_cell - {MAX_AREA_GAP}, size_cell, size_cell + {MAX_AREA_GAP})"
     prices = f"sequence({_price_cell(-_PRICE_REACH)}, {_price_cell(_PRICE_REACH)})"
     probes = flats.withColumn("period", F.expr("floor(begins / period_days)")).withColumn(
-        "size_cell", F.expr(f"explode({sizes})")
+        "size_cell", F.expr(f"explode(array_distinct({sizes}))")
     )
     details = [name for name in targets.columns if name not in (*_KIND, "period", "period_days")]
     targets = targets.selectExpr(

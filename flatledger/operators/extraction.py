@@ -9,7 +9,7 @@ from flatledger.functions.listings import listing_type
 from flatledger.functions.text import empty_to_null
 from flatledger.operators.pages import offer_cards
 from flatledger.schemas import OFFER_ID, STAGING
-from flatledger.site import POLISH_FLATS, Site
+from flatledger.sites import POLISH_FLATS, Site
 
 CARD_KEY = ("page_id", "card_no")
 
@@ -44,6 +44,10 @@ def with_numbers(cards: DataFrame, site: Site = POLISH_FLATS) -> DataFrame:
             ("bad_area", F.isnull("area")),
         ]
     )
+    if site.strict_numbers:
+        used = F.expr("slice(params, IF(no_rooms IS NULL, 1, 2), 2)")
+        is_split = F.exists(used, lambda text: card.has_split_number(text, site))
+        status = status.when(is_split, "split_number")
     return cards.withColumn("status", status.otherwise("ok"))
 
 

@@ -2,6 +2,9 @@
 
 Each pass is stored in the shared checkpoint folder. Plans therefore stay short, and a lost
 executor costs only its tasks of the running pass.
+
+A hub is harmless. Aggregates combine its rows before the shuffle, and every join has one row
+per key on its other side, which lets adaptive execution split the hub's partition.
 """
 
 from functools import reduce

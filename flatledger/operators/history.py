@@ -35,7 +35,8 @@ def match_current(day: DataFrame, history: DataFrame) -> DataFrame:
     action = """CASE WHEN sk_offer IS NULL THEN 'insert'
                      WHEN price = old_price THEN 'update'
                      WHEN price != old_price THEN 'SCD2' END"""
-    return daily_winners(day).join(current, OFFER_ID, "left").withColumn("etl_action", F.expr(action))
+    matched = daily_winners(day).join(current, OFFER_ID, "left")
+    return matched.withColumn("etl_action", F.expr(action))
 
 
 def classify_changes(day: DataFrame, history: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from flatledger.operators.graphs import distances
 from flatledger.operators.pages import location_links
 from flatledger.operators.skew import join_lookup, top_rows
 from flatledger.schemas import OFFER
-from flatledger.site import POLISH_FLATS, Site
+from flatledger.sites import POLISH_FLATS, Site
 from flatledger.sources.scratch import materialize
 
 LISTING_KEY = ["source", "ds", "listing_url"]
@@ -49,7 +49,7 @@ def expandable_listings(
 def select_listings(
     listings: DataFrame, places: DataFrame, site: Site = POLISH_FLATS, filter_cities: bool = True
 ) -> DataFrame:
-    """``describe_listings`` plus ``selected``: it shows flats, in a place that passes the filter."""
+    """``describe_listings`` plus ``selected``: it shows flats and passes the city filter."""
     passes = "is_selected IS TRUE" if filter_cities else "true"
     return (
         describe_listings(listings, site)
@@ -106,10 +106,12 @@ def page_counts(pages: DataFrame, site: Site = POLISH_FLATS) -> DataFrame:
 def fan_out(counts: DataFrame) -> DataFrame:
     """One row per listing and ``page_idx`` from 1 to its ``page_count``."""
     chunk_end = f"int(least(page_count, bigint(chunk) + {_PAGES_PER_CHUNK - 1}))"
+    # The number is stated so that the few chunks are not coalesced before they multiply.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         counts.where("page_count >= 1")
         .withColumn("chunk", F.expr(f"explode(sequence(1, page_count, {_PAGES_PER_CHUNK}))"))
-        .repartition(counts.sparkSession.sparkContext.defaultParallelism, *LISTING_KEY, "chunk")
+        .repartition(tasks, *LISTING_KEY, "chunk")
         .withColumn("page_idx", F.expr(f"explode(sequence(chunk, {chunk_end}))"))
         .drop("chunk")
     )

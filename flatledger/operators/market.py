@@ -1,6 +1,6 @@
 """Price levels and market structure, read from the price history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions.offers import has_area, has_price_and_area, is_filled, price_per_m2
@@ -25,7 +25,8 @@ def price_trend(history: DataFrame) -> DataFrame:
     monthly = exact_median(
         offers, [*MARKET, "month_start"], price_per_m2(), "median_price_m2", _n_offers()
     )
-    months = Window.partitionBy(*MARKET).orderBy(F.expr("year(month_start) * 12 + month(month_start)"))
+    month_number = F.expr("year(month_start) * 12 + month(month_start)")
+    months = Window.partitionBy(*MARKET).orderBy(month_number)
     median = F.col("median_price_m2")
     return monthly.withColumns(
         {
@@ -36,10 +37,10 @@ def price_trend(history: DataFrame) -> DataFrame:
 
 
 def location_price_rollup(history: DataFrame) -> DataFrame:
-    """Price per square metre by offer type for the market, each city, district and neighbourhood."""
+    """Price per square metre by offer type: overall, per city, district and neighbourhood."""
     levels = []
     for depth, level in enumerate(("all", *_PLACE_LEVELS)):
-        places = (f"IF({at < depth}, {name}, NULL) AS {name}" for at, name in enumerate(_PLACE_LEVELS))
+        places = [*_PLACE_LEVELS[:depth], *(f"NULL AS {name}" for name in _PLACE_LEVELS[depth:])]
         levels.append(f"struct('{level}' AS level, {', '.join(places)})")
     offers = (
         latest_versions(history)
@@ -127,5 +128,5 @@ def price_outliers(history: DataFrame, threshold: float = 3.5) -> DataFrame:
     )
 
 
-def _n_offers():
+def _n_offers() -> Column:
     return F.expr("count(*) AS n_offers")

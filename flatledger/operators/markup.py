@@ -6,22 +6,23 @@ end tags are implied, stray ones are passed over, and open elements end with the
 """
 
 import re
-from collections.abc import Iterator
+from bisect import bisect
 from html import unescape
+from itertools import pairwise
 
 from flatledger.functions.text import WHITE_SPACE
-from flatledger.site import Site
+from flatledger.sites import Site
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
 _TOKEN = re.compile(
     rf"""<(?:
-        (script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-      | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})>      # a tag and its attributes
+        (?i:(script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))
+      | (/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>   # a tag and its attributes
       | !--(?:-?>|.*?(?:--!?>|\Z))              # a comment
-      | /?[a-z].*                               # a tag cut off by the end of the page
+      | /?[a-zA-Z].*                            # a tag cut off by the end of the page
       | [!?/][^>]*+>?                           # a declaration
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
@@ -47,53 +48,47 @@ class Page:
         pieces = _TOKEN.split(html, maxsplit=max_tags)
         self._tags = [tag.lower() if tag else "" for tag in pieces[2::4]]
         self._attributes = pieces[3::4]
-        self._text_after = pieces[4::4]
+        self._text_after = [unescape(text) if "&" in text else text for text in pieces[4::4]]
         # Where each element ends, and the (position, kind) of every repair that was needed.
         self.ends = [len(self._tags)] * len(self._tags)
         self.repairs: list[tuple[int, str]] = []
         self._match_tags()
 
-    def find(self, tag: str, inside: int | None = None) -> Iterator[int]:
-        """The elements with a tag name, in the page or inside an element."""
-        at, end = (-1, len(self._tags)) if inside is None else (inside, self.ends[inside])
-        try:
-            while True:
-                at = self._tags.index(tag, at + 1, end)
-                yield at
-        except ValueError:
-            return
-
-    def first_of_class(self, name: str, inside: int, tag: str | None = None) -> int | None:
-        """The first element inside another that has the class ``name``."""
-        for at in self.find(tag, inside) if tag else range(inside + 1, self.ends[inside]):
-            written = self._attributes[at]
-            if written and (name in written or "&" in written) and self._tags[at][0] != "/":
-                if name in (self.attribute(at, "class") or "").split():
-                    return at
-        return None
-
-    def attribute(self, element: int, name: str) -> str | None:
+    def elements(self, tag: str) -> list[int]:
+        """The elements with a tag name."""
+        return [at for at, name in enumerate(self._tags) if name == tag]
+
+    def of_class(self, name: str, tag: str | None = None) -> list[int]:
+        """The elements that have a class, and the tag name if one is given."""
+        spellings = {
+            written
+            for written in set(self._attributes)
+            if written and (name in written or "&" in written)
+            if name in (_attribute(written, "class") or "").split()
+        }
+        found = (at for at, written in enumerate(self._attributes) if written in spellings)
+        return [at for at in found if self._tags[at] == (tag or self._tags[at].lstrip("/"))]
+
+    def first_inside(self, element: int, candidates: list[int]) -> int | None:
+        """The first of some elements that lies inside another."""
+        index = bisect(candidates, element)
+        is_inside = index < len(candidates) and candidates[index] < self.ends[element]
+        return candidates[index] if is_inside else None
+
+    def attribute(self, element: int | None, name: str) -> str | None:
         """The decoded value of an attribute, None if the element lacks it."""
-        for written_name, double, single, bare in _ATTRIBUTE.findall(self._attributes[element]):
-            if written_name.lower() == name:
-                # In an attribute "&copy=1" is part of a URL, not an entity.
-                value = double or single or bare
-                return unescape(re.sub(r"&(?!#|\w+;)", "&amp;", value)) if "&" in value else value
-        return None
+        return None if element is None else _attribute(self._attributes[element], name)
 
     def text(self, element: int | None) -> str | None:
         """The decoded text of an element and everything inside it."""
-        if element is None:
-            return None
-        pieces = self._text_after[element : self.ends[element]]
-        written = "".join(pieces)
-        return "".join(map(unescape, pieces)) if "&" in written else written
+        return None if element is None else "".join(self._text_after[element : self.ends[element]])
 
     def items(self, element: int | None) -> list[str] | None:
         """The stripped texts of the list items inside an element."""
         if element is None:
             return None
-        return [self.text(item).strip(WHITE_SPACE) for item in self.find("li", element)]
+        inside = range(element + 1, self.ends[element])
+        return [self.text(at).strip(WHITE_SPACE) for at in inside if self._tags[at] == "li"]
 
     def _match_tags(self) -> None:
         ends, names, starts = self.ends, [], []
@@ -134,6 +129,15 @@ class Page:
         self.repairs += [(start, "cut_off") for start in starts]
 
 
+def _attribute(written: str, name: str) -> str | None:
+    for written_name, double, single, bare in _ATTRIBUTE.findall(written):
+        if written_name.lower() == name:
+            value = double or single or bare
+            # In an attribute "&copy=1" is part of a URL, not an entity.
+            return unescape(re.sub(r"&(?!#|\w+;)", "&amp;", value)) if "&" in value else value
+    return None
+
+
 def read_cards(html: str, site: Site, separate: bool = False) -> list[dict]:
     """The raw texts of a page's advert cards.
 
@@ -141,22 +145,28 @@ def read_cards(html: str, site: Site, separate: bool = False) -> list[dict]:
     what it lacks from them. With ``separate`` it ends where the next one begins.
     """
     page = Page(html)
-    ids = {at: page.attribute(at, "id") or "" for at in page.find("article")}
+    ids = {at: page.attribute(at, "id") or "" for at in page.elements("article")}
     cards = [at for at, written in ids.items() if written.startswith(site.card_id_prefix)]
     if separate:
-        for card, following in zip(cards, cards[1:]):
-            page.ends[card:following] = [min(end, following) for end in page.ends[card:following]]
+        for card, following in pairwise(cards):
+            if page.ends[card] > following:
+                page.ends[card:following] = [min(at, following) for at in page.ends[card:following]]
+
+    links, paragraphs = page.elements("a"), page.elements("p")
+    titles = page.of_class(site.title_class)
+    params = page.of_class(site.params_class, "ul")
+    footers = page.of_class(site.footer_class, "div")
 
     def read(card: int) -> dict:
-        link = next(page.find("a", card), None)
+        link = page.first_inside(card, links)
         return {
             "offer_source_id": ids[card].removeprefix(site.card_id_prefix),
-            "title": page.text(page.first_of_class(site.title_class, card)),
+            "title": page.text(page.first_inside(card, titles)),
             "has_link": link is not None,
-            "url": None if link is None else page.attribute(link, "href"),
-            "place_text": page.text(next(page.find("p", card), None)),
-            "params": page.items(page.first_of_class(site.params_class, card, "ul")),
-            "footer": page.items(page.first_of_class(site.footer_class, card, "div")),
+            "url": page.attribute(link, "href"),
+            "place_text": page.text(page.first_inside(card, paragraphs)),
+            "params": page.items(page.first_inside(card, params)),
+            "footer": page.items(page.first_inside(card, footers)),
             "repairs": sorted({kind for at, kind in page.repairs if card <= at < page.ends[card]}),
         }
 
@@ -165,11 +175,15 @@ def read_cards(html: str, site: Site, separate: bool = False) -> list[dict]:
 
 def read_links(html: str, site: Site) -> list[str]:
     """The link targets, as written, in a page's box of nearby listings."""
-    # The box usually ends within the first tags, and nothing after its end can change it.
+    # Nothing after the end of the box can change it. It usually ends within the first tags;
+    # if it does not, the whole page is read.
     for max_tags in (64, 0):
         page = Page(html, max_tags)
-        box = next((at for at in page.find("div") if page.attribute(at, "id") == site.links_id), None)
+        boxes = (at for at in page.elements("div") if page.attribute(at, "id") == site.links_id)
+        box = next(boxes, None)
         if box is not None and (box, "cut_off") not in page.repairs:
             break
-    targets = [] if box is None else [page.attribute(link, "href") for link in page.find("a", box)]
+    if box is None:
+        return []
+    targets = (page.attribute(at, "href") for at in page.elements("a") if box < at < page.ends[box])
     return [target for target in targets if target is not None]

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
-import flatledger.site
+import flatledger.sites
 from flatledger.operators import markup
 from flatledger.schemas import FLAG, TEXT, TEXTS, schema_of
-from flatledger.site import POLISH_FLATS, Site
+from flatledger.sites import POLISH_FLATS, Site
 
 # These two modules travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(markup)
-cloudpickle.register_pickle_by_value(flatledger.site)
+cloudpickle.register_pickle_by_value(flatledger.sites)
 
 CARD = schema_of(
     offer_source_id=TEXT,

@@ -56,7 +56,9 @@ def check_batches(parsed: DataFrame) -> DataFrame:
     )
     # A layout now has a row per unknown name, and only its first row is counted.
     is_first = "coalesce(at, 0) = 0"
-    bad_value = first_that_applies((f"bad_{name}", F.some(f"bad_{name}")) for name in _NUMBER_READERS)
+    bad_value = first_that_applies(
+        (f"bad_{name}", F.some(f"bad_{name}")) for name in _NUMBER_READERS
+    )
     verdict = """CASE WHEN n_malformed > 0 THEN 'malformed'
                       WHEN n_layouts > 1 THEN 'multiple_schemas'
                       WHEN size(unknown) > 0 THEN 'unknown_field' ELSE 'ok' END"""

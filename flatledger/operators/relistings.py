@@ -21,14 +21,14 @@ def relisting_chains(history: DataFrame, longest_pause: int = 30) -> DataFrame:
     before the offer began, ties going to the smallest id.
     """
     # Titles run to kilobytes, so adverts are joined by a digest. Adding zero folds -0.0 into 0.0.
-    digest = F.when(is_filled(*_SAME_ADVERT), F.unhex(F.sha2(F.to_json(F.struct(*_SAME_ADVERT)), 256)))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*_SAME_ADVERT)), 256))
     offers = materialize(
         latest_versions(history)
         .withColumn("area", F.expr("area + 0"))
         .select(
             F.expr(f"struct({OFFER_ID} AS id, offer_first_seen AS first_seen) AS node"),
             "offer_last_seen",
-            digest.alias("advert"),
+            F.when(is_filled(*_SAME_ADVERT), digest).alias("advert"),
         )
     )
     parents = materialize(_predecessors(offers.where("advert IS NOT NULL"), longest_pause))
@@ -56,9 +56,8 @@ def _predecessors(offers: DataFrame, pause: int) -> DataFrame:
         return f"floor(unix_date({day}) / {pause:d})"
 
     endings = (
-        offers.selectExpr(
-            "advert", "node", "offer_last_seen AS ended", "greatest(node.first_seen, ended) AS after"
-        )
+        offers.withColumnRenamed("offer_last_seen", "ended")
+        .withColumn("after", F.greatest("node.first_seen", "ended"))
         .groupBy("advert", "ended", "after")
         .agg(F.min("node").alias("parent"))
         .selectExpr("*", f"explode(array({stretch('ended')}, {stretch('ended')} + 1)) AS stretch")

@@ -59,7 +59,8 @@ def seen_in_month(history: DataFrame, month: int, year: int | None = None) -> Da
         raise ValueError(f"month must be between 1 and 12, not {month}")
     if year is None:
         return with_seen_months(history).where(
-            f"greatest(month_first_seen, month(price_start)) <= {month} AND month_last_seen >= {month}"
+            f"greatest(month_first_seen, month(price_start)) <= {month} "
+            f"AND month_last_seen >= {month}"
         )
     first, last = dt.date(year, month, 1), dt.date(year, month, calendar.monthrange(year, month)[1])
     return history.where(

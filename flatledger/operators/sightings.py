@@ -11,7 +11,7 @@ from flatledger.operators.skew import first_rows
 from flatledger.schemas import OFFER_ID, STAGING, TEXT
 
 
-def preference() -> list[Column]:
+def precedence() -> list[Column]:
     """The order in which an offer's rows of one day compete: lowest price, then column order."""
     others = [name for name in STAGING.names if name not in ("ds", OFFER_ID, "price")]
     return [F.asc_nulls_last(name) for name in ("price", *others)]
@@ -40,17 +40,17 @@ def distinct_sightings(rows: DataFrame) -> DataFrame:
 
 def daily_winners(sightings: DataFrame) -> DataFrame:
     """The row that counts for each offer and day."""
-    return first_rows(with_id(sightings), ["ds", OFFER_ID], preference())
+    return first_rows(with_id(sightings), ["ds", OFFER_ID], precedence())
 
 
 def first_sightings(sightings: DataFrame) -> DataFrame:
     """The row that counts on each offer's first day."""
-    return first_rows(with_id(sightings), [OFFER_ID], ["ds", *preference()])
+    return first_rows(with_id(sightings), [OFFER_ID], ["ds", *precedence()])
 
 
 def last_sightings(sightings: DataFrame) -> DataFrame:
     """The row that counts on each offer's last day."""
-    return first_rows(with_id(sightings), [OFFER_ID], [F.desc("ds"), *preference()])
+    return first_rows(with_id(sightings), [OFFER_ID], [F.desc("ds"), *precedence()])
 
 
 def dedup_by_key(sightings: DataFrame) -> DataFrame:

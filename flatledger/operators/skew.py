@@ -149,14 +149,15 @@ def with_running_total(
 def _with_carry(
     rows: DataFrame, keys: Sequence[str], summary: Column, combine: Callable[[str], Column]
 ) -> DataFrame:
-    """Add ``_place``, the group and block, and ``_carry``, the earlier blocks' summaries combined."""
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    # Unlike plain columns, structs that hold nulls can be equal.
-    place = F.struct(*keys, BLOCK)
+    """Add ``_place``, the group and block, and ``_carry``, a summary of the earlier blocks."""
+    # Unlike plain columns, structs that hold nulls can be joined on.
+    placed = rows.withColumn("_place", F.struct(*keys, BLOCK))
+    blocks = Window.partitionBy(*(f"_place.{key}" for key in keys)).orderBy("_place")
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     carries = (
-        rows.where(F.isnotnull(BLOCK))
-        .groupBy(*keys, BLOCK)
+        placed.where(F.isnotnull(BLOCK))
+        .groupBy("_place")
         .agg(summary.alias("_summary"))
-        .select(place.alias("_place"), combine("_summary").over(earlier).alias("_carry"))
+        .select("_place", combine("_summary").over(earlier).alias("_carry"))
     )
-    return rows.withColumn("_place", place).join(carries, "_place", "left")
+    return placed.join(carries, "_place", "left")

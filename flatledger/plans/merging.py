@@ -70,10 +70,9 @@ def merge_in_any_order(
         since = overtaken.selectExpr("min(since)").first()[0]
         if since is None:
             return _merge_in_order(warehouse, days)
-        replayed = [day for day in collect_days(merged_days(warehouse.tracker())) if day.ds >= since]
-        versions = scd2.merge_out_of_order(
-            history, sightings, overtaken, warehouse.staging(replayed), keep_key_order
-        )
+        merged = collect_days(merged_days(warehouse.tracker()))
+        replayed = warehouse.staging(day for day in merged if day.ds >= since)
+        versions = scd2.merge_out_of_order(history, sightings, overtaken, replayed, keep_key_order)
         warehouse.save_versions(versions, whole_history=True)
         return _finish(warehouse, sightings, days)
 
@@ -105,7 +104,9 @@ def _merge_in_order(warehouse: Warehouse, days: Sequence[SourceDay]) -> list[Sou
     return _finish(warehouse, sightings, days)
 
 
-def _finish(warehouse: Warehouse, sightings: DataFrame, days: Sequence[SourceDay]) -> list[SourceDay]:
+def _finish(
+    warehouse: Warehouse, sightings: DataFrame, days: Sequence[SourceDay]
+) -> list[SourceDay]:
     warehouse.append(ROWS_WITHOUT_ID, without_id(sightings).hint("rebalance"))
     warehouse.log_merged(days)
     log.info("merged %d source-days", len(days))

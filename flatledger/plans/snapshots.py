@@ -28,7 +28,8 @@ def take_snapshots(
     Returns the number of offers in each snapshot.
     """
     written = _deliver(warehouse, source, collect_days(source.days(), day))
-    files = snapshot_files(read_lines(warehouse.spark, map(warehouse.snapshot_paths().get, written)))
+    paths = warehouse.snapshot_paths()
+    files = snapshot_files(read_lines(warehouse.spark, map(paths.get, written)))
     counts = {SourceDay(row.source, row.ds): row.n_lines for row in files.collect()}
     for written_day, count in sorted(counts.items()):
         log.info("%s holds %d offers", written_day.file_name, count)
@@ -51,7 +52,9 @@ def store_offers(warehouse: Warehouse, offers: DataFrame) -> list[SourceDay]:
         return warehouse.save_snapshots(distinct_sightings(conform(offers, STAGING)))
 
 
-def _deliver(warehouse: Warehouse, source: OfferSource, days: Iterable[SourceDay]) -> list[SourceDay]:
+def _deliver(
+    warehouse: Warehouse, source: OfferSource, days: Iterable[SourceDay]
+) -> list[SourceDay]:
     """Commit the days' snapshots with their rejects. A day without offers gets no snapshot."""
     if not (days := sorted(days)):
         return []

@@ -46,8 +46,10 @@ def offer_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's rooms, price and area, or the reason why it has none."""
-    numbers = (f"IF(status = 'ok', {name}, NULL) AS {name}" for name in ("no_rooms", "price", "area"))
-    return extraction.with_numbers(inputs.cards(spark, data_dir)).selectExpr(*CARD_KEY, "status", *numbers)
+    cards = extraction.with_numbers(inputs.cards(spark, data_dir))
+    numbers = ("no_rooms", "price", "area")
+    if_ok = (f"IF(status = 'ok', {name}, NULL) AS {name}" for name in numbers)
+    return cards.selectExpr(*CARD_KEY, "status", *if_ok)
 
 
 def location_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ SELECT source, ds, listing_url, page_idx, page_count,
            || if(page_idx > 1, '&page=' || page_idx, '') AS request_url,
        EXISTS (
            FROM listing_pages p
-           WHERE (p.source, p.ds, p.listing_url, p.page_idx) = (w.source, w.ds, w.listing_url, w.page_idx)
+           WHERE (p.source, p.ds, p.listing_url, p.page_idx)
+               = (w.source, w.ds, w.listing_url, w.page_idx)
              AND p.html IS NOT NULL
        ) AS is_stored
 FROM wanted w

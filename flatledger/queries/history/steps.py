@@ -20,15 +20,21 @@ def day_slice(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -> D
 
 def match_current(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -> DataFrame:
     """Each offer of the day with the key and price of its current version."""
-    matched = history.match_current(day_slice(spark, data_dir, day), inputs.history(spark, data_dir))
+    matched = _matched(spark, data_dir, day)
     return matched.selectExpr(*STAGING.names, "sk_offer", "old_price")
 
 
 def action_join(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -> DataFrame:
     """The existing versions that the merge alters, beside the sighting that alters them."""
-    matched = history.match_current(day_slice(spark, data_dir, day), inputs.history(spark, data_dir))
+    matched = _matched(spark, data_dir, day)
     return matched.where("etl_action != 'insert'").selectExpr(
-        "sk_offer", OFFER_ID, "etl_action", "old_price", "price AS new_price", "offer_last_seen", "ds"
+        "sk_offer",
+        OFFER_ID,
+        "etl_action",
+        "old_price",
+        "price AS new_price",
+        "offer_last_seen",
+        "ds",
     )
 
 
@@ -73,6 +79,11 @@ def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _matched(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    return history.match_current(day_slice(spark, data_dir, day), inputs.history(spark, data_dir))
+
+
 def _effects(spark: SparkSession, data_dir: str, day: dt.date, effect: str) -> DataFrame:
-    effects = history.merge_effects(day_slice(spark, data_dir, day), inputs.history(spark, data_dir))
+    sightings = day_slice(spark, data_dir, day)
+    effects = history.merge_effects(sightings, inputs.history(spark, data_dir))
     return inputs.exported(effects.where(F.col("effect") == effect).drop("effect"))

@@ -35,7 +35,8 @@ def custom_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed batch has one field layout and only known fields."""
-    return records.check_batches(records.parse_payloads(inputs.feed(spark, data_dir))).drop("refusal")
+    parsed = records.parse_payloads(inputs.feed(spark, data_dir))
+    return records.check_batches(parsed).drop("refusal")
 
 
 def conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,11 @@ def stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_retention(spark: SparkSession, data_dir: str, keep_days: int = 3) -> DataFrame:
-    """Purge safely merged days from staging, and return each day's rows before and after."""
-    return purge_staging(inputs.warehouse_as_found(spark, data_dir), keep_days)
+    """Purge safely merged days from a copy of staging; return each day's rows before and after."""
+    warehouse = inputs.trial_warehouse(spark, data_dir, tracker="etl_tracker")
+    with warehouse.transaction() as view:
+        view.save_staging(inputs.staging(spark, data_dir))
+    return purge_staging(warehouse, keep_days)
 
 
 def load_status(spark: SparkSession, data_dir: str) -> DataFrame:

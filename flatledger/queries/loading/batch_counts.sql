@@ -7,6 +7,7 @@ WITH batches AS (
 )
 SELECT *,
        median(n_offers) OVER (
-           PARTITION BY source ORDER BY ds ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_offers,
+           PARTITION BY source ORDER BY ds ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+       ) AS usual_offers,
        coalesce(n_offers < usual_offers / 2, false) AS is_short
 FROM batches

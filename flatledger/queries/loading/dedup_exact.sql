@@ -1,4 +1,4 @@
 SELECT DISTINCT ds, source,
-       nullif(COLUMNS('^(offer_(source_id|type|title|url|location_raw)|province|county|city|district|neighbourhood)$'), '') AS '\0',
+       nullif(COLUMNS(* EXCLUDE (ds, source, no_rooms, price, area, offer_source)), '') AS '\0',
        no_rooms, price, area, nullif(offer_source, '') AS offer_source
 FROM staged_offers

@@ -3,7 +3,8 @@ WITH layouts AS (
 ), strangers AS (
     SELECT source, ds, string_agg(DISTINCT name, ',' ORDER BY name) AS names
     FROM (SELECT source, ds, unnest(layout) AS name FROM layouts)
-    WHERE name NOT IN (SELECT column_name FROM (DESCRIBE SELECT * EXCLUDE (ds, source) FROM staged_offers))
+    WHERE name NOT IN (
+        SELECT column_name FROM (DESCRIBE SELECT * EXCLUDE (ds, source) FROM staged_offers))
     GROUP BY ALL
 )
 SELECT source, ds, count(*) AS n_records, count(*) - count(layout) AS n_malformed,

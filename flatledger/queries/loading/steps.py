@@ -45,8 +45,8 @@ def missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unstaged_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots that the tracker does not show as staged."""
-    snapshots = snapshot_names(spark, data_dir)
-    return tracker.unstaged_days(snapshots, inputs.tracker(spark, data_dir)).select(snapshots.columns)
+    files = snapshot_names(spark, data_dir)
+    return tracker.unstaged_days(files, inputs.tracker(spark, data_dir)).select(files.columns)
 
 
 def mergeable_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH numbers AS (
     SELECT *,
            '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' AS number,
-           if(regexp_full_match(no_rooms, '[+-]?\d+'), try_cast(no_rooms AS INTEGER), NULL) AS rooms,
+           if(regexp_full_match(no_rooms, '[+-]?\d+'), try_cast(no_rooms AS INTEGER), NULL)
+               AS rooms,
            if(regexp_full_match(price, number), try_cast(price AS DECIMAL(10, 2)), NULL) AS money,
            if(regexp_full_match(area, number), try_cast(area AS FLOAT), NULL) AS size
     FROM untyped

@@ -1,7 +1,8 @@
 WITH offers AS (FROM ${offer_lives} WHERE days >= 1),
 calendar AS (
     SELECT city, offer_type,
-           unnest(generate_series(min(offer_first_seen), max(offer_last_seen), INTERVAL 1 DAY))::DATE AS ds
+           unnest(generate_series(min(offer_first_seen), max(offer_last_seen),
+                                  INTERVAL 1 DAY))::DATE AS ds
     FROM offers
     GROUP BY city, offer_type
 )

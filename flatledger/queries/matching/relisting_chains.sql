@@ -11,7 +11,8 @@ linked AS (
         PARTITION BY b.offer_source_id
         ORDER BY a.offer_last_seen DESC, a.offer_source_id) = 1
 ), chains AS (
-    SELECT offer_source_id, offer_source_id AS original_id, 0 AS n_relistings, offer_first_seen AS began
+    SELECT offer_source_id, offer_source_id AS original_id, 0 AS n_relistings,
+           offer_first_seen AS began
     FROM linked WHERE previous_id IS NULL
     UNION ALL
     SELECT l.offer_source_id, original_id, n_relistings + 1, began

@@ -12,7 +12,8 @@ _SHOWN = ("sk_offer", OFFER_ID, "city", "area", "price", "price_start")
 
 def segment_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of rent offers in the report's cities."""
-    return reports.in_segment(inputs.history(spark, data_dir), reports.CLASSIC_RENTS).select(*_SHOWN)
+    history = inputs.history(spark, data_dir)
+    return reports.in_segment(history, reports.CLASSIC_RENTS).select(*_SHOWN)
 
 
 def seen_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, extra: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("flatledger").config(map={**SETTINGS, **(extra or {})})
     return (builder.master(master) if master else builder).getOrCreate()

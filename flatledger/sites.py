@@ -30,6 +30,8 @@ class Site:
     currency: str
     area_unit: str
     price_on_request: str
+    # Reject cards that say "1.200 zł" or "1 200 m²" instead of reading 200.
+    strict_numbers: bool = False
 
 
 POLISH_FLATS = Site(

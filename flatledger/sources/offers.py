@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flatledger.operators import extraction, listings
 from flatledger.operators.records import check_batches, parse_payloads
 from flatledger.schemas import STAGING, conform
-from flatledger.site import POLISH_FLATS, Site
+from flatledger.sites import POLISH_FLATS, Site
 from flatledger.sources.days import SourceDay, collect_days, on_days
 from flatledger.sources.scratch import materialize
 from flatledger.sources.store import Table
@@ -85,7 +85,8 @@ class JsonFeed(OfferSource):
 
     def deliver(self, days: Sequence[SourceDay]) -> Delivery:
         parsed = materialize(parse_payloads(self.records.where(on_days(days))))
-        refused = materialize(check_batches(parsed).selectExpr("source", "ds", "refusal AS reason").dropna())
+        verdicts = check_batches(parsed).withColumnRenamed("refusal", "reason")
+        refused = materialize(verdicts.where("reason IS NOT NULL"))
         accepted = parsed.where(~on_days(collect_days(refused)))
         return Delivery(accepted.selectExpr(*STAGING.names), [(REFUSED_BATCHES, refused)])
 

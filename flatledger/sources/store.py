@@ -13,6 +13,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
@@ -57,7 +58,15 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, root).path
         self._commits = Folder(spark, f"{self.root}/_commits")
-        self._draft: _Commit | None = None
+        # Set in views: the commit that they show, and whether it is a draft that they may change.
+        self._shown: _Commit | None = None
+        self._is_draft = False
+
+    def pinned(self) -> Self:
+        """A view that stays at the latest commit, for reading several tables consistently."""
+        view = copy(self)
+        view._shown = self._commit()
+        return view
 
     @contextmanager
     def transaction(self) -> Iterator[Self]:
@@ -65,14 +74,18 @@ class Store:
 
         Calling this on such a view joins its transaction.
         """
-        if self._draft is not None:
+        if self._is_draft:
             yield self
             return
-        view = type(self)(self.spark, self.root)
-        view._draft = draft = self._latest_commit()
+        draft = self._latest_commit()
         draft.number += 1
         unchanged = asdict(draft)
-        yield view
+        view = copy(self)
+        view._shown, view._is_draft = draft, True
+        try:
+            yield view
+        finally:
+            view._is_draft = False
         if asdict(draft) != unchanged:
             try:
                 self._commits.publish_text(_commit_name(draft.number), json.dumps(asdict(draft)))
@@ -188,12 +201,12 @@ class Store:
         return f"{self.root}/{path}" if path.startswith("tables/") else path
 
     def _writable(self) -> _Commit:
-        if self._draft is None:
+        if not self._is_draft:
             raise RuntimeError("a store is written through the view that transaction() yields")
-        return self._draft
+        return self._shown
 
     def _commit(self) -> _Commit:
-        return self._draft or self._latest_commit()
+        return self._shown or self._latest_commit()
 
     def _latest_commit(self) -> _Commit:
         """Commits are numbered without gaps, so a few probes find the last without a listing."""

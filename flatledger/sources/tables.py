@@ -14,6 +14,8 @@ INPUT_SCHEMAS = {
     "offer_history": schemas.HISTORY,
     "etl_tracker": schemas.TRACKER,
 }
+# The most that a stream takes in one batch, and so the most that a restart has to repeat.
+BATCH_BYTES = 256 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,11 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """An input table as a stream of its files, with any options of Spark's file source."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of its files."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     # A file stream takes a folder or a pattern, and a pattern also matches a single file.
-    pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(pattern)
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def read_start_urls(spark: SparkSession, path: str) -> DataFrame:

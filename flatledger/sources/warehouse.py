@@ -103,13 +103,14 @@ class Warehouse(Store):
 
     def staging(self, days: Iterable[SourceDay] | None = None) -> DataFrame:
         """The staged rows of some days, or all of them."""
-        withdrawn = set(map(SourceDay.of_file, self.note(_WITHDRAWN_DAYS, [])))
+        now = self.pinned()
+        withdrawn = set(map(SourceDay.of_file, now.note(_WITHDRAWN_DAYS, [])))
         if days is None:
-            own, wanted = self.read(STAGING), ~on_days(withdrawn)
+            own, wanted = now.read(STAGING), ~on_days(withdrawn)
         else:
             days = set(days)
-            own, wanted = self.read(STAGING, _names(days)), on_days(days - withdrawn)
-        return own.unionByName(self.read(ADOPTED_STAGING).where(wanted))
+            own, wanted = now.read(STAGING, _names(days)), on_days(days - withdrawn)
+        return own.unionByName(now.read(ADOPTED_STAGING).where(wanted))
 
     def open_versions(self) -> DataFrame:
         """The versions that a merge can extend or close."""
@@ -117,9 +118,9 @@ class Warehouse(Store):
 
     def history(self) -> DataFrame:
         """The whole price history."""
-        with self.transaction() as pinned:
-            closed = pinned.read(HISTORY, pinned.parts(HISTORY).keys() - {_OPEN})
-            return pinned.open_versions().unionByName(closed.where(~is_open()))
+        now = self.pinned()
+        closed = now.read(HISTORY, now.parts(HISTORY).keys() - {_OPEN})
+        return now.open_versions().unionByName(closed.where(~is_open()))
 
     def tracker(self) -> DataFrame:
         """The load log, with a row for every time a day was staged or merged."""
@@ -133,7 +134,8 @@ class Warehouse(Store):
 
     def save_staging(self, sightings: DataFrame) -> list[SourceDay]:
         """Stage the days in ``sightings``, in place of any rows that those days had."""
-        days = sorted(map(SourceDay.of_file, self.replace_parts(STAGING, sightings, snapshot_name())))
+        written = self.replace_parts(STAGING, sightings, snapshot_name())
+        days = sorted(map(SourceDay.of_file, written))
         self._withdraw_adopted(days)
         return days
 

@@ -44,7 +44,8 @@ def stage_landing_files(
         )
         warehouse.append(LANDED_FILES, files.withColumn("outcome", outcome.otherwise("skipped")))
 
-    return start_stream("landing", stream_fragments(warehouse.spark, folder), warehouse, apply, every)
+    arrivals = stream_fragments(warehouse.spark, folder)
+    return start_stream("landing", arrivals, warehouse, apply, every)
 
 
 def landing_report(warehouse: Warehouse) -> DataFrame:

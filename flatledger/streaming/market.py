@@ -82,14 +82,15 @@ def flag_bargains(
     """Keep ``BARGAINS``: offers priced per square metre under ``below`` of their district's median.
 
     The medians are taken from ``history`` at the first start and stored, so that rows are
-    judged alike before and after a restart. Spark keeps each bargain's first day and best price
+    treated alike before and after a restart. Spark keeps each bargain's first day and best price
     as stream state and hands over only those that a batch touched.
     """
     district = _DISTRICT.names
     is_usable = is_filled(OFFER_ID, *district) & has_price_and_area()
     with store.transaction() as view:
         if not view.parts(BENCHMARKS):
-            medians = exact_median(history.where(is_usable), district, price_per_m2(), "benchmark_m2")
+            versions = history.where(is_usable)
+            medians = exact_median(versions, district, price_per_m2(), "benchmark_m2")
             view.append(BENCHMARKS, medians)
 
     rows = sightings.where(is_usable).select(OFFER_ID, *district, "ds", "price", "area")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flatledger.operators.extraction import accepted_offers, parse_cards, rejected_cards
 from flatledger.operators.sightings import distinct_sightings
 from flatledger.schemas import STAGING
-from flatledger.site import POLISH_FLATS, Site
+from flatledger.sites import POLISH_FLATS, Site
 from flatledger.sources.days import collect_days
 from flatledger.sources.scratch import materialize
 from flatledger.sources.store import Store, Table

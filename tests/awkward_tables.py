@@ -18,7 +18,7 @@ SOURCES = ["alpha", "beta_2", "_żółw+ 5%"]
 IDS = ["hot"] * 30 + [f"id{n}" for n in range(60)] + ["ID1", "", " ", "ż", "😀", "ｚ", None]
 TITLES = ["Loft", 'Loft "Nova", centrum', " a\nb ", "a\r\nb\r\n", "c\\", "NULL", "", None]
 PRICES = "1000 1000 1000 950 950.01 1100 1100.01 1210 909.09 0 -5 0.01 99999999.99".split()
-AREAS = [38, 38.01, 39, 39.01, 40, 40, 40.125, 60, 90, 90.5, 0, -0.0, -1, float("nan"), float("inf")]
+AREAS = "38 38.01 39 39.01 40 40 40.125 60 90 90.5 0 -0.0 -1 nan inf".split()
 PLACES = ["krakow", "lodz", "sopot", "poznan"]
 
 
@@ -135,9 +135,11 @@ def _snapshot_lines(rng):
     ]
     lines = []
     for source in SOURCES:
-        for ds in map(day, ["09-30", "10-02", "10-03", "10-09", "10-10", "10-11", "10-12", "11-02"]):
+        for ds in map(day, "09-30 10-02 10-03 10-09 10-10 10-11 10-12 11-02".split()):
             name = f"{source}_{ds:%Y_%m_%d}.csv"
-            numbers = {"area": rng.choice(["40", "4.5e1", ""]), "price": rng.choice(["1.005", "-.5"])}
+            numbers = {
+                "area": rng.choice(["40", "4.5e1", ""]), "price": rng.choice(["1.005", "-.5"])
+            }
             records = [[str(ds), source, *(_offer(rng) | numbers).values()] for _ in range(12)]
             lines += [(name, _csv_line(fields)) for fields in records]
             if damage and rng.random() < 0.4:
@@ -146,7 +148,8 @@ def _snapshot_lines(rng):
     strays = ["alpha_2021_02_30.csv", "alpha_2020_10_09.csv.tmp", "kopia zapasowa.csv", ".hidden"]
     lines += [(name, lines[0][1]) for name in strays]
     return [
-        {"line_id": at, "file_name": name, "csv_line": line} for at, (name, line) in enumerate(lines)
+        {"line_id": at, "file_name": name, "csv_line": line}
+        for at, (name, line) in enumerate(lines)
     ]
 
 
@@ -177,7 +180,8 @@ def _feed_records(rng):
 
 def _url(rng):
     path = rng.choice(["wynajem/mieszkanie"] * 4 + ["sprzedaz/nowe-mieszkanie", "sprzedaz/dom"])
-    return f"https://flats.example/{path}/{rng.choice(PLACES)}{rng.choice(['/'] * 5 + ['', '/?a=1'])}"
+    ending = rng.choice(["/"] * 5 + ["", "/?a=1"])
+    return f"https://flats.example/{path}/{rng.choice(PLACES)}{ending}"
 
 
 def _card(rng):

@@ -11,6 +11,7 @@ from xml.etree.ElementTree import TreeBuilder
 import numpy as np
 
 from flatledger.schemas import OFFER, OPEN_END, STAGING
+from tests.support import sort_key
 
 LOCATION_COLUMNS = ["offer_location_raw", "province", "county", "city", "district", "neighbourhood"]
 
@@ -91,7 +92,9 @@ def cards(pages):
 
 
 def offer_type(url):
-    markers = {"wynajem": "rent", "sprzedaz/mieszkanie": "sell", "sprzedaz/nowe-mieszkanie": "sell_new"}
+    markers = {
+        "wynajem": "rent", "sprzedaz/mieszkanie": "sell", "sprzedaz/nowe-mieszkanie": "sell_new"
+    }
     return next((name for marker, name in markers.items() if marker in url), None)
 
 
@@ -145,7 +148,8 @@ def location(place_text, kind):
         (3, False): ["city", "county", "province"],
     }
     names = layouts.get((len(pieces), "".join(pieces[1:2])[:1].isupper()), ["city"])
-    named = {name: piece.lower() for name, piece in zip(names, pieces)} | {"offer_location_raw": raw}
+    named = {name: piece.lower() for name, piece in zip(names, pieces)}
+    named["offer_location_raw"] = raw
     return {name: named.get(name) or None for name in LOCATION_COLUMNS}
 
 
@@ -234,11 +238,12 @@ def merge_day_by_day(history, sightings):
     history = [dict(version) for version in sorted(history, key=lambda row: row["sk_offer"])]
     current = {row["offer_source_id"]: row for row in history if row["row_actv_flg"] is not False}
 
-    def preference(row):
-        ranked = (row[name] for name in ["ds", "offer_source_id", "price", *STAGING.names])
-        return [(2,) if value is None else (0, value) if value == value else (1,) for value in ranked]
+    def precedence(row):
+        return sort_key(row[name] for name in ["ds", "offer_source_id", "price", *STAGING.names])
 
-    ordered = sorted((row for row in sightings if row["offer_source_id"] is not None), key=preference)
+    ordered = sorted(
+        (row for row in sightings if row["offer_source_id"] is not None), key=precedence
+    )
     for (ds, offer_id), rows in groupby(ordered, lambda row: (row["ds"], row["offer_source_id"])):
         row, version = next(rows), current.get(offer_id)
         if version and None in (row["price"], version["price"]):
@@ -246,8 +251,8 @@ def merge_day_by_day(history, sightings):
         if not version or row["price"] != version["price"]:
             if version:
                 version.update(row_actv_flg=False, price_end=version["offer_last_seen"])
-            template = version or {name: row[name] for name in OFFER.names} | {"offer_first_seen": ds}
-            version = current[offer_id] = template | {
+            first = {name: row[name] for name in OFFER.names} | {"offer_first_seen": ds}
+            version = current[offer_id] = (version or first) | {
                 "sk_offer": history[-1]["sk_offer"] + 1 if history else 1,
                 "price": row["price"],
                 "row_actv_flg": True,

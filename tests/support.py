@@ -84,7 +84,7 @@ def rows_of(result):
 
 def values(result, *columns):
     """The sorted tuples of some columns."""
-    return sorted((tuple(row[name] for name in columns) for row in rows_of(result)), key=_sort_key)
+    return sorted((tuple(row[name] for name in columns) for row in rows_of(result)), key=sort_key)
 
 
 def without(result, *columns):
@@ -101,7 +101,7 @@ def run_sql(data_dir, statement):
 def assert_same_rows(actual, expected):
     """The same rows in any order, floating-point numbers agreeing to nine digits."""
     actual, expected = (
-        sorted(rows_of(rows), key=lambda row: _sort_key([row[name] for name in sorted(row)]))
+        sorted(rows_of(rows), key=lambda row: sort_key([row[name] for name in sorted(row)]))
         for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
@@ -117,6 +117,6 @@ def _same(got, wanted):
     return got == wanted
 
 
-def _sort_key(row):
+def sort_key(row):
     """Orders nulls and NaN too."""
     return [(2,) if value is None else (0, value) if value == value else (1,) for value in row]

@@ -90,7 +90,9 @@ def test_streamed_extraction(check, pages):
 
 def test_recovery_keeps_all_that_plain_extraction_accepts(spark, folder):
     recovered = QUERIES["broken_markup_extract"](spark, folder).where("is_complete")
-    assert_same_rows(recovered.drop("repairs", "is_complete"), QUERIES["extract_offers"](spark, folder))
+    assert_same_rows(
+        recovered.drop("repairs", "is_complete"), QUERIES["extract_offers"](spark, folder)
+    )
 
 
 def test_promoted_offers(check, pages):
@@ -152,7 +154,9 @@ def test_all_sources_together(spark, folder, crawl):
 
 def test_daily_run_from_an_empty_warehouse(spark, folder, crawl):
     expected = brute_force.merge_day_by_day([], brute_force.crawl(*crawl))
-    assert_same_rows(QUERIES["daily_etl_run"](spark, folder).drop("sk_offer"), as_exported(expected))
+    assert_same_rows(
+        QUERIES["daily_etl_run"](spark, folder).drop("sk_offer"), as_exported(expected)
+    )
 
 
 def test_resuming_takes_each_day_from_the_furthest_step_it_reached(spark, folder, crawl):
@@ -171,8 +175,7 @@ def test_resuming_takes_each_day_from_the_furthest_step_it_reached(spark, folder
         *stated("stage_load"),
         *(row for row in brute_force.crawl(*crawl) if source_day(row) not in has_rows),
     ]
-    expected = brute_force.merge_day_by_day(
-        load(folder, "offer_history"), [row for row in sightings if row["ds"] > marks[row["source"]]]
-    )
+    pending = [row for row in sightings if row["ds"] > marks[row["source"]]]
+    expected = brute_force.merge_day_by_day(load(folder, "offer_history"), pending)
     resumed = QUERIES["daily_etl_resume"](spark, folder)
     assert_same_rows(resumed.drop("sk_offer"), as_exported(expected))

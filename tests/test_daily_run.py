@@ -1,7 +1,6 @@
 """The load as an operator sees it: reruns, late days, failures, repairs and purges."""
 
 import datetime as dt
-import json
 
 import pytest
 
@@ -68,7 +67,8 @@ def stage(warehouse, rows):
 
 
 def states(warehouse):
-    return [state for _, state in values(load_status(warehouse.tracker(), warehouse.staging()), "ds", "state")]
+    status = load_status(warehouse.tracker(), warehouse.staging())
+    return [state for _, state in values(status, "ds", "state")]
 
 
 def assert_history_of(warehouse, rows):
@@ -102,7 +102,9 @@ def test_a_trial_snapshot_is_counted_and_can_be_replaced(spark, warehouse):
 
 def test_the_day_is_today_and_missing_fields_are_null(spark, warehouse):
     rows = [sighting("A", str(dt.date.today()), 1), sighting("B", "11-02", 1)]
-    source = RecordTable("demo", frame(spark, rows, schemas.STAGING).select("offer_source_id", "ds"))
+    source = RecordTable(
+        "demo", frame(spark, rows, schemas.STAGING).select("offer_source_id", "ds")
+    )
     run_day(warehouse, [source])
     assert values(warehouse.history(), "offer_source_id", "price") == [("A", None)]
 
@@ -115,15 +117,17 @@ def test_a_source_with_an_unknown_field_stores_nothing(spark, warehouse):
 
 
 def test_a_refused_batch_is_reported_once_and_later_days_run(spark, warehouse):
-    prices = {NOV_2.ds: "do negocjacji", NOV_3.ds: "900"}
-    rows = [
-        {"source": "demo", "ds": ds, "payload": json.dumps({"offer_source_id": "A", "price": price})}
-        for ds, price in prices.items()
-    ]
+    payloads = {
+        NOV_2.ds: '{"offer_source_id": "A", "price": "do negocjacji"}',
+        NOV_3.ds: '{"offer_source_id": "A", "price": "900"}',
+    }
+    rows = [{"source": "demo", "ds": ds, "payload": payload} for ds, payload in payloads.items()]
     feed = JsonFeed(frame(spark, rows, schemas.FEED_RECORDS))
     assert run_outstanding(warehouse, [feed]).merged == [NOV_3]
     assert run_outstanding(warehouse, [feed]) == IDLE
-    assert values(warehouse.read(tables.REFUSED_BATCHES), "ds", "reason") == [(NOV_2.ds, "bad_price")]
+    assert values(warehouse.read(tables.REFUSED_BATCHES), "ds", "reason") == [
+        (NOV_2.ds, "bad_price")
+    ]
     assert states(warehouse) == ["merged"]
 
 
@@ -160,7 +164,8 @@ def test_a_failed_snapshot_waits_for_a_corrected_file(spark, warehouse, tmp_path
     file.write_bytes(good + good.replace(b",2,", b",dwa,"))
     warehouse.adopt_snapshots(str(tmp_path))
 
-    assert run_outstanding(warehouse, [records(spark, leftovers[:1])]) == RunReport([], [], [NOV_2], [])
+    source = records(spark, leftovers[:1])
+    assert run_outstanding(warehouse, [source]) == RunReport([], [], [NOV_2], [])
     assert stage_snapshots(warehouse).failed == [NOV_2]
     assert values(warehouse.read(tables.BAD_LINES), "problem") == [("no_rooms",)]
     assert warehouse.tracker().isEmpty()
@@ -185,7 +190,9 @@ def test_catching_up_in_instalments_leaves_closed_versions_in_place(warehouse):
 
 
 def test_a_late_day_waits_for_a_repair(warehouse):
-    in_time = [sighting(name, ds, 5) for name in "AB" for ds in ("11-01", "11-02", "11-04", "11-05")]
+    in_time = [
+        sighting(name, ds, 5) for name in "AB" for ds in ("11-01", "11-02", "11-04", "11-05")
+    ]
     late = [sighting("A", "11-03", 4), sighting("B", "11-03", 5), sighting("C", "11-03", 5)]
     for rows in (in_time, late):
         stage(warehouse, rows)
@@ -243,6 +250,8 @@ def test_a_rebuild_replaces_history_and_quarantine(warehouse):
 def test_the_tracker_gains_exactly_the_loaded_days(spark, data_dir):
     staged = f"SELECT source, ds FROM ({plain_sql('logged_days')}) WHERE staged"
     loaded = f"SELECT source, ds FROM ({plain_sql('stage_load')})"
-    expected = run_sql(data_dir, f"SELECT 'stg_' || source table_name, ds FROM ({staged} UNION {loaded})")
+    expected = run_sql(
+        data_dir, f"SELECT 'stg_' || source table_name, ds FROM ({staged} UNION {loaded})"
+    )
     logged = load_tracker(spark, data_dir).where("stg_loaded").select("table_name", "ds")
     assert_same_rows(logged, expected.to_pylist())

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 from flatledger.operators.extraction import parse_cards, recover_offers
 from flatledger.schemas import PAGES
-from flatledger.site import POLISH_FLATS
+from flatledger.sites import POLISH_FLATS
 from tests.support import card_html, frame, page, values
 
 LOCATIONS = {
@@ -34,8 +34,8 @@ NUMBERS = {
 }
 
 
-def parsed(spark, cards, *columns):
-    rows = parse_cards(frame(spark, [page(1, *cards)], PAGES))
+def parsed(spark, cards, *columns, site=POLISH_FLATS):
+    rows = parse_cards(frame(spark, [page(1, *cards)], PAGES), site)
     return [row[1:] for row in values(rows, "card_no", *columns)]
 
 
@@ -50,6 +50,18 @@ def test_numbers(spark):
     assert parsed(spark, cards, "reason", "no_rooms", "price", "area") == list(NUMBERS.values())
 
 
+def test_a_strict_site_rejects_numbers_that_would_be_misread(spark):
+    cases = {
+        ("2 pokoje", "1 200,50 zł", "45,5 m²", "1.200 zł/m²"): (None,),
+        ("2 pokoje", "1.200 zł", "45 m²"): ("split_number",),
+        ("900 zł", "1 200 m²"): ("split_number",),
+        ("900 zł", "45.5 m²"): ("split_number",),
+    }
+    cards = [card_html(params=params) for params in cases]
+    strict = replace(POLISH_FLATS, strict_numbers=True)
+    assert parsed(spark, cards, "reason", site=strict) == list(cases.values())
+
+
 def test_reasons_and_advertisers(spark):
     cases = {
         card_html(footer=("Biuro", "Agencja", "Wyróżnione")): (None, "Agencja"),

@@ -18,13 +18,17 @@ def edges(spark, pairs, *names):
 
 def test_distances_take_the_shortest_way_through_cycles(spark):
     links = [(n, n + 1) for n in range(14)] + [(14, 0), (1, 5), (20, 21), (3, 3)]
-    found = graphs.distances(edges(spark, [(0,), (30,)], "node"), edges(spark, links, "node", "neighbour"))
-    assert values(found, "node", "hops") == [(n, n if n < 5 else n - 3) for n in range(15)] + [(30, 0)]
+    found = graphs.distances(
+        edges(spark, [(0,), (30,)], "node"), edges(spark, links, "node", "neighbour")
+    )
+    on_the_cycle = [(n, n if n < 5 else n - 3) for n in range(15)]
+    assert values(found, "node", "hops") == [*on_the_cycle, (30, 0)]
 
 
 def test_roots_of_long_and_branching_chains(spark):
     parents = [(n, n - 1) for n in range(1, 300)] + [(1000, 150), (2001, 2000)]
-    assert values(graphs.roots(edges(spark, parents, "node", "parent")), "node", "root", "steps") == [
+    found = graphs.roots(edges(spark, parents, "node", "parent"))
+    assert values(found, "node", "root", "steps") == [
         *((n, 0, n) for n in range(1, 300)),
         (1000, 0, 151),
         (2001, 2000, 1),
@@ -42,7 +46,8 @@ def test_components_of_a_long_path_and_a_star(spark):
 def test_empty_graphs(spark):
     assert graphs.components(edges(spark, [], "a", "b")).isEmpty()
     assert graphs.roots(edges(spark, [], "node", "parent")).isEmpty()
-    assert graphs.distances(edges(spark, [], "node"), edges(spark, [], "node", "neighbour")).isEmpty()
+    no_links = edges(spark, [], "node", "neighbour")
+    assert graphs.distances(no_links.select("node"), no_links).isEmpty()
 
 
 def one_neighbourhood(count, areas, prices, days):
@@ -75,7 +80,9 @@ def test_matching_where_chains_of_duplicates_barely_connect(
 
 
 def test_a_flat_with_very_many_adverts_is_clustered_without_listing_its_pairs(spark):
-    versions = [v for v in one_neighbourhood(60_000, 2, 50, 1) if v["offer_last_seen"] >= day("01-01")]
+    versions = [
+        v for v in one_neighbourhood(60_000, 2, 50, 1) if v["offer_last_seen"] >= day("01-01")
+    ]
     clusters = duplicates.flat_clusters(frame(spark, versions, HISTORY)).drop("offer_source_id")
     assert values(clusters.distinct(), "flat_id", "n_offers") == [
         (min(version["offer_source_id"] for version in versions), len(versions))

@@ -68,7 +68,9 @@ def test_the_versions_of_a_worked_example(story):
 
 def test_the_reports_of_the_worked_example(story):
     columns = ("city", "area_category", "no_offers", "max_price", "min_price", "avg_price")
-    by_number = [("kraków", "38-60", 1, 3000, 3000, 3000), ("warszawa", "0-38", 2, 2101, 1900, 2001)]
+    by_number = [
+        ("kraków", "38-60", 1, 3000, 3000, 3000), ("warszawa", "0-38", 2, 2101, 1900, 2001)
+    ]
     by_date = [("gdańsk", "60-90", 1, *[4000] * 3), *by_number, ("łódź", "38-60", 1, *[1500] * 3)]
     november = reports.calendar_price_report(story).where("month_start = DATE '2020-11-01'")
 
@@ -89,7 +91,9 @@ def test_the_mean_is_rounded_once(spark, sign):
 
 
 def assert_key_laws(versions, above=0):
-    new = sorted((row for row in versions if row["sk_offer"] > above), key=lambda row: row["sk_offer"])
+    new = sorted(
+        (row for row in versions if row["sk_offer"] > above), key=lambda row: row["sk_offer"]
+    )
     assert [row["sk_offer"] for row in new] == list(range(above + 1, above + 1 + len(new)))
     assert [row["price_start"] for row in new] == sorted(row["price_start"] for row in new)
 

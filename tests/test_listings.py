@@ -58,7 +58,9 @@ def test_a_very_long_listing_is_fanned_out_whole(spark):
 @pytest.mark.parametrize("budget", [0, 1, 3, 9])
 def test_the_budget_runs_across_listings(spark, budget):
     order = [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
-    stored = [page(at, url=url, idx=idx, count=2) for at, (url, idx) in enumerate([*order, ("a", 3)])]
+    stored = [
+        page(at, url=url, idx=idx, count=2) for at, (url, idx) in enumerate([*order, ("a", 3)])
+    ]
     pages = frame(spark, stored, PAGES)
     fetches = listings.wanted_fetches(pages, listings.page_counts(pages), budget)
     assert values(fetches, "listing_url", "page_idx") == order[:budget]

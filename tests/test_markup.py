@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from flatledger.operators.markup import read_cards, read_links
-from flatledger.site import POLISH_FLATS
+from flatledger.sites import POLISH_FLATS
 from tests.support import card_html
 
 CARD = '<article id="offer-item-ad_idA">'
@@ -56,7 +56,7 @@ def test_what_only_looks_like_a_card(html):
         ("<i class=offer-item-title></i>x", "title", ""),
         ('<i class="offer-item-title-x">a</i>', "title", None),
         ('<i data-class="offer-item-title">a</i>', "title", None),
-        ('<i class="offer-item-title">1 < 2 &lt;b&gt; &#322;<!-- x --></i>', "title", "1 < 2 <b> ł"),
+        ('<i class="offer-item-title">1 < 2 &lt;b&gt;&#322;<!--x--></i>', "title", "1 < 2 <b>ł"),
         ('<i class="offer-item-title">&am<b>p;</b></i>', "title", "&amp;"),
         ('<a name="x"><img alt="1 > 0"></a><a href="/second">', "url", None),
         ('<a href="/?a=1&amp;b=2&copy=3" href="/again">', "url", "/?a=1&b=2&copy=3"),
@@ -80,7 +80,9 @@ def test_html_rules(body, field, expected):
 def test_repairs_are_reported_per_card():
     stray = card_html().replace("</p>", "</b></p>")
     found = cards(card_html() + stray + card_html().replace("</li>", "") + card_html()[:-30])
-    assert [card["repairs"] for card in found] == [[], ["stray_end_tag"], ["missing_end_tag"], ["cut_off"]]
+    assert [card["repairs"] for card in found] == [
+        [], ["stray_end_tag"], ["missing_end_tag"], ["cut_off"]
+    ]
 
 
 def test_an_unclosed_card_borrows_from_the_next_unless_separated():

@@ -57,7 +57,11 @@ def test_the_report_from_sightings_does_not_number_versions(plan):
 
 @pytest.mark.parametrize(
     ("name", "parser"),
-    [("extract_offers", "ArrowEvalPython"), ("snapshot_stamp", "from_json"), ("snapshot_read", "from_csv")],
+    [
+        ("extract_offers", "ArrowEvalPython"),
+        ("snapshot_stamp", "from_json"),
+        ("snapshot_read", "from_csv"),
+    ],
 )
 def test_input_is_parsed_once(plan, name, parser):
     assert plan(name).count(parser) == 1

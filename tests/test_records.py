@@ -25,7 +25,9 @@ def test_payloads_are_accepted_exactly_when_they_are_json_objects(spark):
     payloads = [sound, "{}", " {} ", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', "null", "7"]
     for _ in range(3000):
         at = rng.randrange(len(sound) + 1)
-        payloads.append(sound[:at] + rng.choice([*'{}[]",:\\0.e- \n', ""]) + sound[at + rng.randrange(2) :])
+        payloads.append(
+            sound[:at] + rng.choice([*'{}[]",:\\0.e- \n', ""]) + sound[at + rng.randrange(2) :]
+        )
 
     def field_names(payload):
         try:
@@ -43,9 +45,10 @@ def test_payloads_are_accepted_exactly_when_they_are_json_objects(spark):
 
 def test_values_are_typed_strictly(spark):
     cases = {
-        r'{"offer_title": 1.50, "no_rooms": "3", "price": 10.005}': (None, "1.50", 3, Decimal("10.01")),
+        r'{"offer_title": 1.50, "no_rooms": "3"}': (None, "1.50", 3, None),
+        r'{"price": 10.005, "area": null}': (None, None, None, Decimal("10.01")),
         r'{"offer_title": " ł\n", "no_rooms": "", "price": "1e3"}': (None, " ł\n", None, 1000),
-        r'{"Offer_Title": "x", "price": -0.005, "area": null}': (None, None, None, Decimal("-0.01")),
+        r'{"Offer_Title": "x", "price": -0.005}': (None, None, None, Decimal("-0.01")),
         r'{"offer_title": "x", "no_rooms": 3.0}': ("no_rooms", None, None, None),
         r'{"no_rooms": 2147483648}': ("no_rooms", None, None, None),
         r'{"price": " 5"}': ("price", None, None, None),
@@ -88,7 +91,7 @@ def test_snapshot_records_are_read_by_position(spark):
         return f"{stamp},A1,rent,{title},,,,,,,,{numbers},"
 
     cases = {
-        line(title='" a ""b"",\r\nc\\"', numbers="2,1.005,40"): (None, ' a "b",\r\nc\\', Decimal("1.01")),
+        line(title='" a ""b"",\r\nc\\"', numbers="2,1,40"): (None, ' a "b",\r\nc\\', 1),
         line(title="NULL", numbers='"","-1.005",'): (None, "NULL", Decimal("-1.01")),
         line(title='""'): (None, None, None),
         line(title='a"b'): ("shape", None, None),

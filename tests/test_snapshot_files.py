@@ -14,13 +14,17 @@ def nasty_sightings(count):
     rng = random.Random(0)
     pieces = ['"', ",", "\r", "\n", "\r\n", "\\", " ", "\t", "NULL", "#", "\0", "ż", "😀"]
     return [
-        sighting(str(at), "11-02", at, offer_title="".join(rng.choices(pieces, k=rng.randrange(1, 7))))
+        sighting(
+            str(at), "11-02", at, offer_title="".join(rng.choices(pieces, k=rng.randrange(1, 7)))
+        )
         for at in range(count)
     ]
 
 
 def test_the_bytes_of_a_snapshot(spark, tmp_path):
-    offer = sighting("A1", "11-02", 2500, offer_title='Loft "Nova",\ncentrum', county="", no_rooms=2)
+    offer = sighting(
+        "A1", "11-02", 2500, offer_title='Loft "Nova",\ncentrum', county="", no_rooms=2
+    )
     snapshots.write_snapshots(frame(spark, [offer], STAGING), Folder(spark, tmp_path / "out"))
     (part,) = (tmp_path / "out" / "demo_2020_11_02.csv").glob("part-*")
     assert part.read_bytes() == (
@@ -58,7 +62,9 @@ def test_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path, mon
 
 
 def test_a_new_snapshot_replaces_only_its_own_day(spark, warehouse):
-    store_offers(warehouse, frame(spark, [sighting("A", "11-02", 1), sighting("B", "11-03", 1)], STAGING))
+    store_offers(
+        warehouse, frame(spark, [sighting("A", "11-02", 1), sighting("B", "11-03", 1)], STAGING)
+    )
     store_offers(warehouse, frame(spark, [sighting("C", "11-02", 1)], STAGING))
     assert values(warehouse.snapshot_rows(), "offer_source_id") == [("B",), ("C",)]
     assert {Path(path).name for path in warehouse.snapshot_paths().values()} == {

@@ -31,7 +31,7 @@ def stated(awkward_dir):
 
 @pytest.fixture
 def run_with_crashes(monkeypatch):
-    """Deliver each instalment with ``deliver(number)`` and run the stream that ``start()`` makes."""
+    """For each instalment, ``deliver(number)`` it and run the stream that ``start()`` makes."""
     publish = Folder.publish_text
 
     def fail_before_commit(*_):
@@ -86,7 +86,8 @@ def test_history_and_its_repair(replay, warehouse, awkward_dir, stated):
     assert all(own == sorted(own) for own in keys.values())
     assert history.select("sk_offer").distinct().count() == history.count()
 
-    in_time = {(r["source"], r["ds"]) for r in stated("first_arrivals") if r["ds"] > r["high_water_mark"]}
+    arrivals = stated("first_arrivals")
+    in_time = {(r["source"], r["ds"]) for r in arrivals if r["ds"] > r["high_water_mark"]}
     nameless = [row for row in load(awkward_dir, "staged_offers") if row["offer_source_id"] is None]
     assert_same_rows(
         warehouse.read(ROWS_WITHOUT_ID), [r for r in nameless if (r["source"], r["ds"]) in in_time]
@@ -102,7 +103,9 @@ def test_late_days(replay, warehouse, awkward_dir, stated):
 
 def test_price_alerts(replay, warehouse, stated):
     replay("staged_offers", lambda rows: offers.watch_prices(rows, warehouse))
-    assert_same_rows(offers.read_findings(warehouse, offers.PRICE_ALERTS), stated("stream_price_alerts"))
+    assert_same_rows(
+        offers.read_findings(warehouse, offers.PRICE_ALERTS), stated("stream_price_alerts")
+    )
 
 
 def test_spells(replay, warehouse, stated):
@@ -132,7 +135,9 @@ def test_extraction(replay, warehouse, awkward_dir):
 
 
 def test_landing_files(spark, run_with_crashes, warehouse, awkward_dir, tmp_path, stated):
-    write_lines(read_table(spark, awkward_dir, "snapshot_lines"), Folder(spark, tmp_path / "outbox"))
+    write_lines(
+        read_table(spark, awkward_dir, "snapshot_lines"), Folder(spark, tmp_path / "outbox")
+    )
     files = sorted((tmp_path / "outbox").glob("[!._]*"))
     inbox = tmp_path / "inbox"
     inbox.mkdir()
