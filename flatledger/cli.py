@@ -67,7 +67,7 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the history with that of everything in staging."""
-    merging.rebuild_history(Warehouse(spark, args.warehouse))
+    merging.rebuild_history(Warehouse(spark, args.warehouse), args.force)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -158,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_extract, warehouse, sources, day)
     add(_run, warehouse, sources, day)
     add(_resume, warehouse, sources)
-    add(_rebuild, warehouse)
+    rebuild = add(_rebuild, warehouse)
+    rebuild.add_argument("--force", action="store_true", help="even if days have been purged")
     add(_repair, warehouse, table)
     add(_purge, warehouse, table).add_argument("--keep-days", type=int, default=3)
     add(_unused, warehouse)

@@ -1,6 +1,6 @@
 """Control over what is evaluated, and how often."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,8 @@ def computed_once(value: Column) -> Column:
     record a dozen times. It does not copy the output of a generator.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often ``body`` looks at it."""
+    return F.get(F.transform(F.array(value), body), 0)

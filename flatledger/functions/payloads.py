@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flatledger.functions.evaluation import let
+
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # Group 2 is the next field value that is a number, group 1 everything before it.
@@ -27,5 +29,4 @@ def payload_fields(payload: Column) -> Column:
         is_intact = (F.size(objects) == 2) & (F.get(objects, 1)["seal"] == seal)
         return F.when(is_intact, F.get(objects, 0))
 
-    # Passing the array through a lambda parses it once, however often it is looked at.
-    return F.get(F.transform(F.array(parsed), unseal), 0)
+    return let(parsed, unseal)

@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flatledger.functions.evaluation import let
+
 
 def each_step(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """``combine(previous, item)`` for every item but the first of a non-empty array."""
@@ -22,4 +24,8 @@ def split_runs(items: Column, breaks: Callable[[Column, Column], Column]) -> Col
         F.sequence(F.lit(0), count),
         lambda at: (at == 0) | (at == count) | breaks(F.get(items, at - 1), F.get(items, at)),
     )
-    return each_step(cuts, lambda start, end: F.slice(items, start + 1, end - start))
+
+    def between(start: Column, end: Column) -> Column:
+        return F.slice(items, start + 1, end - start)
+
+    return let(cuts, lambda found: each_step(found, between))

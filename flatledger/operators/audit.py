@@ -46,7 +46,8 @@ def reconcile_history(staging: DataFrame, history: DataFrame, tracker: DataFrame
     """Compare each priced sighting up to its source's high-water mark with the history.
 
     Price periods are unrolled into the days that staging still covers. That turns the range
-    lookup into a join with one row per offer and day, whatever the number of versions.
+    lookup into a join with one row per offer and day, whatever the number of versions. The
+    planner underestimates unrolled rows, so it is kept from broadcasting them.
     """
     merged = merged_days(tracker)
     marks = merged.groupBy("source").agg(F.max("ds").alias("mark"))
@@ -75,7 +76,7 @@ def reconcile_history(staging: DataFrame, history: DataFrame, tracker: DataFrame
     )
     known = history.selectExpr(OFFER_ID, "true AS is_known").distinct()
     return (
-        sightings.join(covered_days, [OFFER_ID, "ds"], "left")
+        sightings.join(covered_days.hint("merge"), [OFFER_ID, "ds"], "left")
         .join(known, OFFER_ID, "left")
         .selectExpr(
             *SOURCE_DAY,

@@ -162,7 +162,8 @@ def _price_periods(history: DataFrame, sightings: DataFrame) -> DataFrame:
         OFFER_ID, "sk_offer AS matched_key", "struct(date(NULL) AS ds, price) AS lead"
     )
     led = "IF(lead IS NULL, series, concat(array(lead), series))"
-    effective = "filter(led, (day, at) -> at = 0 OR (day.price + led[0].price) IS NOT NULL)"
+    is_comparable = "day.price IS NOT NULL AND led[0].price IS NOT NULL"
+    effective = f"filter(led, (day, at) -> at = 0 OR {is_comparable})"
     runs = split_runs(F.col("effective"), lambda before, day: before["price"] != day["price"])
     return (
         price_series(sightings)
@@ -187,8 +188,9 @@ def _with_new_keys(periods: DataFrame, last_key: Column) -> DataFrame:
     """Number the periods that open a version: by day, first versions before repricings.
 
     Within those, offers go by a digest of their id, whose first byte cuts even one huge day
-    into 256 blocks that are numbered in parallel. Keys are consecutive and do not depend on
-    partitioning, so a retried task hands out the same ones.
+    into 256 blocks that are numbered in parallel. Only the blocks' sizes, at most 512 per
+    calendar day, meet in one task. Keys are consecutive and do not depend on partitioning, so a
+    retried task hands out the same ones.
     """
     blocked = periods.withColumn("digest", F.md5(OFFER_ID)).withColumn(
         BLOCK, F.expr("struct(opened_on, is_repricing, left(digest, 2) AS shard)")

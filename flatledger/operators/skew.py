@@ -35,8 +35,8 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``position``.
 
-    Spark plans a filter on ``row_number`` as a group limit that also runs before the shuffle,
-    so each task sends at most ``count`` rows of a group, however large the group is.
+    For a ``count`` of up to 1,000 Spark plans this as a group limit that also runs before the
+    shuffle, so each task sends at most ``count`` rows of a group, however large the group is.
     """
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("position", F.row_number().over(window)).where(f"position <= {count:d}")
@@ -87,7 +87,14 @@ def join_salted(
     right = mark_hot(other, hot, keys).selectExpr(
         *other.columns, f"explode(sequence(0, {slices} - 1)) AS _slice"
     )
-    return left.join(right, [*keys, "_slice"], how).drop("_slice")
+    # The planner does not see that exploding multiplies rows, and might broadcast far too many.
+    return left.join(right.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a stored table, and say whether every executor can hold a copy."""
+    size = stored.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD})").first()[0]
+    return (size or 0) <= setting(stored, BROADCAST_BYTES)
 
 
 def join_lookup(
@@ -98,12 +105,11 @@ def join_lookup(
     The table is measured, and broadcast if it is small. Otherwise every key is spread over
     several copies of its row, and adaptive execution splits whatever is still too large.
     """
-    size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD})").first()[0]
-    if (size or 0) <= setting(lookup, BROADCAST_BYTES):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     left = rows.withColumn("_copy", F.expr(f"pmod(hash(*), {LOOKUP_COPIES})"))
     right = lookup.withColumn("_copy", F.expr(f"explode(sequence(0, {LOOKUP_COPIES - 1}))"))
-    return left.join(right, [*keys, "_copy"], how).drop("_copy")
+    return left.join(right.hint("merge"), [*keys, "_copy"], how).drop("_copy")
 
 
 def cut_hot_groups(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:

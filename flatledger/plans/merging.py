@@ -22,6 +22,10 @@ from flatledger.sources.warehouse import HISTORY, REPAIRS, ROWS_WITHOUT_ID, Ware
 log = logging.getLogger(__name__)
 
 
+class IncompleteStagingError(RuntimeError):
+    """Staging no longer holds all the days that the history was built from."""
+
+
 def merge_day(warehouse: Warehouse, day: dt.date) -> list[SourceDay]:
     """Merge one day for the sources that have it staged and have merged only earlier days."""
     with warehouse.transaction() as warehouse:
@@ -45,13 +49,20 @@ def preview_merge(warehouse: Warehouse, day: dt.date) -> DataFrame:
     return scd2.classify_changes(mergeable_rows(warehouse, day), warehouse.open_versions())
 
 
-def rebuild_history(warehouse: Warehouse) -> list[SourceDay]:
-    """Replace the history with that of everything in staging, late and unlogged days included."""
+def rebuild_history(warehouse: Warehouse, force: bool = False) -> list[SourceDay]:
+    """Replace the history with that of everything in staging, late and unlogged days included.
+
+    Whatever came from days that have since been purged would be lost, so that takes ``force``.
+    """
     with warehouse.transaction() as warehouse:
         staging = warehouse.staging()
+        days = collect_days(staging)
+        gone = set(collect_days(merged_days(warehouse.tracker()))) - set(days)
+        if gone and not force:
+            raise IncompleteStagingError(f"staging has no rows for {len(gone)} merged source-days")
         warehouse.save_versions(scd2.build_history(staging), whole_history=True)
         warehouse.unlink(ROWS_WITHOUT_ID)
-        return _finish(warehouse, staging, collect_days(staging))
+        return _finish(warehouse, staging, days)
 
 
 def merge_in_any_order(

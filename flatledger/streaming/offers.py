@@ -17,7 +17,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from flatledger.functions.series import each_step, split_runs
 from flatledger.operators.sightings import price_series
+from flatledger.operators.skew import fits_broadcast
 from flatledger.schemas import DAY, LONG, MONEY, OFFER_ID, TEXT, schema_of
+from flatledger.sources.scratch import materialize
 from flatledger.sources.store import Store, Table
 from flatledger.streaming.batches import start_stream
 
@@ -86,16 +88,25 @@ def _follow_offers(
     """Keep each offer's ``series`` of daily prices in ``table``, with ``findings`` made from it."""
 
     def apply(batch: DataFrame, store: Store) -> None:
-        known = store.read(table).selectExpr(OFFER_ID, "series AS known")
-        by_day = split_runs(F.col("pooled"), lambda before, day: before["ds"] != day["ds"])
-        lowest = "transform(by_day, day -> struct(day[0].ds AS ds, array_min(day.price) AS price))"
-        offers = (
-            price_series(batch)
-            .join(known, OFFER_ID, "left")
-            .withColumn("pooled", F.expr("sort_array(concat(known, series))"))
-            .withColumn("by_day", F.when(F.isnotnull("pooled"), by_day))
-            .withColumn("series", F.expr(f"coalesce({lowest}, series)"))
-        )
+        offers = price_series(batch)
+        if store.parts(table):
+            offers = _with_known_days(materialize(offers), store.read(table))
         store.upsert(table, offers.withColumn("findings", findings))
 
     return start_stream(table.name, sightings.select(OFFER_ID, "ds", "price"), store, apply, every)
+
+
+def _with_known_days(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Extend each offer's ``series`` by its stored one; a day in both keeps the lower price."""
+    known, touched = stored.selectExpr(OFFER_ID, "series AS known"), offers.select(OFFER_ID)
+    if fits_broadcast(touched):
+        # A small batch then shuffles only its own offers, not the whole table.
+        known = known.join(F.broadcast(touched), OFFER_ID, "left_semi")
+    by_day = split_runs(F.col("pooled"), lambda before, day: before["ds"] != day["ds"])
+    lowest = "transform(by_day, day -> struct(day[0].ds AS ds, array_min(day.price) AS price))"
+    return (
+        offers.join(known, OFFER_ID, "left")
+        .withColumn("pooled", F.expr("coalesce(sort_array(concat(known, series)), series)"))
+        .withColumn("by_day", by_day)
+        .selectExpr(OFFER_ID, f"{lowest} AS series")
+    )

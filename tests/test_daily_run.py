@@ -228,6 +228,8 @@ def test_a_purge_keeps_unmerged_days_and_costs_no_history(warehouse):
     assert [counts for _, *counts in purged] == [[1, 0], [1, 0], [1, 1], [1, 0], [1, 1]]
     assert values(purge_staging(warehouse), "rows_before", "rows_after") == [(1, 1)] * 2
     assert sum("/staging/" in folder for folder in warehouse.unused_folders()) == 3
+    with pytest.raises(merging.IncompleteStagingError):
+        merging.rebuild_history(warehouse)
 
     merging.repair_late_days(warehouse)
     assert_history_of(warehouse, rows + late)
