@@ -17,6 +17,7 @@ from flatledger.plans.staging import purge_staging
 from flatledger.queries import all_queries
 from flatledger.session import build_session
 from flatledger.sources.offers import JsonFeed, OfferSource, StoredPages
+from flatledger.sources.store import ConcurrentWriteError
 from flatledger.sources.tables import read_start_urls, use_all_cores
 from flatledger.sources.warehouse import Warehouse
 
@@ -33,7 +34,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flatledger").setLevel(logging.INFO)
 
-    result = args.command(build_session(), args)
+    try:
+        result = args.command(build_session(), args)
+    except (ConcurrentWriteError, merging.IncompleteStagingError) as refusal:
+        raise SystemExit(f"stopped: {refusal}") from refusal
     if result is None:
         return
     if args.output:

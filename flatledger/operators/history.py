@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from flatledger.functions.offers import days_on_market
 from flatledger.functions.series import split_runs
 from flatledger.operators.sightings import daily_winners, first_sightings, price_series, with_id
-from flatledger.operators.skew import BLOCK, join_lookup, with_running_total
+from flatledger.operators.skew import join_lookup
 from flatledger.operators.versions import current_versions
 from flatledger.schemas import HISTORY, OFFER, OFFER_ID, OPEN_END, STAGING, conform, empty_table
 
 _ATTRIBUTES = [name for name in HISTORY.names if name in OFFER.names]
+# 4,096 blocks of ten million keys leave room for 40 billion new offers a day.
+_SHARD_DIGITS = 3
+_KEYS_PER_BLOCK = 10**7
 
 
 def match_current(day: DataFrame, history: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def classify_changes(day: DataFrame, history: DataFrame) -> DataFrame:
 
 def merge_effects(sightings: DataFrame, history: DataFrame) -> DataFrame:
     """The versions that a merge would write, with the ``effect`` that it has on each."""
-    periods = _with_new_keys(_price_periods(history, sightings), greatest_key(history))
+    periods = _with_new_keys(_price_periods(history, sightings), sightings, greatest_key(history))
     return _apply_periods(history, sightings, periods).where("effect IS NOT NULL")
 
 
@@ -69,7 +72,7 @@ def merge_sightings(
     ``greatest_key`` of the whole history as ``last_key``.
     """
     last_key = greatest_key(history) if last_key is None else last_key
-    periods = _with_new_keys(_price_periods(history, sightings), last_key)
+    periods = _with_new_keys(_price_periods(history, sightings), sightings, last_key)
     return _apply_periods(history, sightings, periods).drop("effect")
 
 
@@ -115,7 +118,7 @@ def merge_out_of_order(
     untouched = marked.where("since IS NULL").drop("since")
     outdated = marked.where("since IS NOT NULL")
     replayed = join_lookup(merged_before, overtaken, [OFFER_ID]).where("ds >= since").drop("since")
-    sightings = sightings.unionByName(replayed).unionByName(implied_sightings(outdated))
+    pooled = sightings.unionByName(replayed).unionByName(implied_sightings(outdated))
 
     old_keys = outdated.groupBy(OFFER_ID, F.expr("price_start AS opened_on")).agg(
         F.max("sk_offer").alias("old_key")
@@ -124,11 +127,11 @@ def merge_out_of_order(
     if keep_key_order:
         keeps_key = F.every(keeps_key).over(Window.partitionBy(OFFER_ID).orderBy("opened_on"))
     periods = (
-        _with_new_keys(_price_periods(untouched, sightings), greatest_key(history))
+        _with_new_keys(_price_periods(untouched, pooled), sightings, greatest_key(history))
         .join(old_keys, [OFFER_ID, "opened_on"], "left")
         .withColumn("new_key", F.when(keeps_key, F.col("old_key")).otherwise(F.col("new_key")))
     )
-    return _apply_periods(untouched, sightings, periods).drop("effect")
+    return _apply_periods(untouched, pooled, periods).drop("effect")
 
 
 def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -184,22 +187,24 @@ def _price_periods(history: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def _with_new_keys(periods: DataFrame, last_key: Column) -> DataFrame:
-    """Number the periods that open a version: by day, first versions before repricings.
+def _with_new_keys(periods: DataFrame, sightings: DataFrame, last_key: Column) -> DataFrame:
+    """Add ``new_key``: above ``last_key``, rising by day, first versions before repricings.
 
-    Within those, offers go by a digest of their id, whose first byte cuts even one huge day
-    into 256 blocks that are numbered in parallel. Only the blocks' sizes, at most 512 per
-    calendar day, meet in one task. Keys are consecutive and do not depend on partitioning, so a
-    retried task hands out the same ones.
+    The keys above ``last_key`` are cut into blocks by day, kind of version and a digest of the
+    offer's id. Each block is numbered on its own, so no task sees more than a sliver of even one
+    huge day. Keys have gaps, but do not depend on partitioning: a retried task repeats them.
     """
-    blocked = periods.withColumn("digest", F.md5(OFFER_ID)).withColumn(
-        BLOCK, F.expr("struct(opened_on, is_repricing, left(digest, 2) AS shard)")
-    )
-    opens_version = F.expr("int(opened_on IS NOT NULL)")
+    first_day = sightings.selectExpr("min(ds)").scalar()
+    shard = f"bigint(conv(left(md5({OFFER_ID}), {_SHARD_DIGITS}), 16, 10))"
+    block = f"(bigint(day_no) * 2 + int(is_repricing)) * {16**_SHARD_DIGITS} + {shard}"
+    in_block = Window.partitionBy("block").orderBy(F.asc_nulls_last("opened_on"), OFFER_ID)
+    checked = f"IF(serial <= {_KEYS_PER_BLOCK}, serial, raise_error('too many versions in a day'))"
     return (
-        with_running_total(blocked, [], ["digest", OFFER_ID], opens_version, "serial")
-        .withColumn("new_key", last_key + F.col("serial"))
-        .drop(BLOCK, "digest", "serial")
+        periods.withColumn("day_no", F.greatest(F.datediff("opened_on", first_day), F.lit(0)))
+        .withColumn("block", F.expr(block))
+        .withColumn("serial", F.row_number().over(in_block))
+        .withColumn("new_key", last_key + F.expr(f"block * {_KEYS_PER_BLOCK} + {checked}"))
+        .drop("day_no", "block", "serial")
     )
 
 

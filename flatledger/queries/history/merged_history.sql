@@ -19,7 +19,9 @@ matched AS (
     WINDOW days AS (PARTITION BY offer_source_id ORDER BY w.ds)
 ), periods AS (
     SELECT offer_source_id, n, min(price) AS new_price, min(ds) AS began, max(ds) AS seen,
-           bool_or(reprices) AS reprices, n = max(n) OVER (PARTITION BY offer_source_id) AS is_last
+           ((began - (SELECT min(ds) FROM sightings)) * 2 + bool_or(reprices)::INTEGER) * 4096
+               + ('0x' || md5(offer_source_id)[:3])::INTEGER AS block,
+           n = max(n) OVER (PARTITION BY offer_source_id) AS is_last
     FROM (SELECT *, count(*) FILTER (reprices OR inserts)
                         OVER (PARTITION BY offer_source_id ORDER BY ds) AS n FROM steps)
     GROUP BY offer_source_id, n
@@ -37,7 +39,8 @@ FROM old_history h LEFT JOIN touches USING (sk_offer)
 UNION ALL
 SELECT o.* REPLACE (
            (SELECT coalesce(max(sk_offer), 0) FROM old_history)
-               + row_number() OVER (ORDER BY began, reprices, md5(offer_source_id)) AS sk_offer,
+               + block * 10_000_000
+               + row_number() OVER (PARTITION BY block ORDER BY offer_source_id) AS sk_offer,
            new_price AS price,
            seen AS offer_last_seen,
            (seen - offer_first_seen + 1)::INTEGER AS offer_days_total,

@@ -91,11 +91,11 @@ def test_the_mean_is_rounded_once(spark, sign):
 
 
 def assert_key_laws(versions, above=0):
-    new = sorted(
-        (row for row in versions if row["sk_offer"] > above), key=lambda row: row["sk_offer"]
-    )
-    assert [row["sk_offer"] for row in new] == list(range(above + 1, above + 1 + len(new)))
-    assert [row["price_start"] for row in new] == sorted(row["price_start"] for row in new)
+    """Keys are unique, and those above a given one go by day, first versions before repricings."""
+    assert len({row["sk_offer"] for row in versions}) == len(versions)
+    in_key_order = values(versions, "sk_offer", "price_start", "offer_first_seen")
+    ranks = [(start, start != first) for key, start, first in in_key_order if key > above]
+    assert ranks == sorted(ranks)
 
 
 sightings = st.builds(

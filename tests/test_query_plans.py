@@ -14,6 +14,7 @@ ANALYSES = """
     top_price_drops comparable_offers duplicate_offers rent_forecast batch_counts staging_profile
     sample_offers snapshot_diff dedup_by_key load_status snapshot_catalog snapshot_read
     schema_check conform_records page_fanout approx_distinct_offers approx_heavy_hitters
+    surrogate_keys scd2_open
 """.split()
 
 
