@@ -85,9 +85,9 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that no table uses any more."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
-        print(folder)
+    """List the files and folders that the warehouse no longer needs."""
+    for path in Warehouse(spark, args.warehouse).unused_paths():
+        print(path)
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

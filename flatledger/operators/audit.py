@@ -50,7 +50,9 @@ def reconcile_history(staging: DataFrame, history: DataFrame, tracker: DataFrame
     planner underestimates unrolled rows, so it is kept from broadcasting them.
     """
     merged = merged_days(tracker)
-    marks = merged.groupBy("source").agg(F.max("ds").alias("mark"))
+    # One row per source, and one per source and calendar day: neither grows with the offers.
+    marks = F.broadcast(merged.groupBy("source").agg(F.max("ds").alias("mark")))
+    flags = F.broadcast(merged.withColumn("is_merged", F.lit(True)))
     last_day = merged.selectExpr("max(ds)").scalar()
     sightings = (
         with_id(staging)
@@ -59,7 +61,7 @@ def reconcile_history(staging: DataFrame, history: DataFrame, tracker: DataFrame
         .agg(F.min("price").alias("staged_price"))
         .join(marks, "source")
         .where("ds <= mark")
-        .join(merged.withColumn("is_merged", F.lit(True)), SOURCE_DAY, "left")
+        .join(flags, SOURCE_DAY, "left")
     )
     covered_days = (
         with_id(history)

@@ -3,8 +3,9 @@
 Each pass is stored in the shared checkpoint folder. Plans therefore stay short, and a lost
 executor costs only its tasks of the running pass.
 
-A hub is harmless. Aggregates combine its rows before the shuffle, and every join has one row
-per key on its other side, which lets adaptive execution split the hub's partition.
+A hub is harmless. Aggregates combine its rows before the shuffle, and adaptive execution splits
+its partition in a join of two shuffled tables. It cannot do that for a join that sits directly
+on an aggregate, so those joins are salted.
 """
 
 from functools import reduce
@@ -13,6 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatledger.operators.skew import join_salted
 from flatledger.sources.scratch import materialize
 
 # Links followed between two stored results. More means fewer jobs but longer plans.
@@ -30,7 +32,7 @@ def distances(starts: DataFrame, links: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return reached
         for hops in range(depth + 1, depth + 1 + _STEPS_PER_PASS):
-            frontier = links.join(frontier, "node", "left_semi")
+            frontier = join_salted(links, frontier, ["node"], "neighbour", "left_semi")
             frontier = frontier.selectExpr("neighbour AS node", f"{hops} AS hops").distinct()
             reached = reached.unionByName(frontier)
         reached = materialize(reached.groupBy("node").agg(F.min("hops").alias("hops")))
@@ -83,9 +85,9 @@ def components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
-    members = reduce(_follow, reversed(passes))
+    members = materialize(reduce(_follow, reversed(passes)))
     groups = members.groupBy("leader").agg(F.min("node").alias("smallest"), F.expr("count(*) size"))
-    return members.join(groups, "leader").drop("leader")
+    return join_salted(members, groups, ["leader"], spread_by="node").drop("leader")
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ _SHARD_DIGITS = 3
 _KEYS_PER_BLOCK = 10**7
 
 
-def match_current(day: DataFrame, history: DataFrame) -> DataFrame:
+def match_current(history: DataFrame, day: DataFrame) -> DataFrame:
     """One row per offer of a day, with its current version and the ``etl_action`` that follows.
 
     The action is ``insert``, ``update`` (same price), ``SCD2`` (new price) or null (no effect).
@@ -42,12 +42,12 @@ def match_current(day: DataFrame, history: DataFrame) -> DataFrame:
     return matched.withColumn("etl_action", F.expr(action))
 
 
-def classify_changes(day: DataFrame, history: DataFrame) -> DataFrame:
+def classify_changes(history: DataFrame, day: DataFrame) -> DataFrame:
     """A day's working set: ``match_current`` in the column order of the history."""
-    return match_current(day, history).selectExpr("sk_offer", *_ATTRIBUTES, "etl_action", "ds")
+    return match_current(history, day).selectExpr("sk_offer", *_ATTRIBUTES, "etl_action", "ds")
 
 
-def merge_effects(sightings: DataFrame, history: DataFrame) -> DataFrame:
+def merge_effects(history: DataFrame, sightings: DataFrame) -> DataFrame:
     """The versions that a merge would write, with the ``effect`` that it has on each."""
     periods = _with_new_keys(_price_periods(history, sightings), sightings, greatest_key(history))
     return _apply_periods(history, sightings, periods).where("effect IS NOT NULL")
@@ -174,6 +174,7 @@ def _price_periods(history: DataFrame, sightings: DataFrame) -> DataFrame:
         .selectExpr(OFFER_ID, "matched_key", f"{led} AS led")
         .selectExpr(OFFER_ID, "matched_key", f"{effective} AS effective")
         .select(OFFER_ID, "matched_key", runs.alias("runs"))
+        # No offer is without runs; a plain explode would compute them twice to make sure.
         .selectExpr("*", "size(runs) AS n_runs", "posexplode_outer(runs) AS (run_no, run)")
         .selectExpr(
             OFFER_ID,

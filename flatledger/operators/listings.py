@@ -42,8 +42,8 @@ def expandable_listings(
     start_urls: DataFrame, places: DataFrame, site: Site = POLISH_FLATS
 ) -> DataFrame:
     """The start URLs of places whose links to nearby listings are followed."""
-    listings = describe_listings(start_urls, site)
-    return listings.join(places.where("is_expandable"), "slug", "left_semi").select("listing_url")
+    listings, expandable = describe_listings(start_urls, site), places.where("is_expandable")
+    return join_lookup(listings, expandable, ["slug"], "left_semi").select("listing_url")
 
 
 def select_listings(
@@ -51,9 +51,9 @@ def select_listings(
 ) -> DataFrame:
     """``describe_listings`` plus ``selected``: it shows flats and passes the city filter."""
     passes = "is_selected IS TRUE" if filter_cities else "true"
+    described = describe_listings(listings, site)
     return (
-        describe_listings(listings, site)
-        .join(places.select("slug", "is_selected"), "slug", "left")
+        join_lookup(described, places.select("slug", "is_selected"), ["slug"], "left")
         .withColumn("selected", F.expr(f"offer_type IS NOT NULL AND {passes}"))
         .drop("is_selected")
     )

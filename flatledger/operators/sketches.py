@@ -71,6 +71,7 @@ def heavy_hitters(
         f"'{name}', approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {reported})"
         for name in fields
     )
+    # Grouping by a constant gives no row for an empty table, where there is nothing to combine.
     return (
         partial.groupBy(F.lit(True))
         .agg(F.sum("total").alias("total"), F.expr(f"map({tops}) AS tops"))

@@ -46,7 +46,7 @@ def mergeable_rows(warehouse: Warehouse, day: dt.date) -> DataFrame:
 
 def preview_merge(warehouse: Warehouse, day: dt.date) -> DataFrame:
     """A dry run of ``merge_day``: each offer of the day, its matched version and its action."""
-    return scd2.classify_changes(mergeable_rows(warehouse, day), warehouse.open_versions())
+    return scd2.classify_changes(warehouse.open_versions(), mergeable_rows(warehouse, day))
 
 
 def rebuild_history(warehouse: Warehouse, force: bool = False) -> list[SourceDay]:

@@ -80,10 +80,10 @@ def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
-    return history.match_current(day_slice(spark, data_dir, day), inputs.history(spark, data_dir))
+    return history.match_current(inputs.history(spark, data_dir), day_slice(spark, data_dir, day))
 
 
 def _effects(spark: SparkSession, data_dir: str, day: dt.date, effect: str) -> DataFrame:
     sightings = day_slice(spark, data_dir, day)
-    effects = history.merge_effects(sightings, inputs.history(spark, data_dir))
+    effects = history.merge_effects(inputs.history(spark, data_dir), sightings)
     return inputs.exported(effects.where(F.col("effect") == effect).drop("effect"))

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A page can be 60 KB, so batches of them are limited by size as well as by number.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Every source-day is a folder; list them in batches rather than with a task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load runs many similar stages. Keep their generated classes, and compile them without

@@ -15,7 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._java("hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._here = self._fs.makeQualified(given)
@@ -25,7 +25,12 @@ class Folder:
         """What the folder holds, less markers and hidden files; nothing if it does not exist."""
         if not self._fs.exists(self._here):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._here))
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._here))
+        if len(paths) == 0:
+            return []
+        # Fetched as one text, "{parent/a,parent/b}", because every call into the JVM is slow.
+        listing = self._java("commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def has(self, name: str) -> bool:
@@ -63,6 +68,9 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    def _java(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.{class_name}")
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -5,17 +5,16 @@ a table is a set of named *parts*, each a folder that Spark wrote once. A small
 *commit*, lists the parts of all tables. Writers add folders and then publish the next commit;
 readers follow the latest. A job that stops before its commit leaves only unlisted folders.
 
-Nothing is ever overwritten or deleted; see ``Store.unused_folders``.
+Nothing is ever overwritten or deleted; see ``Store.unused_paths``.
 """
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import asdict, dataclass, field
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +87,7 @@ class Store:
             view._is_draft = False
         if asdict(draft) != unchanged:
             try:
-                self._commits.publish_text(_commit_name(draft.number), json.dumps(asdict(draft)))
+                self._commits.publish_text(f"{draft.number:08d}.json", json.dumps(asdict(draft)))
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.root} was changed by another job") from error
 
@@ -102,7 +101,7 @@ class Store:
         listed = self._commit().tables.get(table.name, {})
         return {name: self._absolute(path) for name, path in listed.items()}
 
-    def note(self, name: str, default=None):
+    def note(self, name: str, default: Any = None) -> Any:
         """A fact that was recorded with ``set_note``."""
         return self._commit().notes.get(name, default)
 
@@ -118,8 +117,8 @@ class Store:
         editions = self.spark.read.schema(schema_of(table.schema, _edition=LONG)).parquet(*paths)
         return first_rows(editions, table.key, [F.desc("_edition")]).drop("_edition")
 
-    def unused_folders(self) -> list[str]:
-        """Folders that no table lists: replaced or purged parts, and writes never committed.
+    def unused_paths(self) -> list[str]:
+        """What is no longer needed: replaced or purged parts, failed writes, and older commits.
 
         Deleting them is left to whoever runs the warehouse, at a time when no job is at work.
         """
@@ -135,7 +134,8 @@ class Store:
             for write in children(f"tables/{table_name}")
             for folder in (children(write) if write in partly_used else [write])
         ]
-        return [self._absolute(folder) for folder in folders if folder not in used]
+        old_commits = [f"{self._commits.path}/{name}" for name in self._commits.names()[:-1]]
+        return [self._absolute(folder) for folder in folders if folder not in used] + old_commits
 
     def new_folder(self, table: Table) -> Folder:
         """A fresh place for the output of one write."""
@@ -209,19 +209,5 @@ class Store:
         return self._shown or self._latest_commit()
 
     def _latest_commit(self) -> _Commit:
-        """Commits are numbered without gaps, so a few probes find the last without a listing."""
-
-        def is_missing(number: int) -> bool:
-            return not self._commits.has(_commit_name(number))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        if number == 0:
-            return _Commit()
-        return _Commit(**json.loads(self._commits.read_text(_commit_name(number))))
-
-
-def _commit_name(number: int) -> str:
-    return f"{number:08d}.json"
+        names = self._commits.names()
+        return _Commit(**json.loads(self._commits.read_text(names[-1]))) if names else _Commit()

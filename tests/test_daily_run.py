@@ -227,7 +227,7 @@ def test_a_purge_keeps_unmerged_days_and_costs_no_history(warehouse):
     purged = values(purge_staging(warehouse), "ds", "rows_before", "rows_after")
     assert [counts for _, *counts in purged] == [[1, 0], [1, 0], [1, 1], [1, 0], [1, 1]]
     assert values(purge_staging(warehouse), "rows_before", "rows_after") == [(1, 1)] * 2
-    assert sum("/staging/" in folder for folder in warehouse.unused_folders()) == 3
+    assert sum("/staging/" in folder for folder in warehouse.unused_paths()) == 3
     with pytest.raises(merging.IncompleteStagingError):
         merging.rebuild_history(warehouse)
 

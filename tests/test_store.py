@@ -45,7 +45,7 @@ def test_a_failed_transaction_leaves_only_an_unused_folder(store, pairs):
     with pytest.raises(ZeroDivisionError), store.transaction() as view:
         view.append(LEFT, pairs(a=1))
         raise ZeroDivisionError
-    assert (store.commit_number, content(store, LEFT), len(store.unused_folders())) == (0, [], 1)
+    assert (store.commit_number, content(store, LEFT), len(store.unused_paths())) == (0, [], 1)
 
 
 def test_the_slower_of_two_writers_fails(store, pairs):
@@ -77,7 +77,8 @@ def test_parts_are_replaced_by_name_and_old_readers_keep_their_view(store, pairs
 
     assert content(store, LEFT) == [("a", 1), ("b", 2)]
     assert values(earlier, "n") == [(1,), (1,)]
-    assert [folder.rpartition("/")[2] for folder in store.unused_folders()] == ["part=b"]
+    unused = [path.rpartition("/")[2] for path in store.unused_paths()]
+    assert unused == ["part=b", "00000001.json"]
 
 
 def test_upserts_keep_the_newest_row_across_compactions(store, pairs, monkeypatch):
@@ -91,11 +92,19 @@ def test_upserts_keep_the_newest_row_across_compactions(store, pairs, monkeypatc
         assert len(store.parts(KEYED)) < 3
 
 
-def test_a_copy_of_the_folder_is_a_backup(spark, store, pairs, tmp_path):
-    with store.transaction() as view:
-        view.append(LEFT, pairs(a=1))
-    backup = Store(spark, shutil.copytree(tmp_path / "my store", tmp_path / "backup"))
-    assert content(backup, LEFT) == [("a", 1)]
+def test_a_copy_without_the_unused_paths_is_a_backup(spark, store, pairs, tmp_path):
+    for rows in (pairs(a=1, b=1), pairs(b=2)):
+        with store.transaction() as view:
+            view.replace_parts(LEFT, rows, F.col("name"))
+    unused = store.unused_paths()
+
+    def left_out(folder, names):
+        return [name for name in names if f"file:{folder}/{name}" in unused]
+
+    copied = shutil.copytree(tmp_path / "my store", tmp_path / "backup", ignore=left_out)
+    backup = Store(spark, copied)
+    assert content(backup, LEFT) == [("a", 1), ("b", 2)]
+    assert backup.unused_paths() == []
     assert all("/backup/" in path for path in backup.read(LEFT).inputFiles())
 
 
