@@ -1,6 +1,6 @@
 """Feature vectors shared by the models."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
@@ -14,14 +14,6 @@ class NothingToLearnError(ValueError):
     """No offer is left to train on."""
 
 
-def store_examples(described: DataFrame, numbers: Sequence[str]) -> tuple[DataFrame, int]:
-    """The training columns, stored for the passes that a learner makes, and their row count."""
-    examples = materialize(described.select("label", "tokens", *numbers))
-    if count := examples.count():
-        return examples, count
-    raise NothingToLearnError("the history has no usable offers in the training period")
-
-
 def traits(*combinations: Sequence[str]) -> Column:
     """An array with one token per combination of columns; null is a value of its own."""
     return F.array(
@@ -30,19 +22,27 @@ def traits(*combinations: Sequence[str]) -> Column:
 
 
 def fit_model(
-    learner: Estimator, examples: DataFrame, numbers: Sequence[str], vocabulary: int
+    examples: DataFrame,
+    numbers: Sequence[str],
+    vocabulary: int,
+    learner: Callable[[int], Estimator],
 ) -> PipelineModel:
-    """Train a learner on ``label``, from the columns ``numbers`` and the array ``tokens``.
+    """Train ``learner(number of examples)`` on ``label``, from ``numbers`` and ``tokens``.
 
     The commonest tokens, up to ``vocabulary``, get a slot each. That fixes the size of a model
     however many places and words there are; rarer and unseen ones simply add nothing.
     """
+    if not (count := examples.count()):
+        raise NothingToLearnError("the history has no usable offers in the training period")
     steps = [
         CountVectorizer(inputCol="tokens", outputCol="slots", vocabSize=vocabulary, binary=True),
         VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features"),
-        learner,
     ]
-    return Pipeline(stages=steps).fit(examples)
+    encoder = Pipeline(stages=steps).fit(examples)
+    # A learner makes many passes. Stored without their slot descriptions, the vectors spare it
+    # sending thousands of those with every task.
+    vectors = encoder.transform(examples).select("label", "features").withMetadata("features", {})
+    return PipelineModel([*encoder.stages, learner(count).fit(materialize(vectors))])
 
 
 def clamp(value: Column, limit: float) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.models.features import clamp, fit_model, store_examples, traits
+from flatledger.models.features import clamp, fit_model, traits
 from flatledger.models.valuation import Valuation
 from flatledger.operators.versions import earliest_versions, last_day
 from flatledger.schemas import OFFER_ID
@@ -55,12 +55,14 @@ def predict_price_cuts(
             "tokens": traits(["offer_source"], ["offer_type"]),
         }
     )
-    examples, count = store_examples(described.where(is_training), _NUMBERS)
-    learner = LogisticRegression(
-        family="binomial", regParam=_PENALTY / count, standardization=False, maxIter=30, tol=1e-4
-    )
-    model = fit_model(learner, examples, _NUMBERS, _VOCABULARY)
+    model = fit_model(described.where(is_training), _NUMBERS, _VOCABULARY, _logistic)
     scored = model.transform(described.where(~is_training))
     return scored.select(
         OFFER_ID, "was_cut", vector_to_array(F.col("probability"))[1].alias("cut_probability")
     )
+
+
+def _logistic(examples: int) -> LogisticRegression:
+    return LogisticRegression(
+        family="binomial", regParam=_PENALTY / examples, standardization=False, maxIter=30, tol=1e-4
+    )

@@ -40,6 +40,6 @@ def impute_rooms(history: DataFrame, train_before: dt.date) -> DataFrame:
     examples = described.where("is_training").withColumn("label", label).where("label >= 0")
     tree = DecisionTreeClassifier(maxDepth=6, maxBins=128, minInstancesPerNode=20, seed=0)
     predicted = F.get(F.lit(answers), F.expr("int(prediction)")).alias("predicted_rooms")
-    model = fit_model(tree, examples, ["area"], _VOCABULARY)
+    model = fit_model(examples, ["area"], _VOCABULARY, lambda _: tree)
     scored = model.transform(described.where("NOT is_training"))
     return scored.select(OFFER_ID, "no_rooms", predicted)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions.offers import has_area, has_price_and_area, is_filled, price_per_m2
-from flatledger.models.features import clamp, fit_model, store_examples, traits
+from flatledger.models.features import clamp, fit_model, traits
 from flatledger.operators.medians import exact_median
 from flatledger.operators.skew import join_lookup
 from flatledger.operators.versions import earliest_versions
@@ -48,11 +48,8 @@ class Valuation:
             .withColumn("label", F.ln(price_per_m2()) - F.col("level"))
             .where(F.abs("label") <= _PLAUSIBLE)
         )
-        examples, count = store_examples(_describe(plausible, as_of), _NUMBERS)
-        learner = LinearRegression(
-            regParam=_PENALTY / count, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4
-        )
-        return cls(levels, fit_model(learner, examples, _NUMBERS, _VOCABULARY), as_of)
+        examples = _describe(plausible, as_of)
+        return cls(levels, fit_model(examples, _NUMBERS, _VOCABULARY, _ridge), as_of)
 
     def appraise(self, offers: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which never looks at ``price``; null without a usable area."""
@@ -74,6 +71,12 @@ def value_new_offers(history: DataFrame, train_before: dt.date) -> DataFrame:
     return model.appraise(offers.where(~is_training)).select(OFFER_ID, "price", "predicted_price")
 
 
+def _ridge(examples: int) -> LinearRegression:
+    return LinearRegression(
+        regParam=_PENALTY / examples, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4
+    )
+
+
 def _describe(offers: DataFrame, as_of: dt.date) -> DataFrame:
     years = F.datediff("offer_first_seen", F.lit(as_of)) / 365
     numbers = {

@@ -12,12 +12,10 @@ from tests.awkward_tables import write_awkward_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        # The tests run thousands of tiny jobs, which small buffers and a quick compiler suit.
+        # The tests run thousands of tiny jobs, which small buffers suit.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -Xmn500m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn500m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
