@@ -20,6 +20,7 @@ from flatledger.sources.offers import JsonFeed, OfferSource, StoredPages
 from flatledger.sources.store import ConcurrentWriteError
 from flatledger.sources.tables import read_start_urls, use_all_cores
 from flatledger.sources.warehouse import Warehouse
+from flatledger.streaming.landing import stage_landing_files
 
 _SHOWN_ROWS = 100
 
@@ -69,6 +70,12 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     _summarise(daily.run_outstanding(Warehouse(spark, args.warehouse), _sources(spark, args)))
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the snapshot files that land in a folder, each exactly once."""
+    warehouse = Warehouse(spark, args.warehouse)
+    stage_landing_files(args.folder, warehouse, args.every).awaitTermination()
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the history with that of everything in staging."""
     merging.rebuild_history(Warehouse(spark, args.warehouse), args.force)
@@ -96,6 +103,11 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_status(warehouse.tracker(), warehouse.staging()).orderBy("ds", ascending=False)
 
 
+def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the price history, or export it with --output."""
+    return Warehouse(spark, args.warehouse).history()
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the versions that break a rule of the history."""
     return audit_history(Warehouse(spark, args.warehouse).history())
@@ -162,12 +174,16 @@ def _parser() -> argparse.ArgumentParser:
     add(_extract, warehouse, sources, day)
     add(_run, warehouse, sources, day)
     add(_resume, warehouse, sources)
+    watch = add(_watch, warehouse)
+    watch.add_argument("folder", help="folder in which snapshots appear")
+    watch.add_argument("--every", help='keep looking, as in "5 minutes"; default: look once')
     rebuild = add(_rebuild, warehouse)
     rebuild.add_argument("--force", action="store_true", help="even if days have been purged")
     add(_repair, warehouse, table)
     add(_purge, warehouse, table).add_argument("--keep-days", type=int, default=3)
     add(_unused, warehouse)
     add(_status, warehouse, table)
+    add(_history, warehouse, table)
     add(_audit, warehouse, table)
     report = add(_report, warehouse, table)
     report.add_argument("--month", type=int, choices=range(1, 13), required=True)

@@ -43,7 +43,7 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame) -> StagingResult:
     file_name = F.col("file_name")
     with warehouse.transaction() as warehouse:
         failed = warehouse.replace_parts(BAD_LINES, records.where("problem IS NOT NULL"), file_name)
-        loaded = warehouse.save_staging(records.where(~file_name.isin(failed)))
+        loaded = warehouse.save_staging(records.where(~file_name.isin(failed)), rebalance=False)
         warehouse.unlink(BAD_LINES, [day.file_name for day in loaded])
         warehouse.log_staged(loaded)
     for name in failed:

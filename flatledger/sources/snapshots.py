@@ -96,18 +96,25 @@ def _folder_name(file_name: str) -> str:
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    entry = F.regexp_extract("_metadata.file_path", r"/([^/]++)(?:/part-[0-9]{5}[^/]*+)?\z", 1)
-    return text.select(
-        # Once because the path is a URI, and once to undo _folder_name.
-        _percent_decoded(_percent_decoded(entry)),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        "value",
-    ).toDF(*_FRAGMENTS.names)
+    """Name each line's snapshot, which is the folder for a part file and else the file itself."""
+    file = "substring_index(path, '/', -1)"
+    folder = "substring_index(substring_index(path, '/', -2), '/', 1)"
+    entry = f"IF({file} RLIKE '^part-[0-9]{{5}}', {folder}, {file})"
+    fragments = text.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value csv_line"
+    )
+    return (
+        fragments.withColumn("entry", F.expr(entry))
+        # Decoded once because the path is a URI, and once more to undo _folder_name.
+        .withColumn("entry", _percent_decoded(F.col("entry")))
+        .withColumn("file_name", _percent_decoded(F.col("entry")))
+        .select(*_FRAGMENTS.names)
+    )
 
 
 def _join_quoted_spans(fragments: DataFrame) -> DataFrame:

@@ -191,9 +191,11 @@ class Store:
         children = write_by_name(named, "part", folder, "parquet", rebalance)
         return {part_name: f"{folder.path}/{child}" for part_name, child in children.items()}
 
-    def replace_parts(self, table: Table, rows: DataFrame, name: Column) -> list[str]:
+    def replace_parts(
+        self, table: Table, rows: DataFrame, name: Column, rebalance: bool = True
+    ) -> list[str]:
         """Store rows as one part per value of ``name``, and return the names written."""
-        parts = self.write_parts(table, rows, name)
+        parts = self.write_parts(table, rows, name, rebalance)
         self.link(table, parts)
         return sorted(parts)
 

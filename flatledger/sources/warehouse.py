@@ -132,9 +132,12 @@ class Warehouse(Store):
         self.link(SNAPSHOTS, written)
         return sorted(_by_day(written))
 
-    def save_staging(self, sightings: DataFrame) -> list[SourceDay]:
-        """Stage the days in ``sightings``, in place of any rows that those days had."""
-        written = self.replace_parts(STAGING, sightings, snapshot_name())
+    def save_staging(self, sightings: DataFrame, rebalance: bool = True) -> list[SourceDay]:
+        """Stage the days in ``sightings``, in place of any rows that those days had.
+
+        Rows that already lie together by day need no ``rebalance``, and then no shuffle.
+        """
+        written = self.replace_parts(STAGING, sightings, snapshot_name(), rebalance)
         days = sorted(map(SourceDay.of_file, written))
         self._withdraw_adopted(days)
         return days

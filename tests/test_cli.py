@@ -31,6 +31,18 @@ def test_a_failed_snapshot_fails_the_command(spark, tmp_path):
         main(["resume", str(tmp_path / "warehouse")])
 
 
+def test_a_landed_file_reaches_the_exported_history(spark, tmp_path):
+    warehouse, inbox, export = (str(tmp_path / name) for name in ("warehouse", "inbox", "export"))
+    (tmp_path / "inbox").mkdir()
+    record = b"2020-11-02,demo,A,,,,,,,,,,2,900,40,\r\n"
+    (tmp_path / "inbox" / "demo_2020_11_02.csv").write_bytes(record)
+
+    main(["watch", warehouse, inbox])
+    main(["resume", warehouse])
+    main(["history", warehouse, "--output", export])
+    assert values(spark.read.parquet(export), "offer_source_id", "price") == [("A", 900)]
+
+
 def test_a_named_query(spark, data_dir, capsys):
     main(["query", "high_water_mark", data_dir])
     assert "1990-01-01" in capsys.readouterr().out
