@@ -3,11 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatledger.functions.evaluation import first_that_applies
+from flatledger.functions.evaluation import first_that_applies, let
 from flatledger.functions.text import WHITE_SPACE, empty_to_null, literal_pattern, strip
 from flatledger.schemas import MONEY
 from flatledger.sites import POLISH_FLATS, Site
 
+PLACE_PARTS = ("province", "county", "city", "district", "neighbourhood")
+
 
 def _run_before(text: Column, characters: str, follower: str) -> Column:
     """The first run of ``characters`` right before the pattern ``follower``, else empty text."""
@@ -55,29 +57,35 @@ def raw_location(place_text: Column, offer_type: Column, site: Site = POLISH_FLA
 
 def location_pieces(location: Column) -> Column:
     """The comma-separated pieces of a location, stripped, empty ones included."""
-    return F.split(strip(location), r"(?U)(?:(?<!\s)\s++)?,\s*+")
+    # Splitting on the pattern itself would compile it anew for every row.
+    return F.split(F.regexp_replace(strip(location), r"(?U)(?:(?<!\s)\s++)?,\s*+", ","), ",")
 
 
-def location_parts(pieces: Column) -> dict[str, Column]:
-    """Name the ``location_pieces``, in lower case.
+def location_parts(pieces: Column) -> Column:
+    """A struct of the ``location_pieces`` by what they name, in lower case.
 
     The first piece is the city. Districts are written with a capital and counties and provinces
     without, which tells ``Kraków, Podgórze, Płaszów`` from ``Skawina, krakowski, małopolskie``.
     Of more than three pieces only the city is known.
     """
     count = F.size(pieces)
-    first, second, third = (F.get(pieces, index) for index in range(3))
-    has_capital = second.rlike(r"\A\p{Lu}")
-    in_city = count.isin(2, 3) & has_capital
-    in_region = count.isin(2, 3) & ~has_capital
-    parts = {
-        "province": F.when(in_region, F.coalesce(third, second)),
-        "county": F.when(in_region & (count == 3), second),
-        "city": first,
-        "district": F.when(in_city, second),
-        "neighbourhood": F.when(in_city, third),
-    }
-    return {name: empty_to_null(F.lower(part)) for name, part in parts.items()}
+    has_capital = F.get(pieces, 1).rlike(r"\A\p{Lu}")
+
+    def assign(names: Column) -> Column:
+        city, second, third = (F.get(names, index) for index in range(3))
+        return (
+            F.when(~count.isin(2, 3), _place(city=city))
+            .when(has_capital, _place(city=city, district=second, neighbourhood=third))
+            .when(count == 3, _place(city=city, county=second, province=third))
+            .otherwise(_place(city=city, province=second))
+        )
+
+    return let(F.transform(pieces, lambda piece: empty_to_null(F.lower(piece))), assign)
+
+
+def _place(**known: Column) -> Column:
+    unknown = F.expr("string(NULL)")
+    return F.struct(*(known.get(name, unknown).alias(name) for name in PLACE_PARTS))
 
 
 def is_readable_location(pieces: Column) -> Column:

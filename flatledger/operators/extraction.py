@@ -54,14 +54,14 @@ def with_numbers(cards: DataFrame, site: Site = POLISH_FLATS) -> DataFrame:
 def with_location(cards: DataFrame, site: Site = POLISH_FLATS) -> DataFrame:
     """Add ``offer_type``, ``is_valid`` and the six location columns, null unless it is valid."""
     written, pieces, is_valid = F.col("written"), F.col("pieces"), F.col("is_valid")
-    parts = {"offer_location_raw": empty_to_null(written), **card.location_parts(pieces)}
     return (
         cards.withColumn("offer_type", listing_type(F.col("listing_url"), site))
         .withColumn("written", card.raw_location(F.col("place_text"), F.col("offer_type"), site))
         .withColumn("pieces", card.location_pieces(written))
         .withColumn("is_valid", card.is_readable_location(pieces))
-        .withColumns({name: F.when(is_valid, part) for name, part in parts.items()})
-        .drop("written", "pieces")
+        .withColumn("offer_location_raw", F.when(is_valid, empty_to_null(written)))
+        .withColumn("place", F.when(is_valid, card.location_parts(pieces)))
+        .selectExpr("* EXCEPT (written, pieces, place)", "place.*")
     )
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatledger.functions.cards import PLACE_PARTS
 from flatledger.functions.snapshots import snapshot_name
 from flatledger.operators import extraction, listings, pages
 from flatledger.operators.extraction import CARD_KEY
@@ -54,9 +55,8 @@ def card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's place as province, county, city, district and neighbourhood."""
-    places = ("offer_location_raw", "province", "county", "city", "district", "neighbourhood")
     located = extraction.with_location(inputs.cards(spark, data_dir))
-    return located.select(*CARD_KEY, "offer_type", "is_valid", *places)
+    return located.select(*CARD_KEY, "offer_type", "is_valid", "offer_location_raw", *PLACE_PARTS)
 
 
 def extract_offers(spark: SparkSession, data_dir: str) -> DataFrame:
