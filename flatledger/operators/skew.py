@@ -17,8 +17,8 @@ _DEFAULTS = {HOT_GROUP_ROWS: 50_000, BROADCAST_BYTES: 64 * 2**20}
 # Only the largest groups are split, which bounds the list that is broadcast. Any other group
 # holds less than a ten-thousandth of the table.
 MAX_HOT_GROUPS = 10_000
-# Copies of a lookup table that is too large to broadcast.
-LOOKUP_COPIES = 16
+# Slices per key when a stream joins a table that is too large to broadcast.
+_STREAM_SLICES = 16
 # Bytes that a row takes in a hash table beyond its values.
 _ROW_OVERHEAD = 64
 
@@ -60,7 +60,7 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], above: int | None = None) -
 
 
 def mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Give rows the columns of ``hot``, which has at most one row per hot group."""
+    """Give rows the columns of ``hot``: one row per hot group, so at most ``MAX_HOT_GROUPS``."""
     grouped = rows.withColumn("_group", F.struct(*keys))
     return grouped.join(F.broadcast(hot), "_group", how).drop("_group")
 
@@ -75,14 +75,14 @@ def join_salted(
 ) -> DataFrame:
     """An equi-join that cuts each hot group of ``rows`` into slices of about ``slice_rows``.
 
-    Rows go to a slice by the hash of the column ``spread_by``, so a retried task sends them
+    Rows go to a slice by the hash of the columns ``spread_by``, so a retried task sends them
     to the same place. ``other`` is repeated only for hot groups, once per slice.
     """
     slice_rows = slice_rows or setting(rows, HOT_GROUP_ROWS)
     hot = hot_groups(rows, keys, slice_rows)
     slices = f"coalesce(ceil(_group_rows / {slice_rows:d}), 1)"
     left = mark_hot(rows, hot, keys).selectExpr(
-        *rows.columns, f"pmod(xxhash64({spread_by}), {slices}) AS _slice"
+        *rows.columns, f"IF({slices} = 1, 0, pmod(xxhash64({spread_by}), {slices})) AS _slice"
     )
     right = mark_hot(other, hot, keys).selectExpr(
         *other.columns, f"explode(sequence(0, {slices} - 1)) AS _slice"
@@ -102,14 +102,16 @@ def join_lookup(
 ) -> DataFrame:
     """Join a batch or a stream to a stored table with one row per key.
 
-    The table is measured, and broadcast if it is small. Otherwise every key is spread over
-    several copies of its row, and adaptive execution splits whatever is still too large.
+    The table is measured, and broadcast if it is small. Otherwise the join is salted: for a
+    batch at its hot keys, and for a stream, whose hot keys are not known ahead, at all keys.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    left = rows.withColumn("_copy", F.expr(f"pmod(hash(*), {LOOKUP_COPIES})"))
-    right = lookup.withColumn("_copy", F.expr(f"explode(sequence(0, {LOOKUP_COPIES - 1}))"))
-    return left.join(right.hint("merge"), [*keys, "_copy"], how).drop("_copy")
+    if not rows.isStreaming:
+        return join_salted(rows, lookup, keys, spread_by="*", how=how)
+    left = rows.withColumn("_slice", F.expr(f"pmod(hash(*), {_STREAM_SLICES})"))
+    right = lookup.withColumn("_slice", F.expr(f"explode(sequence(0, {_STREAM_SLICES - 1}))"))
+    return left.join(right.hint("merge"), [*keys, "_slice"], how).drop("_slice")
 
 
 def cut_hot_groups(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """The operators for hot groups give what the plain ones give, and do spread the work."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -42,14 +44,16 @@ def test_joins(spark, rows, as_if_huge, shuffled_joins, how):
         assert largest_share(joined) < 0.3
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, rows, settings, shuffled_joins):
-    def plan(width):
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, rows, settings, capsys):
+    def joins(width):
+        """The kind and the first key of each join in the plan."""
         names = spark.range(10).selectExpr("id AS key", f"repeat('x', {width}) AS name")
-        return skew.join_lookup(rows, names, ["key"])._jdf.queryExecution().simpleString()
+        skew.join_lookup(rows, names, ["key"]).explain()
+        return set(re.findall(r"(\w+Join) \[(\w+)#", capsys.readouterr().out))
 
     settings({skew.BROADCAST_BYTES: 5000})
-    assert "BroadcastHashJoin" in plan(10)
-    assert "BroadcastHashJoin" not in plan(1000)
+    assert joins(10) == {("BroadcastHashJoin", "key")}
+    assert joins(1000) == {("SortMergeJoin", "key"), ("BroadcastHashJoin", "_group")}
 
 
 @pytest.mark.parametrize("most_groups", [1, skew.MAX_HOT_GROUPS])

@@ -118,7 +118,7 @@ def test_weekly_market(replay, warehouse, stated):
     assert_same_rows(warehouse.read(market.WEEKLY_MARKET), stated("stream_weekly_market"))
 
 
-def test_bargains(spark, replay, warehouse, awkward_dir, stated):
+def test_bargains(spark, replay, warehouse, awkward_dir, stated, as_if_huge):
     history = read_table(spark, awkward_dir, "offer_history")
     replay("staged_offers", lambda rows: market.flag_bargains(rows, history, warehouse))
     assert_same_rows(warehouse.read(market.BARGAINS), stated("stream_bargains"))
