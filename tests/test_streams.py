@@ -19,7 +19,16 @@ from flatledger.sources.tables import INPUT_SCHEMAS, read_table, stream_table, t
 from flatledger.sources.warehouse import BAD_LINES, REJECTED_CARDS, ROWS_WITHOUT_ID
 from flatledger.streaming import announcements, landing, market, offers, pages
 from tests import brute_force
-from tests.support import assert_same_rows, load, run_sql, values, without, write_parquet
+from tests.support import (
+    assert_same_rows,
+    day,
+    load,
+    run_sql,
+    sighting,
+    values,
+    without,
+    write_parquet,
+)
 
 INSTALMENTS = 3
 
@@ -108,6 +117,24 @@ def test_price_alerts(replay, warehouse, stated):
     )
 
 
+def test_a_running_stream_raises_an_alert_and_withdraws_it(spark, warehouse, tmp_path):
+    def arrive(name, *rows):
+        write_parquet(tmp_path / name, rows, INPUT_SCHEMAS["staged_offers"])
+        (tmp_path / name).rename(tmp_path / "staged_offers.parquet" / name)
+        running.processAllAvailable()
+        return values(offers.read_findings(warehouse, offers.PRICE_ALERTS), "ds", "new_price")
+
+    (tmp_path / "staged_offers.parquet").mkdir()
+    sightings = stream_table(spark, str(tmp_path), "staged_offers")
+    running = offers.watch_prices(sightings, warehouse, every="1 second")
+    try:
+        fall = sighting("A", "11-01", 100), sighting("A", "11-03", 95)
+        assert arrive("first", *fall) == [(day("11-03"), 95)]
+        assert arrive("late", sighting("A", "11-02", 97)) == []
+    finally:
+        running.stop()
+
+
 def test_spells(replay, warehouse, stated):
     replay("staged_offers", lambda rows: offers.track_spells(rows, warehouse))
     assert_same_rows(offers.read_findings(warehouse, offers.SPELLS), stated("stream_offer_spells"))
