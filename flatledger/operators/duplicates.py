@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions.offers import area_hundredths, has_price_and_area, is_filled
 from flatledger.operators.graphs import components
-from flatledger.operators.skew import HOT_GROUP_ROWS, hot_groups, join_salted, mark_hot, setting
+from flatledger.operators.skew import HOT_GROUP_ROWS, hot_groups, join_salted, setting
 from flatledger.operators.versions import latest_versions
 from flatledger.schemas import OFFER_ID
 from flatledger.sources.scratch import materialize
@@ -60,7 +60,7 @@ def flat_clusters(history: DataFrame) -> DataFrame:
     """
     flats = _flats(history)
     crowded = hot_groups(flats, _KIND, _probes_per_task(flats))
-    flats = mark_hot(flats, crowded, _KIND).selectExpr(
+    flats = crowded.mark(flats, _KIND).selectExpr(
         *flats.columns, f"IF(_group_rows IS NULL, {_PERIOD_DAYS}, 1) AS period_days"
     )
     links = (

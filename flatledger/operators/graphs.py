@@ -3,9 +3,8 @@
 Each pass is stored in the shared checkpoint folder. Plans therefore stay short, and a lost
 executor costs only its tasks of the running pass.
 
-A hub is harmless. Aggregates combine its rows before the shuffle, and adaptive execution splits
-its partition in a join of two shuffled tables. It cannot do that for a join that sits directly
-on an aggregate, so those joins are salted.
+A hub is harmless. Aggregates combine its rows before the shuffle, and every join on a node
+either broadcasts a measured table or cuts the hub's rows into slices.
 """
 
 from functools import reduce
@@ -14,32 +13,44 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.operators.skew import join_salted
-from flatledger.sources.scratch import materialize
+from flatledger.operators.skew import (
+    HOT_GROUP_ROWS,
+    HotGroups,
+    hot_groups,
+    join_lookup,
+    join_salted,
+    setting,
+)
+from flatledger.sources.scratch import materialize, scratch_folder
 
-# Links followed between two stored results. More means fewer jobs but longer plans.
-_STEPS_PER_PASS = 4
+# Pointers followed between two stored results. More means fewer jobs but longer plans.
+_JUMPS_PER_PASS = 3
 
 
 def distances(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Every ``node`` that can be reached from ``starts``, with the least number of ``hops``.
 
-    ``links`` is a stored table of distinct ``(node, neighbour)``.
+    ``links`` is a stored table of distinct ``(node, neighbour)``. A hop scans it once, and
+    writes only the nodes that it is the first to reach.
     """
-    reached = starts.selectExpr("node", "0 AS hops")
-    for depth in count(0, _STEPS_PER_PASS):
-        frontier = reached.where(f"hops = {depth}")
+    spark = starts.sparkSession
+    hubs = hot_groups(links, ["node"])
+    folder, paths = scratch_folder(spark, "hops"), []
+    found = starts.select("node").distinct()
+    for hops in count():
+        paths.append(f"{folder}/{hops}")
+        found = found.withColumn("hops", F.lit(hops))
+        found.write.parquet(paths[-1])
+        reader = spark.read.schema(found.schema)
+        frontier, reached = reader.parquet(paths[-1]), reader.parquet(*paths)
         if frontier.isEmpty():
             return reached
-        for hops in range(depth + 1, depth + 1 + _STEPS_PER_PASS):
-            frontier = join_salted(links, frontier, ["node"], "neighbour", "left_semi")
-            frontier = frontier.selectExpr("neighbour AS node", f"{hops} AS hops").distinct()
-            reached = reached.unionByName(frontier)
-        reached = materialize(reached.groupBy("node").agg(F.min("hops").alias("hops")))
+        followed = join_salted(links, frontier, ["node"], "neighbour", "left_semi", hot=hubs)
+        found = followed.selectExpr("neighbour AS node").distinct().join(reached, "node", "anti")
 
 
 def roots(parents: DataFrame) -> DataFrame:
-    """For a forest of ``(node, parent)``, each such node's ``root`` and the ``steps`` to it.
+    """For a stored forest of ``(node, parent)``, each such node's ``root`` and the ``steps`` to it.
 
     Every pass follows the pointers of the pass before, so the distance covered multiplies and
     the number of passes grows with the logarithm of the longest chain.
@@ -48,8 +59,8 @@ def roots(parents: DataFrame) -> DataFrame:
     while not jumps.where("NOT is_final").isEmpty():
         onward = jumps.selectExpr("node AS root", "struct(root, steps, is_final) AS onward")
         moving = jumps.where("NOT is_final")
-        for _ in range(_STEPS_PER_PASS):
-            moving = moving.join(onward, "root", "left").selectExpr(
+        for _ in range(_JUMPS_PER_PASS):
+            moving = join_lookup(moving, onward, ["root"], "left").selectExpr(
                 "node",
                 "coalesce(onward.root, root) AS root",
                 "steps + coalesce(onward.steps, 0) AS steps",
@@ -64,34 +75,40 @@ def components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every
     node joins the neighbour that draws the lowest hash, and the edges inside the new groups
-    drop out. The graph shrinks by a constant factor per pass, whatever its shape.
+    drop out. The graph shrinks by a constant factor, whatever its shape. Every other pass goes
+    by the nodes themselves, which finishes a star around its smallest node at once.
     """
     passes = []
     edges = materialize(edges.where("a != b"))
     while not passes or not edges.isEmpty():
         both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
-        lot = f"struct(xxhash64({len(passes)}, other) AS lot, other)"
-        leaders = materialize(
+        draw = f"xxhash64({len(passes)}, {{0}})" if len(passes) % 2 else "0"
+        lot = f"struct({draw} AS lot, {{0}} AS leader)"
+        leader = f"min(least({lot.format('node')}, {lot.format('other')})).leader AS leader"
+        nodes = materialize(
             edges.selectExpr(both_ways)
-            .selectExpr("node", "explode(array(node, other)) AS other")
             .groupBy("node")
-            .agg(F.expr(f"min({lot}).other AS leader"))
+            .agg(F.expr(leader), F.count("*").alias("_group_rows"))
         )
-        passes.append(leaders)
-        edges = materialize(
-            edges.join(leaders.toDF("a", "new_a"), "a")
-            .join(leaders.toDF("b", "new_b"), "b")
-            .where("new_a != new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
-        )
-    members = materialize(reduce(_follow, reversed(passes)))
+        passes.append(nodes.select("node", "leader"))
+        edges = materialize(_contracted(edges, nodes))
+    members = reduce(_follow, reversed(passes))
     groups = members.groupBy("leader").agg(F.min("node").alias("smallest"), F.expr("count(*) size"))
-    return join_salted(members, groups, ["leader"], spread_by="node").drop("leader")
+    return join_lookup(members, materialize(groups), ["leader"]).drop("leader")
+
+
+def _contracted(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges between leaders. ``nodes`` has each node's leader and degree."""
+    is_hub = F.col("_group_rows") > setting(edges, HOT_GROUP_ROWS)
+    hubs = HotGroups(nodes.where(is_hub).drop("leader"), ["node"])
+    for end in ("a", "b"):
+        leaders = nodes.selectExpr(f"node AS {end}", f"leader AS new_{end}")
+        edges = join_lookup(edges, leaders, [end], hot=hubs)
+    ends = "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
+    return edges.where("new_a != new_b").selectExpr(*ends).distinct()
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Compose two assignments of leaders; a leader that was not reassigned stays."""
-    return earlier.join(later.toDF("leader", "final"), "leader", "left").selectExpr(
-        "node", "coalesce(final, leader) AS leader"
-    )
+    followed = join_lookup(earlier, later.toDF("leader", "final"), ["leader"], "left")
+    return materialize(followed.selectExpr("node", "coalesce(final, leader) AS leader"))

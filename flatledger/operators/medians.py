@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatledger.operators.skew import hot_groups, mark_hot
+from flatledger.operators.skew import HotGroups, hot_groups
+from flatledger.sources.scratch import materialize
 
 # Histogram bins per unit of the logarithm: a bin spans 0.006% of its values' size.
 _BINS_PER_LOG_UNIT = 2**14
@@ -21,27 +22,27 @@ def exact_median(
     the nearer end of that range. That leaves the median as it is and few distinct values.
     """
     rows = rows.withColumn("_value", value.cast("double"))
-    bracketed = mark_hot(rows, _middle_ranges(rows, keys), keys)
-    # Small groups have no range, and least and greatest pass over nulls.
-    median = F.expr("median(least(greatest(_value, _low), _high))")
-    return bracketed.groupBy(*keys).agg(*aggregates, median.alias(name))
+    hot = hot_groups(rows, keys)
+    if hot.count:
+        ranges = HotGroups(materialize(_middle_ranges(hot.mark(rows, keys, "inner"), keys)), keys)
+        # Small groups have no range, and least and greatest pass over nulls.
+        bracketed = F.expr("least(greatest(_value, _low), _high)")
+        rows = ranges.mark(rows, keys).withColumn("_value", bracketed)
+    return rows.groupBy(*keys).agg(*aggregates, F.median("_value").alias(name))
 
 
 def _middle_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per hot group, the values ``_low`` and ``_high`` that enclose its one or two middle rows."""
+    """Per group, the values ``_low`` and ``_high`` that enclose its one or two middle rows."""
     group = Window.partitionBy(*keys)
     value_bin = F.expr(f"floor(signum(_value) * log1p(abs(_value)) * {_BINS_PER_LOG_UNIT})")
-    histogram = (
-        mark_hot(rows, hot_groups(rows, keys), keys, "inner")
-        .groupBy(*keys, value_bin.alias("_bin"))
-        .agg(F.count("*").alias("n"), F.min("_value").alias("low"), F.max("_value").alias("high"))
+    histogram = rows.groupBy(*keys, value_bin.alias("_bin")).agg(
+        F.count("*").alias("n"), F.min("_value").alias("low"), F.max("_value").alias("high")
     )
     return (
         histogram.withColumns(
             {"up_to": F.sum("n").over(group.orderBy("_bin")), "total": F.sum("n").over(group)}
         )
         .where("2 * up_to >= total AND 2 * (up_to - n) <= total")
-        .groupBy(*keys)
+        .groupBy(*keys, F.col("total").alias("_group_rows"))
         .agg(F.min("low").alias("_low"), F.max("high").alias("_high"))
-        .select(F.struct(*keys).alias("_group"), "_low", "_high")
     )

@@ -5,18 +5,21 @@ drops or samples rows: a group is either split or small enough to leave whole.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatledger.sources.scratch import materialize
+
 # Session settings and their defaults.
 HOT_GROUP_ROWS = "spark.flatledger.hotGroupRows"
 BROADCAST_BYTES = "spark.flatledger.broadcastBytes"
 _DEFAULTS = {HOT_GROUP_ROWS: 50_000, BROADCAST_BYTES: 64 * 2**20}
 
-# Only the largest groups are split, which bounds the list that is broadcast. Any other group
-# holds less than a ten-thousandth of the table.
-MAX_HOT_GROUPS = 10_000
+# Only this many hot groups are broadcast. Any further one holds less than a ten-thousandth of
+# the table, so a shuffle can find its rows.
+MAX_BROADCAST_GROUPS = 10_000
 # Slices per key when a stream joins a table that is too large to broadcast.
 _STREAM_SLICES = 16
 # Bytes that a row takes in a hash table beyond its values.
@@ -47,22 +50,35 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_rows(rows, keys, order, 1).drop("position")
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], above: int | None = None) -> DataFrame:
-    """The groups of more than ``above`` rows: their keys as ``_group``, and ``_group_rows``."""
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_group_rows"))
-        .where(f"_group_rows > {above or setting(rows, HOT_GROUP_ROWS):d}")
-        .orderBy(F.desc("_group_rows"), *keys)
-        .limit(MAX_HOT_GROUPS)
-        .select(F.struct(*keys).alias("_group"), "_group_rows")
-    )
+class HotGroups:
+    """A stored table of hot groups: their ``keys``, ``_group_rows`` and any other facts."""
+
+    def __init__(self, stored: DataFrame, keys: Sequence[str]):
+        self._groups = stored.withColumn("_group", _group(keys)).drop(*keys)
 
+    @cached_property
+    def count(self) -> int:
+        """How many groups are hot."""
+        return self._groups.count()
 
-def mark_hot(rows: DataFrame, hot: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Give rows the columns of ``hot``: one row per hot group, so at most ``MAX_HOT_GROUPS``."""
-    grouped = rows.withColumn("_group", F.struct(*keys))
-    return grouped.join(F.broadcast(hot), "_group", how).drop("_group")
+    def mark(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """Give rows the facts of their group, by a left or an inner join."""
+        grouped = rows.withColumn("_group", _group(keys))
+        if self.count <= MAX_BROADCAST_GROUPS:
+            # Told that there is no group, the optimizer removes the join.
+            groups = F.broadcast(self._groups.where(F.lit(self.count > 0)))
+            return grouped.join(groups, "_group", how).drop("_group")
+        by_size = self._groups.orderBy(F.desc("_group_rows"), "_group")
+        largest = F.broadcast(by_size.limit(MAX_BROADCAST_GROUPS))
+        others = grouped.join(largest, "_group", "left_anti").join(self._groups, "_group", how)
+        return grouped.join(largest, "_group").unionByName(others).drop("_group")
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str], above: int | None = None) -> HotGroups:
+    """Find the groups of more than ``above`` rows, in one pass however often they are used."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows"))
+    hot = sizes.where(f"_group_rows > {above or setting(rows, HOT_GROUP_ROWS):d}")
+    return HotGroups(materialize(hot), keys)
 
 
 def join_salted(
@@ -72,23 +88,27 @@ def join_salted(
     spread_by: str,
     how: str = "inner",
     slice_rows: int | None = None,
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """An equi-join that cuts each hot group of ``rows`` into slices of about ``slice_rows``.
 
     Rows go to a slice by the hash of the columns ``spread_by``, so a retried task sends them
-    to the same place. ``other`` is repeated only for hot groups, once per slice.
+    to the same place. ``other`` is repeated only for hot groups, once per slice. Pass ``hot``
+    if those groups are known already.
     """
     slice_rows = slice_rows or setting(rows, HOT_GROUP_ROWS)
-    hot = hot_groups(rows, keys, slice_rows)
-    slices = f"coalesce(ceil(_group_rows / {slice_rows:d}), 1)"
-    left = mark_hot(rows, hot, keys).selectExpr(
-        *rows.columns, f"IF({slices} = 1, 0, pmod(xxhash64({spread_by}), {slices})) AS _slice"
-    )
-    right = mark_hot(other, hot, keys).selectExpr(
-        *other.columns, f"explode(sequence(0, {slices} - 1)) AS _slice"
-    )
+    hot = hot or hot_groups(rows, keys, slice_rows)
+    if hot.count:
+        slices = f"coalesce(ceil(_group_rows / {slice_rows:d}), 1)"
+        rows = hot.mark(rows, keys).selectExpr(
+            *rows.columns, f"IF({slices} = 1, 0, pmod(xxhash64({spread_by}), {slices})) AS _slice"
+        )
+        other = hot.mark(other, keys).selectExpr(
+            *other.columns, f"explode(sequence(0, {slices} - 1)) AS _slice"
+        )
+        keys = [*keys, "_slice"]
     # The planner does not see that exploding multiplies rows, and might broadcast far too many.
-    return left.join(right.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+    return rows.join(other.hint("merge"), list(keys), how).drop("_slice")
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
@@ -98,7 +118,11 @@ def fits_broadcast(stored: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: HotGroups | None = None,
 ) -> DataFrame:
     """Join a batch or a stream to a stored table with one row per key.
 
@@ -108,7 +132,7 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if not rows.isStreaming:
-        return join_salted(rows, lookup, keys, spread_by="*", how=how)
+        return join_salted(rows, lookup, keys, spread_by="*", how=how, hot=hot)
     left = rows.withColumn("_slice", F.expr(f"pmod(hash(*), {_STREAM_SLICES})"))
     right = lookup.withColumn("_slice", F.expr(f"explode(sequence(0, {_STREAM_SLICES - 1}))"))
     return left.join(right.hint("merge"), [*keys, "_slice"], how).drop("_slice")
@@ -116,7 +140,7 @@ def join_lookup(
 
 def cut_hot_groups(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
     """Add the column ``BLOCK``: ``block`` in hot groups, and null in groups that stay whole."""
-    marked = mark_hot(rows, hot_groups(rows, keys), keys)
+    marked = hot_groups(rows, keys).mark(rows, keys)
     return marked.withColumn(BLOCK, F.when(F.isnotnull("_group_rows"), block)).drop("_group_rows")
 
 
@@ -154,6 +178,11 @@ def with_running_total(
     )
 
 
+def _group(keys: Sequence[str]) -> Column:
+    """The keys as one value that can be joined on, whatever their names and even if null."""
+    return F.struct(*(F.col(key).alias(f"_{at}") for at, key in enumerate(keys)))
+
+
 def _with_carry(
     rows: DataFrame, keys: Sequence[str], summary: Column, combine: Callable[[str], Column]
 ) -> DataFrame:

@@ -3,8 +3,10 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatledger.operators import duplicates, graphs
+from flatledger.operators.skew import join_lookup
 from flatledger.queries import all_queries, plain_sql
 from flatledger.schemas import HISTORY, INT, schema_of
 from flatledger.sources.tables import INPUT_SCHEMAS
@@ -43,6 +45,25 @@ def test_components_of_a_long_path_and_a_star(spark):
     ]
 
 
+def test_a_hub_with_a_third_of_all_nodes_is_spread_over_tasks(
+    spark, as_if_huge, settings, monkeypatch
+):
+    settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    most_rows = []
+
+    def watched(*arguments, **options):
+        joined = join_lookup(*arguments, **options)
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+        most_rows.append(max((row[1] for row in sizes), default=0))
+        return joined
+
+    monkeypatch.setattr(graphs, "join_lookup", watched)
+    pairs = [(n, 0) for n in range(1, 1001)] + [(n + 1, n) for n in range(2000, 4000, 2)]
+    assert graphs.components(edges(spark, pairs, "a", "b")).where("size = 1001").count() == 1001
+    assert graphs.roots(edges(spark, pairs, "node", "parent")).where("root = 0").count() == 1000
+    assert max(most_rows) < 600
+
+
 def test_empty_graphs(spark):
     assert graphs.components(edges(spark, [], "a", "b")).isEmpty()
     assert graphs.roots(edges(spark, [], "node", "parent")).isEmpty()

@@ -44,6 +44,12 @@ def test_joins(spark, rows, as_if_huge, shuffled_joins, how):
         assert largest_share(joined) < 0.3
 
 
+def test_hot_groups_beyond_those_broadcast_are_cut_too(rows, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 1)
+    cut = skew.cut_hot_groups(rows, ["key"], F.lit(1)).where(F.isnotnull(skew.BLOCK))
+    assert {row.key for row in cut.select("key").distinct().collect()} == {0, None}
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, rows, settings, capsys):
     def joins(width):
         """The kind and the first key of each join in the plan."""
@@ -51,14 +57,14 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, rows, settings, cap
         skew.join_lookup(rows, names, ["key"]).explain()
         return set(re.findall(r"(\w+Join) \[(\w+)#", capsys.readouterr().out))
 
-    settings({skew.BROADCAST_BYTES: 5000})
+    settings({skew.BROADCAST_BYTES: 5000, skew.HOT_GROUP_ROWS: 1000})
     assert joins(10) == {("BroadcastHashJoin", "key")}
     assert joins(1000) == {("SortMergeJoin", "key"), ("BroadcastHashJoin", "_group")}
 
 
-@pytest.mark.parametrize("most_groups", [1, skew.MAX_HOT_GROUPS])
+@pytest.mark.parametrize("most_groups", [1, skew.MAX_BROADCAST_GROUPS])
 def test_windows_across_blocks(rows, as_if_huge, monkeypatch, most_groups):
-    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", most_groups)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", most_groups)
     window = Window.partitionBy("key").orderBy("id")
     plain = rows.withColumns(
         {"previous": F.lag(F.struct("value")).over(window), "total": F.sum("value").over(window)}
