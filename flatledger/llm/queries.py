@@ -7,21 +7,44 @@ Vocabulary files are taken from the folder that ``TOKENIZER_DIR`` names.
 import hashlib
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from flatledger.llm.byte_bpe import ByteBpe
+from flatledger.llm.chat import format_chats, parse_chat, unescape
+from flatledger.llm.licenses import known_licenses, scan_licenses
+from flatledger.llm.near_duplicates import near_duplicate_classes
 from flatledger.llm.phrase_index import build_index, contamination, find_matches
+from flatledger.llm.quality import judge_quality
+from flatledger.llm.sharding import assign_shards, links_between_equals
 from flatledger.llm.substrings import remove_repeated_passages
+from flatledger.llm.tables import text_table
+from flatledger.llm.tasks import as_batches, as_tuples
 from flatledger.llm.token_files import read_token_files, write_token_files
-from flatledger.sources.scratch import scratch_folder
+from flatledger.llm.url_filter import ALLOW, BLOCK, judge_urls
+from flatledger.sources.scratch import materialize, scratch_folder
 from flatledger.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+# The crawl's policy: verdict, host and start of the path.
+URL_RULES = [
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+]
+
+_CHAT_DIGESTS = """n_turns long, turns_sha256 string,
+    loss_chars long, loss_sha256 string, formatted_chars long"""
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -47,6 +70,12 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.85 on four-word shingles."""
+    docs = read_corpus_table(spark, data_dir)
+    return near_duplicate_classes(docs, shingle_words=4, threshold=0.85)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that an earlier one has."""
     cut = remove_repeated_passages(
@@ -57,6 +86,44 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equal row counts that keep equal texts together."""
+    content = "binary(coalesce(string(text), ''))"
+    docs = materialize(
+        read_corpus_table(spark, data_dir).selectExpr(
+            "doc_id",
+            f"bigint(length({content})) + 1 AS size",
+            f"crc32({content}) AS text_crc32",
+            f"unhex(md5({content})) AS digest",
+        )
+    )
+    return assign_shards(docs.drop("digest"), links_between_equals(docs, "digest"), 8).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def formatted_chat_digests(events: DataFrame) -> DataFrame:
+    """Format a chat log, and digest each conversation's turns and loss mask as read back.
+
+    A digest is sequential, so one task streams all parts of a conversation, one at a time.
+    """
+    parts = format_chats(events).repartition("conv_id")
+    schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_CHAT_DIGESTS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(as_tuples(batches), itemgetter(0))
+        return as_batches(((key, *_chat_digest(own)) for key, own in conversations), arrow_schema)
+
+    in_order = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return in_order.mapInArrow(digests, schema)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document is or carries, and the strictest one's category."""
+    return scan_licenses(read_corpus_table(spark, data_dir), known_licenses(spark))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 10-word window of a benchmark item, and of which."""
     path = f"{scratch_folder(spark, 'index')}/segments"
@@ -72,6 +139,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    verdicts = judge_quality(read_corpus_table(spark, data_dir))
+    return verdicts.withColumn("distance", F.round("distance", 4))
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; digests of both."""
     codec = ByteBpe(spark, vocabulary_file(BYTE_RANKS))
@@ -83,6 +156,27 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest of ``URL_RULES`` that fits, and its verdict."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = text_table(spark, URL_RULES, ["verdict", "host", "path"])
+    return judge_urls(pages, rules).drop("url")
+
+
+def _chat_digest(parts: Iterable[tuple]) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for _, _, text, spans in parts:
+        messages = parse_chat(text)
+        trained = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
+        turns.update("".join(f"{role}\n{said}\n" for role, said in messages).encode())
+        loss.update(trained.encode())
+        n_turns += len(messages)
+        loss_chars += len(trained)
+        formatted_chars += len(text)
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+
 def _little_endian(lists: pa.Array) -> Iterator[bytes]:
     return (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flatledger.llm.arrays import portions
 
 Built = TypeVar("Built")
+Item = TypeVar("Item")
 
 # The text that a task works on at a time. Its arrays take some twenty times as much memory.
 BLOCK_BYTES = 4 * 2**20
@@ -38,17 +39,50 @@ def in_blocks(texts: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
     and every pass over the blocks, or retry of one, finds the same rows in the same shuffle.
     """
     size = texts.select(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = max(math.ceil((size or 0) / block_bytes), partitions)
+    count = group_count(texts.sparkSession, size, block_bytes)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
     return texts.withColumn("block", block).groupBy("block"), count
 
 
+def group_count(spark: SparkSession, total: int | None, each: int) -> int:
+    """Enough groups for ``each`` of the total to go in one, and for every task to have work."""
+    return max(math.ceil((total or 0) / each), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def in_order(block: pa.Table) -> pa.Table:
     """A block's rows in the same order in every pass."""
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+def as_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of batches that have a ``text``, as Python values."""
+    for batch in in_portions(batches):
+        yield from zip(*batch.to_pydict().values())
+
+
+def as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows of Python values in batches with about ``BLOCK_BYTES`` of strings."""
+
+    def weight(row: tuple) -> int:
+        return _ROW_BYTES + sum(len(value) for value in row if isinstance(value, str))
+
+    for some in gathered(rows, weight, BLOCK_BYTES):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+
+def gathered(items: Iterable[Item], weight: Callable[[Item], int], most: int) -> Iterator[list]:
+    """Consecutive items in lists, each closed as soon as it weighs ``most``."""
+    taken, total = [], 0
+    for item in items:
+        taken.append(item)
+        total += weight(item)
+        if total >= most:
+            yield taken
+            taken, total = [], 0
+    if taken:
+        yield taken
+
+
 def per_worker(
     spark: SparkSession, content: bytes, build: Callable[[bytes], Built]
 ) -> Callable[[], Built]:

@@ -14,7 +14,7 @@ A file is a series of little-endian 64-bit words, so that a trainer can map it i
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -27,12 +27,11 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from flatledger.llm import simple8b
-from flatledger.llm.arrays import offsets_of, portions, unpack
-from flatledger.llm.tasks import id_and_bytes, in_portions, per_worker
-from flatledger.llm.words import Words
+from flatledger.llm.arrays import offsets_of, portions
+from flatledger.llm.tasks import gathered, id_and_bytes, in_portions, per_worker
+from flatledger.llm.text_encoders import TextEncoder, WordEncoder
 from flatledger.sources.files import Folder
 from flatledger.sources.scratch import materialize
 
@@ -41,7 +40,6 @@ FILE_TOKENS = 16 * 2**20
 
 _MANIFEST = "file string, start long, n_tokens long"
 _TOKENS_AT_A_TIME = 2**20
-_CACHED_WORDS = 2**20
 
 
 class TokenFile(NamedTuple):
@@ -85,7 +83,7 @@ def write_token_files(
 ) -> None:
     """Tokenise ``text``, append ``end_id``, and fill the new folder ``path``.
 
-    ``word_by_word`` is for tokenizers that drop white space and never join across it. It gives
+    ``word_by_word`` is for tokenizers that ignore case and drop white space. It gives
     the same ids many times faster, since each distinct word is encoded once.
 
     A null or empty text is the end id alone. A text stays in one file however long it is.
@@ -97,7 +95,7 @@ def write_token_files(
     if folder.has("manifest"):
         raise FileExistsError(f"{folder.path} already holds token files")
     root = folder.path
-    kind = _WordEncoder if word_by_word else _TextEncoder
+    kind = WordEncoder if word_by_word else TextEncoder
     encoder = per_worker(spark, Path(tokenizer_file).read_bytes(), kind)
 
     def packed(batch: pa.RecordBatch) -> TokenFile:
@@ -111,7 +109,9 @@ def write_token_files(
         store, base = _file_system(root)
         store.create_dir(base)
         task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
-        for number, content in enumerate(_filled(map(packed, in_portions(batches)), file_tokens)):
+        parts = map(packed, in_portions(batches))
+        files = map(_joined, gathered(parts, lambda part: part.lengths.sum(), file_tokens))
+        for number, content in enumerate(files):
             name = f"tokens-{task:07d}-{number:05d}-{attempt}.s8b"
             with store.open_output_stream(f"{base}/{name}") as stream:
                 stream.writelines(content.sections())
@@ -135,60 +135,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-class _TextEncoder:
-    """Encodes whole texts with any tokenizer."""
-
-    def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where those of each text start."""
-        encoded = self._id_bytes(texts.fill_null(b"").to_pylist())
-        return unpack(pa.array(encoded, pa.large_binary()), np.uint32)
-
-    def _id_bytes(self, texts: Iterable[bytes]) -> list[bytes]:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return [np.uint32(encode(text.decode(errors="replace")).ids).tobytes() for text in texts]
-
-
-class _WordEncoder(_TextEncoder):
-    """Encodes each distinct word once, and remembers a bounded number of them."""
-
-    def __init__(self, definition: bytes):
-        super().__init__(definition)
-        whole, *words = self._id_bytes([b" one  two,\n\t3 ", b"one", b"two,", b"3"])
-        if whole != b"".join(words):
-            raise ValueError("this tokenizer encodes white space, so it needs whole texts")
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        distinct, places = words.vocabulary()
-        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._id_bytes(new)))
-        encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        ids, offsets = unpack(encoded.take(places), np.uint32)
-        return ids, offsets[words.first]
-
-
-def _filled(parts: Iterator[TokenFile], file_tokens: int) -> Iterator[TokenFile]:
-    """Join consecutive parts until they hold ``file_tokens``."""
-    for first in parts:
-        taken, tokens = [], 0
-        for part in chain([first], parts):
-            taken.append(part)
-            tokens += part.lengths.sum()
-            if tokens >= file_tokens:
-                break
-        ids, lengths, packed = zip(*taken)
-        yield TokenFile(
-            pa.concat_arrays(ids), np.concatenate(lengths), simple8b.concatenate(packed)
-        )
+def _joined(parts: list[TokenFile]) -> TokenFile:
+    ids, lengths, packed = zip(*parts)
+    return TokenFile(pa.concat_arrays(ids), np.concatenate(lengths), simple8b.concatenate(packed))
 
 
 def _with_starts(files: DataFrame) -> DataFrame:

@@ -3,6 +3,10 @@
 import random
 import re
 
+from pyspark.sql.types import StructType
+
+from tests.support import frame
+
 DOCUMENTS = "doc_id long, text string"
 ODD_TEXTS = [
     None,
@@ -33,14 +37,15 @@ def ascii_lower(text):
 
 def table(spark, rows, schema=DOCUMENTS):
     """The rows over three partitions, beside columns whose names could clash."""
-    frame = spark.createDataFrame(list(rows), schema).repartition(3)
-    extra = [f"'x' AS `{name}`" for name in [*CLASHING, "odd.name"] if name not in frame.columns]
-    return frame.selectExpr("*", *extra)
+    schema = StructType.fromDDL(schema)
+    given = frame(spark, (dict(zip(schema.names, row)) for row in rows), schema).repartition(3)
+    extra = [f"'x' AS `{name}`" for name in [*CLASHING, "odd.name"] if name not in schema.names]
+    return given.selectExpr("*", *extra)
 
 
-def tuples(frame, *columns):
+def tuples(result, *columns):
     """Some columns of all rows, in an order that does not depend on the run."""
-    return sorted((tuple(row) for row in frame.select(*columns).collect()), key=repr)
+    return sorted((tuple(row) for row in result.select(*columns).collect()), key=repr)
 
 
 def in_any_order(rows):
