@@ -5,12 +5,12 @@ drops or samples rows: a group is either split or small enough to leave whole.
 """
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import materialize_narrow
 
 # Session settings and their defaults.
 HOT_GROUP_ROWS = "spark.flatledger.hotGroupRows"
@@ -20,8 +20,6 @@ _DEFAULTS = {HOT_GROUP_ROWS: 50_000, BROADCAST_BYTES: 64 * 2**20}
 # Only this many hot groups are broadcast. Any further one holds less than a ten-thousandth of
 # the table, so a shuffle can find its rows.
 MAX_BROADCAST_GROUPS = 10_000
-# Slices per key when a stream joins a table that is too large to broadcast.
-_STREAM_SLICES = 16
 # Bytes that a row takes in a hash table beyond its values.
 _ROW_OVERHEAD = 64
 
@@ -74,11 +72,15 @@ class HotGroups:
         return grouped.join(largest, "_group").unionByName(others).drop("_group")
 
 
+def hot_group_sizes(rows: DataFrame, keys: Sequence[str], above: int | None = None) -> DataFrame:
+    """The ``keys`` and ``_group_rows`` of the groups with more than ``above`` rows."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows"))
+    return sizes.where(f"_group_rows > {above or setting(rows, HOT_GROUP_ROWS):d}")
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str], above: int | None = None) -> HotGroups:
     """Find the groups of more than ``above`` rows, in one pass however often they are used."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_group_rows"))
-    hot = sizes.where(f"_group_rows > {above or setting(rows, HOT_GROUP_ROWS):d}")
-    return HotGroups(materialize(hot), keys)
+    return HotGroups(materialize_narrow(hot_group_sizes(rows, keys, above)), keys)
 
 
 def join_salted(
@@ -113,8 +115,13 @@ def join_salted(
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure a stored table, and say whether every executor can hold a copy."""
-    size = stored.selectExpr(f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD})").first()[0]
-    return (size or 0) <= setting(stored, BROADCAST_BYTES)
+    return _size_in_memory(stored) <= setting(stored, BROADCAST_BYTES)
+
+
+@lru_cache(maxsize=8)
+def _size_in_memory(stored: DataFrame) -> int:
+    size = f"coalesce(sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD}), 0)"
+    return stored.selectExpr(size).first()[0]
 
 
 def join_lookup(
@@ -124,18 +131,13 @@ def join_lookup(
     how: str = "inner",
     hot: HotGroups | None = None,
 ) -> DataFrame:
-    """Join a batch or a stream to a stored table with one row per key.
+    """Join to a stored table with one row per key.
 
-    The table is measured, and broadcast if it is small. Otherwise the join is salted: for a
-    batch at its hot keys, and for a stream, whose hot keys are not known ahead, at all keys.
+    The table is measured, and broadcast if it is small. Otherwise the join is salted.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if not rows.isStreaming:
-        return join_salted(rows, lookup, keys, spread_by="*", how=how, hot=hot)
-    left = rows.withColumn("_slice", F.expr(f"pmod(hash(*), {_STREAM_SLICES})"))
-    right = lookup.withColumn("_slice", F.expr(f"explode(sequence(0, {_STREAM_SLICES - 1}))"))
-    return left.join(right.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+    return join_salted(rows, lookup, keys, spread_by="*", how=how, hot=hot)
 
 
 def cut_hot_groups(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:

@@ -1,6 +1,8 @@
 """Intermediate tables that survive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` a table of ids or counts as one file per core.
+
+    Shuffle partitions are sized for the wide tables, and a file for each would be nearly empty.
+    """
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while, for steps that recur and must leave no files.
+
+    The lineage stays, so whatever a lost executor held is computed again.
+    """
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
