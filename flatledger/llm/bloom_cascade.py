@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import materialize_narrow
 
 # Each probe halves the keys that a level lets through, and costs 1 / ln 2 bits per key it holds.
 _MIN_PROBES, _MAX_PROBES = 4, 20
@@ -60,7 +60,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     The universe is scanned twice, and only what passes the first level is shuffled. The bits
     become part of the plan; callers bound them by the size of the list, see ``BYTES_PER_KEY``.
     """
-    held = materialize(listed.select("key").dropna().distinct())
+    held = materialize_narrow(listed.select("key").dropna().distinct())
     others = universe.select("key").dropna()
     held_count, other_count = held.count(), others.select(F.approx_count_distinct("key")).first()[0]
     levels = []
@@ -72,7 +72,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
         passed = others.where(levels[-1].passes(F.col("key")))
         if seed == 0:
             passed = passed.distinct().exceptAll(held)
-        held, others = materialize(passed), held
+        held, others = materialize_narrow(passed), held
         held_count, other_count = held.count(), held_count
 
 

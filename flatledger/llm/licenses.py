@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flatledger.llm.license_texts import CATEGORIES, catalogue
 from flatledger.llm.tables import text_table
 from flatledger.operators.skew import join_lookup
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import materialize_narrow
 
 # Spellings that count as the same word, and the one that stands for both.
 SPELLINGS = {
@@ -56,7 +56,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     forms = known.select("license", "category", _entire(_canonical_lines("text")).alias("form"))
     position = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
     strictness = F.coalesce(position, F.lit(len(CATEGORIES) + 1)).alias("strictness")
-    digests = materialize(
+    digests = materialize_narrow(
         forms.where("form != ''")
         .groupBy(F.sha2("form", 256).alias("digest"))
         .agg(F.collect_set(F.struct(strictness, "category", "license")).alias("found"))

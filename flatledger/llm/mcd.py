@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.skew import join_lookup
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import materialize_narrow
 
 MAX_STEPS = 20
 
@@ -129,4 +129,4 @@ class _Fit:
             models = models.withColumn(f"l_{i}_{j}", F.expr(entry))
         log_det = " + ".join(f"2 * ln(l_{i}_{i})" for i in self.axes)
         kept = [name for name in models.columns if name not in moments.columns]
-        return materialize(models.selectExpr(self.group, *kept, "earlier", f"{log_det} AS log_det"))
+        return materialize_narrow(models.selectExpr(self.group, *kept, "earlier", f"{log_det} AS log_det"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.skew import BLOCK, hot_groups, join_lookup, with_running_total
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import materialize_narrow
 
 MAX_ROUNDS = 12
 
@@ -29,7 +29,7 @@ def links_between_equals(rows: DataFrame, column: str) -> DataFrame:
     """Links ``(a, b)`` from each ``doc_id`` to the smallest one with the same non-null value."""
     valued = rows.select("doc_id", F.col(column).alias("value")).where("value IS NOT NULL")
     groups = valued.groupBy("value").agg(F.min("doc_id").alias("b"), F.expr("count(*) AS n"))
-    linked = join_lookup(valued, materialize(groups.where("n > 1")), ["value"])
+    linked = join_lookup(valued, materialize_narrow(groups.where("n > 1")), ["value"])
     return linked.where("doc_id != b").selectExpr("doc_id AS a", "b")
 
 
@@ -55,19 +55,19 @@ def assign_shards(
     capacities = [len(range(shard, total, shard_count)) for shard in range(shard_count)]
 
     both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
-    edges = materialize(links.where("a != b").selectExpr(both_ways).distinct())
+    edges = materialize_narrow(links.where("a != b").selectExpr(both_ways).distinct())
     unique = packed.groupBy("node").count().where("count = 1").select("node")
     linked = _numbered(unique.join(edges.select("node").distinct(), "node"))
-    placed = materialize(linked.selectExpr("node", f"int(number % {shard_count:d}) AS shard"))
+    placed = materialize_narrow(linked.selectExpr("node", f"int(number % {shard_count:d}) AS shard"))
     dealt = placed.count()
     room = [most - len(range(shard, dealt, shard_count)) for shard, most in enumerate(capacities)]
 
     graph = _Graph(edges)
     for number in range(max_rounds):
-        wishes = materialize(_wishes(graph, placed, number))
+        wishes = materialize_narrow(_wishes(graph, placed, number))
         if wishes.isEmpty():
             break
-        movers = materialize(_unopposed(graph, wishes))
+        movers = materialize_narrow(_unopposed(graph, wishes))
         asked = movers.groupBy("shard", "target").count().collect()
         wanted = {(source, target): count for source, target, count in asked}
         quotas, room = move_quotas(wanted, room)
@@ -75,7 +75,7 @@ def assign_shards(
             break
         admitted = movers if quotas == wanted else _within_quotas(movers, quotas)
         moved = placed.join(admitted.select("node", "target"), "node", "left")
-        placed = materialize(moved.selectExpr("node", "coalesce(target, shard) AS shard"))
+        placed = materialize_narrow(moved.selectExpr("node", "coalesce(target, shard) AS shard"))
     return _filled(packed, placed, capacities, room).select("row.*", "shard", "slot")
 
 
@@ -145,7 +145,7 @@ def _filled(
     packed: DataFrame, placed: DataFrame, capacities: list[int], room: list[int]
 ) -> DataFrame:
     """Give the placed rows the first slots of their shards, and the others all remaining ones."""
-    numbered = _numbered(materialize(packed.join(placed, "node", "left")), ["shard"])
+    numbered = _numbered(materialize_narrow(packed.join(placed, "node", "left")), ["shard"])
     ends = F.lit(list(accumulate(room))).cast("array<long>")
     number, is_placed = F.col("number"), F.isnotnull("shard")
     free = F.size(F.filter(ends, lambda end: end <= number))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.operators.skew import join_lookup
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import materialize_narrow
 
 
 def text_table(
@@ -22,6 +22,6 @@ def text_table(
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in ``unwanted``. Null counts as an id like any other."""
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
-    keys = materialize(unwanted.select(key).distinct())
+    keys = materialize_narrow(unwanted.select(key).distinct())
     packed = docs.select(key, F.struct("*").alias("row"))
     return join_lookup(packed, keys, ["key"], "left_anti").select("row.*")
