@@ -76,9 +76,9 @@ def with_texts(cards: DataFrame) -> DataFrame:
     return cards.withColumns({name: empty_to_null(text) for name, text in texts.items()})
 
 
-def parse_cards(pages: DataFrame, site: Site = POLISH_FLATS, separate: bool = False) -> DataFrame:
+def parse_cards(pages: DataFrame, site: Site = POLISH_FLATS, wary: bool = False) -> DataFrame:
     """One row per card with every field that could be read, and a ``reason`` if it is rejected."""
-    cards = with_texts(with_location(with_numbers(offer_cards(pages, site, separate), site), site))
+    cards = with_texts(with_location(with_numbers(offer_cards(pages, site, wary), site), site))
     return cards.withColumn("reason", computed_once(F.expr(_REASON))).selectExpr(
         *CARD_KEY, "listing_url", "page_idx", "repairs", "reason", *STAGING.names
     )
@@ -100,14 +100,16 @@ def rejected_cards(parsed_cards: DataFrame) -> DataFrame:
 def recover_offers(pages: DataFrame, site: Site = POLISH_FLATS) -> DataFrame:
     """All accepted offers, plus whatever can be saved from cards with broken markup.
 
-    ``repairs`` lists what had to be mended in a card: ``cut_off``, ``missing_end_tag`` or
-    ``stray_end_tag``. A mended card that names its advert is kept even if fields are lost; it
-    then has ``is_complete`` false. A card never borrows from the cards after it.
+    ``repairs`` lists what had to be mended in a card: ``cut_off``, ``missing_end_tag``,
+    ``stray_end_tag`` or ``lost_text``. A text that was cut, ran on or holds unreadable bytes is
+    lost: its fields are null, never fragments. A mended card that names its advert is kept all
+    the same, with ``is_complete`` false. A card never borrows from the cards after it.
     """
+    is_complete = "reason IS NULL AND NOT array_contains(repairs, 'lost_text')"
     return (
-        parse_cards(pages, site, separate=True)
-        .where(f"reason IS NULL OR (size(repairs) > 0 AND {OFFER_ID} IS NOT NULL)")
-        .selectExpr(*CARD_KEY, *STAGING.names, "repairs", "reason IS NULL AS is_complete")
+        parse_cards(pages, site, wary=True)
+        .where(f"({is_complete}) OR (size(repairs) > 0 AND {OFFER_ID} IS NOT NULL)")
+        .selectExpr(*CARD_KEY, *STAGING.names, "repairs", f"{is_complete} AS is_complete")
     )
 
 

@@ -16,7 +16,8 @@ from flatledger.sites import Site
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
 _TOKEN = re.compile(
     rf"""<(?:
-        (?i:(script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z))
+        (?i:(script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}>
+            (.*?)(?:</\1(?=[\s/>])[^>]*+>?|\Z))  # an element that holds no other
       | (/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>   # a tag and its attributes
       | !--(?:-?>|.*?(?:--!?>|\Z))              # a comment
       | /?[a-zA-Z].*                            # a tag cut off by the end of the page
@@ -25,6 +26,10 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_DRAWING = re.compile(r"<svg[\s>].*?(?:</svg|\Z)", re.IGNORECASE | re.DOTALL)
+_TITLE_TAG = re.compile(r"(</?)title(?=[\s/>])", re.IGNORECASE)
+# Eight digits are beyond any character already, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # Elements that never hold anything, and the frame of the page, which never ends anything.
 _NOT_NESTED = frozenset(
@@ -45,10 +50,15 @@ class Page:
     """The tags of a page in order. An element is known by the position of its start tag."""
 
     def __init__(self, html: str, max_tags: int = 0):
+        # The title of a drawing is an ordinary element, like its description.
+        html = _DRAWING.sub(lambda drawing: _TITLE_TAG.sub(r"\1desc", drawing[0]), html)
         pieces = _TOKEN.split(html, maxsplit=max_tags)
-        self._tags = [tag.lower() if tag else "" for tag in pieces[2::4]]
-        self._attributes = pieces[3::4]
-        self._text_after = [unescape(text) if "&" in text else text for text in pieces[4::4]]
+        self._tags = [tag.lower() if tag else "" for tag in pieces[3::5]]
+        self._attributes = pieces[4::5]
+        self._text_after = [_decoded(text) if "&" in text else text for text in pieces[5::5]]
+        for at, name in enumerate(pieces[1::5]):
+            if name and name.lower() in ("title", "textarea"):
+                self._text_after[at] = _decoded(pieces[5 * at + 2]) + self._text_after[at]
         # Where each element ends, and the (position, kind) of every repair that was needed.
         self.ends = [len(self._tags)] * len(self._tags)
         self.repairs: list[tuple[int, str]] = []
@@ -83,12 +93,9 @@ class Page:
         """The decoded text of an element and everything inside it."""
         return None if element is None else "".join(self._text_after[element : self.ends[element]])
 
-    def items(self, element: int | None) -> list[str] | None:
-        """The stripped texts of the list items inside an element."""
-        if element is None:
-            return None
-        inside = range(element + 1, self.ends[element])
-        return [self.text(at).strip(WHITE_SPACE) for at in inside if self._tags[at] == "li"]
+    def items(self, element: int) -> list[int]:
+        """The list items inside an element."""
+        return [at for at in range(element + 1, self.ends[element]) if self._tags[at] == "li"]
 
     def _match_tags(self) -> None:
         ends, names, starts = self.ends, [], []
@@ -123,54 +130,83 @@ class Page:
                     end_enclosing("li", at, _ITEM_SHIELDS)
                 if "p" in names:
                     end_enclosing("p", at, _CELLS)
-            if tag not in _NOT_NESTED:
+            is_empty = self._attributes[at].endswith("/") and (tag == "svg" or "svg" in names)
+            if tag not in _NOT_NESTED and not is_empty:
                 names.append(tag)
                 starts.append(at)
         self.repairs += [(start, "cut_off") for start in starts]
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
+
+
 def _attribute(written: str, name: str) -> str | None:
     for written_name, double, single, bare in _ATTRIBUTE.findall(written):
         if written_name.lower() == name:
             value = double or single or bare
             # In an attribute "&copy=1" is part of a URL, not an entity.
-            return unescape(re.sub(r"&(?!#|\w+;)", "&amp;", value)) if "&" in value else value
+            return _decoded(re.sub(r"&(?!#|\w+;)", "&amp;", value)) if "&" in value else value
     return None
 
 
-def read_cards(html: str, site: Site, separate: bool = False) -> list[dict]:
+def read_cards(html: str, site: Site, wary: bool = False) -> list[dict]:
     """The raw texts of a page's advert cards.
 
-    By the HTML rules a card that lacks its end tag holds the cards after it, and would take
-    what it lacks from them. With ``separate`` it ends where the next one begins.
+    By the HTML rules an element that lacks its end tag holds what follows, even other cards. A
+    ``wary`` reading ends a card where the next begins. It gives None, and the repair
+    ``lost_text``, for each text that is cut off, runs into another field or has unreadable bytes.
     """
     page = Page(html)
     ids = {at: page.attribute(at, "id") or "" for at in page.elements("article")}
     cards = [at for at, written in ids.items() if written.startswith(site.card_id_prefix)]
-    if separate:
-        for card, following in pairwise(cards):
-            if page.ends[card] > following:
-                page.ends[card:following] = [min(at, following) for at in page.ends[card:following]]
-
-    links, paragraphs = page.elements("a"), page.elements("p")
-    titles = page.of_class(site.title_class)
-    params = page.of_class(site.params_class, "ul")
-    footers = page.of_class(site.footer_class, "div")
-
-    def read(card: int) -> dict:
-        link = page.first_inside(card, links)
+    fields = [
+        page.elements("a"),
+        page.of_class(site.title_class),
+        page.elements("p"),
+        page.of_class(site.params_class, "ul"),
+        page.of_class(site.footer_class, "div"),
+    ]
+
+    def read(card: int, following: int) -> dict:
+        if wary and page.ends[card] > following:
+            page.ends[card:following] = [min(at, following) for at in page.ends[card:following]]
+        link, title, place, params, footer = (page.first_inside(card, each) for each in fields)
+        repairs = {kind for at, kind in page.repairs if card <= at < page.ends[card]}
+
+        def checked(value: str | None, is_whole: bool = True) -> str | None:
+            if wary and not (is_whole and "\ufffd" not in (value or "")):
+                repairs.add("lost_text")
+                return None
+            return value
+
+        def text(element: int | None) -> str | None:
+            if not wary or element is None:
+                return page.text(element)
+            end = page.ends[element]
+            overran = any(element < (at or 0) < end for at in (title, place, params, footer))
+            return checked(page.text(element), end < following and not overran)
+
+        def items(element: int | None) -> list[str | None] | None:
+            if element is None:
+                return None
+            found = [item and item.strip(WHITE_SPACE) for item in map(text, page.items(element))]
+            # The place of an item gives its meaning, and a list that is cut off may have had more.
+            is_cut = wary and page.ends[element] == following
+            return [*found, checked(None, is_whole=False)] if is_cut else found
+
         return {
-            "offer_source_id": ids[card].removeprefix(site.card_id_prefix),
-            "title": page.text(page.first_inside(card, titles)),
+            "offer_source_id": checked(ids[card].removeprefix(site.card_id_prefix)),
+            "title": text(title),
             "has_link": link is not None,
-            "url": page.attribute(link, "href"),
-            "place_text": page.text(page.first_inside(card, paragraphs)),
-            "params": page.items(page.first_inside(card, params)),
-            "footer": page.items(page.first_inside(card, footers)),
-            "repairs": sorted({kind for at, kind in page.repairs if card <= at < page.ends[card]}),
+            "url": checked(page.attribute(link, "href")),
+            "place_text": text(place),
+            "params": items(params),
+            "footer": items(footer),
+            "repairs": sorted(repairs),
         }
 
-    return [read(card) for card in cards]
+    return [read(card, following) for card, following in pairwise([*cards, len(page.ends)])]
 
 
 def read_links(html: str, site: Site) -> list[str]:

@@ -31,9 +31,9 @@ CARD = schema_of(
 )
 
 
-def offer_cards(pages: DataFrame, site: Site = POLISH_FLATS, separate: bool = False) -> DataFrame:
+def offer_cards(pages: DataFrame, site: Site = POLISH_FLATS, wary: bool = False) -> DataFrame:
     """One row per advert card: the page's columns but ``html``, ``card_no``, and ``CARD``."""
-    cards = _from_html(partial(markup.read_cards, site=site, separate=separate), CARD)
+    cards = _from_html(partial(markup.read_cards, site=site, wary=wary), CARD)
     kept = [name for name in pages.columns if name != "html"]
     exploded = pages.select("*", F.posexplode(cards).alias("card_at", "card"))
     return exploded.selectExpr(*kept, "card_at + 1 AS card_no", "card.*")
@@ -46,10 +46,11 @@ def location_links(pages: DataFrame, site: Site = POLISH_FLATS) -> DataFrame:
 
 
 def _from_html(read: Callable[[str], list], item_type: DataType) -> Column:
-    """The array that ``read`` finds in each row's ``html``."""
+    """The array that ``read`` finds in each row's ``html``, which need not be valid UTF-8."""
     arrow_type = to_arrow_type(ArrayType(item_type))
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([read(html.as_py() or "") for html in pages], arrow_type)
+        texts = ((page.as_py() or b"").decode(errors="replace") for page in pages)
+        return pa.array(list(map(read, texts)), arrow_type)
 
-    return F.arrow_udf(read_pages, ArrayType(item_type))("html")
+    return F.arrow_udf(read_pages, ArrayType(item_type))(F.col("html").cast("binary"))

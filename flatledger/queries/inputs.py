@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.operators.pages import offer_cards
+from flatledger.schemas import RAW_PAGES
 from flatledger.sources.files import Folder
 from flatledger.sources.offers import StoredPages
 from flatledger.sources.scratch import scratch_folder
@@ -32,6 +33,12 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "listing_pages"), "page_id")
 
 
+def damaged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetches that are kept as raw bytes, in the shape of stored pages."""
+    fetches = spark.read.schema(RAW_PAGES).parquet(table_path(data_dir, "damaged_pages"))
+    return use_all_cores(fetches.withColumnRenamed("body", "html"), "page_id")
+
+
 def cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advert cards of all stored pages."""
     return offer_cards(pages(spark, data_dir))

@@ -1,10 +1,12 @@
 """The fixed shape of every table. Schemas are always stated, never inferred."""
 
 import datetime as dt
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -35,6 +37,10 @@ OFFER_ID = "offer_source_id"
 OPEN_END = dt.date(9999, 12, 31)
 
 
+class DefinitionError(ValueError):
+    """A table does not meet its definition."""
+
+
 def schema_of(*parts: StructType, **columns: DataType) -> StructType:
     """The fields of ``parts`` followed by the named columns."""
     inherited = [field for part in parts for field in part]
@@ -75,6 +81,9 @@ HISTORY = schema_of(
     price_end=DAY,
 )
 
+# One offer of a day that is being merged: the version it matched, and what follows from that.
+WORKING_SET = schema_of(schema_of(sk_offer=LONG, offer_source=TEXT), _FLAT, etl_action=TEXT, ds=DAY)
+
 # The load log. A day may have several rows; a step is done if any of them says so.
 TRACKER = schema_of(
     table_name=TEXT,
@@ -87,15 +96,12 @@ TRACKER = schema_of(
 
 START_URLS = schema_of(listing_url=TEXT)
 PLACES = schema_of(slug=TEXT, is_selected=FLAG, is_expandable=FLAG)
-PAGES = schema_of(
-    page_id=LONG,
-    ds=DAY,
-    source=TEXT,
-    listing_url=TEXT,
-    page_idx=INT,
-    fetched_at=MOMENT,
-    html=TEXT,
+_FETCH = schema_of(
+    page_id=LONG, ds=DAY, source=TEXT, listing_url=TEXT, page_idx=INT, fetched_at=MOMENT
 )
+PAGES = schema_of(_FETCH, html=TEXT)
+# Fetches that are kept as the bytes received.
+RAW_PAGES = schema_of(_FETCH, body=BinaryType())
 FEED_RECORDS = schema_of(record_id=LONG, source=TEXT, ds=DAY, payload=TEXT)
 SNAPSHOT_LINES = schema_of(line_id=LONG, file_name=TEXT, csv_line=TEXT)
 
@@ -112,6 +118,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def check_columns(table_name: str, found: StructType, defined: StructType) -> None:
+    """Refuse columns that differ from the definition in name, order or type."""
+    described = ([field.simpleString() for field in schema] for schema in (found, defined))
+    for position, (got, wanted) in enumerate(zip_longest(*described, fillvalue="absent"), 1):
+        if got != wanted:
+            raise DefinitionError(f"column {position} of {table_name} is {got}, not {wanted}")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed table without rows, which the optimizer removes from any plan that uses it."""
     return conform(spark.range(0).limit(0), schema)

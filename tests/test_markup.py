@@ -9,6 +9,7 @@ from flatledger.sites import POLISH_FLATS
 from tests.support import card_html
 
 CARD = '<article id="offer-item-ad_idA">'
+TITLE = '<i class="offer-item-title">'
 
 
 def cards(html, **options):
@@ -58,6 +59,10 @@ def test_what_only_looks_like_a_card(html):
         ('<i data-class="offer-item-title">a</i>', "title", None),
         ('<i class="offer-item-title">1 < 2 &lt;b&gt;&#322;<!--x--></i>', "title", "1 < 2 <b>ł"),
         ('<i class="offer-item-title">&am<b>p;</b></i>', "title", "&amp;"),
+        (f"{TITLE}a<textarea>X<b>&amp;</textarea><svg><title>Y</title></svg>b", "title", "aX<b>&Yb"),
+        (f"{TITLE}<SVG><title>a<b>b</b></SVG>c</i>d", "title", "abc"),
+        pytest.param(f"{TITLE}&#{'9' * 5000};&#{'0' * 5000}65;", "title", "\ufffdA", id="huge"),
+        pytest.param(f"<a href='/&#{'9' * 5000};'>", "url", "/\ufffd", id="huge in a link"),
         ('<a name="x"><img alt="1 > 0"></a><a href="/second">', "url", None),
         ('<a href="/?a=1&amp;b=2&copy=3" href="/again">', "url", "/?a=1&b=2&copy=3"),
         ("<a href>", "url", ""),
@@ -85,10 +90,36 @@ def test_repairs_are_reported_per_card():
     ]
 
 
-def test_an_unclosed_card_borrows_from_the_next_unless_separated():
+def test_an_unclosed_card_borrows_from_the_next_unless_read_warily():
     html = CARD + card_html("B")
     assert [card["title"] for card in cards(html)] == ["Jasne & ciche"] * 2
-    assert [card["title"] for card in cards(html, separate=True)] == [None, "Jasne & ciche"]
+    assert [card["title"] for card in cards(html, wary=True)] == [None, "Jasne & ciche"]
+
+
+def test_an_icon_does_not_swallow_the_page():
+    html = card_html(title="a<svg><title/><path d='M0'/></svg>b") * 3
+    assert [(card["title"], card["repairs"]) for card in cards(html)] == [("ab", [])] * 3
+
+
+def test_a_wary_reading_never_takes_a_fragment_for_a_value():
+    html = card_html(footer=("Biuro", "Agencja Żuraw")).encode()
+    [whole] = cards(html.decode())
+    for cut in range(len(html)):
+        for card in cards(html[:cut].decode(errors="replace"), wary=True):
+            for name in ("offer_source_id", "title", "url", "place_text"):
+                assert card[name] in (None, whole[name])
+            for name in ("params", "footer"):
+                assert all(item in (None, true) for item, true in zip(card[name] or [], whole[name]))
+                assert card[name] in (None, whole[name]) or card[name][-1] is None
+
+
+@pytest.mark.parametrize(
+    "html", [card_html().replace("</span></a>", ""), card_html(title="Jasn\ufffd")]
+)
+def test_a_title_that_runs_on_or_is_garbled_is_lost(html):
+    [card] = cards(html, wary=True)
+    assert card["title"] is None and "lost_text" in card["repairs"]
+    assert card["footer"] == ["Oferta prywatna"]
 
 
 def test_links_come_from_the_first_box_only():
