@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.sources.scratch import materialize
 
+# Tokens are hashed into so many slots that few share one, up to a model of this size.
+_SLOTS_PER_TOKEN, _MOST_SLOTS = 16, 2**17
+
 
 class NothingToLearnError(ValueError):
     """No offer is left to train on."""
@@ -22,23 +25,26 @@ def traits(*combinations: Sequence[str]) -> Column:
 
 
 def fit_model(
-    examples: DataFrame,
-    numbers: Sequence[str],
-    vocabulary: int,
-    learner: Callable[[int], Estimator],
+    examples: DataFrame, numbers: Sequence[str], learner: Callable[[int], Estimator]
 ) -> PipelineModel:
     """Train ``learner(number of examples)`` on ``label``, from ``numbers`` and ``tokens``.
 
-    The commonest tokens, up to ``vocabulary``, get a slot each. That fixes the size of a model
-    however many places and words there are; rarer and unseen ones simply add nothing.
+    Every row and every token counts. Tokens are hashed, which bounds the size of a model however
+    many places, advertisers and words there are.
     """
-    if not (count := examples.count()):
+    tokens = examples.selectExpr("posexplode_outer(tokens)")
+    count, distinct = tokens.selectExpr(
+        "count_if(coalesce(pos, 0) = 0)", "approx_count_distinct(col)"
+    ).first()
+    if not count:
         raise NothingToLearnError("the history has no usable offers in the training period")
-    steps = [
-        CountVectorizer(inputCol="tokens", outputCol="slots", vocabSize=vocabulary, binary=True),
-        VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features"),
-    ]
-    encoder = Pipeline(stages=steps).fit(examples)
+    slots = min(2 ** (_SLOTS_PER_TOKEN * distinct).bit_length(), _MOST_SLOTS)
+    encoder = PipelineModel(
+        [
+            HashingTF(inputCol="tokens", outputCol="slots", numFeatures=slots, binary=True),
+            VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features"),
+        ]
+    )
     # A learner makes many passes. Stored without their slot descriptions, the vectors spare it
     # sending thousands of those with every task.
     vectors = encoder.transform(examples).select("label", "features").withMetadata("features", {})

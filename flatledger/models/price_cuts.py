@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.models.features import clamp, fit_model, traits
+from flatledger.models.features import NothingToLearnError, clamp, fit_model, traits
 from flatledger.models.valuation import Valuation
 from flatledger.operators.versions import earliest_versions, last_day
 from flatledger.schemas import OFFER_ID
@@ -18,7 +18,6 @@ _MAX_OVERPRICING = 4.0
 # Ridge penalty on the summed log loss; it keeps small advertisers near the average.
 _PENALTY = 20
 _NUMBERS = ("overpricing",)
-_VOCABULARY = 2_000
 
 
 def label_price_cuts(history: DataFrame, within_days: int = 30) -> DataFrame:
@@ -44,18 +43,26 @@ def predict_price_cuts(
 
     A logistic regression looks at the advertiser, the offer type, and how far the first price
     lies above the flat's ``Valuation``. All of that is known on the offer's first day.
+
+    If no flat can be valued, the model does without. With no earlier offers at all, nothing is
+    known and every probability is a half.
     """
     offers = materialize(label_price_cuts(history, within_days))
     is_training = F.col("price_start") < train_before
-    valuation = Valuation.fit(offers.where(is_training), train_before)
-    described = valuation.appraise(offers).withColumns(
+    if offers.where(is_training).isEmpty():
+        return offers.selectExpr(OFFER_ID, "was_cut", "0.5D AS cut_probability")
+    try:
+        appraised = Valuation.fit(offers.where(is_training), train_before).appraise(offers)
+    except NothingToLearnError:
+        appraised = offers.withColumn("predicted_price", F.col("price"))
+    described = appraised.withColumns(
         {
             "label": F.expr("double(was_cut)"),
             "overpricing": clamp(F.expr("10 * ln(price / predicted_price)"), _MAX_OVERPRICING),
             "tokens": traits(["offer_source"], ["offer_type"]),
         }
     )
-    model = fit_model(described.where(is_training), _NUMBERS, _VOCABULARY, _logistic)
+    model = fit_model(described.where(is_training), _NUMBERS, _logistic)
     scored = model.transform(described.where(~is_training))
     return scored.select(
         OFFER_ID, "was_cut", vector_to_array(F.col("probability"))[1].alias("cut_probability")

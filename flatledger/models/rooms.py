@@ -2,44 +2,69 @@
 
 import datetime as dt
 
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.functions.offers import has_area
-from flatledger.models.features import NothingToLearnError, fit_model, traits
+from flatledger.models.features import NothingToLearnError
+from flatledger.operators.skew import join_lookup
 from flatledger.operators.versions import earliest_versions
 from flatledger.schemas import OFFER_ID
 from flatledger.sources.scratch import materialize
 
-# The model chooses among this many of the commonest room counts; rarer ones are misreadings.
-_ANSWERS = 32
-_VOCABULARY = 32
+# Ever narrower kinds of flat: all, those within half of an area, within a twentieth, and those
+# of one type and city among them.
+_KINDS = [
+    "0",
+    "floor(ln(area) * 2.5)",
+    "floor(ln(area) * 20)",
+    "struct(floor(ln(area) * 20) AS band, offer_type, city)",
+]
+# What the wider kind suggests weighs as much as this many offers of the narrower one.
+_PRIOR_OFFERS = 10
 
 
 def impute_rooms(history: DataFrame, train_before: dt.date) -> DataFrame:
     """``predicted_rooms`` for offers without a room count, and for all first seen from a day on.
 
-    A decision tree on area, offer type and city learns from the earlier offers. The later ones
+    The model is the distribution of room counts in each kind of flat among the earlier offers,
+    drawn towards that of the next wider kind. It is a set of tables, so every offer, city and room
+    count takes part. An offer gets the likeliest count of its narrowest known kind. Later offers
     keep their stored ``no_rooms``, so the result also shows how good the model is.
     """
+    kinds = {f"kind_{depth}": F.expr(kind) for depth, kind in enumerate(_KINDS)}
     is_training = F.isnotnull("no_rooms") & (F.col("offer_first_seen") < train_before)
     offers = materialize(
         earliest_versions(history)
         .where(has_area())
-        .withColumn("is_training", is_training)
-        .select(OFFER_ID, "no_rooms", "area", "offer_type", "city", "is_training")
+        .withColumns(kinds)
+        .select(OFFER_ID, "no_rooms", *kinds, is_training.alias("is_training"))
     )
-    counts = offers.where("is_training").groupBy("no_rooms").count()
-    answers = [row.no_rooms for row in counts.orderBy(F.desc("count"), "no_rooms").take(_ANSWERS)]
-    if not answers:
+    counts = offers.where("is_training").groupBy(*kinds, "no_rooms").count()
+    counts = materialize(counts).withColumn("chance", F.lit(0.0))
+    if counts.isEmpty():
         raise NothingToLearnError("no offer in the training period states its rooms")
 
-    described = offers.withColumn("tokens", traits(["offer_type"], ["city"]))
-    label = F.array_position(F.lit(answers), F.col("no_rooms")) - 1
-    examples = described.where("is_training").withColumn("label", label).where("label >= 0")
-    tree = DecisionTreeClassifier(maxDepth=6, maxBins=128, minInstancesPerNode=20, seed=0)
-    predicted = F.get(F.lit(answers), F.expr("int(prediction)")).alias("predicted_rooms")
-    model = fit_model(examples, ["area"], _VOCABULARY, lambda _: tree)
-    scored = model.transform(described.where("NOT is_training"))
-    return scored.select(OFFER_ID, "no_rooms", predicted)
+    scored = offers.where("NOT is_training").withColumn(
+        "best", F.expr("struct(0D AS chance, int(NULL) AS no_rooms)")
+    )
+    for kind in kinds:
+        chances = _chances(counts, kind)
+        counts = join_lookup(counts.drop("chance"), chances.drop("total"), [kind, "no_rooms"])
+        likeliest = chances.groupBy(kind, "total").agg(F.expr("max(struct(chance, no_rooms)) own"))
+        # The favourite of the wider kind competes even if no offer of this kind has it.
+        prior = f"struct(best.chance * {_PRIOR_OFFERS} / total AS chance, best.no_rooms)"
+        best = F.expr(f"IF(own IS NULL, best, greatest(own, {prior}))")
+        scored = join_lookup(scored, likeliest, [kind], "left").withColumn("best", best)
+        scored = scored.drop("own", "total")
+    return scored.selectExpr(OFFER_ID, "no_rooms", "best.no_rooms AS predicted_rooms")
+
+
+def _chances(counts: DataFrame, kind: str) -> DataFrame:
+    """The ``chance`` of each room count seen in a kind of flat, given that in the wider kind."""
+    return materialize(
+        counts.groupBy(kind, "no_rooms")
+        .agg(F.sum("count").alias("seen"), F.max("chance").alias("prior"))
+        .withColumn("total", F.expr(f"sum(seen) OVER (PARTITION BY {kind}) + {_PRIOR_OFFERS}"))
+        .selectExpr(kind, "no_rooms", "total", f"(seen + {_PRIOR_OFFERS} * prior) / total chance")
+    )

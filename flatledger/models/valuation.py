@@ -19,11 +19,11 @@ from flatledger.schemas import OFFER_ID
 from flatledger.sources.scratch import materialize
 
 # A price this far from its type's level, as a logarithm, is a placeholder or a misreading.
+# It counts as being just this far off.
 _PLAUSIBLE = math.log(4)
 # Ridge penalty on the summed error; it about halves an effect that only two offers show.
 _PENALTY = 0.6
 _NUMBERS = ("log_size", "years", "rent_years")
-_VOCABULARY = 10_000
 
 
 @dataclass(frozen=True)
@@ -43,13 +43,9 @@ class Valuation:
         """Learn from the priced ones among ``offers``, counting time from ``as_of``."""
         offers = offers.where(is_filled("offer_type") & has_price_and_area())
         levels = materialize(exact_median(offers, ["offer_type"], F.ln(price_per_m2()), "level"))
-        plausible = (
-            join_lookup(offers, levels, ["offer_type"])
-            .withColumn("label", F.ln(price_per_m2()) - F.col("level"))
-            .where(F.abs("label") <= _PLAUSIBLE)
-        )
-        examples = _describe(plausible, as_of)
-        return cls(levels, fit_model(examples, _NUMBERS, _VOCABULARY, _ridge), as_of)
+        premium = clamp(F.ln(price_per_m2()) - F.col("level"), _PLAUSIBLE)
+        labelled = join_lookup(offers, levels, ["offer_type"]).withColumn("label", premium)
+        return cls(levels, fit_model(_describe(labelled, as_of), _NUMBERS, _ridge), as_of)
 
     def appraise(self, offers: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which never looks at ``price``; null without a usable area."""
