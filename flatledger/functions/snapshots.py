@@ -16,8 +16,6 @@ NAME_PATTERN = r"(?s)(.+)_([0-9]{4}_[0-9]{2}_[0-9]{2})\.csv"
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"\A(?:{_FIELD},){{{len(STAGING) - 1}}}{_FIELD}\z"
-# Only a quote escapes a quote; left unset, the second option gives that role to NUL as well.
-_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def snapshot_name(source: Column | str = "source", day: Column | str = "ds") -> Column:
@@ -53,24 +51,38 @@ def _encode_field(field: StructField) -> str:
     return f"""IF({needs_quotes}, '"' || replace({name}, '"', '""') || '"', coalesce({name}, ''))"""
 
 
-def is_well_formed(record: Column) -> Column:
-    """Whether a record is exactly 16 properly quoted fields."""
-    return record.rlike(_RECORD)
-
-
 def is_properly_quoted(record: Column) -> Column:
     """Whether a record is any number of properly quoted fields."""
     return record.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\z")
 
 
-def record_texts(record: Column) -> Column:
-    """The fields of a well-formed record as a struct of texts, empty ones null."""
-    return F.from_csv(record, ", ".join(f"{name} STRING" for name in STAGING.names), _CSV_OPTIONS)
+def as_one_record(line: Column) -> Column:
+    """A line in a form that is read back as exactly one record, whatever stands around it.
+
+    A stray quote or line break would join it to its neighbours or split it, and a byte order mark
+    could vanish. Such a line is bad anyway, and stays bad as a single quoted field.
+    """
+    quoted = F.concat(F.lit('"'), F.replace(line, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(is_properly_quoted(line) & ~line.startswith("\ufeff"), line).otherwise(quoted)
+
+
+def record_fields(record: Column) -> Column:
+    """A record's fields as written, or null unless they are exactly 16 and properly quoted."""
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    return F.when(record.rlike(_RECORD), fields)
+
+
+def field_texts(fields: str) -> Column:
+    """A column of ``record_fields`` as a struct of the staging columns' texts, empty ones null."""
 
+    def text(field: str) -> str:
+        inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+        return f"""CASE WHEN {field} IN ('', '""') THEN NULL
+                        WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
 
-def decode_record(record: Column) -> Column:
-    """A record as a struct of typed staging columns. A record that does not fit fails the job."""
-    return F.from_csv(record, STAGING.simpleString(), {**_CSV_OPTIONS, "mode": "FAILFAST"})
+    texts = (f"{text(f'{fields}[{at}]')} AS {name}" for at, name in enumerate(STAGING.names))
+    return F.expr(f"IF({fields} IS NULL, NULL, struct({', '.join(texts)}))")
 
 
 def has_unpaired_quote(line: Column) -> Column:

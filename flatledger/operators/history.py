@@ -53,6 +53,35 @@ def merge_effects(history: DataFrame, sightings: DataFrame) -> DataFrame:
     return _apply_periods(history, sightings, periods).where("effect IS NOT NULL")
 
 
+def merge_counts(history: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Per source and day, the ``n_merged`` rows that a merge takes and what becomes of them.
+
+    A row has no id, or is superseded by another of its offer and day, or else is inserted,
+    extends a version, reprices one or is ignored, given what the earlier days have left.
+    """
+    current = current_versions(history).selectExpr(OFFER_ID, "sk_offer", "price AS old_price")
+    days = f"PARTITION BY {OFFER_ID} ORDER BY ds"
+    before = f"last(price, true) OVER ({days} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    fate = f"""CASE
+        WHEN sk_offer IS NULL AND row_number() OVER ({days}) = 1 THEN 'inserted'
+        WHEN price + IF(sk_offer IS NULL, first(price) OVER ({days}), old_price) IS NULL
+            THEN 'ignored'
+        WHEN price = coalesce({before}, old_price) THEN 'extended' ELSE 'repriced' END"""
+    fates = ("inserted", "extended", "repriced", "ignored")
+    winners = (
+        daily_winners(sightings)
+        .join(current, OFFER_ID, "left")
+        .withColumn("fate", F.expr(fate))
+        .groupBy("source", "ds")
+        .agg(F.expr("count(*) n_won"), *(F.expr(f"count_if(fate = '{f}') n_{f}") for f in fates))
+    )
+    taken = sightings.groupBy("source", "ds").agg(
+        F.expr("count(*) AS n_merged"), F.expr(f"count_if({OFFER_ID} IS NULL) AS n_null_ids")
+    )
+    counts = taken.join(winners, ["source", "ds"], "left").fillna(0)
+    return counts.withColumn("n_superseded", F.expr("n_merged - n_null_ids - n_won")).drop("n_won")
+
+
 def greatest_key(history: DataFrame) -> Column:
     """The greatest surrogate key in use, 0 for an empty history."""
     return history.selectExpr("coalesce(max(sk_offer), 0)").scalar()
@@ -68,8 +97,8 @@ def merge_sightings(
 ) -> DataFrame:
     """The history after merging the days of ``sightings`` in ascending order.
 
-    Closed versions pass through unchanged, so a caller may leave them out. It then passes the
-    ``greatest_key`` of the whole history as ``last_key``.
+    Closed versions and offers without a sighting pass through unchanged, so a caller may leave
+    them out. It then passes the ``greatest_key`` of the whole history as ``last_key``.
     """
     last_key = greatest_key(history) if last_key is None else last_key
     periods = _with_new_keys(_price_periods(history, sightings), sightings, last_key)
@@ -104,6 +133,7 @@ def merge_out_of_order(
     overtaken: DataFrame,
     merged_before: DataFrame,
     keep_key_order: bool,
+    last_key: Column | None = None,
 ) -> DataFrame:
     """Merge sightings as though they had arrived in time.
 
@@ -112,8 +142,10 @@ def merge_out_of_order(
     longer holds, so a purge costs no history.
 
     A version that still starts on the same day keeps its key. With ``keep_key_order`` it does
-    so only if all before it do, so that keys still rise within an offer.
+    so only if all before it do, so that keys still rise within an offer. ``last_key`` is as for
+    ``merge_sightings``.
     """
+    last_key = greatest_key(history) if last_key is None else last_key
     marked = join_lookup(history, overtaken, [OFFER_ID], "left")
     untouched = marked.where("since IS NULL").drop("since")
     outdated = marked.where("since IS NOT NULL")
@@ -127,7 +159,7 @@ def merge_out_of_order(
     if keep_key_order:
         keeps_key = F.every(keeps_key).over(Window.partitionBy(OFFER_ID).orderBy("opened_on"))
     periods = (
-        _with_new_keys(_price_periods(untouched, pooled), sightings, greatest_key(history))
+        _with_new_keys(_price_periods(untouched, pooled), sightings, last_key)
         .join(old_keys, [OFFER_ID, "opened_on"], "left")
         .withColumn("new_key", F.when(keeps_key, F.col("old_key")).otherwise(F.col("new_key")))
     )

@@ -1,5 +1,8 @@
 """Planning a crawl: which listings to read each day, and which of their pages."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from flatledger.functions.text import strip
 from flatledger.operators.extraction import parse_cards
 from flatledger.operators.graphs import distances
 from flatledger.operators.pages import location_links
-from flatledger.operators.skew import join_lookup, top_rows
+from flatledger.operators.skew import fits_broadcast, join_lookup, top_rows
 from flatledger.schemas import OFFER
 from flatledger.sites import POLISH_FLATS, Site
 from flatledger.sources.scratch import materialize
@@ -22,6 +25,8 @@ LISTING_KEY = ["source", "ds", "listing_url"]
 PAGE_KEY = [*LISTING_KEY, "page_idx"]
 # A listing that announces more pages than this is fanned out by several tasks.
 _PAGES_PER_CHUNK = 10_000
+# The listings of a source and day compete for a page budget in this many heats first.
+_BUDGET_HEATS = 64
 
 
 def clean_start_urls(lines: DataFrame) -> DataFrame:
@@ -68,8 +73,8 @@ def daily_listings(
         "explode(days) AS ds", "listing_url", "true AS is_start"
     )
     expandable = materialize(expandable_listings(start_urls, places, site))
-    first_pages = join_lookup(pages.where("page_idx = 1"), expandable, ["listing_url"], "left_semi")
-    links = location_links(first_pages, site).selectExpr(
+    read = partial(location_links, site=site)
+    links = _read_listed(pages.where("page_idx = 1"), expandable, ["listing_url"], read).selectExpr(
         "ds", "target AS listing_url", "false AS is_start"
     )
     listings = starts.unionByName(links).groupBy("ds", "listing_url")
@@ -142,18 +147,30 @@ def selected_page_counts(
 
 def within_budget(counts: DataFrame, budget: int) -> DataFrame:
     """The first ``budget`` pages of each source and day, by URL and index, with ``position``."""
-    pages = fan_out(counts.withColumn("page_count", F.least("page_count", F.lit(budget))))
-    kept = top_rows(pages, ["source", "ds"], ["listing_url", "page_idx"], budget)
-    return kept.select("source", "ds", "position", "listing_url", "page_idx")
+    heats = counts.where("page_count >= 1").withColumn(
+        "heat", F.expr(f"pmod(hash(listing_url), {_BUDGET_HEATS})")
+    )
+    before = "sum(page_count) OVER (PARTITION BY source, ds ORDER BY listing_url) - page_count"
+    granted = (
+        top_rows(heats, ["source", "ds", "heat"], ["listing_url"], budget)
+        .withColumn("before", F.expr(before))
+        .where(f"before < {budget:d}")
+        .withColumn("page_count", F.expr(f"int(least(page_count, {budget:d} - before))"))
+    )
+    return fan_out(granted).selectExpr(
+        "source", "ds", "int(before + page_idx) AS position", "listing_url", "page_idx"
+    )
 
 
-def wanted_fetches(pages: DataFrame, counts: DataFrame, budget: int | None = None) -> DataFrame:
-    """The stored fetches of the pages that ``counts`` announces, or of those within a budget."""
+def wanted_cards(
+    pages: DataFrame, counts: DataFrame, budget: int | None = None, site: Site = POLISH_FLATS
+) -> DataFrame:
+    """``parse_cards`` of the pages that ``counts`` announces, or of those within a budget."""
     if budget is not None:
         budgeted = within_budget(counts, budget).groupBy(*LISTING_KEY)
         counts = budgeted.agg(F.max("page_idx").alias("page_count"))
-    fetches = join_lookup(pages, materialize(counts), LISTING_KEY)
-    return fetches.where("page_idx BETWEEN 1 AND page_count").drop("page_count")
+    read, is_announced = partial(parse_cards, site=site), "page_idx BETWEEN 1 AND page_count"
+    return _read_listed(pages, materialize(counts), LISTING_KEY, read, is_announced)
 
 
 def trial_extraction(
@@ -162,7 +179,7 @@ def trial_extraction(
     """The pages within a budget, each with the number of distinct records that it yields."""
     kept = materialize(within_budget(counts, budget))
     yields = (
-        parse_cards(join_lookup(pages, kept, PAGE_KEY, "left_semi"), site)
+        _read_listed(pages, kept, PAGE_KEY, partial(parse_cards, site=site))
         .where("reason IS NULL")
         .groupBy(*PAGE_KEY)
         .agg(F.count_distinct(F.struct(*OFFER.names)).alias("n_records"))
@@ -184,3 +201,26 @@ def listing_reach(start_lines: DataFrame, pages: DataFrame, site: Site = POLISH_
         .groupBy("listing_url")
         .agg(F.min("hops").alias("hops"), F.expr("any(is_stored IS TRUE) AS is_stored"))
     )
+
+
+def _read_listed(
+    pages: DataFrame,
+    listed: DataFrame,
+    keys: list[str],
+    read: Callable[[DataFrame], DataFrame],
+    condition: str = "true",
+) -> DataFrame:
+    """``read`` the pages that have a row in the stored table ``listed``, without shuffling markup.
+
+    A small table picks the pages in their scan. Otherwise all pages are read where they lie,
+    and what they yield is picked by ``page_id``.
+    """
+
+    def wanted(candidates: DataFrame) -> DataFrame:
+        return join_lookup(candidates, listed, keys).where(condition).select(candidates.columns)
+
+    if fits_broadcast(listed):
+        return read(wanted(pages))
+    page_ids = wanted(pages.select("page_id", *PAGE_KEY)).select("page_id")
+    # A semi-join would be moved below the reading, and take the markup with it.
+    return read(pages).join(page_ids, "page_id")

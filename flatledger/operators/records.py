@@ -77,14 +77,18 @@ def check_batches(parsed: DataFrame) -> DataFrame:
     )
 
 
+def with_field_texts(lines: DataFrame) -> DataFrame:
+    """Add ``texts``, the fields of each ``csv_line`` by column name; null for a misshapen line."""
+    split = lines.withColumn("fields", computed_once(snapshots.record_fields(F.col("csv_line"))))
+    return split.withColumn("texts", computed_once(snapshots.field_texts("fields"))).drop("fields")
+
+
 def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     """Add ``problem`` and the staging columns to rows of ``file_name`` and ``csv_line``.
 
     A record with a problem has no values. Lines of files that are not snapshots are left out.
     """
-    record = F.col("csv_line")
-    texts = F.when(snapshots.is_well_formed(record), snapshots.record_texts(record))
-    records = with_snapshot_day(lines).withColumn("texts", computed_once(texts))
+    records = with_field_texts(with_snapshot_day(lines))
     problems = [
         ("shape", F.isnull("texts")),
         ("ds", F.expr("texts.ds IS DISTINCT FROM string(ds)")),

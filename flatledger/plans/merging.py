@@ -2,13 +2,17 @@
 
 Each job commits the history, the tracker and the rows it could not use together. After a
 failure readers still see the old state, and running the job again completes it.
+
+A merge costs what its days hold, not what the history has grown to. It scans a few narrow columns
+for the shelves that hold its offers, rewrites those, and shuffles only those offers' versions.
 """
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from flatledger.operators import history as scd2
 from flatledger.operators.sightings import without_id
@@ -16,8 +20,8 @@ from flatledger.operators.skew import join_lookup
 from flatledger.operators.tracker import late_days, merged_days, pending_days
 from flatledger.schemas import OFFER_ID
 from flatledger.sources.days import SourceDay, collect_days
-from flatledger.sources.scratch import materialize
-from flatledger.sources.warehouse import HISTORY, REPAIRS, ROWS_WITHOUT_ID, Warehouse
+from flatledger.sources.scratch import cached
+from flatledger.sources.warehouse import REPAIRS, ROWS_WITHOUT_ID, Warehouse, version_shelf
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +64,7 @@ def rebuild_history(warehouse: Warehouse, force: bool = False) -> list[SourceDay
         gone = set(collect_days(merged_days(warehouse.tracker()))) - set(days)
         if gone and not force:
             raise IncompleteStagingError(f"staging has no rows for {len(gone)} merged source-days")
-        warehouse.save_versions(scd2.build_history(staging), whole_history=True)
+        warehouse.save_versions(scd2.build_history(staging))
         warehouse.unlink(ROWS_WITHOUT_ID)
         return _finish(warehouse, staging, days)
 
@@ -74,17 +78,23 @@ def merge_in_any_order(
     is a plain merge.
     """
     with warehouse.transaction() as warehouse:
-        if not days or not warehouse.parts(HISTORY):
-            return _merge_in_order(warehouse, days)
-        history, sightings = warehouse.history(), warehouse.staging(days)
-        overtaken = materialize(scd2.overtaken_offers(history, sightings))
-        since = overtaken.selectExpr("min(since)").first()[0]
-        if since is None:
+        if not days or not warehouse.has_history():
             return _merge_in_order(warehouse, days)
-        merged = collect_days(merged_days(warehouse.tracker()))
-        replayed = warehouse.staging(day for day in merged if day.ds >= since)
-        versions = scd2.merge_out_of_order(history, sightings, overtaken, replayed, keep_key_order)
-        warehouse.save_versions(versions, whole_history=True)
+        sightings = warehouse.staging(days)
+        recent = warehouse.history().where(F.col("offer_last_seen") >= min(day.ds for day in days))
+        with cached(scd2.overtaken_offers(recent, sightings)) as overtaken:
+            since = overtaken.selectExpr("min(since)").first()[0]
+            if since is None:
+                return _merge_in_order(warehouse, days)
+            merged = collect_days(merged_days(warehouse.tracker()))
+            replayed = warehouse.staging(day for day in merged if day.ds >= since)
+
+            def merge(versions: DataFrame, last_key: Column) -> DataFrame:
+                return scd2.merge_out_of_order(
+                    versions, sightings, overtaken, replayed, keep_key_order, last_key
+                )
+
+            _revise(warehouse, sightings, merge, _shelves(warehouse.history(), overtaken))
         return _finish(warehouse, sightings, days)
 
 
@@ -97,24 +107,56 @@ def repair_late_days(warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as warehouse:
         if not (days := collect_days(late_days(warehouse.tracker()))):
             return warehouse.read(REPAIRS, [])
-        offers = materialize(warehouse.staging(days).select(OFFER_ID).distinct())
-        before = join_lookup(warehouse.history(), offers, [OFFER_ID], "left_semi")
-        merge_in_any_order(warehouse, days, keep_key_order=False)
-        after = join_lookup(warehouse.history(), offers, [OFFER_ID], "left_semi")
-        report = warehouse.append(REPAIRS, scd2.version_changes(before, after))
+        with cached(_offer_ids(warehouse.staging(days))) as offers:
+            before = join_lookup(warehouse.history(), offers, [OFFER_ID], "left_semi")
+            merge_in_any_order(warehouse, days, keep_key_order=False)
+            after = join_lookup(warehouse.history(), offers, [OFFER_ID], "left_semi")
+            report = warehouse.append(REPAIRS, scd2.version_changes(before, after))
         return warehouse.read(REPAIRS, [report])
 
 
 def _merge_in_order(warehouse: Warehouse, days: Sequence[SourceDay]) -> list[SourceDay]:
-    """Merge days as one run per day would. Closed versions are neither shuffled nor rewritten."""
+    """Merge days as one run per day would. Closed versions are neither read nor rewritten."""
     if not days:
         return []
     sightings = warehouse.staging(days)
-    last_key = scd2.greatest_key(warehouse.history())
-    warehouse.save_versions(scd2.merge_sightings(warehouse.open_versions(), sightings, last_key))
+    if warehouse.has_history():
+        _revise(warehouse, sightings, lambda old, key: scd2.merge_sightings(old, sightings, key))
+    else:
+        warehouse.save_versions(scd2.build_history(sightings))
     return _finish(warehouse, sightings, days)
 
 
+def _revise(
+    warehouse: Warehouse,
+    sightings: DataFrame,
+    merge: Callable[[DataFrame, Column], DataFrame],
+    more_shelves: Sequence[str] = (),
+) -> None:
+    """Replace the sighted offers' versions by ``merge(versions, greatest key)``.
+
+    Those are their open versions, and any others on ``more_shelves``.
+    """
+    with cached(_offer_ids(sightings)) as offers:
+        shelves = {*_shelves(warehouse.open_versions(), offers), *more_shelves}
+        sighted, others = (
+            join_lookup(warehouse.history(shelves), offers, [OFFER_ID], how)
+            for how in ("left_semi", "left_anti")
+        )
+        merged = merge(sighted, F.lit(warehouse.greatest_key()))
+        warehouse.save_versions(merged.unionByName(others), shelves)
+
+
+def _offer_ids(sightings: DataFrame) -> DataFrame:
+    return sightings.select(OFFER_ID).distinct()
+
+
+def _shelves(versions: DataFrame, offers: DataFrame) -> list[str]:
+    """The shelves, two a month at most, that hold one of the versions of some offers."""
+    own = join_lookup(versions.select(OFFER_ID, version_shelf().alias("shelf")), offers, [OFFER_ID])
+    return [row.shelf for row in own.select("shelf").distinct().collect()]
+
+
 def _finish(
     warehouse: Warehouse, sightings: DataFrame, days: Sequence[SourceDay]
 ) -> list[SourceDay]:

@@ -7,14 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from flatledger.functions.snapshots import snapshot_name
-from flatledger.operators.catalog import snapshot_files
 from flatledger.operators.records import check_field_names
 from flatledger.operators.sightings import distinct_sightings
 from flatledger.operators.tracker import unstaged_days
 from flatledger.schemas import STAGING, conform
-from flatledger.sources.days import SourceDay, collect_days
+from flatledger.sources.days import SourceDay, collect_days, on_days
 from flatledger.sources.offers import OfferSource
-from flatledger.sources.snapshots import read_lines
+from flatledger.sources.snapshots import count_records, read_fragments
 from flatledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,12 +24,13 @@ def take_snapshots(
 ) -> dict[SourceDay, int]:
     """Write a source's snapshots of one day, or of all its days, replacing earlier ones.
 
-    Returns the number of offers in each snapshot.
+    Returns the number of offers in each snapshot. Those of a trial are kept apart: they are never
+    staged, leave complete snapshots alone, and go when a complete one is written.
     """
     written = _deliver(warehouse, source, collect_days(source.days(), day))
-    paths = warehouse.snapshot_paths()
-    files = snapshot_files(read_lines(warehouse.spark, map(paths.get, written)))
-    counts = {SourceDay(row.source, row.ds): row.n_lines for row in files.collect()}
+    paths = warehouse.snapshot_paths(source.is_trial)
+    sizes = count_records(read_fragments(warehouse.spark, map(paths.get, written)))
+    counts = {SourceDay.of_file(file_name): count for file_name, count in sizes.items()}
     for written_day, count in sorted(counts.items()):
         log.info("%s holds %d offers", written_day.file_name, count)
     return counts
@@ -40,16 +40,18 @@ def take_missing_snapshots(
     warehouse: Warehouse, source: OfferSource, day: dt.date | None = None
 ) -> list[SourceDay]:
     """Write snapshots only for days that neither have one nor are staged; return those days."""
+    if source.is_trial:
+        raise ValueError("a trial extraction cannot stand for whole days")
     with warehouse.transaction() as warehouse:
         unstaged = collect_days(unstaged_days(source.days().distinct(), warehouse.tracker()), day)
         return _deliver(warehouse, source, set(unstaged) - warehouse.snapshot_paths().keys())
 
 
-def store_offers(warehouse: Warehouse, offers: DataFrame) -> list[SourceDay]:
+def store_offers(warehouse: Warehouse, offers: DataFrame, trial: bool = False) -> list[SourceDay]:
     """Check the field names of offers, drop exact repeats, and write their days' snapshots."""
     check_field_names(offers.columns)
     with warehouse.transaction() as warehouse:
-        return warehouse.save_snapshots(distinct_sightings(conform(offers, STAGING)))
+        return warehouse.save_snapshots(distinct_sightings(conform(offers, STAGING)), trial)
 
 
 def _deliver(
@@ -60,10 +62,12 @@ def _deliver(
         return []
     delivery = source.deliver(days)
     with warehouse.transaction() as warehouse:
-        written = store_offers(warehouse, delivery.offers)
+        written = store_offers(warehouse, delivery.offers, source.is_trial)
+        # The quarantine of a day describes its complete snapshot, if it has one.
+        reported = set(days) - warehouse.snapshot_paths().keys() if source.is_trial else days
         for table, rejects in delivery.rejects:
-            warehouse.unlink(table, [day.file_name for day in days])
-            warehouse.replace_parts(table, rejects, snapshot_name())
+            warehouse.unlink(table, [day.file_name for day in reported])
+            warehouse.replace_parts(table, rejects.where(on_days(reported)), snapshot_name())
     for empty_day in sorted(set(days) - set(written)):
         log.warning("%s has no usable offers on %s; see the quarantine", *empty_day)
     return written

@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from flatledger.operators.records import parse_snapshot_lines
 from flatledger.operators.tracker import SOURCE_DAY, expired_days, row_counts, unstaged_days
+from flatledger.schemas import schema_of
 from flatledger.sources.days import SourceDay, collect_days, days_table
-from flatledger.sources.snapshots import read_lines
-from flatledger.sources.warehouse import BAD_LINES, Warehouse
+from flatledger.sources.snapshots import join_quoted_spans, read_fragments, torn_files
+from flatledger.sources.store import Table
+from flatledger.sources.warehouse import BAD_LINES, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Folders with these columns can be read as either table.
+_SORTED_OUT = Table(STAGING.name, schema_of(STAGING.schema, BAD_LINES.schema))
+
 
 class StagingResult(NamedTuple):
     """The days whose snapshots were loaded, and those whose snapshots had bad lines."""
@@ -30,20 +35,29 @@ def stage_snapshots(warehouse: Warehouse, day: dt.date | None = None) -> Staging
         waiting = unstaged_days(days_table(warehouse.spark, paths), warehouse.tracker())
         if not (days := collect_days(waiting, day)):
             return StagingResult([], [])
-        return stage_lines(warehouse, read_lines(warehouse.spark, map(paths.get, days)))
+        return stage_fragments(warehouse, read_fragments(warehouse.spark, map(paths.get, days)))
 
 
-def stage_lines(warehouse: Warehouse, lines: DataFrame) -> StagingResult:
-    """Stage whole snapshots, given as rows of ``file_name`` and ``csv_line``.
+def stage_fragments(warehouse: Warehouse, fragments: DataFrame) -> StagingResult:
+    """Stage whole snapshots, given as ``read_fragments``.
 
     One bad line fails its snapshot: the bad lines go to quarantine, nothing is staged and the
     day stays unlogged, so a corrected file is picked up later. Rows and log commit together.
+
+    A snapshot is read and parsed once, with no shuffle. Only if its bad lines show that a quoted
+    field holds a CRLF is it put together and parsed again.
     """
-    records = parse_snapshot_lines(lines)
-    file_name = F.col("file_name")
     with warehouse.transaction() as warehouse:
-        failed = warehouse.replace_parts(BAD_LINES, records.where("problem IS NOT NULL"), file_name)
-        loaded = warehouse.save_staging(records.where(~file_name.isin(failed)), rebalance=False)
+        sound, bad = _write_sorted_out(warehouse, fragments)
+        warehouse.link(BAD_LINES, bad)
+        if torn := torn_files(warehouse.read(BAD_LINES, bad)):
+            records = join_quoted_spans(fragments.where(F.col("file_name").isin(torn)))
+            now_sound, still_bad = _write_sorted_out(warehouse, records)
+            sound |= now_sound
+            bad = {name: path for name, path in bad.items() if name not in torn} | still_bad
+            warehouse.link(BAD_LINES, still_bad)
+        failed = sorted(bad)
+        loaded = warehouse.link_staging({name: sound[name] for name in sound.keys() - bad.keys()})
         warehouse.unlink(BAD_LINES, [day.file_name for day in loaded])
         warehouse.log_staged(loaded)
     for name in failed:
@@ -63,3 +77,16 @@ def purge_staging(warehouse: Warehouse, keep_days: int = 3) -> DataFrame:
         purging.drop_staging(collect_days(expired_days(purging.tracker(), keep_days)))
     after = row_counts(warehouse.staging(), "rows_after")
     return before.join(after, SOURCE_DAY, "left").fillna({"rows_after": 0})
+
+
+def _write_sorted_out(warehouse: Warehouse, lines: DataFrame) -> list[dict[str, str]]:
+    """Parse lines, and write each file's sound and bad ones apart; give both folders by file."""
+    records = parse_snapshot_lines(lines.select("file_name", "csv_line")).withColumn(
+        "csv_line", F.expr("IF(problem IS NULL, NULL, csv_line)")
+    )
+    name = F.expr("IF(problem IS NULL, 'sound-', 'bad-') || file_name")
+    parts = warehouse.write_parts(_SORTED_OUT, records, name, rebalance=False)
+    return [
+        {part.removeprefix(kind): path for part, path in parts.items() if part.startswith(kind)}
+        for kind in ("sound-", "bad-")
+    ]

@@ -78,6 +78,11 @@ def broken_markup_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.recover_offers(inputs.pages(spark, data_dir))
 
 
+def damaged_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that can be saved from fetches that came back cut, garbled or not as UTF-8."""
+    return extraction.recover_offers(inputs.damaged_pages(spark, data_dir))
+
+
 def promoted_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts that a site repeats across its result pages within a day."""
     return extraction.promoted_offers(inputs.cards(spark, data_dir))
@@ -94,4 +99,4 @@ def pages_to_snapshot(
     warehouse = inputs.trial_warehouse(spark, data_dir)
     crawl = inputs.crawl(spark, data_dir, page_limit=page_limit, filter_cities=filter_cities)
     take_snapshots(warehouse, crawl, day)
-    return warehouse.snapshot_rows().drop("file_name")
+    return warehouse.snapshot_rows(crawl.is_trial).drop("file_name")

@@ -26,6 +26,13 @@ def daily_etl_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.exported(warehouse.history())
 
 
+def run_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish all outstanding work, and account for every row of it per source and day."""
+    warehouse = inputs.warehouse_as_found(spark, data_dir)
+    warehouse.adopt_snapshots(inputs.snapshot_folder(spark, data_dir))
+    return run_outstanding(warehouse, [inputs.crawl(spark, data_dir)]).row_counts()
+
+
 def custom_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the sound batches of the JSON feeds into an empty warehouse, and return its history."""
     warehouse = inputs.trial_warehouse(spark, data_dir)

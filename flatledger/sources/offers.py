@@ -31,6 +31,11 @@ class Delivery:
 class OfferSource(ABC):
     """Something that can produce offer records for a business day."""
 
+    @property
+    def is_trial(self) -> bool:
+        """Whether it leaves offers out on purpose, so that its days must never be loaded."""
+        return False
+
     @abstractmethod
     def days(self) -> DataFrame:
         """The ``source`` and ``ds`` for which there is input; repeats are fine."""
@@ -55,6 +60,10 @@ class StoredPages(OfferSource):
     filter_cities: bool = True
     site: Site = POLISH_FLATS
 
+    @property
+    def is_trial(self) -> bool:
+        return self.page_limit is not None
+
     def days(self) -> DataFrame:
         return self.pages.select("source", "ds")
 
@@ -66,8 +75,7 @@ class StoredPages(OfferSource):
         )
         pages = self.pages.where(on_days(days))
         counts = listings.selected_page_counts(found, pages, self.site)
-        fetches = listings.wanted_fetches(pages, counts, self.page_limit)
-        cards = materialize(extraction.parse_cards(fetches, self.site))
+        cards = materialize(listings.wanted_cards(pages, counts, self.page_limit, self.site))
         return Delivery(
             extraction.accepted_offers(cards).drop(*extraction.CARD_KEY),
             [(REJECTED_CARDS, extraction.rejected_cards(cards))],

@@ -7,34 +7,39 @@ whole file to one task and accepts records that the format forbids.
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.functions import snapshots as csv
+from flatledger.operators.catalog import file_sizes
+from flatledger.operators.records import with_field_texts
 from flatledger.operators.skew import BLOCK, with_running_total
-from flatledger.schemas import LONG, TEXT, empty_table, schema_of
+from flatledger.schemas import LONG, STAGING, TEXT, empty_table, schema_of
 from flatledger.sources.files import Folder, write_by_name
 
-# A quote that is still open after this many characters is a stray one, not a long field.
-MAX_RECORD_LENGTH = 2**26
-
 _FRAGMENTS = schema_of(file_name=TEXT, path=TEXT, split_start=LONG, csv_line=TEXT)
 
 
 def write_snapshots(sightings: DataFrame, folder: Folder) -> dict[str, str]:
     """Write one snapshot per source and day into a new folder; return their paths by name."""
     lines = sightings.select(csv.snapshot_name(), csv.encode_record())
-    return write_lines(lines.toDF("file_name", "csv_line"), folder)
+    return _write_records(lines.toDF("file_name", "csv_line"), folder)
 
 
 def write_lines(lines: DataFrame, folder: Folder) -> dict[str, str]:
     """Write rows of ``file_name`` and ``csv_line`` into a new folder; return the paths by name.
 
-    A snapshot gets its name only after all of its parts are written.
+    Every line is read back as one record, sound or bad as it was given.
     """
-    records = lines.select("file_name", "csv_line")
+    record = csv.as_one_record(F.col("csv_line")).alias("csv_line")
+    return _write_records(lines.select("file_name", record), folder)
+
+
+def _write_records(records: DataFrame, folder: Folder) -> dict[str, str]:
+    """A snapshot gets its name only after all of its parts are written."""
     written = write_by_name(records, "file_name", folder, "text", lineSep=csv.RECORD_END)
     for file_name, draft in written.items():
         folder.rename(draft, _folder_name(file_name))
@@ -70,13 +75,62 @@ def join_fragments(fragments: DataFrame) -> DataFrame:
     A fragment is a whole record unless a quoted field holds a CRLF of its own. Only snapshots
     in which that happens pay for putting records together again.
     """
-    torn = fragments.where(csv.has_unpaired_quote(F.col("csv_line"))).select("file_name")
-    torn_files = [row.file_name for row in torn.distinct().collect()]
-    if not torn_files:
+    if not (torn := torn_files(fragments)):
         return fragments.select("file_name", "csv_line")
-    is_torn = F.col("file_name").isin(torn_files)
+    is_torn = F.col("file_name").isin(torn)
     whole = fragments.where(~is_torn).select("file_name", "csv_line")
-    return whole.unionByName(_join_quoted_spans(fragments.where(is_torn)))
+    return whole.unionByName(join_quoted_spans(fragments.where(is_torn)))
+
+
+def torn_files(fragments: DataFrame) -> list[str]:
+    """The files in which a quoted field goes on from one fragment to the next."""
+    torn = fragments.where(csv.has_unpaired_quote(F.col("csv_line"))).select("file_name")
+    return [row.file_name for row in torn.distinct().collect()]
+
+
+def join_quoted_spans(fragments: DataFrame) -> DataFrame:
+    """Join the fragments from each unpaired quote to the next, if they make a proper record.
+
+    That is decided fragment by fragment, so a stray quote never gathers the rest of its file.
+    """
+    line = F.col("csv_line")
+    ordered = fragments.withColumns(
+        {
+            BLOCK: F.col("split_start"),
+            "position": F.monotonically_increasing_id(),
+            "unpaired": csv.has_unpaired_quote(line).cast("int"),
+        }
+    )
+    counted = with_running_total(ordered, ["path"], ["position"], F.col("unpaired"), "quotes")
+    spans = counted.withColumn(
+        "span", F.expr("IF(unpaired = 1 OR quotes % 2 = 1, (quotes + 1) DIV 2, NULL)")
+    )
+    inside = spans.where("span IS NOT NULL")
+    completed = F.expr(
+        """repeat('"', int((quotes - unpaired) % 2)) || csv_line || repeat('"', int(quotes % 2))"""
+    )
+    is_record = F.every(csv.is_properly_quoted(completed)) & (F.sum("unpaired") == 2)
+    verdicts = inside.groupBy("path", "span").agg(is_record.alias("is_record"))
+    judged = inside.join(verdicts, ["path", "span"])
+    pieces = F.expr(f"sort_array(collect_list(({BLOCK}, position, csv_line))).csv_line")
+    joined = (
+        judged.where("is_record")
+        .groupBy("file_name", "path", "span")
+        .agg(F.array_join(pieces, csv.RECORD_END).alias("csv_line"))
+    )
+    parts = spans.where("span IS NULL"), judged.where("NOT is_record"), joined
+    return reduce(DataFrame.union, (part.select("file_name", "csv_line") for part in parts))
+
+
+def count_records(fragments: DataFrame) -> dict[str, int]:
+    """The number of records in each file. Only torn files are read a second time."""
+    is_torn = F.some(csv.has_unpaired_quote(F.col("csv_line")))
+    files = fragments.groupBy("file_name").agg(F.count("*"), is_torn).collect()
+    counts = {file_name: count for file_name, count, _ in files}
+    if torn := [file_name for file_name, _, is_torn in files if is_torn]:
+        records = join_quoted_spans(fragments.where(F.col("file_name").isin(torn)))
+        counts.update(file_sizes(records).collect())
+    return counts
 
 
 def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
@@ -86,8 +140,16 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
 
 def read_snapshots(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """``file_name`` and the staging columns of the given snapshots. A bad record fails the job."""
-    records = read_lines(spark, paths).withColumn("row", csv.decode_record(F.col("csv_line")))
-    return records.select("file_name", "row.*")
+
+    def typed(name: str, kind: str) -> str:
+        refusal = f"raise_error('bad {name} in ' || file_name)"
+        value = f"coalesce(try_cast(texts.{name} AS {kind}), {refusal})"
+        return f"IF(texts.{name} IS NULL, NULL, {value}) AS {name}"
+
+    checked = "coalesce(texts, raise_error('a misshapen record in ' || file_name))"
+    records = with_field_texts(read_lines(spark, paths)).withColumn("texts", F.expr(checked))
+    columns = (typed(field.name, field.dataType.simpleString()) for field in STAGING)
+    return records.selectExpr("file_name", *columns)
 
 
 def _folder_name(file_name: str) -> str:
@@ -115,37 +177,3 @@ def _with_origin(text: DataFrame) -> DataFrame:
         .withColumn("file_name", _percent_decoded(F.col("entry")))
         .select(*_FRAGMENTS.names)
     )
-
-
-def _join_quoted_spans(fragments: DataFrame) -> DataFrame:
-    """Join the fragments from each unpaired quote to the next, if they make a proper record."""
-    ordered = fragments.withColumns(
-        {
-            BLOCK: F.col("split_start"),
-            "position": F.monotonically_increasing_id(),
-            "unpaired": csv.has_unpaired_quote(F.col("csv_line")).cast("int"),
-        }
-    )
-    counted = with_running_total(ordered, ["path"], ["position"], F.col("unpaired"), "quotes")
-    spans = counted.withColumn(
-        "span", F.expr("IF(unpaired = 1 OR quotes % 2 = 1, (quotes + 1) DIV 2, NULL)")
-    )
-    inside = spans.where("span IS NOT NULL")
-    runaways = (
-        inside.groupBy("path", "span")
-        .agg(F.sum(F.length("csv_line") + len(csv.RECORD_END)).alias("length"))
-        .where(f"length > {MAX_RECORD_LENGTH}")
-    )
-    pieces = F.col("pieces")
-    record = F.array_join(pieces, csv.RECORD_END)
-    joined = (
-        inside.join(runaways, ["path", "span"], "left_anti")
-        .groupBy("file_name", "path", "span")
-        .agg(F.expr(f"sort_array(collect_list(({BLOCK}, position, csv_line))).csv_line AS pieces"))
-        .withColumn("lines", F.when(csv.is_properly_quoted(record), F.array(record)))
-        .selectExpr("file_name", "explode(coalesce(lines, pieces)) AS csv_line")
-    )
-    single = spans.where("span IS NULL").unionByName(
-        inside.join(runaways, ["path", "span"], "left_semi")
-    )
-    return single.select("file_name", "csv_line").unionByName(joined)

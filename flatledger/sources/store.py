@@ -17,16 +17,11 @@ from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatledger.operators.skew import first_rows
-from flatledger.schemas import LONG, conform, empty_table, schema_of
+from flatledger.schemas import conform, empty_table
 from flatledger.sources.files import Folder, write_by_name
 
-# An upserted table is rewritten as one part when it has this many.
-MAX_UPSERT_PARTS = 16
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing was changed, and the step can be run again."""
@@ -34,11 +29,10 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. One with a ``key`` is written by ``Store.upsert``."""
+    """A stored table."""
 
     name: str
     schema: StructType
-    key: tuple[str, ...] = ()
 
 
 @dataclass
@@ -101,6 +95,10 @@ class Store:
         listed = self._commit().tables.get(table.name, {})
         return {name: self._absolute(path) for name, path in listed.items()}
 
+    def is_empty(self) -> bool:
+        """Whether no table has a part."""
+        return not any(self._commit().tables.values())
+
     def note(self, name: str, default: Any = None) -> Any:
         """A fact that was recorded with ``set_note``."""
         return self._commit().notes.get(name, default)
@@ -112,10 +110,7 @@ class Store:
         paths = sorted(parts[name] for name in wanted)
         if not paths:
             return empty_table(self.spark, table.schema)
-        if not table.key or len(paths) == 1:
-            return self.spark.read.schema(table.schema).parquet(*paths)
-        editions = self.spark.read.schema(schema_of(table.schema, _edition=LONG)).parquet(*paths)
-        return first_rows(editions, table.key, [F.desc("_edition")]).drop("_edition")
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def unused_paths(self) -> list[str]:
         """What is no longer needed: replaced or purged parts, failed writes, and older commits.
@@ -160,28 +155,11 @@ class Store:
     def append(self, table: Table, rows: DataFrame) -> str:
         """Add rows to a table, and return the name of the part that holds them."""
         folder = self.new_folder(table)
-        stored = conform(rows, table.schema)
-        if table.key:
-            stored = stored.withColumn("_edition", F.lit(len(self.parts(table))).cast(LONG))
-        stored.write.parquet(folder.path)
+        conform(rows, table.schema).write.parquet(folder.path)
         part_name = folder.path.rpartition("/")[2]
         self.link(table, {part_name: folder.path})
         return part_name
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of a table. They may have been read from it."""
-        self.unlink(table)
-        self.append(table, rows)
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Add rows with distinct keys, each in place of the table's row with that key.
-
-        Usually only these rows are written, and readers take the newest of each key.
-        """
-        self.append(table, rows)
-        if len(self.parts(table)) >= MAX_UPSERT_PARTS:
-            self.replace(table, self.read(table))
-
     def write_parts(
         self, table: Table, rows: DataFrame, name: Column, rebalance: bool = True
     ) -> dict[str, str]:

@@ -1,9 +1,10 @@
 """The warehouse: snapshots, staging, price history, load tracker and quarantine in one store."""
 
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Collection, Iterable, Mapping
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger import schemas
@@ -18,11 +19,14 @@ from flatledger.sources.store import Store, Table
 
 # One part per source and day, named like its snapshot.
 SNAPSHOTS = Table("snapshots", schemas.STAGING)
+TRIAL_SNAPSHOTS = Table("trial_snapshots", schemas.STAGING)
 STAGING = Table("staging", schemas.STAGING)
 # A staging table that existed before the warehouse, read where it lies.
 ADOPTED_STAGING = Table("adopted_staging", schemas.STAGING)
-# One part with all open versions, and one for the versions that each merge closed.
+# Versions lie on shelves, by whether they are open and the month they were last seen, so that a
+# merge leaves offers that vanished long ago alone. Parts are named "<shelf>.<write>".
 HISTORY = Table("history", schemas.HISTORY)
+ADOPTED_HISTORY = Table("adopted_history", schemas.HISTORY)
 TRACKER = Table("tracker", schemas.TRACKER)
 
 # Quarantine.
@@ -56,9 +60,15 @@ REPAIRS = Table(
     ),
 )
 
-_OPEN = "open"
-# Days whose rows in the adopted staging table were replaced or purged.
-_WITHDRAWN_DAYS = "withdrawn_days"
+# Days and shelves whose rows in the adopted tables were replaced or purged.
+_WITHDRAWN_DAYS, _WITHDRAWN_SHELVES = "withdrawn_days", "withdrawn_shelves"
+_GREATEST_KEY = "greatest_key"
+
+
+def version_shelf() -> Column:
+    """The shelf of the history on which a version lies, such as ``open-2020-11``."""
+    state = F.when(is_open(), "open").otherwise("closed")
+    return F.concat_ws("-", state, F.date_format("offer_last_seen", "yyyy-MM"))
 
 
 class Warehouse(Store):
@@ -74,15 +84,19 @@ class Warehouse(Store):
     def adopt(
         self, staging: str | None = None, history: str | None = None, tracker: str | None = None
     ) -> Self:
-        """Start from existing Parquet tables. They are neither copied nor ever changed."""
+        """Start from existing Parquet tables. They are checked, but neither copied nor changed."""
+        roles = [(ADOPTED_STAGING, staging), (ADOPTED_HISTORY, history), (TRACKER, tracker)]
         with self.transaction() as warehouse:
-            for table, path in ((ADOPTED_STAGING, staging), (HISTORY, history), (TRACKER, tracker)):
+            for table, path in roles:
                 if path is None:
                     continue
-                if warehouse.parts(table):
+                if warehouse.parts(table) or (table is ADOPTED_HISTORY and warehouse.has_history()):
                     raise ValueError(f"{self.root} already has a table {table.name}")
-                names = ("adopted", _OPEN) if table is HISTORY else ("adopted",)
-                warehouse.link(table, dict.fromkeys(names, Folder(self.spark, path).path))
+                rows = self.spark.read.parquet(path)
+                schemas.check_columns(path, rows.schema, table.schema)
+                if table is ADOPTED_HISTORY:
+                    warehouse.set_note(_GREATEST_KEY, checked_greatest_key(rows))
+                warehouse.link(table, {"adopted": Folder(self.spark, path).path})
         return self
 
     def adopt_snapshots(self, folder: str) -> Self:
@@ -92,14 +106,13 @@ class Warehouse(Store):
             warehouse.link(SNAPSHOTS, {day.file_name: at for day, at in _by_day(found).items()})
         return self
 
-    def snapshot_paths(self) -> dict[SourceDay, str]:
-        """Where the complete snapshot of each day lies."""
-        return _by_day(self.parts(SNAPSHOTS))
+    def snapshot_paths(self, trial: bool = False) -> dict[SourceDay, str]:
+        """Where the complete snapshot of each day lies, or that of a ``trial``."""
+        return _by_day(self.parts(TRIAL_SNAPSHOTS if trial else SNAPSHOTS))
 
-    def snapshot_rows(self, days: Iterable[SourceDay] | None = None) -> DataFrame:
-        """The content of the snapshots of some days, or of all, with ``file_name``."""
-        paths = self.snapshot_paths()
-        return snapshots.read_snapshots(self.spark, map(paths.get, paths if days is None else days))
+    def snapshot_rows(self, trial: bool = False) -> DataFrame:
+        """The content of all complete snapshots, or of all ``trial`` ones, with ``file_name``."""
+        return snapshots.read_snapshots(self.spark, self.snapshot_paths(trial).values())
 
     def staging(self, days: Iterable[SourceDay] | None = None) -> DataFrame:
         """The staged rows of some days, or all of them."""
@@ -112,33 +125,48 @@ class Warehouse(Store):
             own, wanted = now.read(STAGING, _names(days)), on_days(days - withdrawn)
         return own.unionByName(now.read(ADOPTED_STAGING).where(wanted))
 
+    def has_history(self) -> bool:
+        """Whether any version was ever stored or adopted."""
+        return self.note(_GREATEST_KEY) is not None
+
+    def greatest_key(self) -> int:
+        """The greatest surrogate key in use, 0 for an empty history."""
+        return self.note(_GREATEST_KEY) or 0
+
     def open_versions(self) -> DataFrame:
         """The versions that a merge can extend or close."""
-        return self.read(HISTORY, [_OPEN]).where(is_open())
+        now = self.pinned()
+        own = now.read(HISTORY, (name for name in now.parts(HISTORY) if name.startswith("open")))
+        return own.unionByName(now._adopted_versions().where(is_open()))
 
-    def history(self) -> DataFrame:
-        """The whole price history."""
+    def history(self, shelves: Collection[str] | None = None) -> DataFrame:
+        """The whole price history, or the versions on some of its shelves."""
         now = self.pinned()
-        closed = now.read(HISTORY, now.parts(HISTORY).keys() - {_OPEN})
-        return now.open_versions().unionByName(closed.where(~is_open()))
+        if shelves is None:
+            return now.read(HISTORY).unionByName(now._adopted_versions())
+        adopted = now._adopted_versions().where(version_shelf().isin(*shelves))
+        return now.read(HISTORY, now._parts_on(shelves)).unionByName(adopted)
 
     def tracker(self) -> DataFrame:
         """The load log, with a row for every time a day was staged or merged."""
         return self.read(TRACKER)
 
-    def save_snapshots(self, sightings: DataFrame) -> list[SourceDay]:
+    def save_snapshots(self, sightings: DataFrame, trial: bool = False) -> list[SourceDay]:
         """Write the snapshots of the days in ``sightings``, in place of any earlier ones."""
-        written = snapshots.write_snapshots(sightings, self.new_folder(SNAPSHOTS))
-        self.link(SNAPSHOTS, written)
+        table = TRIAL_SNAPSHOTS if trial else SNAPSHOTS
+        written = snapshots.write_snapshots(sightings, self.new_folder(table))
+        self.unlink(TRIAL_SNAPSHOTS, written)
+        self.link(table, written)
         return sorted(_by_day(written))
 
-    def save_staging(self, sightings: DataFrame, rebalance: bool = True) -> list[SourceDay]:
-        """Stage the days in ``sightings``, in place of any rows that those days had.
+    def save_staging(self, sightings: DataFrame) -> list[SourceDay]:
+        """Stage the days in ``sightings``, in place of any rows that those days had."""
+        return self.link_staging(self.write_parts(STAGING, sightings, snapshot_name()))
 
-        Rows that already lie together by day need no ``rebalance``, and then no shuffle.
-        """
-        written = self.replace_parts(STAGING, sightings, snapshot_name(), rebalance)
-        days = sorted(map(SourceDay.of_file, written))
+    def link_staging(self, parts: Mapping[str, str]) -> list[SourceDay]:
+        """Stage finished folders, each named like its day's snapshot."""
+        self.link(STAGING, parts)
+        days = sorted(map(SourceDay.of_file, parts))
         self._withdraw_adopted(days)
         return days
 
@@ -148,15 +176,21 @@ class Warehouse(Store):
         self.unlink(STAGING, _names(days))
         self._withdraw_adopted(days)
 
-    def save_versions(self, versions: DataFrame, whole_history: bool = False) -> None:
-        """Replace the open versions with those given, and add the closed ones to the history.
-
-        Versions closed earlier stay where they are, unless this is the ``whole_history``.
-        """
-        state = F.when(is_open(), _OPEN).otherwise(f"closed-{self.commit_number:08d}")
-        written = self.write_parts(HISTORY, versions, state, rebalance=False)
-        self.unlink(HISTORY, None if whole_history else [_OPEN])
+    def save_versions(self, versions: DataFrame, shelves: Collection[str] | None = None) -> None:
+        """Store versions in place of those on some ``shelves``, or of the whole history."""
+        name = F.concat(version_shelf(), F.lit(f".{uuid.uuid4().hex}"))
+        written = self.write_parts(HISTORY, versions, name, rebalance=False)
+        if shelves is None:
+            self.unlink(HISTORY)
+            self.unlink(ADOPTED_HISTORY)
+        else:
+            self.unlink(HISTORY, self._parts_on(shelves))
+            withdrawn = {*self.note(_WITHDRAWN_SHELVES, []), *shelves}
+            self.set_note(_WITHDRAWN_SHELVES, sorted(withdrawn))
         self.link(HISTORY, written)
+        earlier = F.lit(None if shelves is None else self.note(_GREATEST_KEY))
+        greatest = self.read(HISTORY, written).select(F.greatest(F.max("sk_offer"), earlier))
+        self.set_note(_GREATEST_KEY, greatest.first()[0])
 
     def log_staged(self, days: Iterable[SourceDay]) -> None:
         """Record that days were staged just now."""
@@ -166,6 +200,13 @@ class Warehouse(Store):
         """Record that days were merged just now."""
         self._log(days, "localtimestamp() AS dwh_load_ts", "true AS dwh_loaded")
 
+    def _adopted_versions(self) -> DataFrame:
+        withdrawn = self.note(_WITHDRAWN_SHELVES, [])
+        return self.read(ADOPTED_HISTORY).where(~version_shelf().isin(withdrawn))
+
+    def _parts_on(self, shelves: Collection[str]) -> list[str]:
+        return [name for name in self.parts(HISTORY) if name.partition(".")[0] in shelves]
+
     def _log(self, days: Iterable[SourceDay], *columns: str) -> None:
         if days := list(days):
             rows = days_table(self.spark, days).selectExpr(
@@ -178,6 +219,19 @@ class Warehouse(Store):
             self.set_note(_WITHDRAWN_DAYS, sorted({*self.note(_WITHDRAWN_DAYS, []), *_names(days)}))
 
 
+def checked_greatest_key(history: DataFrame) -> int:
+    """The greatest ``sk_offer`` of a history from elsewhere; null or repeated keys are refused."""
+    uses = history.groupBy("sk_offer").count()
+    nulls, repeated, greatest = uses.selectExpr(
+        "any(sk_offer IS NULL)", "min(sk_offer) FILTER (WHERE count > 1)", "max(sk_offer)"
+    ).first()
+    if nulls:
+        raise schemas.DefinitionError("the history has a version without sk_offer")
+    if repeated is not None:
+        raise schemas.DefinitionError(f"the history has sk_offer {repeated} more than once")
+    return greatest or 0
+
+
 def _names(days: Iterable[SourceDay]) -> list[str]:
     return [day.file_name for day in days]
 

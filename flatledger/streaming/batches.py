@@ -1,12 +1,16 @@
 """Applying the batches of a stream to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flatledger.sources.store import Store
+from flatledger.operators.skew import fits_broadcast
+from flatledger.schemas import conform
+from flatledger.sources.scratch import cached
+from flatledger.sources.store import Store, Table
 
 AnyStore = TypeVar("AnyStore", bound=Store)
 
@@ -33,15 +37,44 @@ def start_stream(
             if batch_id > view.note(progress, -1):
                 apply(batch, view)
                 view.set_note(progress, batch_id)
-            else:
-                # A stateful stream saves its state only if the batch is run to its end.
-                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(apply_once)
-        .outputMode("update")
         .option("checkpointLocation", f"{store.root}/streams/{name}")
         .trigger(**trigger)
         .start()
     )
+
+
+def fold_into(
+    store: Store,
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    combine: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Fold ``changes`` into a table; both have one row per key. The table is a stream's only state.
+
+    ``combine`` gets the changes and the stored rows of their keys, and makes one row of each key,
+    whose ``day`` is that of one of them. The table has a part per month of ``day``. Beyond keys
+    and days, a batch reads and rewrites only the months that it touches.
+    """
+    month = F.date_format(day, "yyyy-MM")
+    if not store.parts(table):
+        store.replace_parts(table, combine(changes), month, rebalance=False)
+        return
+    with cached(changes):
+        touched = changes.select(*keys)
+        touched = F.broadcast(touched) if fits_broadcast(touched) else touched
+        known = store.read(table).join(touched, list(keys), "left_semi")
+        days = known.select(day).union(changes.select(day))
+        months = [name for (name,) in days.select(month).distinct().collect()]
+
+        stored = store.read(table, months)
+        revised = stored.join(touched, list(keys), "left_semi").select(changes.columns)
+        others = stored.join(touched, list(keys), "left_anti")
+        store.unlink(table, months)
+        rows = conform(combine(revised.unionByName(changes)), table.schema).unionByName(others)
+        store.replace_parts(table, rows, month, rebalance=False)

@@ -1,18 +1,18 @@
 """Staging snapshot files as they land in a folder."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatledger.functions.evaluation import first_that_applies
 from flatledger.functions.snapshots import snapshot_day, snapshot_name
-from flatledger.operators.catalog import file_sizes, with_snapshot_day
+from flatledger.operators.catalog import with_snapshot_day
 from flatledger.operators.tracker import SOURCE_DAY, unstaged_days
-from flatledger.plans.staging import stage_lines
+from flatledger.plans.staging import stage_fragments
 from flatledger.schemas import LONG, OFFER_ID, TEXT, schema_of
 from flatledger.sources.days import collect_days, is_file_of
-from flatledger.sources.scratch import materialize
-from flatledger.sources.snapshots import join_fragments, stream_fragments
+from flatledger.sources.snapshots import count_records, stream_fragments
 from flatledger.sources.store import Table
 from flatledger.sources.warehouse import STAGING, Warehouse
 from flatledger.streaming.batches import start_stream
@@ -31,10 +31,11 @@ def stage_landing_files(
     """
 
     def apply(fragments: DataFrame, warehouse: Warehouse) -> None:
-        lines = join_fragments(fragments)
-        files = materialize(file_sizes(lines))
+        sizes = count_records(fragments)
+        columns = [pa.array(sizes.keys(), pa.string()), pa.array(sizes.values(), pa.int64())]
+        files = warehouse.spark.createDataFrame(pa.table(columns, ["file_name", "n_lines"]))
         waiting = collect_days(unstaged_days(with_snapshot_day(files), warehouse.tracker()))
-        loaded, failed = stage_lines(warehouse, lines.where(is_file_of(waiting)))
+        loaded, failed = stage_fragments(warehouse, fragments.where(is_file_of(waiting)))
         outcome = first_that_applies(
             [
                 ("ignored", snapshot_day("file_name").isNull()),

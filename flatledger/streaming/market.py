@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flatledger.functions.offers import has_price_and_area, is_filled, price_per_m2
 from flatledger.operators.medians import exact_median
-from flatledger.operators.skew import join_lookup
+from flatledger.operators.skew import HotGroups, hot_group_sizes, join_lookup
 from flatledger.schemas import DAY, DOUBLE, INT, LONG, MONEY, OFFER_ID, TEXT, schema_of
+from flatledger.sources.scratch import cached
 from flatledger.sources.store import Store, Table
-from flatledger.streaming.batches import start_stream
+from flatledger.streaming.batches import fold_into, start_stream
 
 _WEEK = schema_of(week_start=DAY, city=TEXT, offer_type=TEXT)
 _PRICE_RANGE = schema_of(min_price=MONEY, max_price=MONEY)
@@ -18,9 +19,7 @@ OFFER_WEEKS = Table(
     "offer_weeks", schema_of(_WEEK, schema_of(offer_source_id=TEXT, weekdays=INT), _PRICE_RANGE)
 )
 WEEKLY_MARKET = Table(
-    "weekly_market",
-    schema_of(_WEEK, schema_of(n_offers=LONG, n_offer_days=LONG), _PRICE_RANGE),
-    key=tuple(_WEEK.names),
+    "weekly_market", schema_of(_WEEK, schema_of(n_offers=LONG, n_offer_days=LONG), _PRICE_RANGE)
 )
 
 _DISTRICT = schema_of(city=TEXT, district=TEXT, offer_type=TEXT)
@@ -34,7 +33,6 @@ BARGAINS = Table(
         best_price=MONEY,
         benchmark_m2=DOUBLE,
     ),
-    key=(OFFER_ID, *_DISTRICT.names),
 )
 
 
@@ -58,7 +56,7 @@ def track_weekly_market(
         store.replace_parts(OFFER_WEEKS, offer_weeks, week_name)
         offers, days = F.expr("count(*) n_offers"), F.expr("sum(bit_count(weekdays)) n_offer_days")
         by_week = store.read(OFFER_WEEKS, weeks).groupBy(*_WEEK.names)
-        store.upsert(WEEKLY_MARKET, by_week.agg(offers, days, lowest, highest))
+        store.replace_parts(WEEKLY_MARKET, by_week.agg(offers, days, lowest, highest), week_name)
 
     rows = sightings.where(is_filled(OFFER_ID, "city", "offer_type")).selectExpr(
         "date_sub(ds, weekday(ds)) AS week_start",
@@ -82,8 +80,8 @@ def flag_bargains(
     """Keep ``BARGAINS``: offers priced per square metre under ``below`` of their district's median.
 
     The medians are taken from ``history`` at the first start and stored, so that rows are
-    treated alike before and after a restart. Spark keeps each bargain's first day and best price
-    as stream state and hands over only those that a batch touched.
+    treated alike before and after a restart. Each bargain's first day and best price are folded
+    into the table batch by batch, so Spark keeps no state.
     """
     district = _DISTRICT.names
     is_usable = is_filled(OFFER_ID, *district) & has_price_and_area()
@@ -93,15 +91,20 @@ def flag_bargains(
             medians = exact_median(versions, district, price_per_m2(), "benchmark_m2")
             view.append(BENCHMARKS, medians)
 
-    rows = sightings.where(is_usable).select(OFFER_ID, *district, "ds", "price", "area")
-    bargains = (
-        join_lookup(rows, store.read(BENCHMARKS), district)
-        .where(F.round(price_per_m2() / F.col("benchmark_m2"), 6) < below)
-        .groupBy(*BARGAINS.key, "benchmark_m2")
-        .agg(F.min("ds").alias("first_ds"), F.min("price").alias("best_price"))
-    )
+    benchmarks, key = store.read(BENCHMARKS), [OFFER_ID, *district]
+
+    def combine(rows: DataFrame) -> DataFrame:
+        minima = (F.min(name).alias(name) for name in ("first_ds", "best_price"))
+        return rows.groupBy(*key, "benchmark_m2").agg(*minima)
 
-    def apply(changed: DataFrame, store: Store) -> None:
-        store.upsert(BARGAINS, changed)
+    def apply(batch: DataFrame, store: Store) -> None:
+        with cached(hot_group_sizes(batch, district)) as busy:
+            cheap = (
+                join_lookup(batch, benchmarks, district, hot=HotGroups(busy, district))
+                .where(F.round(price_per_m2() / F.col("benchmark_m2"), 6) < below)
+                .withColumnsRenamed({"ds": "first_ds", "price": "best_price"})
+            )
+            fold_into(store, BARGAINS, combine(cheap), key, "first_ds", combine)
 
-    return start_stream(BARGAINS.name, bargains, store, apply, every)
+    rows = sightings.where(is_usable).select(*key, "ds", "price", "area")
+    return start_stream(BARGAINS.name, rows, store, apply, every)

@@ -1,8 +1,9 @@
 """Following single offers through a stream of sightings: price alerts and spells on show.
 
 Rows may come in any order and any number of days late. Each job stores one row per offer,
-which holds the offer's days and what was found in them. A batch rewrites only the rows of the
-offers it touches, and that adds, corrects or withdraws findings in one step.
+which holds the offer's days and what was found in them. A batch works out anew the rows of the
+offers it touches, and that adds, corrects or withdraws findings in one step. Offers last seen in
+other months are left where they lie.
 
 Spark's own per-key state would send all rows of a promoted advert to one task. Here a batch is
 first reduced to one price per offer and day.
@@ -17,17 +18,15 @@ from pyspark.sql.types import ArrayType, StructType
 
 from flatledger.functions.series import each_step, split_runs
 from flatledger.operators.sightings import price_series
-from flatledger.operators.skew import fits_broadcast
 from flatledger.schemas import DAY, LONG, MONEY, OFFER_ID, TEXT, schema_of
-from flatledger.sources.scratch import materialize
 from flatledger.sources.store import Store, Table
-from flatledger.streaming.batches import start_stream
+from flatledger.streaming.batches import fold_into, start_stream
 
 
 def _findings_table(name: str, finding: StructType) -> Table:
     series = ArrayType(schema_of(ds=DAY, price=MONEY))
-    row = schema_of(offer_source_id=TEXT, series=series, findings=ArrayType(finding))
-    return Table(name, row, key=(OFFER_ID,))
+    row = schema_of(offer_source_id=TEXT, last_ds=DAY, series=series, findings=ArrayType(finding))
+    return Table(name, row)
 
 
 PRICE_ALERTS = _findings_table(
@@ -86,27 +85,21 @@ def _follow_offers(
     sightings: DataFrame, store: Store, table: Table, findings: Column, every: str | None
 ) -> StreamingQuery:
     """Keep each offer's ``series`` of daily prices in ``table``, with ``findings`` made from it."""
+    by_day = split_runs(F.col("pooled"), lambda before, day: before["ds"] != day["ds"])
+    lowest = "transform(by_day, day -> struct(day[0].ds AS ds, array_min(day.price) AS price))"
+
+    def combine(rows: DataFrame) -> DataFrame:
+        pooled = F.expr("sort_array(flatten(collect_list(series))) AS pooled")
+        return (
+            rows.groupBy(OFFER_ID)
+            .agg(F.max("last_ds").alias("last_ds"), pooled)
+            .withColumn("by_day", by_day)
+            .withColumn("series", F.expr(lowest))
+            .withColumn("findings", findings)
+        )
 
     def apply(batch: DataFrame, store: Store) -> None:
-        offers = price_series(batch)
-        if store.parts(table):
-            offers = _with_known_days(materialize(offers), store.read(table))
-        store.upsert(table, offers.withColumn("findings", findings))
+        offers = price_series(batch).withColumn("last_ds", F.array_max("series.ds"))
+        fold_into(store, table, offers, [OFFER_ID], "last_ds", combine)
 
     return start_stream(table.name, sightings.select(OFFER_ID, "ds", "price"), store, apply, every)
-
-
-def _with_known_days(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """Extend each offer's ``series`` by its stored one; a day in both keeps the lower price."""
-    known, touched = stored.selectExpr(OFFER_ID, "series AS known"), offers.select(OFFER_ID)
-    if fits_broadcast(touched):
-        # A small batch then shuffles only its own offers, not the whole table.
-        known = known.join(F.broadcast(touched), OFFER_ID, "left_semi")
-    by_day = split_runs(F.col("pooled"), lambda before, day: before["ds"] != day["ds"])
-    lowest = "transform(by_day, day -> struct(day[0].ds AS ds, array_min(day.price) AS price))"
-    return (
-        offers.join(known, OFFER_ID, "left")
-        .withColumn("pooled", F.expr("coalesce(sort_array(concat(known, series)), series)"))
-        .withColumn("by_day", by_day)
-        .selectExpr(OFFER_ID, f"{lowest} AS series")
-    )

@@ -9,7 +9,7 @@ from flatledger.operators.sightings import distinct_sightings
 from flatledger.schemas import STAGING
 from flatledger.sites import POLISH_FLATS, Site
 from flatledger.sources.days import collect_days
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import cached
 from flatledger.sources.store import Store, Table
 from flatledger.sources.tables import use_all_cores
 from flatledger.sources.warehouse import REJECTED_CARDS
@@ -29,12 +29,12 @@ def extract_continuously(
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
-        cards = materialize(parse_cards(use_all_cores(batch, "page_id"), site))
-        dates = tuple({day.ds.isoformat() for day in collect_days(cards)})
-        touched = [name for name in store.parts(EXTRACTED_OFFERS) if name.startswith(dates)]
-        offers = distinct_sightings(accepted_offers(cards))
-        unseen = offers.subtract(store.read(EXTRACTED_OFFERS, touched))
-        store.replace_parts(EXTRACTED_OFFERS, unseen, F.expr(f"ds || '.{store.commit_number}'"))
-        store.append(REJECTED_CARDS, rejected_cards(cards))
+        with cached(parse_cards(use_all_cores(batch, "page_id"), site)) as cards:
+            dates = tuple({day.ds.isoformat() for day in collect_days(cards)})
+            touched = [name for name in store.parts(EXTRACTED_OFFERS) if name.startswith(dates)]
+            offers = distinct_sightings(accepted_offers(cards))
+            unseen = offers.subtract(store.read(EXTRACTED_OFFERS, touched))
+            store.replace_parts(EXTRACTED_OFFERS, unseen, F.expr(f"ds || '.{store.commit_number}'"))
+            store.append(REJECTED_CARDS, rejected_cards(cards))
 
     return start_stream("extraction", pages, store, apply, every)

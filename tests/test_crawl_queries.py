@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import groupby, islice
 
 import pytest
+from pyspark.sql.types import StructType
 
 from flatledger.queries import all_queries, plain_sql
 from flatledger.schemas import STAGING
@@ -12,6 +13,40 @@ from tests.support import assert_same_rows, load, rows_of, run_sql, without
 
 QUERIES = all_queries()
 
+CARD = "page_id long, card_no int"
+PLACE = """offer_location_raw string, province string, county string, city string,
+    district string, neighbourhood string"""
+NUMBERS = "no_rooms int, price decimal(10,2), area float"
+SIGHTING = f"""ds date, source string, offer_source_id string, offer_type string,
+    offer_title string, offer_url string, {PLACE}, {NUMBERS}, offer_source string"""
+COLUMNS = {
+    "offer_cards": f"""{CARD}, offer_source_id string, title string, has_link boolean, url string,
+        place_text string, params array<string>, footer array<string>""",
+    "location_split": f"{CARD}, offer_type string, is_valid boolean, {PLACE}",
+    "card_title_url": f"{CARD}, offer_title string, offer_url string",
+    "card_advertiser": f"{CARD}, footer array<string>, offer_source string",
+    "card_location": f"{CARD}, place_text string, offer_location_raw string",
+    "parse_rooms": f"{CARD}, params array<string>, no_rooms int",
+    "parse_price": f"{CARD}, params array<string>, price decimal(10,2)",
+    "parse_area": f"{CARD}, params array<string>, area float",
+    "card_numbers": f"{CARD}, status string, {NUMBERS}",
+    "card_filter": f"{CARD}, offer_source_id string, params array<string>",
+    "extract_offers": f"{CARD}, {SIGHTING}",
+    "extract_rejects": f"""{CARD}, source string, ds date, offer_source_id string, reason string,
+        is_expected boolean""",
+    "stream_extract_offers": SIGHTING,
+    "pages_to_snapshot": SIGHTING,
+    "promoted_offers": """source string, ds date, offer_source_id string,
+        n_listings long, n_pages long, n_cards long""",
+    "listing_discovery": """ds date, listing_url string, slug string, offer_type string,
+        is_start boolean, selected boolean""",
+    "listing_union": "ds date, listing_url string, is_start boolean",
+    "location_links": "listing_url string, target string",
+    "listing_reach": "listing_url string, hops int, is_stored boolean",
+    "page_budget": """source string, ds date, position int, listing_url string, page_idx int,
+        n_records long""",
+}
+
 
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request):
@@ -33,12 +68,13 @@ def pages(crawl):
 
 @pytest.fixture
 def check(spark, folder):
-    """Compare a query with the same columns of the expected rows."""
+    """Compare a query with its ``COLUMNS``, and with those columns of the expected rows."""
 
     def compare(name, expected):
         result = QUERIES[name](spark, folder)
-        columns = result.columns
-        expected = [{column: row[column] for column in columns} for row in expected]
+        schema = StructType.fromDDL(COLUMNS[name])
+        assert result.schema.simpleString() == schema.simpleString()
+        expected = [{column: row[column] for column in schema.names} for row in expected]
         assert expected
         assert_same_rows(result, expected)
 
@@ -144,12 +180,14 @@ def test_pages_to_snapshot(check, crawl):
 
 
 def test_all_sources_together(spark, folder, crawl):
-    def distinct(rows):
-        return Counter(tuple(row[name] for name in STAGING.names) for row in rows).keys()
+    def counted(rows):
+        return Counter(tuple(row[name] for name in STAGING.names) for row in rows)
 
+    wanted = set(brute_force.wanted_pages(*crawl))
+    cards = brute_force.parsed_cards([p for p in crawl[2] if brute_force.page_key(p) in wanted])
     fed = run_sql(folder, plain_sql("custom_source")).to_pylist()
     together = rows_of(QUERIES["union_batches"](spark, folder))
-    assert distinct(together) == distinct(brute_force.crawl(*crawl) + fed)
+    assert counted(together) == counted([card for card in cards if not card["reason"]] + fed)
 
 
 def test_daily_run_from_an_empty_warehouse(spark, folder, crawl):
@@ -179,3 +217,12 @@ def test_resuming_takes_each_day_from_the_furthest_step_it_reached(spark, folder
     expected = brute_force.merge_day_by_day(load(folder, "offer_history"), pending)
     resumed = QUERIES["daily_etl_resume"](spark, folder)
     assert_same_rows(resumed.drop("sk_offer"), as_exported(expected))
+
+    counts = rows_of(QUERIES["run_row_counts"](spark, folder))
+    merged = {source_day(row): row["n_merged"] for row in counts if row["n_merged"]}
+    assert merged == Counter(map(source_day, pending))
+    for name, earlier in (("n_staged", staged), ("n_extracted", has_rows)):
+        new = Counter(source_day(row) for row in sightings if source_day(row) not in earlier)
+        assert {source_day(row): row[name] for row in counts if row[name]} == new
+    gain = sum(row["n_inserted"] + row["n_repriced"] for row in counts)
+    assert gain == len(expected) - len(load(folder, "offer_history"))

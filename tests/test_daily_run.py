@@ -9,7 +9,7 @@ from flatledger.operators.audit import audit_history
 from flatledger.operators.records import UnknownFieldError
 from flatledger.operators.tracker import condensed, load_status
 from flatledger.plans import merging
-from flatledger.plans.daily import RunReport, run_day, run_outstanding
+from flatledger.plans.daily import ROW_COUNTS, RunReport, run_day, run_outstanding
 from flatledger.plans.snapshots import take_snapshots
 from flatledger.plans.staging import purge_staging, stage_snapshots
 from flatledger.queries import plain_sql
@@ -100,6 +100,54 @@ def test_a_trial_snapshot_is_counted_and_can_be_replaced(spark, warehouse):
     assert warehouse.snapshot_rows().count() == 3
 
 
+def test_a_trial_never_stands_in_for_the_day(spark, warehouse):
+    trial = stored_pages(spark, page_limit=1)
+    take_snapshots(warehouse, trial, NOV_2.ds)
+    assert run_day(warehouse, [], NOV_2.ds) == IDLE
+    with pytest.raises(ValueError, match="trial"):
+        run_day(warehouse, [trial], NOV_2.ds)
+
+    report = run_day(warehouse, [stored_pages(spark)], NOV_2.ds)
+    assert values(warehouse.history(), "offer_source_id") == [("A",), ("B",)]
+    assert warehouse.snapshot_paths(trial=True) == {}
+    assert run_outstanding(warehouse, []).row_counts().isEmpty()
+    assert values(report.row_counts(), "ds", *ROW_COUNTS) == [(NOV_2.ds, 3, 3, 3, 1, 0, 2, 0, 0, 0)]
+
+
+def test_a_run_accounts_for_every_row_that_it_merges(warehouse):
+    prices = {"A": [5, None, 5, 4], "B": [None, 3], None: [1]}
+    rows = [
+        sighting(offer_id, f"11-0{at}", price)
+        for offer_id, own in prices.items()
+        for at, price in enumerate(own, 1)
+    ]
+    stage(warehouse, [*rows, rows[0], sighting("A", "11-04", 3, source="other")])
+    assert values(run_outstanding(warehouse, []).row_counts(), "source", "ds", *ROW_COUNTS[2:]) == [
+        ("demo", day("11-01"), 4, 1, 1, 2, 0, 0, 0),
+        ("demo", day("11-02"), 2, 0, 0, 0, 0, 0, 2),
+        ("demo", day("11-03"), 1, 0, 0, 0, 1, 0, 0),
+        ("demo", day("11-04"), 1, 0, 1, 0, 0, 0, 0),
+        ("other", day("11-04"), 1, 0, 0, 0, 0, 1, 0),
+    ]
+
+
+def test_merges_leave_the_shelves_of_other_offers_in_place(warehouse):
+    old = [sighting("gone", "03-01", 9), sighting("gone", "04-01", 8), sighting("back", "05-01", 7)]
+    recent = [sighting("back", "11-02", 6), sighting("back", "11-04", 6)]
+    late = [sighting("back", "11-03", 5)]
+    stage(warehouse, old)
+    merging.merge_pending(warehouse)
+    parts = warehouse.parts(tables.HISTORY).items()
+
+    for rows, merge in ((recent, merging.merge_pending), (late, merging.repair_late_days)):
+        stage(warehouse, rows)
+        merge(warehouse)
+        kept = parts & warehouse.parts(tables.HISTORY).items()
+        assert {name.partition(".")[0] for name, _ in kept} == {"closed-2020-03", "open-2020-04"}
+    assert_history_of(warehouse, old + recent + late)
+    assert (warehouse.greatest_key(),) == values(warehouse.history(), "sk_offer")[-1]
+
+
 def test_the_day_is_today_and_missing_fields_are_null(spark, warehouse):
     rows = [sighting("A", str(dt.date.today()), 1), sighting("B", "11-02", 1)]
     source = RecordTable(

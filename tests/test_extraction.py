@@ -1,10 +1,14 @@
 from dataclasses import replace
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from flatledger.operators.extraction import parse_cards, recover_offers
-from flatledger.schemas import PAGES
+from flatledger.operators.pages import location_links
+from flatledger.queries.crawl import damaged_page_extract
+from flatledger.schemas import OFFER, PAGES
 from flatledger.sites import POLISH_FLATS
-from tests.support import card_html, frame, page, values
+from tests.support import card_html, frame, page, rows_of, values
 
 LOCATIONS = {
     "Skawina, krakowski, małopolskie": ("małopolskie", "krakowski", "skawina", None, None),
@@ -76,17 +80,34 @@ def test_reasons_and_advertisers(spark):
 
 
 def test_recovery_saves_what_precedes_any_cut(spark):
-    # One sound page, cut off after every seventh character for the test.
-    whole = page(0, card_html("A"), card_html("B"))
-    html = whole["html"]
-    cuts = range(html.index("ad_idB") + 8, len(html), 7)
-    pages = [whole | {"page_id": cut, "html": html[:cut]} for cut in cuts]
-    recovered = recover_offers(frame(spark, pages, PAGES))
-
-    assert recovered.where("offer_source_id = 'A' AND is_complete").count() == len(cuts)
-    assert values(recovered.where("offer_source_id = 'B'"), "page_id", "price", "repairs") == [
-        (cut, 2500 if cut >= html.rindex("zł") + 2 else None, ["cut_off"]) for cut in cuts
-    ]
+    # One sound page, cut off after every byte for the test.
+    whole = page(0, card_html("A"), card_html("B"), links=["/near"])
+    html = whole["html"].encode()
+    cuts = range(html.index(b"ad_idB") + 8, len(html))
+    pages = (
+        frame(spark, [whole], PAGES)
+        .withColumn("page_id", F.expr(f"explode(sequence({cuts[0]}, {cuts[-1]}))"))
+        .withColumn("html", F.expr("string(substring(binary(html), 1, page_id))"))
+    )
+    assert location_links(pages).count() == len(cuts)
+    assert parse_cards(pages).where("card_no = 1 AND reason IS NULL").count() == len(cuts)
+
+    [true] = rows_of(parse_cards(frame(spark, [whole], PAGES)).where("card_no = 2"))
+    recovered = rows_of(recover_offers(pages))
+    assert sum(row["card_no"] == 1 and row["is_complete"] for row in recovered) == len(cuts)
+    cut_cards = {row["page_id"]: row for row in recovered if row["card_no"] == 2}
+    assert sorted(cut_cards) == list(cuts)
+    for cut, row in cut_cards.items():
+        assert all(row[name] in (None, true[name]) for name in OFFER.names)
+        assert "cut_off" in row["repairs"]
+        assert (row["price"] is not None) == (cut >= html.rindex(b"/mc</li>") + 8)
+        assert row["is_complete"] == (cut >= html.rindex(b"</div>") + 6)
+
+
+def test_damaged_fetches_yield_offers_and_no_garbled_value(spark, data_dir):
+    offers = rows_of(damaged_page_extract(spark, data_dir))
+    assert {row["is_complete"] for row in offers} == {True, False}
+    assert not any("\ufffd" in str(row[name]) for row in offers for name in OFFER.names)
 
 
 def test_another_site_needs_only_another_profile(spark):

@@ -5,7 +5,7 @@ import pytest
 from flatledger.operators import listings
 from flatledger.schemas import PAGES, PLACES
 from flatledger.sources.tables import read_start_urls
-from tests.support import RENT_LISTING, frame, page, values
+from tests.support import RENT_LISTING, card_html, frame, page, values
 
 ROOT = "https://flats.example/"
 
@@ -59,8 +59,9 @@ def test_a_very_long_listing_is_fanned_out_whole(spark):
 def test_the_budget_runs_across_listings(spark, budget):
     order = [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
     stored = [
-        page(at, url=url, idx=idx, count=2) for at, (url, idx) in enumerate([*order, ("a", 3)])
+        page(at, card_html(), url=url, idx=idx, count=2)
+        for at, (url, idx) in enumerate([*order, ("a", 3)])
     ]
     pages = frame(spark, stored, PAGES)
-    fetches = listings.wanted_fetches(pages, listings.page_counts(pages), budget)
-    assert values(fetches, "listing_url", "page_idx") == order[:budget]
+    cards = listings.wanted_cards(pages, listings.page_counts(pages), budget)
+    assert values(cards, "listing_url", "page_idx") == order[:budget]

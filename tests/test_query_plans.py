@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from flatledger.queries import all_queries
+from flatledger.queries import all_queries, inputs
 
 QUERIES = all_queries()
 ANALYSES = """
@@ -29,6 +30,47 @@ def plan(spark, data_dir, settings, capsys):
     return explain
 
 
+@pytest.fixture
+def write_plans(spark, data_dir, settings, capsys, monkeypatch):
+    """The plan of everything that a query writes, with no broadcast that it did not ask for."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            writer._df.explain("formatted")
+            plans.append(capsys.readouterr().out)
+            write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("parquet", "save"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+
+    def run(name):
+        QUERIES[name](spark, data_dir)
+        return plans
+
+    return run
+
+
+def test_markup_is_never_shuffled(write_plans, as_if_huge, monkeypatch):
+    # An input of many splits is read as it lies.
+    monkeypatch.setattr(inputs, "use_all_cores", lambda scan, key: scan)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(write_plans("pages_to_snapshot")))
+    assert shuffled and not any("html" in columns for columns in shuffled)
+
+
+def test_snapshots_are_parsed_once_and_staged_without_a_shuffle(write_plans):
+    [parsing] = (text for text in write_plans("stage_load") if "regexp_extract_all" in text)
+    assert parsing.count("regexp_extract_all") == 1 and "Exchange" not in parsing
+
+
+@pytest.mark.parametrize(("name", "most"), [("history_audit", 3), ("price_changes", 1)])
+def test_the_search_for_hot_offers_is_not_repeated(plan, name, most):
+    assert 0 < plan(name).count("offer_history.parquet") <= most
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_cross_join_no_python_and_no_global_window(plan, name):
     text = plan(name)
@@ -61,7 +103,7 @@ def test_the_report_from_sightings_does_not_number_versions(plan):
     [
         ("extract_offers", "ArrowEvalPython"),
         ("snapshot_stamp", "from_json"),
-        ("snapshot_read", "from_csv"),
+        ("snapshot_read", "regexp_extract_all"),
     ],
 )
 def test_input_is_parsed_once(plan, name, parser):

@@ -1,18 +1,24 @@
 import csv
 import random
+from itertools import product
 from pathlib import Path
 
+import pytest
+
+from flatledger.operators.records import parse_snapshot_lines
 from flatledger.plans.snapshots import store_offers
-from flatledger.schemas import STAGING
+from flatledger.plans.staging import stage_snapshots
+from flatledger.schemas import SNAPSHOT_LINES, STAGING
 from flatledger.sources import snapshots
 from flatledger.sources.files import Folder
-from tests.support import assert_same_rows, frame, sighting, values
+from flatledger.streaming import landing
+from tests.support import assert_same_rows, frame, rows_of, sighting, values
 
 
 def nasty_sightings(count):
     """Offers whose titles are made up of everything that troubles a CSV file."""
     rng = random.Random(0)
-    pieces = ['"', ",", "\r", "\n", "\r\n", "\\", " ", "\t", "NULL", "#", "\0", "ż", "😀"]
+    pieces = ['"', ",", "\r", "\n", "\r\n", "\\", " ", "\t", "NULL", "#", "\0", "\uffff", "ż", "😀"]
     return [
         sighting(
             str(at), "11-02", at, offer_title="".join(rng.choices(pieces, k=rng.randrange(1, 7)))
@@ -53,14 +59,43 @@ def test_one_large_file_from_another_writer_is_read_in_parallel(spark, tmp_path,
     assert_same_rows(snapshots.read_snapshots(spark, [str(path)]).drop("file_name"), offers)
 
 
-def test_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_RECORD_LENGTH", 20)
-    lines = ['a,"b', 'c,"d', 'e,"f', *["too long"] * 3, 'g"', '"h', "i"]
+def test_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path):
+    lines = ['a,"b', 'c,"d', 'e,"f', *["between"] * 3, 'g"g', '"h', "i"]
     (tmp_path / "x.csv").write_bytes("\r\n".join(lines).encode())
     read = snapshots.read_lines(spark, [str(tmp_path / "x.csv")])
     assert values(read, "csv_line") == sorted((line,) for line in lines)
 
 
+@pytest.mark.parametrize("is_streamed", [False, True])
+def test_loading_files_agrees_with_reading_their_lines(spark, tmp_path, warehouse, is_streamed):
+    # Made up: sound and broken titles in every order, so that stray quotes meet.
+    titles = ["plain", '"cut off', 'TV 55"', '"a\r\nb"', "a\r\nb", "x\uffffy", '"q""q"', '""']
+    rest = ",,,,,krakow,,,2,900,40,X"
+    shapes = [f"2020-11-02,{{}},A,rent,{title}{rest}" for title in titles]
+    shapes += ['2020-11-02,{},A,rent,"cut off', "", f"\ufeff{shapes[0]}"]
+    rows = [
+        {"file_name": f"s{number}_2020_11_02.csv", "csv_line": shape.format(f"s{number}")}
+        for number, pair in enumerate(product(shapes, repeat=2))
+        for shape in pair
+    ]
+    lines = frame(spark, rows, SNAPSHOT_LINES)
+    read = rows_of(parse_snapshot_lines(lines))
+    failed = {row["file_name"] for row in read if row["problem"]}
+    loadable = [row for row in read if row["file_name"] not in failed]
+    assert {row["offer_title"] for row in loadable} == {"plain", "a\r\nb", "x\uffffy", 'q"q', None}
+
+    inbox = Folder(spark, tmp_path / "inbox")
+    names = snapshots.write_lines(lines, inbox)
+    if is_streamed:
+        landing.stage_landing_files(inbox.path, warehouse).awaitTermination()
+        outcomes = values(landing.landing_report(warehouse), "file_name", "outcome", "n_lines")
+        assert outcomes == [(n, "failed" if n in failed else "loaded", 2) for n in sorted(names)]
+    else:
+        result = stage_snapshots(warehouse.adopt_snapshots(inbox.path))
+        assert {day.file_name for day in result.failed} == failed
+    assert values(warehouse.staging(), *STAGING.names) == values(loadable, *STAGING.names)
+
+
 def test_a_new_snapshot_replaces_only_its_own_day(spark, warehouse):
     store_offers(
         warehouse, frame(spark, [sighting("A", "11-02", 1), sighting("B", "11-03", 1)], STAGING)

@@ -4,14 +4,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from flatledger.schemas import INT, TEXT, schema_of
-from flatledger.sources import store as storage
+from flatledger.schemas import DAY, INT, TEXT, schema_of
 from flatledger.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from flatledger.sources.store import ConcurrentWriteError, Store, Table
-from tests.support import frame, values
+from flatledger.streaming.batches import fold_into
+from tests.support import day, frame, values
 
 PAIR = schema_of(name=TEXT, n=INT)
-LEFT, RIGHT, KEYED = Table("left", PAIR), Table("right", PAIR), Table("keyed", PAIR, ("name",))
+LEFT, RIGHT = Table("left", PAIR), Table("right", PAIR)
 
 
 @pytest.fixture
@@ -81,15 +81,24 @@ def test_parts_are_replaced_by_name_and_old_readers_keep_their_view(store, pairs
     assert unused == ["part=b", "00000001.json"]
 
 
-def test_upserts_keep_the_newest_row_across_compactions(store, pairs, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_UPSERT_PARTS", 3)
-    expected = {}
-    for n, name in enumerate("abacb"):
+def test_folding_rewrites_only_the_months_that_it_touches(spark, store):
+    table = Table("firsts", schema_of(name=TEXT, first=DAY))
+
+    def earliest(rows):
+        return rows.groupBy("name").agg(F.min("first").alias("first"))
+
+    def fold(**days):
+        rows = ({"name": name, "first": day(first)} for name, first in days.items())
         with store.transaction() as view:
-            view.upsert(KEYED, pairs(**{name: n}))
-        expected[name] = n
-        assert content(store, KEYED) == sorted(expected.items())
-        assert len(store.parts(KEYED)) < 3
+            fold_into(view, table, frame(spark, rows, table.schema), ["name"], "first", earliest)
+        return store.parts(table)
+
+    before = fold(a="03-05", b="04-05", c="05-05", d="06-05")
+    after = fold(b="03-09", c="05-09")
+    assert after.keys() == {"2020-03", "2020-05", "2020-06"}
+    assert [month for month, _ in before.items() & after.items()] == ["2020-06"]
+    firsts = [str(first)[5:] for _, first in values(store.read(table), "name", "first")]
+    assert firsts == ["03-05", "03-09", "05-05", "06-05"]
 
 
 def test_a_copy_without_the_unused_paths_is_a_backup(spark, store, pairs, tmp_path):

@@ -2,6 +2,7 @@
 
 Each stream is started anew for every instalment of its input. One batch fails before its
 commit, and one is repeated after it, as happens when the application dies at that moment.
+No stream may keep state in Spark, or leave anything in the checkpoint folder batch by batch.
 """
 
 import datetime as dt
@@ -14,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from flatledger.plans.merging import repair_late_days
 from flatledger.queries import plain_sql
 from flatledger.sources.files import Folder
+from flatledger.sources.scratch import scratch_folder
 from flatledger.sources.snapshots import write_lines
 from flatledger.sources.tables import INPUT_SCHEMAS, read_table, stream_table, table_path
 from flatledger.sources.warehouse import BAD_LINES, REJECTED_CARDS, ROWS_WITHOUT_ID
@@ -39,7 +41,7 @@ def stated(awkward_dir):
 
 
 @pytest.fixture
-def run_with_crashes(monkeypatch):
+def run_with_crashes(spark, monkeypatch):
     """For each instalment, ``deliver(number)`` it and run the stream that ``start()`` makes."""
     publish = Folder.publish_text
 
@@ -51,6 +53,7 @@ def run_with_crashes(monkeypatch):
         fail_before_commit()
 
     def run(deliver, start):
+        scratch, sizes = Folder(spark, scratch_folder(spark, "probe").rpartition("/")[0]), set()
         for number, crash in enumerate([None, fail_after_commit, fail_before_commit]):
             deliver(number)
             if crash:
@@ -58,7 +61,11 @@ def run_with_crashes(monkeypatch):
                     patch.setattr(Folder, "publish_text", crash)
                     with pytest.raises(StreamingQueryException, match="staged crash"):
                         start().awaitTermination()
-            start().awaitTermination()
+            stream = start()
+            stream.awaitTermination()
+            assert not any(progress["stateOperators"] for progress in stream.recentProgress)
+            sizes.add(len(scratch.names()))
+        assert len(sizes) == 1, "batches leave scratch tables behind"
 
     return run
 
