@@ -11,7 +11,7 @@ from flatledger import schemas
 from flatledger.operators.audit import audit_history
 from flatledger.operators.reports import BIG_CITY_RENTS, CLASSIC_RENTS, monthly_price_report
 from flatledger.operators.tracker import load_status
-from flatledger.plans import daily, merging
+from flatledger.plans import backup, daily, merging, sql
 from flatledger.plans.snapshots import take_snapshots
 from flatledger.plans.staging import purge_staging
 from flatledger.queries import all_queries
@@ -23,6 +23,13 @@ from flatledger.sources.warehouse import Warehouse
 from flatledger.streaming.landing import stage_landing_files
 
 _SHOWN_ROWS = 100
+_REFUSALS = (
+    ConcurrentWriteError,
+    FileExistsError,
+    backup.IncompleteBackupError,
+    merging.IncompleteStagingError,
+    schemas.DefinitionError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         result = args.command(build_session(), args)
-    except (ConcurrentWriteError, merging.IncompleteStagingError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(f"stopped: {refusal}") from refusal
     if result is None:
         return
@@ -121,6 +128,21 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.orderBy("city", "area_category")
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a SQL query on the tables offers, etl_tracker and stg_<source>."""
+    return sql.query_warehouse(Warehouse(spark, args.warehouse), args.text)
+
+
+def _backup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Dump all tables as compressed text into a dated subfolder."""
+    print(backup.back_up(Warehouse(spark, args.warehouse), args.folder, args.day))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check a backup and fill an empty warehouse from it."""
+    backup.restore(args.backup, Warehouse(spark, args.warehouse))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query on a folder of input tables."""
     return all_queries()[args.name](spark, args.data_dir)
@@ -140,7 +162,9 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> list[OfferSource]
 
 
 def _summarise(report: daily.RunReport) -> None:
-    print(", ".join(f"{step}: {len(days)}" for step, days in report._asdict().items()))
+    steps = ("extracted", "staged", "failed", "merged")
+    print(", ".join(f"{step}: {len(getattr(report, step))}" for step in steps))
+    report.row_counts().orderBy("ds", "source").show(_SHOWN_ROWS)
     if report.failed:
         raise SystemExit(f"not staged: {', '.join(day.file_name for day in report.failed)}")
 
@@ -160,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--pages", help="Parquet table of stored result pages")
     sources.add_argument("--start-urls", help="text file with one listing URL per line")
     sources.add_argument("--places", help="Parquet table of crawl settings per place")
-    sources.add_argument("--page-limit", type=int, help="pages per source and day, for a trial")
+    sources.set_defaults(page_limit=None)
     sources.add_argument("--all-cities", action="store_true", help="turn the city filter off")
     sources.add_argument("--feed", help="Parquet table of JSON records")
     day.add_argument(
@@ -171,7 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     adopt = add(_adopt, warehouse)
     for option in ("--staging", "--history", "--tracker", "--snapshots"):
         adopt.add_argument(option, metavar="PATH")
-    add(_extract, warehouse, sources, day)
+    extract = add(_extract, warehouse, sources, day)
+    extract.add_argument("--page-limit", type=int, help="a trial of so many pages; never loaded")
     add(_run, warehouse, sources, day)
     add(_resume, warehouse, sources)
     watch = add(_watch, warehouse)
@@ -188,6 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     report = add(_report, warehouse, table)
     report.add_argument("--month", type=int, choices=range(1, 13), required=True)
     report.add_argument("--year", type=int, help="without it, that month of all years together")
+    add(_sql, warehouse, table).add_argument("text", help="the query")
+    add(_backup, warehouse, day).add_argument("folder", help="folder that holds the backups")
+    add(_restore, warehouse).add_argument("backup", help="folder of one backup")
     query = add(_query, table)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="folder of the input tables")

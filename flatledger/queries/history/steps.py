@@ -64,11 +64,6 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuilt.select("sk_offer", OFFER_ID, "price_start")
 
 
-def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history in the names, order and types of staging: the sightings that it vouches for."""
-    return history.implied_sightings(inputs.history(spark, data_dir))
-
-
 def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's days from first to last sighting, both included."""
     return versions.latest_versions(inputs.history(spark, data_dir)).select(
