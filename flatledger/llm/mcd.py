@@ -127,6 +127,6 @@ class _Fit:
             rest = covariance + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
             entry = f"sqrt({rest} + {self.ridges[i] ** 2})" if i == j else f"({rest}) / l_{j}_{j}"
             models = models.withColumn(f"l_{i}_{j}", F.expr(entry))
-        log_det = " + ".join(f"2 * ln(l_{i}_{i})" for i in self.axes)
+        log_det = " + ".join(f"2 * ln(l_{i}_{i})" for i in self.axes) + " AS log_det"
         kept = [name for name in models.columns if name not in moments.columns]
-        return materialize_narrow(models.selectExpr(self.group, *kept, "earlier", f"{log_det} AS log_det"))
+        return materialize_narrow(models.selectExpr(self.group, *kept, "earlier", log_det))

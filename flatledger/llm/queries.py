@@ -6,7 +6,6 @@ Vocabulary files are taken from the folder that ``TOKENIZER_DIR`` names.
 
 import hashlib
 import os
-import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -27,7 +26,7 @@ from flatledger.llm.sharding import assign_shards, links_between_equals
 from flatledger.llm.substrings import remove_repeated_passages
 from flatledger.llm.tables import text_table
 from flatledger.llm.tasks import as_batches, as_tuples
-from flatledger.llm.token_files import read_token_files, write_token_files
+from flatledger.llm.token_files import checksum_token_files, write_token_files
 from flatledger.llm.url_filter import ALLOW, BLOCK, judge_urls
 from flatledger.sources.scratch import materialize, scratch_folder
 from flatledger.sources.tables import table_path
@@ -62,12 +61,7 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     docs = read_corpus_table(spark, data_dir)
     write_token_files(docs, folder, vocabulary_file(WORD_TOKENIZER), end_id=2, word_by_word=True)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_crc32, "long")("ids").alias("ids_crc32"),
-    )
+    return checksum_token_files(spark, folder)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +175,5 @@ def _little_endian(lists: pa.Array) -> Iterator[bytes]:
     return (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
 
 
-def _ids_crc32(lists: pa.Array) -> pa.Array:
-    return pa.array(map(zlib.crc32, _little_endian(lists)), pa.int64())
-
-
 def _ids_sha256(lists: pa.Array) -> pa.Array:
     return pa.array((hashlib.sha256(ids).hexdigest() for ids in _little_endian(lists)), pa.string())

@@ -58,7 +58,8 @@ def assign_shards(
     edges = materialize_narrow(links.where("a != b").selectExpr(both_ways).distinct())
     unique = packed.groupBy("node").count().where("count = 1").select("node")
     linked = _numbered(unique.join(edges.select("node").distinct(), "node"))
-    placed = materialize_narrow(linked.selectExpr("node", f"int(number % {shard_count:d}) AS shard"))
+    in_turn = f"int(number % {shard_count:d}) AS shard"
+    placed = materialize_narrow(linked.selectExpr("node", in_turn))
     dealt = placed.count()
     room = [most - len(range(shard, dealt, shard_count)) for shard, most in enumerate(capacities)]
 

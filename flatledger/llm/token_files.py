@@ -14,8 +14,8 @@ A file is a series of little-endian 64-bit words, so that a trainer can map it i
 """
 
 import uuid
-from collections.abc import Iterator
-from functools import partial
+import zlib
+from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -128,10 +128,31 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each stored document: ``doc_id``, the ``start`` of its tokens in the corpus, and ``ids``."""
+    return _scan(spark, path, lambda documents: documents, "ids array<long>")
+
+
+def checksum_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Unpack every stored document, and give ``n_tokens`` and ``ids_crc32`` in place of its ids.
+
+    The checksum is that of the ids as little-endian 32-bit integers.
+    """
+
+    def summed(documents: pa.RecordBatch) -> pa.RecordBatch:
+        ids = [own.values.to_numpy().astype("<u4") for own in documents["ids"]]
+        counted = documents.drop_columns("ids").append_column("n_tokens", list(map(len, ids)))
+        return counted.append_column("ids_crc32", list(map(zlib.crc32, ids)))
+
+    return _scan(spark, path, summed, "n_tokens long, ids_crc32 long")
+
+
+def _scan(
+    spark: SparkSession, path: str, finish: Callable[[pa.RecordBatch], pa.RecordBatch], columns: str
+) -> DataFrame:
     root = Folder(spark, path).path
     manifest = spark.read.schema(_MANIFEST).parquet(f"{root}/manifest")
-    return manifest.repartition(max(manifest.count(), 1), "file").mapInArrow(
-        partial(_read_documents, root=root), "doc_id long, start long, ids array<long>"
+    return manifest.repartitionByRange(max(manifest.count(), 1), "file").mapInArrow(
+        lambda files: map(finish, _read_documents(files, root)),
+        f"doc_id long, start long, {columns}",
     )
 
 

@@ -40,7 +40,8 @@ def test_layout_does_not_matter_but_words_do(spark):
         *((text, None, []) for text in ODD_TEXTS),
     ]
     docs = table(spark, ((number, case[0]) for number, case in enumerate(cases)))
-    found = tuples(scan_licenses(docs, known_licenses(spark)), "doc_id", "whole_license", "licenses")
+    scanned = scan_licenses(docs, known_licenses(spark))
+    found = tuples(scanned, "doc_id", "whole_license", "licenses")
     assert found == in_any_order((number, *case[1:]) for number, case in enumerate(cases))
 
 
@@ -60,7 +61,7 @@ def test_a_catalogue_of_ones_own_and_repeated_rows(spark):
 def test_the_query_finds_every_notice_line(spark, data_dir):
     found = dict(tuples(queries.document_licenses(spark, data_dir), "doc_id", "licenses"))
     expected = {
-        doc["doc_id"]: sorted({NOTICES[line] for line in doc["text"].split("\n") if line in NOTICES})
+        doc["doc_id"]: sorted(map(NOTICES.get, NOTICES.keys() & doc["text"].split("\n")))
         for doc in load(data_dir, "documents")
     }
     assert any(expected.values()) and found == expected
