@@ -59,7 +59,7 @@ def test_what_only_looks_like_a_card(html):
         ('<i data-class="offer-item-title">a</i>', "title", None),
         ('<i class="offer-item-title">1 < 2 &lt;b&gt;&#322;<!--x--></i>', "title", "1 < 2 <b>ł"),
         ('<i class="offer-item-title">&am<b>p;</b></i>', "title", "&amp;"),
-        (f"{TITLE}a<textarea>X<b>&amp;</textarea><svg><title>Y</title></svg>b", "title", "aX<b>&Yb"),
+        (f"{TITLE}a<textarea><b>&amp;</textarea><svg><title>Y</title></svg>b", "title", "a<b>&Yb"),
         (f"{TITLE}<SVG><title>a<b>b</b></SVG>c</i>d", "title", "abc"),
         pytest.param(f"{TITLE}&#{'9' * 5000};&#{'0' * 5000}65;", "title", "\ufffdA", id="huge"),
         pytest.param(f"<a href='/&#{'9' * 5000};'>", "url", "/\ufffd", id="huge in a link"),
@@ -109,7 +109,7 @@ def test_a_wary_reading_never_takes_a_fragment_for_a_value():
             for name in ("offer_source_id", "title", "url", "place_text"):
                 assert card[name] in (None, whole[name])
             for name in ("params", "footer"):
-                assert all(item in (None, true) for item, true in zip(card[name] or [], whole[name]))
+                assert all(it in (None, true) for it, true in zip(card[name] or [], whole[name]))
                 assert card[name] in (None, whole[name]) or card[name][-1] is None
 
 
