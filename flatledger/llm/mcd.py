@@ -1,8 +1,9 @@
 """Robust location and scatter per group, by the minimum covariance determinant, in Spark SQL.
 
 Each concentration step (Rousseeuw and Van Driessen, 1999) refits a group to its closest rows,
-which lowers the determinant until it settles. The fit starts from the medians, and a ridge keeps
-it regular where a feature is constant in most rows (Boudt et al., 2020).
+which lowers the determinant until it settles. Two deterministic starts are concentrated side by
+side and the smaller determinant wins (Hubert et al., 2012). A ridge keeps the fit regular where a
+feature is constant in most rows (Boudt et al., 2020).
 
 A step is one aggregation over all rows, into moments per group and band of distance. A group
 therefore sends a few thousand rows through the shuffle at most, however large it is. Models stay
@@ -12,10 +13,10 @@ in tables, so there may be any number of groups.
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.operators.skew import join_lookup
+from flatledger.operators.skew import first_rows, join_lookup
 from flatledger.sources.scratch import materialize_narrow
 
 MAX_STEPS = 20
@@ -38,12 +39,12 @@ def robust_distances(
         raise ValueError("the support must lie in [0.5, 1), and every ridge must be positive")
     fit = _Fit(group, ridges, support)
     features = rows.select(group, *ridges)
-    models = fit.start(features)
+    models = fit.starts(features)
     for _ in range(MAX_STEPS):
         models = fit.concentrate(features, models)
         if models.where(f"coalesce(earlier - log_det > {_SETTLED}, true)").isEmpty():
             break
-    scored = fit.with_distance(rows, models)
+    scored = fit.with_distance(rows, first_rows(models, [group], ["log_det", "start"]))
     return scored.select(*rows.columns, F.sqrt("squared").alias("distance"))
 
 
@@ -75,36 +76,57 @@ class _Fit:
         edge = chi_square_quantile(support, len(ridges))
         self.narrowing = chi_square_cdf(edge, len(ridges) + 2) / support
 
-    def start(self, features: DataFrame) -> DataFrame:
-        """Medians, and the spread of the nearer quartile. Rounding bounds the values counted."""
-        quartiles = [
-            F.expr(f"percentile(rint({name} / {ridge} * 8) * {ridge} / 8, array(.25, .5, .75))")
-            for name, ridge in zip(self.names, self.ridges)
+    def starts(self, features: DataFrame) -> DataFrame:
+        """Medians and quartile spreads: without correlations, and with robust pairwise ones.
+
+        Those compare the spread of two features' sum with that of their difference
+        (Gnanadesikan and Kettenring, 1972).
+        """
+        own = (_quartiles(self.names[i], self.ridges[i] / 8).alias(f"q_{i}") for i in self.axes)
+        margins = materialize_narrow(features.groupBy(self.group).agg(*own))
+        spreads = [_spread(f"q_{i}") for i in self.axes]
+        scaled = [
+            f"({name} - q_{i}[1]) / hypot({spreads[i]}, {self.ridges[i]})"
+            for i, name in enumerate(self.names)
         ]
-        spread = "least(q[{0}][1] - q[{0}][0], q[{0}][2] - q[{0}][1]) / 0.6745"
-        moments = features.groupBy(self.group).agg(F.array(quartiles).alias("q"))
-        return self._models(
-            moments.withColumn("earlier", F.lit(None).cast("double")),
-            [f"q[{i}][1]" for i in self.axes],
-            [f"pow({spread.format(i)}, 2)" if i == j else "0D" for i, j in self.pairs],
+        paired = (
+            _quartiles(f"{scaled[i]} {sign} {scaled[j]}", 1 / 32).alias(f"{kind}_{i}_{j}")
+            for i, j in self.pairs
+            for kind, sign in (("sum", "+"), ("gap", "-"))
+            if i != j
+        )
+        moments = (
+            join_lookup(features, margins, [self.group])
+            .groupBy(self.group)
+            .agg(*(F.first(f"q_{i}").alias(f"q_{i}") for i in self.axes), *paired)
+            .selectExpr("*", "double(NULL) AS earlier", "explode(array(0, 1)) AS start")
         )
 
+        def covariance(i: int, j: int) -> str:
+            wide, narrow = (f"pow({_spread(f'{kind}_{i}_{j}')}, 2)" for kind in ("sum", "gap"))
+            correlation = f"start * zeroifnull(try_divide({wide} - {narrow}, {wide} + {narrow}))"
+            return f"{spreads[i]} * {spreads[j]} * {1 if i == j else correlation}"
+
+        medians = [f"q_{i}[1]" for i in self.axes]
+        return self._models(moments, medians, [covariance(i, j) for i, j in self.pairs])
+
     def concentrate(self, features: DataFrame, models: DataFrame) -> DataFrame:
         """The models of each group's closest rows under the given models."""
         sums = {f"s_{i}": name for i, name in enumerate(self.names)}
         sums |= {f"s_{i}_{j}": f"{self.names[i]} * {self.names[j]}" for i, j in self.pairs}
         bands = (
             self.with_distance(features, models)
-            .groupBy(self.group, "log_det", F.expr(f"floor(log1p(squared) * {_BANDS}) AS band"))
+            .withColumn("band", F.floor(F.log1p("squared") * _BANDS))
+            .groupBy(self.group, "start", "log_det", "band")
             .agg(F.expr("count(*) AS n"), *(F.expr(f"sum({of}) AS {s}") for s, of in sums.items()))
         )
-        in_group = f"PARTITION BY {self.group}"
+        in_group = f"PARTITION BY {self.group}, start"
         room = f"ceil({self.support} * sum(n) OVER ({in_group}))"
         room += f" - (sum(n) OVER ({in_group} ORDER BY band) - n)"
         means = (F.expr(f"sum(share * {s}) / sum(share * n) AS {s}") for s in sums)
         moments = (
             bands.selectExpr("*", f"least(greatest(double({room}) / n, 0), 1) AS share")
-            .groupBy(self.group)
+            .groupBy(self.group, "start")
             .agg(F.max("log_det").alias("earlier"), *means)
         )
         return self._models(
@@ -125,8 +147,20 @@ class _Fit:
         models = moments.selectExpr("*", *(f"{mean} AS m_{i}" for i, mean in enumerate(means)))
         for (i, j), covariance in zip(self.pairs, covariances):
             rest = covariance + "".join(f" - l_{i}_{k} * l_{j}_{k}" for k in range(j))
-            entry = f"sqrt({rest} + {self.ridges[i] ** 2})" if i == j else f"({rest}) / l_{j}_{j}"
+            diagonal = f"sqrt(greatest({rest}, 0) + {self.ridges[i] ** 2})"
+            entry = diagonal if i == j else f"({rest}) / l_{j}_{j}"
             models = models.withColumn(f"l_{i}_{j}", F.expr(entry))
         log_det = " + ".join(f"2 * ln(l_{i}_{i})" for i in self.axes) + " AS log_det"
         kept = [name for name in models.columns if name not in moments.columns]
-        return materialize_narrow(models.selectExpr(self.group, *kept, "earlier", log_det))
+        return materialize_narrow(models.selectExpr(self.group, "start", *kept, "earlier", log_det))
+
+
+def _quartiles(value: str, grain: float) -> Column:
+    """An aggregate of three quartiles. Rounding bounds the distinct values that it counts."""
+    return F.expr(f"percentile(rint(({value}) / {grain}) * {grain}, array(0.25, 0.5, 0.75))")
+
+
+def _spread(quartiles: str) -> str:
+    """The standard deviation that the quartile nearer to the median suggests."""
+    low, middle, high = (f"{quartiles}[{at}]" for at in range(3))
+    return f"(least({middle} - {low}, {high} - {middle}) / 0.6745)"
