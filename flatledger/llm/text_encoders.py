@@ -1,20 +1,23 @@
 """Running a tokenizer of the ``tokenizers`` library over Arrow columns of UTF-8 bytes."""
 
-import re
+import string
 from array import array
+from collections.abc import Callable
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from flatledger.llm.arrays import unpack
+from flatledger.llm.arrays import offsets_of, pack, ranges, unpack
 from flatledger.llm.words import Words
 
-_CACHED_WORDS, _LONGEST_CACHED = 750_000, 40
-# Most words are of this shape. Their two parts can go straight to the tokenizer's model, which
-# takes a quarter of the time that normalising and splitting them first would.
-_PLAIN_WORD = re.compile(rb"([A-Za-z]+)([.,;:!?]*)")
-_PROBE = b" One  TWO,\n\tthree?! 45 it's "
+_CACHED_PARTS, _LONGEST_CACHED = 1_300_000, 40
+# Most words are a stem of Latin letters and perhaps some ASCII signs.
+_LETTERS = "".join(char for char in map(chr, range(256)) if char.isalpha())
+_PROBE = " One  TWO,\n\tÉté?! Straße 45 it's ".encode()
+_token_id = attrgetter("id")
 
 
 class TextEncoder:
@@ -36,34 +39,51 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once, and remembers a bounded number of them.
+    """Encodes each distinct stem, and each distinct rest of a word, once per worker.
 
-    The tokenizer must ignore case, drop white space, and split letters from signs.
+    Stems go straight to the tokenizer's model, which takes a quarter of the time that normalising
+    and splitting them first would. The tokenizer must ignore case, drop white space, and split
+    letters from signs. The number of parts remembered is bounded.
     """
 
     def __init__(self, definition: bytes):
         super().__init__(definition)
+        self._known = {b"": b""}
         self._tokenize = self._tokenizer.model.tokenize
-        self._known: dict[bytes, bytes] = {}
+        spelled = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spellings = {ord(letter): spelled(letter)[0][0] for letter in _LETTERS}
         if self.encode(pa.array([_PROBE]))[0].tobytes() != self._text_ids(_PROBE):
             raise ValueError("this tokenizer needs whole texts")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
         distinct, places = words.vocabulary()
-        known = self._known.get
-        encoded = [known(word) or self._word_ids(word) for word in distinct.to_numpy(False)]
-        ids, offsets = unpack(pa.array(encoded, pa.large_binary()).take(places), np.uint32)
+        parts = map(self._encoded, _stems_and_rests(distinct), (self._stem_ids, self._text_ids))
+        ids, offsets = unpack(pc.binary_join_element_wise(*parts, b"").take(places), np.uint32)
         return ids, offsets[words.first]
 
-    def _word_ids(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            ids = array("I", [token.id for token in self._tokenize(word.decode())]).tobytes()
-        elif plain := _PLAIN_WORD.fullmatch(word):
-            parts = filter(None, [plain[1].lower(), plain[2]])
-            ids = b"".join([self._known.get(part) or self._word_ids(part) for part in parts])
-        else:
-            ids = self._text_ids(word)
-        if len(self._known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED:
-            self._known[word] = ids
-        return ids
+    def _encoded(self, parts: pa.Array, ids_of: Callable[[bytes], bytes]) -> pa.Array:
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = list(map(self._known.get, distinct))
+        for at in [at for at, ids in enumerate(encoded) if ids is None]:
+            part = distinct[at]
+            encoded[at] = ids_of(part)
+            if len(self._known) < _CACHED_PARTS and len(part) <= _LONGEST_CACHED:
+                self._known[part] = encoded[at]
+        return pa.array(encoded, pa.binary()).take(coded.indices)
+
+    def _stem_ids(self, stem: bytes) -> bytes:
+        spelled = stem.decode() if stem.isascii() else stem.decode().translate(self._spellings)
+        return array("I", list(map(_token_id, self._tokenize(spelled)))).tobytes()
+
+
+def _stems_and_rests(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word's stem in lower case and its signs. A word of any other shape is all rest."""
+    stems = pc.ascii_rtrim(words.view(pa.string()), string.punctuation)
+    stems = pc.if_else(pc.match_substring_regex(stems, f"^[{_LETTERS}]+$"), stems, "")
+    data, offsets = unpack(words, np.uint8)
+    starts = offsets[:-1] + pc.binary_length(stems).to_numpy()
+    lengths = offsets[1:] - starts
+    rests = pack(data[ranges(starts, lengths)], offsets_of(lengths))
+    return pc.utf8_lower(stems).view(pa.binary()), rests

@@ -1,7 +1,10 @@
+import random
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as search_settings
@@ -9,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from flatledger.llm import queries, simple8b
+from flatledger.llm.text_encoders import TextEncoder, WordEncoder
 from flatledger.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, in_any_order, prose, table, tuples
 from tests.support import load
@@ -88,6 +92,20 @@ def test_starts_run_through_many_files_and_strays_are_ignored(
         write_token_files(table(spark, rows), str(tmp_path), word_tokenizer, 2)
 
 
+def test_word_by_word_gives_the_ids_of_whole_texts(word_tokenizer):
+    draw = random.Random(0)
+    latin = [chr(code) for code in range(0x180)]
+    alphabet = [*latin, *"abAJ .,'s" * 30, "\u0301", "\u030c", "Σ", "<|endoftext|>"]
+    texts = ["".join(draw.choices(alphabet, k=30)).encode() for _ in range(3000)]
+    # Made up: the last text is cut inside a letter.
+    texts = pa.array([*texts, " ".join(latin).encode(), None, b"caf\xc3 a\xff."])
+    definition = Path(word_tokenizer).read_bytes()
+    whole, by_word = (kind(definition).encode(texts) for kind in (TextEncoder, WordEncoder))
+    assert all(map(np.array_equal, whole, by_word))
+    with pytest.raises(ValueError, match="whole texts"):
+        WordEncoder(Path(queries.vocabulary_file("byte_bpe_50k.json")).read_bytes())
+
+
 def test_no_documents(spark, tmp_path, word_tokenizer):
     write_token_files(table(spark, []), str(tmp_path), word_tokenizer, 2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
