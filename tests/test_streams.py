@@ -15,7 +15,6 @@ from pyspark.errors import StreamingQueryException
 from flatledger.plans.merging import repair_late_days
 from flatledger.queries import plain_sql
 from flatledger.sources.files import Folder
-from flatledger.sources.scratch import scratch_folder
 from flatledger.sources.snapshots import write_lines
 from flatledger.sources.tables import INPUT_SCHEMAS, read_table, stream_table, table_path
 from flatledger.sources.warehouse import BAD_LINES, REJECTED_CARDS, ROWS_WITHOUT_ID
@@ -41,7 +40,7 @@ def stated(awkward_dir):
 
 
 @pytest.fixture
-def run_with_crashes(spark, monkeypatch):
+def run_with_crashes(monkeypatch):
     """For each instalment, ``deliver(number)`` it and run the stream that ``start()`` makes."""
     publish = Folder.publish_text
 
@@ -53,10 +52,11 @@ def run_with_crashes(spark, monkeypatch):
         fail_before_commit()
 
     def run(deliver, start):
-        scratch, sizes = Folder(spark, scratch_folder(spark, "probe").rpartition("/")[0]), set()
         for number, crash in enumerate([None, fail_after_commit, fail_before_commit]):
             deliver(number)
             if crash:
+                # Once a stream has started, it must not need scratch folders.
+                monkeypatch.setattr(Folder, "make_temporary", None)
                 with monkeypatch.context() as patch:
                     patch.setattr(Folder, "publish_text", crash)
                     with pytest.raises(StreamingQueryException, match="staged crash"):
@@ -64,8 +64,6 @@ def run_with_crashes(spark, monkeypatch):
             stream = start()
             stream.awaitTermination()
             assert not any(progress["stateOperators"] for progress in stream.recentProgress)
-            sizes.add(len(scratch.names()))
-        assert len(sizes) == 1, "batches leave scratch tables behind"
 
     return run
 
