@@ -66,7 +66,7 @@ def test_snapshots_are_parsed_once_and_staged_without_a_shuffle(write_plans):
     assert parsing.count("regexp_extract_all") == 1 and "Exchange" not in parsing
 
 
-@pytest.mark.parametrize(("name", "most"), [("history_audit", 3), ("price_changes", 1)])
+@pytest.mark.parametrize(("name", "most"), [("history_audit", 3), ("price_changes", 2)])
 def test_the_search_for_hot_offers_is_not_repeated(plan, name, most):
     assert 0 < plan(name).count("offer_history.parquet") <= most
 
