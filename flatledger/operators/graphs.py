@@ -21,7 +21,7 @@ from flatledger.operators.skew import (
     join_salted,
     setting,
 )
-from flatledger.sources.scratch import materialize, scratch_folder
+from flatledger.sources.scratch import materialize_narrow, scratch_folder
 
 # Pointers followed between two stored results. More means fewer jobs but longer plans.
 _JUMPS_PER_PASS = 3
@@ -66,7 +66,7 @@ def roots(parents: DataFrame) -> DataFrame:
                 "steps + coalesce(onward.steps, 0) AS steps",
                 "onward.is_final IS NOT FALSE AS is_final",
             )
-        jumps = materialize(jumps.where("is_final").unionByName(moving))
+        jumps = materialize_narrow(jumps.where("is_final").unionByName(moving))
     return jumps.drop("is_final")
 
 
@@ -79,22 +79,22 @@ def components(edges: DataFrame) -> DataFrame:
     by the nodes themselves, which finishes a star around its smallest node at once.
     """
     passes = []
-    edges = materialize(edges.where("a != b"))
+    edges = materialize_narrow(edges.where("a != b"))
     while not passes or not edges.isEmpty():
         both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
         draw = f"xxhash64({len(passes)}, {{0}})" if len(passes) % 2 else "0"
         lot = f"struct({draw} AS lot, {{0}} AS leader)"
         leader = f"min(least({lot.format('node')}, {lot.format('other')})).leader AS leader"
-        nodes = materialize(
+        nodes = materialize_narrow(
             edges.selectExpr(both_ways)
             .groupBy("node")
             .agg(F.expr(leader), F.count("*").alias("_group_rows"))
         )
         passes.append(nodes.select("node", "leader"))
-        edges = materialize(_contracted(edges, nodes))
+        edges = materialize_narrow(_contracted(edges, nodes))
     members = reduce(_follow, reversed(passes))
     groups = members.groupBy("leader").agg(F.min("node").alias("smallest"), F.expr("count(*) size"))
-    return join_lookup(members, materialize(groups), ["leader"]).drop("leader")
+    return join_lookup(members, materialize_narrow(groups), ["leader"]).drop("leader")
 
 
 def _contracted(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -111,4 +111,4 @@ def _contracted(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Compose two assignments of leaders; a leader that was not reassigned stays."""
     followed = join_lookup(earlier, later.toDF("leader", "final"), ["leader"], "left")
-    return materialize(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
+    return materialize_narrow(followed.selectExpr("node", "coalesce(final, leader) AS leader"))
