@@ -28,7 +28,7 @@ from flatledger.llm.tasks import BLOCK_BYTES, group_count, id_and_bytes, in_bloc
 from flatledger.llm.words import Words, window_hashes
 from flatledger.operators.graphs import components
 from flatledger.operators.skew import fits_broadcast, join_lookup, join_salted
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import materialize, materialize_narrow
 
 # The shingles in one slice of a cell, each point counting ``_POINT_WEIGHT`` more than it has.
 TILE_WEIGHT = 2**20
@@ -59,7 +59,7 @@ def near_duplicate_classes(
     sets = _shingle_sets(docs, shingle_words, ratio)
 
     linkable = sets.where("digest IS NOT NULL")
-    firsts = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("first")))
+    firsts = materialize_narrow(linkable.groupBy("digest").agg(F.min("doc_id").alias("first")))
     copies = join_lookup(linkable.select("doc_id", "digest"), firsts, ["digest"])
     points = join_lookup(linkable, firsts.toDF("digest", "doc_id"), ["digest", "doc_id"])
     members = _cell_members(points, tile_weight)
@@ -151,13 +151,13 @@ def _cell_members(points: DataFrame, tile_weight: int) -> DataFrame:
         "doc_id", f"size + {_POINT_WEIGHT} AS weight", "explode(prefix) AS shingle"
     )
     meetings = keyed.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.expr("count(*) AS n"))
-    members = materialize(
+    members = materialize_narrow(
         join_salted(keyed, meetings.where("n > 1"), ["shingle"], spread_by="doc_id")
         .groupBy("cell", "doc_id")
         .agg(F.max("weight").alias("weight"))
     )
     slices = members.groupBy("cell").agg(F.expr(f"ceil(sum(weight) / {tile_weight:d}) AS slices"))
-    cut = materialize(slices.where("slices > 1"))
+    cut = materialize_narrow(slices.where("slices > 1"))
     return join_lookup(members, cut, ["cell"], "left").fillna(1, "slices")
 
 
@@ -174,7 +174,7 @@ def _within_slices(members: DataFrame) -> DataFrame:
 
 def _across_slices(members: DataFrame, classes: DataFrame, tile_weight: int) -> DataFrame:
     """Tiles in which a slice of a cell meets a slice of those outside the cell's largest class."""
-    labelled = materialize(
+    labelled = materialize_narrow(
         members.join(classes, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     )
     outside = (
@@ -186,7 +186,7 @@ def _across_slices(members: DataFrame, classes: DataFrame, tile_weight: int) ->
             F.expr(f"ceil((sum(weight) - max(weight)) / {tile_weight:d}) AS probe_slices"),
         )
     )
-    mixed = join_lookup(labelled, materialize(outside.where("probe_slices > 0")), ["cell"])
+    mixed = join_lookup(labelled, materialize_narrow(outside.where("probe_slices > 0")), ["cell"])
     targets = mixed.selectExpr(
         "*",
         "false AS is_probe",
@@ -218,7 +218,7 @@ class _TileSearch:
 
     def links(self, tiled: DataFrame) -> DataFrame:
         """Stored pairs of labels that belong together."""
-        survivors = self._connected(materialize(tiled), "counts").drop("joined")
+        survivors = self._connected(materialize_narrow(tiled), "counts").drop("joined")
         verified = self._connected(survivors, "counts", "shared")
         return verified.where("label != joined").select("label", "joined")
 
@@ -237,7 +237,7 @@ class _TileSearch:
         groups = group_count(tiled.sparkSession, weight, TILE_WEIGHT)
         grouped = loaded.withColumn("group", F.pmod("tile", F.lit(groups))).groupBy("group")
         schema = tiled.withColumn("joined", F.col("label")).schema
-        return materialize(grouped.applyInArrow(connect, schema))
+        return materialize_narrow(grouped.applyInArrow(connect, schema))
 
 
 def _connect(rows: pa.Table, threshold: Fraction) -> pa.Table:
