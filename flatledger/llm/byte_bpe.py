@@ -11,6 +11,7 @@ import unicodedata
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
+from hashlib import sha256
 from itertools import accumulate
 from pathlib import Path
 
@@ -34,62 +35,85 @@ OVERLAP_CHARS = 256
 # tiktoken's own matcher overflows its stack on a run of white space some ten times this long.
 _LONGEST_FOR_TIKTOKEN = 100_000
 _TOKENS_AT_A_TIME = 2**20
+_DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 class ByteBpe:
     """Encodes and decodes by a rank file: one base64 token and its rank per line."""
 
-    def __init__(self, spark: SparkSession, ranks_file: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        ranks_file: str,
+        chunk_chars: int = CHUNK_CHARS,
+        overlap_chars: int = OVERLAP_CHARS,
+    ):
+        if not 0 < overlap_chars <= chunk_chars:
+            raise ValueError("the overlap must be positive and no longer than a chunk")
         self._vocabulary = per_worker(spark, Path(ranks_file).read_bytes(), _Vocabulary)
+        self._size, self._overlap = chunk_chars, overlap_chars
 
-    def encode(
-        self, docs: DataFrame, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
-    ) -> DataFrame:
+    def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the ``ids`` of ``text``, without special tokens, for every row.
 
         A text of one chunk has no seam and is encoded where it is read, with no shuffle. Null
         and empty texts have no ids, and invalid UTF-8 is read as U+FFFD. Repeated rows and null
         ids stay as they are; other columns are ignored; no rows give no rows.
         """
-        if not 0 < overlap_chars <= chunk_chars:
-            raise ValueError("the overlap must be positive and no longer than a chunk")
-        text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-        texts = docs.select("doc_id", text.alias("text"))
-        is_long = F.octet_length("text") > chunk_chars + overlap_chars
+        short, long = self._by_length(docs)
+        return self._encoded(short).unionByName(self._encoded_in_chunks(long))
 
-        pieces = _stitched(_chunks(texts.where(is_long), chunk_chars, overlap_chars), chunk_chars)
-        joined = (
-            self._encoded(pieces)
-            .groupBy("row", "copies")
-            .agg(F.expr("flatten(sort_array(collect_list(struct(piece, ids))).ids) AS ids"))
-            .select("row.doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies")))
-        )
-        return self._encoded(texts.where(~is_long)).unionByName(joined.select("doc_id", "ids"))
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and decode again: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
+
+        The ids are digested as little-endian 32-bit integers, in the task that made them.
+        """
+        vocabulary = self._vocabulary
+
+        def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(vocabulary().digests, batches)
+
+        def encoded_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return digests(map(vocabulary().encode, in_portions(batches)))
+
+        short, long = self._by_length(docs)
+        schema = StructType([short.schema["doc_id"], *StructType.fromDDL(_DIGESTS)])
+        chunked = self._encoded_in_chunks(long).mapInArrow(digests, schema)
+        return short.mapInArrow(encoded_digests, schema).unionByName(chunked)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of the tokens, end to end; null if the list or an id is null or unknown."""
         vocabulary = self._vocabulary
 
         def decode_ids(lists: pa.Array) -> pa.Array:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            parts = portions(lengths, _TOKENS_AT_A_TIME)
-            return pa.concat_arrays([vocabulary().decode(lists[rows]) for rows in parts])
+            return vocabulary().decode(lists)
 
         return F.arrow_udf(decode_ids, "binary")(ids)
 
-    def _encoded(self, pieces: DataFrame) -> DataFrame:
-        """Replace the column ``text`` by ``ids``."""
-        vocabulary = self._vocabulary
+    def _by_length(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The texts of one chunk, and the others."""
+        text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+        texts = docs.select("doc_id", text.alias("text"))
+        is_long = F.octet_length("text") > self._size + self._overlap
+        return texts.where(~is_long), texts.where(is_long)
 
-        def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_portions(batches):
-                ids = list(map(vocabulary().encode, batch["text"].to_pylist()))
-                offsets = offsets_of(list(map(len, ids))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32))
-                yield batch.drop_columns("text").append_column("ids", lists)
+    def _encoded_in_chunks(self, texts: DataFrame) -> DataFrame:
+        pieces = _stitched(_chunks(texts, self._size, self._overlap), self._size)
+        return (
+            self._encoded(pieces)
+            .groupBy("row", "copies")
+            .agg(F.expr("flatten(sort_array(collect_list(struct(piece, ids))).ids) AS ids"))
+            .select("row.doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("doc_id", "ids")
+        )
 
+    def _encoded(self, pieces: DataFrame) -> DataFrame:
+        vocabulary = self._vocabulary
         ids = StructField("ids", ArrayType(IntegerType()))
-        return pieces.mapInArrow(encode_pieces, StructType([*pieces.drop("text").schema, ids]))
+        return pieces.mapInArrow(
+            lambda batches: map(vocabulary().encode, in_portions(batches)),
+            StructType([*pieces.drop("text").schema, ids]),
+        )
 
 
 class _Vocabulary:
@@ -104,7 +128,31 @@ class _Vocabulary:
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Replace the column ``text`` by ``ids``."""
+        ids = list(map(self._text_ids, batch["text"].to_pylist()))
+        offsets = offsets_of(list(map(len, ids))).astype(np.int32)
+        lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32))
+        return batch.drop_columns("text").append_column("ids", lists)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        parts = portions(pc.list_value_length(lists).fill_null(0).to_numpy(), _TOKENS_AT_A_TIME)
+        return pa.concat_arrays([self._joined(lists[rows]) for rows in parts])
+
+    def digests(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Replace the column ``ids`` by ``_DIGESTS``."""
+        ids = [own.values.to_numpy().astype("<u4") for own in batch["ids"]]
+        decoded = self.decode(batch["ids"]).to_pylist()
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_tokens": list(map(len, ids)),
+            "ids_sha256": [sha256(own).hexdigest() for own in ids],
+            "decoded_sha256": [sha256(own).hexdigest() for own in decoded],
+        }
+        return pa.record_batch(columns)
+
+    def _text_ids(self, text: str) -> np.ndarray:
         if len(text) <= _LONGEST_FOR_TIKTOKEN:
             return self._encoding.encode_to_numpy(text, disallowed_special=())
         self._merger = self._merger or tiktoken.Encoding(
@@ -113,7 +161,7 @@ class _Vocabulary:
         merged = map(self._merger.encode_ordinary, regex.findall(SPLIT_PATTERN, text))
         return np.array([token for tokens in merged for token in tokens], np.uint32)
 
-    def decode(self, lists: pa.Array) -> pa.Array:
+    def _joined(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
         is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
         tokens = self._tokens.take(pc.if_else(is_known, ids, None))

@@ -142,12 +142,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again; digests of both."""
     codec = ByteBpe(spark, vocabulary_file(BYTE_RANKS))
-    return codec.encode(read_corpus_table(spark, data_dir)).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    return codec.round_trip(read_corpus_table(spark, data_dir))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,11 +164,3 @@ def _chat_digest(parts: Iterable[tuple]) -> tuple:
         loss_chars += len(trained)
         formatted_chars += len(text)
     return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
-
-def _little_endian(lists: pa.Array) -> Iterator[bytes]:
-    return (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
-
-
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    return pa.array((hashlib.sha256(ids).hexdigest() for ids in _little_endian(lists)), pa.string())

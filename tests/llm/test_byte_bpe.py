@@ -29,12 +29,13 @@ def encode_whole():
 
 
 @pytest.mark.parametrize(("chunk", "overlap"), [(3, 3), (16, 12), (50, 30), (32_768, 256)])
-def test_chunks_give_the_ids_of_the_whole_text(spark, codec, encode_whole, chunk, overlap):
+def test_chunks_give_the_ids_of_the_whole_text(spark, encode_whole, chunk, overlap):
+    codec = ByteBpe(spark, queries.vocabulary_file(queries.BYTE_RANKS), chunk, overlap)
     draw = random.Random(chunk)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(200))) for _ in range(300)]
     texts += [*ODD_TEXTS, "a b " * 30 + "x" * 200 + " c d" * 30, "a" + " " * 300 + "b", "語" * 40]
     rows = [*enumerate(texts), (0, texts[0]), (1, texts[2]), (None, texts[3]), (None, texts[3])]
-    encoded = codec.encode(table(spark, rows), chunk, overlap)
+    encoded = codec.encode(table(spark, rows))
     expected = [(doc_id, encode_whole(text), (text or "").encode()) for doc_id, text in rows]
     assert tuples(encoded, "doc_id", "ids", codec.decode("ids")) == in_any_order(expected)
 
