@@ -28,6 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flatledger.llm.tasks import as_batches, as_tuples
+from flatledger.operators.skew import join_lookup
+from flatledger.sources.scratch import materialize_narrow
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
@@ -80,6 +82,21 @@ def format_chats(
     return in_order.mapInArrow(lambda batches: as_batches(parts(batches), arrow_schema), schema)
 
 
+def split_by_length(events: DataFrame, part_turns: int = PART_TURNS) -> tuple[DataFrame, DataFrame]:
+    """The events of the conversations that lie wholly in part 0, and those of all others.
+
+    Only ``conv_id`` and ``turn`` are read to tell them apart. A null turn is outside part 0.
+    """
+    key = F.struct("conv_id").alias("key")
+    beyond = events.where(f"NOT turn DIV {part_turns:d} <=> 0")
+    long = materialize_narrow(beyond.select(key).distinct())
+    packed = events.select(key, F.struct("*").alias("event"))
+    return tuple(
+        join_lookup(packed, long, ["key"], how).select("event.*")
+        for how in ("left_anti", "left_semi")
+    )
+
+
 def render_chat(
     messages: Iterable[tuple[str, str]], trained_role: str = "assistant"
 ) -> tuple[str, list[tuple[int, int]]]:

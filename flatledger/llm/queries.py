@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flatledger.llm.byte_bpe import ByteBpe
-from flatledger.llm.chat import format_chats, parse_chat, unescape
+from flatledger.llm.chat import format_chats, parse_chat, split_by_length, unescape
 from flatledger.llm.licenses import known_licenses, scan_licenses
 from flatledger.llm.near_duplicates import near_duplicate_classes
 from flatledger.llm.phrase_index import build_index, contamination, find_matches
@@ -99,9 +99,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chat_digests(events: DataFrame) -> DataFrame:
     """Format a chat log, and digest each conversation's turns and loss mask as read back.
 
-    A digest is sequential, so one task streams all parts of a conversation, one at a time.
+    A conversation of one part is digested where it is rendered. A digest is sequential, so the
+    parts of any other meet in one task, which streams them one at a time.
     """
-    parts = format_chats(events).repartition("conv_id")
+    whole, parts = map(format_chats, split_by_length(events))
     schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_CHAT_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -109,8 +110,8 @@ def formatted_chat_digests(events: DataFrame) -> DataFrame:
         conversations = groupby(as_tuples(batches), itemgetter(0))
         return as_batches(((key, *_chat_digest(own)) for key, own in conversations), arrow_schema)
 
-    in_order = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return in_order.mapInArrow(digests, schema)
+    met = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return whole.mapInArrow(digests, schema).union(met.mapInArrow(digests, schema))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

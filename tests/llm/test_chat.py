@@ -1,11 +1,20 @@
 import random
 from hashlib import sha256
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from flatledger.llm.chat import TURN_START, format_chats, parse_chat, render_chat, unescape
+from flatledger.llm.chat import (
+    TURN_START,
+    format_chats,
+    parse_chat,
+    render_chat,
+    split_by_length,
+    unescape,
+)
 from flatledger.llm.queries import formatted_chat_digests
+from flatledger.operators.skew import BROADCAST_BYTES
 from tests.llm.corpus import table, tuples
 
 # All conversations here are made up.
@@ -68,5 +77,21 @@ def test_a_long_conversation_is_folded_in_parts_and_digested_whole(spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_only_conversations_of_several_parts_are_gathered_again(spark, settings, broadcast_bytes):
+    settings({BROADCAST_BYTES: broadcast_bytes})
+    turns = {1: [0, 63], 2: [0, 64], 3: [0, None], 4: [-64, 0], None: [0, 200]}
+    places = [(conv_id, turn, n) for conv_id, own in turns.items() for n, turn in enumerate(own)]
+    log = table(spark, ((*place, 0, "message", "user", str(place[2])) for place in places), LOG)
+
+    short, long = split_by_length(log)
+    assert (tuples(short, "conv_id"), long.count()) == ([(1,), (1,)], 8)
+
+    digests = formatted_chat_digests(log).collect()
+    assert len(digests) == len(turns)
+    expected = sha256(b"user\n0\nuser\n1\n").hexdigest()
+    assert {row.conv_id: row.turns_sha256 for row in digests} == dict.fromkeys(turns, expected)
+
+
 def test_an_empty_log(spark):
     assert formatted_chat_digests(table(spark, [], LOG)).isEmpty()
