@@ -43,7 +43,9 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     added = StructType.fromDDL(_ADDED)
     others = docs.drop(*added.names[1:])
-    rows = others.select(*id_and_bytes(), F.struct("*").dropFields("text").alias("rest"))
+    # Nullable throughout, so that the type is the same whether or not the blocks are stored.
+    rest = F.struct("*").dropFields("text").cast(others.drop("text").schema.toNullable())
+    rows = others.select(*id_and_bytes(), rest.alias("rest"))
     blocks, block_count = in_blocks(rows, block_bytes)
     sketch = CountMin(block_count, counters_per_key)
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.llm.arrays import portions
+from flatledger.sources.scratch import materialize
 
 Built = TypeVar("Built")
 Item = TypeVar("Item")
@@ -37,11 +38,17 @@ def in_blocks(texts: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
 
     A row's block follows from its id and text. Copies and sources are therefore spread evenly,
     and every pass over the blocks, or retry of one, finds the same rows in the same shuffle.
+    If the repeats of one id and text would overfill a block, the rows are numbered and stored
+    first, and dealt by their numbers.
     """
-    size = texts.select(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
+    keyed = texts.withColumn("block", F.xxhash64("doc_id", "text"))
+    weight = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+    alike = keyed.groupBy("block", weight.alias("weight")).count()
+    size, repeats = alike.selectExpr("sum(weight * count)", "max(weight * (count - 1))").first()
+    if (repeats or 0) > block_bytes:
+        keyed = materialize(texts.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
     count = group_count(texts.sparkSession, size, block_bytes)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-    return texts.withColumn("block", block).groupBy("block"), count
+    return keyed.withColumn("block", F.pmod("block", F.lit(count))).groupBy("block"), count
 
 
 def group_count(spark: SparkSession, total: int | None, each: int) -> int:

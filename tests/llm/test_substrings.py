@@ -50,6 +50,19 @@ def test_layout_and_other_columns_are_kept(spark):
     ]
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_row_repeated_throughout_is_spread_over_blocks(spark, doc_id):
+    texts = [" ".join(prose(seed, 30)) for seed in range(400)]
+    rows = [*enumerate(texts), *[(doc_id, f"{texts[3]} {texts[9]}")] * 400]
+    docs = table(spark, rows)
+    blocks, _ = in_blocks(docs.select("doc_id", "text"), 20_000)
+    assert max(tuples(blocks.count(), "count")) < (100,)
+    result = remove_repeated_passages(docs, 13, 20_000)
+    found = tuples(result, "doc_id", "n_words", "n_removed", "text")
+    found = [(*row[:3], spaced_words(row[3])) for row in found]
+    assert in_any_order(found) == in_any_order(brute_force(rows, 13))
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(table(spark, [])).isEmpty()
 
