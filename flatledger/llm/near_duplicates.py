@@ -50,8 +50,8 @@ def near_duplicate_classes(
     lower case. A text shorter than a shingle is one shingle; length is not limited.
 
     A text that is null or has no words links with nothing. Rows that share a ``doc_id`` are one
-    document and share its class. A row with a null id is in no class. Other columns are ignored,
-    and no rows give no rows.
+    document and share its class; however many they are, no tile gathers them. A row with a null
+    id is in no class. Other columns are ignored, and no rows give no rows.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must lie in (0, 1]")
@@ -59,9 +59,10 @@ def near_duplicate_classes(
     sets = _shingle_sets(docs, shingle_words, ratio)
 
     linkable = sets.where("digest IS NOT NULL")
-    firsts = materialize_narrow(linkable.groupBy("digest").agg(F.min("doc_id").alias("first")))
-    copies = join_lookup(linkable.select("doc_id", "digest"), firsts, ["digest"])
-    points = join_lookup(linkable, firsts.toDF("digest", "doc_id"), ["digest", "doc_id"])
+    smallest = F.min("doc_id").alias("first"), F.min("point").alias("point")
+    firsts = materialize_narrow(linkable.groupBy("digest").agg(*smallest))
+    copies = join_lookup(linkable.select("doc_id", "digest"), firsts.drop("point"), ["digest"])
+    points = join_lookup(linkable, firsts.select("point"), ["point"])
     members = _cell_members(points, tile_weight)
 
     search = _TileSearch(points, ratio)
@@ -81,7 +82,7 @@ def near_duplicate_classes(
 
 
 def _shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """A stored row of ``_SETS`` per document."""
+    """A stored row of ``_SETS`` per row, with a number of its own as ``point``."""
     blocks, block_count = in_blocks(docs.select(id_and_bytes()), BLOCK_BYTES)
     sketch = CountMin(block_count)
 
@@ -107,7 +108,7 @@ def _shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
         return pa.table(columns)
 
     sets = blocks.cogroup(sketch.estimates(blocks, keys_of)).applyInArrow(describe, _SETS)
-    return materialize(sets)
+    return materialize(sets.withColumn("point", F.monotonically_increasing_id()))
 
 
 def _shingles(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,19 +143,19 @@ def _point(shingles: np.ndarray, levels: np.ndarray, threshold: Fraction) -> tup
 
 
 def _cell_members(points: DataFrame, tile_weight: int) -> DataFrame:
-    """``cell``, ``doc_id`` and ``weight`` of each member, and the ``slices`` of its cell.
+    """``cell``, ``point``, ``doc_id`` and ``weight`` of each member, and its cell's ``slices``.
 
-    The points that share a rare shingle go to the cell of the smallest id among them, so near
+    The points that share a rare shingle go to the cell of the first among them, so near
     copies meet once and not once per shingle.
     """
     keyed = points.selectExpr(
-        "doc_id", f"size + {_POINT_WEIGHT} AS weight", "explode(prefix) AS shingle"
+        "point", "doc_id", f"size + {_POINT_WEIGHT} AS weight", "explode(prefix) AS shingle"
     )
-    meetings = keyed.groupBy("shingle").agg(F.min("doc_id").alias("cell"), F.expr("count(*) AS n"))
+    meetings = keyed.groupBy("shingle").agg(F.min("point").alias("cell"), F.expr("count(*) AS n"))
     members = materialize_narrow(
-        join_salted(keyed, meetings.where("n > 1"), ["shingle"], spread_by="doc_id")
-        .groupBy("cell", "doc_id")
-        .agg(F.max("weight").alias("weight"))
+        join_salted(keyed, meetings.where("n > 1"), ["shingle"], spread_by="point")
+        .select("cell", "point", "doc_id", "weight")
+        .distinct()
     )
     slices = members.groupBy("cell").agg(F.expr(f"ceil(sum(weight) / {tile_weight:d}) AS slices"))
     cut = materialize_narrow(slices.where("slices > 1"))
@@ -164,8 +165,8 @@ def _cell_members(points: DataFrame, tile_weight: int) -> DataFrame:
 def _within_slices(members: DataFrame) -> DataFrame:
     """Tiles that hold a whole cell, or one slice of either of two ways to cut it."""
     return members.selectExpr("*", "explode(sequence(0, int(slices > 1))) AS way").selectExpr(
-        "xxhash64(cell, way, pmod(xxhash64(way, doc_id), slices)) AS tile",
-        "doc_id",
+        "xxhash64(cell, way, pmod(xxhash64(way, point), slices)) AS tile",
+        "point",
         "weight",
         "doc_id AS label",
         "true AS is_probe",
@@ -190,17 +191,17 @@ def _across_slices(members: DataFrame, classes: DataFrame, tile_weight: int) ->
     targets = mixed.selectExpr(
         "*",
         "false AS is_probe",
-        "pmod(hash(doc_id), slices) AS slice",
+        "pmod(hash(point), slices) AS slice",
         "explode(sequence(0, probe_slices - 1)) AS probe_slice",
     )
     probes = mixed.where("label != largest").selectExpr(
         "*",
         "true AS is_probe",
         "explode(sequence(0, slices - 1)) AS slice",
-        "pmod(hash(doc_id), probe_slices) AS probe_slice",
+        "pmod(hash(point), probe_slices) AS probe_slice",
     )
     return targets.unionByName(probes).selectExpr(
-        "xxhash64(cell, slice, probe_slice) AS tile", "doc_id", "weight", "label", "is_probe"
+        "xxhash64(cell, slice, probe_slice) AS tile", "point", "weight", "label", "is_probe"
     )
 
 
@@ -228,11 +229,11 @@ class _TileSearch:
         def connect(rows: pa.Table) -> pa.Table:
             return _connect(rows, threshold).select([*columns, "joined"])
 
-        points = self._points.select("doc_id", "size", *payload)
-        wanted = tiled.select("doc_id")
+        points = self._points.select("point", "size", *payload)
+        wanted = tiled.select("point")
         if fits_broadcast(wanted):
-            points = points.join(F.broadcast(wanted), "doc_id", "left_semi")
-        loaded = tiled.join(points, "doc_id")
+            points = points.join(F.broadcast(wanted), "point", "left_semi")
+        loaded = tiled.join(points, "point")
         weight = tiled.select(F.sum("weight")).first()[0]
         groups = group_count(tiled.sparkSession, weight, TILE_WEIGHT)
         grouped = loaded.withColumn("group", F.pmod("tile", F.lit(groups))).groupBy("group")

@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from flatledger.llm import queries
+from flatledger.llm import near_duplicates, queries
 from flatledger.llm.count_tree import CountTree, count_vector
 from flatledger.llm.near_duplicates import near_duplicate_classes
 from tests.llm.corpus import (
@@ -59,6 +59,21 @@ def test_agrees_with_brute_force_whether_or_not_cells_are_cut(spark, width, perc
     assert tuples(classes, *COLUMNS) == brute_force(rows, width, percent)
 
 
+def test_no_task_gathers_the_rows_of_a_hot_id(spark, monkeypatch):
+    connect = near_duplicates._connect
+
+    def bounded(rows, threshold):
+        assert max(Counter(rows["tile"].to_pylist()).values()) < 60
+        return connect(rows, threshold)
+
+    monkeypatch.setattr(near_duplicates, "_connect", bounded)
+    repeated, revised = family(4, 5, 110), " ".join(prose(5, 110))
+    rows = [*enumerate(repeated), *[(0, repeated[0])] * 100]
+    rows += [(20, revised), *((21, f"{revised} revision{number}") for number in range(100))]
+    classes = near_duplicate_classes(table(spark, rows), tile_weight=12_000)
+    assert tuples(classes, *COLUMNS) == brute_force(rows, 5, 80)
+
+
 def test_a_tie_with_the_threshold_links(spark):
     def numbers(letter, count):
         return " ".join(f"{letter}{number}" for number in range(count))
