@@ -1,13 +1,13 @@
-"""Small tables from constants, and taking documents out of a corpus by id."""
+"""Small tables from constants, ranking rows in parallel, and taking documents out by id."""
 
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.operators.skew import join_lookup
-from flatledger.sources.scratch import materialize_narrow
+from flatledger.sources.scratch import materialize, materialize_narrow
 
 
 def text_table(
@@ -19,6 +19,31 @@ def text_table(
     return table.select(*(F.col("row")[at].alias(name) for at, name in enumerate(columns)))
 
 
+def ranked(stored: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``rank``, gapless from 0 along ``order`` in each non-null ``group``, and its ``width``.
+
+    The rows are sorted in ranges of equal size, which cut through a large group and even through
+    the repeats of one row. Only a count per range and group is passed on.
+    """
+    keys = [group, *order, "_serial"]
+    serial = F.monotonically_increasing_id()
+    ranges = stored.withColumn("_serial", serial).repartitionByRange(*keys)
+    numbered = materialize(
+        ranges.sortWithinPartitions(*keys).withColumns(
+            {"_serial": serial, "_range": F.spark_partition_id()}
+        )
+    )
+    runs = numbered.groupBy(group, "_range").agg(F.expr("min(_serial) first"), F.expr("count(*) n"))
+    shifts = runs.selectExpr(
+        group,
+        "_range",
+        f"sum(n) OVER (PARTITION BY {group} ORDER BY _range) - n - first AS _shift",
+        f"sum(n) OVER (PARTITION BY {group}) AS width",
+    )
+    placed = join_lookup(numbered, materialize(shifts), [group, "_range"])
+    return placed.selectExpr(*stored.columns, "_serial + _shift AS rank", "width")
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in ``unwanted``. Null counts as an id like any other."""
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
