@@ -6,22 +6,25 @@ Vocabulary files are taken from the folder that ``TOKENIZER_DIR`` names.
 
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flatledger.llm.byte_bpe import ByteBpe
 from flatledger.llm.chat import format_chats, parse_chat, split_by_length, unescape
+from flatledger.llm.hard_negatives import mine_hard_negatives
 from flatledger.llm.licenses import known_licenses, scan_licenses
+from flatledger.llm.merkle import build_manifest, fold_proof, leaf_digest
 from flatledger.llm.near_duplicates import near_duplicate_classes
 from flatledger.llm.phrase_index import build_index, contamination, find_matches
 from flatledger.llm.quality import judge_quality
+from flatledger.llm.sentence_pieces import SentencePieces
 from flatledger.llm.sharding import assign_shards, links_between_equals
 from flatledger.llm.substrings import remove_repeated_passages
 from flatledger.llm.tables import text_table
@@ -33,6 +36,9 @@ from flatledger.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
+# What a manifest vouches for, in the order in which it is digested.
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
 # The crawl's policy: verdict, host and start of the path.
 URL_RULES = [
     (ALLOW, "org", "/"),
@@ -47,7 +53,7 @@ _CHAT_DIGESTS = """n_turns long, turns_sha256 string,
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of ``documents``, ``benchmark``, ``pages`` and ``conversations``."""
+    """One of ``documents``, ``benchmark``, ``pages``, ``conversations`` and ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -153,6 +159,43 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, rules).drop("url")
 
 
+def manifest_audit(docs: DataFrame, presented: Mapping[str, Column] | None = None) -> DataFrame:
+    """Seal documents in a Merkle manifest by language, and verify each by its own proof.
+
+    ``presented`` gives, by column, the values that are put up for verification in place of the
+    sealed ones. A document is ``verified`` if its proof leads from them to the root.
+    """
+    sealed = {name: F.col(name) for name in MANIFEST_COLUMNS}
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        leaf_digest(list(sealed.values())).alias("leaf"),
+        leaf_digest(list({**sealed, **(presented or {})}.values())).alias("presented"),
+    )
+    siblings = F.expr("array_join(transform(proof, step -> step.before || step.after), '')")
+    folded = fold_proof(F.col("presented"), F.col("proof")).alias("folded_root")
+    audit = build_manifest(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded
+    )
+    return audit.withColumn("verified", F.expr("folded_root = root"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with SentencePiece and an end id, and decode it; digests of both."""
+    codec = SentencePieces(spark, vocabulary_file(PIECE_MODEL))
+    return codec.round_trip(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(ids AS array<string>)), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth id, among all rows."""
+    return mine_hard_negatives(embeddings, F.expr("vec_id % 100 = 0"))
+
+
 def _chat_digest(parts: Iterable[tuple]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
