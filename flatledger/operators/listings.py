@@ -15,6 +15,7 @@ from flatledger.functions.listings import (
 from flatledger.functions.text import strip
 from flatledger.operators.extraction import parse_cards
 from flatledger.operators.graphs import distances
+from flatledger.operators.key_filter import probably_listed
 from flatledger.operators.pages import location_links
 from flatledger.operators.skew import fits_broadcast, join_lookup, top_rows
 from flatledger.schemas import OFFER
@@ -212,8 +213,8 @@ def _read_listed(
 ) -> DataFrame:
     """``read`` the pages that have a row in the stored table ``listed``, without shuffling markup.
 
-    A small table picks the pages in their scan. Otherwise all pages are read where they lie,
-    and what they yield is picked by ``page_id``.
+    A small table picks the pages in their scan. For a larger one a compact filter of its keys does,
+    and what the few unlisted pages that pass it yield is then dropped by ``page_id``.
     """
 
     def wanted(candidates: DataFrame) -> DataFrame:
@@ -223,4 +224,4 @@ def _read_listed(
         return read(wanted(pages))
     page_ids = wanted(pages.select("page_id", *PAGE_KEY)).select("page_id")
     # A semi-join would be moved below the reading, and take the markup with it.
-    return read(pages).join(page_ids, "page_id")
+    return read(probably_listed(pages, listed, keys)).join(page_ids, "page_id")

@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from flatledger.operators import listings
+from flatledger.operators.key_filter import probably_listed
 from flatledger.queries import all_queries, inputs
+from tests.support import values
 
 QUERIES = all_queries()
 ANALYSES = """
@@ -61,6 +64,25 @@ def test_markup_is_never_shuffled(write_plans, as_if_huge, monkeypatch):
     assert shuffled and not any("html" in columns for columns in shuffled)
 
 
+def test_unlisted_pages_stay_out_of_python_without_a_broadcast(
+    spark, data_dir, as_if_huge, monkeypatch
+):
+    pages, read = inputs.pages(spark, data_dir), []
+    counts = listings.page_counts(pages).where("xxhash64(listing_url) % 3 = 0")
+    monkeypatch.setattr(listings, "parse_cards", lambda given, site: read.append(given) or given)
+    listings.wanted_cards(pages, counts)
+
+    listed = set(values(pages.join(counts, listings.LISTING_KEY), "page_id"))
+    passed = set(values(read[0], "page_id"))
+    assert listed and listed <= passed and len(passed - listed) < pages.count() / 100
+
+
+def test_the_key_filter_keeps_every_listed_key_and_few_others(spark):
+    passed = probably_listed(spark.range(500_000), spark.range(100_000), ["id"])
+    listed, others = passed.selectExpr("count_if(id < 100000)", "count_if(id >= 100000)").first()
+    assert listed == 100_000 and others < 800
+
+
 def test_snapshots_are_parsed_once_and_staged_without_a_shuffle(write_plans):
     [parsing] = (text for text in write_plans("stage_load") if "regexp_extract_all" in text)
     assert parsing.count("regexp_extract_all") == 1 and "Exchange" not in parsing
