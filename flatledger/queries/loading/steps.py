@@ -1,13 +1,17 @@
 """The single steps and guards of a load, for seeing what a run would do."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from flatledger.operators import catalog, records, sightings, tracker
+from flatledger.plans.daily import run_outstanding
 from flatledger.plans.staging import stage_snapshots
 from flatledger.queries import inputs
 from flatledger.queries.loading import load_status, snapshot_catalog
 from flatledger.schemas import STAGING
-from flatledger.sources.offers import JsonFeed, all_offers
+from flatledger.sources.offers import JsonFeed, ProducedOffers, all_offers
 from flatledger.sources.tables import read_table
 
 
@@ -18,13 +22,19 @@ def snapshot_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the JSON feeds hand to the shared load: the records of their sound batches."""
-    return all_offers([_feed(spark, data_dir)])
+    """Plug the feeds in by a Python producer, run the whole load, and return the staged rows."""
+
+    def decode(message: Row) -> Iterator[dict]:
+        yield json.loads(message.payload or "", parse_int=str, parse_float=str)
+
+    warehouse = inputs.trial_warehouse(spark, data_dir)
+    run_outstanding(warehouse, [ProducedOffers(inputs.feed(spark, data_dir), decode)])
+    return warehouse.staging()
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sources, crawled and fed, as one table."""
-    return all_offers([inputs.crawl(spark, data_dir), _feed(spark, data_dir)])
+    return all_offers([inputs.crawl(spark, data_dir), JsonFeed(inputs.feed(spark, data_dir))])
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +74,3 @@ def load_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.trial_warehouse(spark, data_dir, tracker="etl_tracker")
     stage_snapshots(warehouse.adopt_snapshots(inputs.snapshot_folder(spark, data_dir)))
     return tracker.condensed(warehouse.tracker())
-
-
-def _feed(spark: SparkSession, data_dir: str) -> JsonFeed:
-    return JsonFeed(inputs.feed(spark, data_dir))

@@ -13,6 +13,7 @@ from flatledger.operators.records import check_batches, parse_payloads
 from flatledger.schemas import STAGING, conform
 from flatledger.sites import POLISH_FLATS, Site
 from flatledger.sources.days import SourceDay, collect_days, on_days
+from flatledger.sources.producers import Producer, produce_records
 from flatledger.sources.scratch import materialize
 from flatledger.sources.store import Table
 from flatledger.sources.warehouse import REFUSED_BATCHES, REJECTED_CARDS
@@ -92,11 +93,26 @@ class JsonFeed(OfferSource):
         return self.records.select("source", "ds")
 
     def deliver(self, days: Sequence[SourceDay]) -> Delivery:
-        parsed = materialize(parse_payloads(self.records.where(on_days(days))))
-        verdicts = check_batches(parsed).withColumnRenamed("refusal", "reason")
-        refused = materialize(verdicts.where("reason IS NOT NULL"))
-        accepted = parsed.where(~on_days(collect_days(refused)))
-        return Delivery(accepted.selectExpr(*STAGING.names), [(REFUSED_BATCHES, refused)])
+        return _sound_batches(self.records.where(on_days(days)))
+
+
+@dataclass(frozen=True)
+class ProducedOffers(OfferSource):
+    """Offers that a Python function makes of raw input, such as another site's pages or exports.
+
+    ``inputs`` has ``source``, ``ds`` and whatever the ``producer`` reads. The producer runs on the
+    executors, for the rows of the days that are due. Its records are checked like a feed's: a day
+    with unreadable input, mixed or unknown fields, or a bad value is refused whole.
+    """
+
+    inputs: DataFrame
+    producer: Producer
+
+    def days(self) -> DataFrame:
+        return self.inputs.select("source", "ds")
+
+    def deliver(self, days: Sequence[SourceDay]) -> Delivery:
+        return _sound_batches(produce_records(self.inputs.where(on_days(days)), self.producer))
 
 
 @dataclass(frozen=True)
@@ -120,3 +136,11 @@ def all_offers(sources: Sequence[OfferSource]) -> DataFrame:
     """Everything that the sources can deliver, as one table in the shape of staging."""
     deliveries = (source.deliver(collect_days(source.days())) for source in sources)
     return reduce(DataFrame.unionByName, (conform(each.offers, STAGING) for each in deliveries))
+
+
+def _sound_batches(feed: DataFrame) -> Delivery:
+    parsed = materialize(parse_payloads(feed))
+    verdicts = check_batches(parsed).withColumnRenamed("refusal", "reason")
+    refused = materialize(verdicts.where("reason IS NOT NULL"))
+    accepted = parsed.where(~on_days(collect_days(refused)))
+    return Delivery(accepted.selectExpr(*STAGING.names), [(REFUSED_BATCHES, refused)])
