@@ -12,12 +12,14 @@ from flatledger.operators.audit import audit_history
 from flatledger.operators.reports import BIG_CITY_RENTS, CLASSIC_RENTS, monthly_price_report
 from flatledger.operators.tracker import load_status
 from flatledger.plans import backup, daily, merging, sql
+from flatledger.plans.replica import replicate
+from flatledger.plans.rollback import roll_back
 from flatledger.plans.snapshots import take_snapshots
 from flatledger.plans.staging import purge_staging
 from flatledger.queries import all_queries
 from flatledger.session import build_session
 from flatledger.sources.offers import JsonFeed, OfferSource, StoredPages
-from flatledger.sources.store import ConcurrentWriteError
+from flatledger.sources.store import ConcurrentWriteError, Store
 from flatledger.sources.tables import read_start_urls, use_all_cores
 from flatledger.sources.warehouse import Warehouse
 from flatledger.streaming.landing import stage_landing_files
@@ -93,6 +95,30 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return merging.repair_late_days(Warehouse(spark, args.warehouse))
 
 
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Undo all merges after a day, and show the versions whose last sighting is gone."""
+    report = roll_back(Warehouse(spark, args.warehouse), args.day)
+    print(f"undone: {len(report.undone)}, of them without staged rows: {len(report.unstaged)}")
+    return report.guessed
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what a range of days did to the history, or export it with --output."""
+    return Warehouse(spark, args.warehouse).ledger().changes(args.first, args.last)
+
+
+def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a separate copy of the history, or bring it up to date from the changes since."""
+    applied = replicate(Warehouse(spark, args.warehouse), Store(spark, args.copy))
+    for (day, change), count in sorted(applied.items()):
+        print(day, change, count)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gather the history's files, optionally in another number of buckets."""
+    merging.compact_history(Warehouse(spark, args.warehouse), args.buckets)
+
+
 def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Remove safely merged days from staging."""
     return purge_staging(Warehouse(spark, args.warehouse), args.keep_days).orderBy("source", "ds")
@@ -129,8 +155,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a SQL query on the tables offers, etl_tracker and stg_<source>."""
-    return sql.query_warehouse(Warehouse(spark, args.warehouse), args.text)
+    """Run a SQL query on the tables offers, offer_changes, etl_tracker and stg_<source>."""
+    return sql.query_warehouse(Warehouse(spark, args.warehouse), args.text, dict(args.set))
 
 
 def _backup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -205,6 +231,13 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = add(_rebuild, warehouse)
     rebuild.add_argument("--force", action="store_true", help="even if days have been purged")
     add(_repair, warehouse, table)
+    rollback = add(_rollback, warehouse, table)
+    rollback.add_argument("day", type=dt.date.fromisoformat, help="the last day that stays merged")
+    changes = add(_changes, warehouse, table)
+    changes.add_argument("--first", type=dt.date.fromisoformat, default=dt.date.min)
+    changes.add_argument("--last", type=dt.date.fromisoformat, default=dt.date.max)
+    add(_replicate, warehouse).add_argument("copy", help="folder of the copy")
+    add(_compact, warehouse).add_argument("--buckets", type=int)
     add(_purge, warehouse, table).add_argument("--keep-days", type=int, default=3)
     add(_unused, warehouse)
     add(_status, warehouse, table)
@@ -213,7 +246,11 @@ def _parser() -> argparse.ArgumentParser:
     report = add(_report, warehouse, table)
     report.add_argument("--month", type=int, choices=range(1, 13), required=True)
     report.add_argument("--year", type=int, help="without it, that month of all years together")
-    add(_sql, warehouse, table).add_argument("text", help="the query")
+    ad_hoc = add(_sql, warehouse, table)
+    ad_hoc.add_argument("text", help="the query")
+    ad_hoc.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="bind :NAME"
+    )
     add(_backup, warehouse, day).add_argument("folder", help="folder that holds the backups")
     add(_restore, warehouse).add_argument("backup", help="folder of one backup")
     query = add(_query, table)

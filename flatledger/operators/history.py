@@ -8,107 +8,120 @@ The rules for one day's sighting of an offer:
   which keeps all other attributes as first seen;
 * if either price is null nothing changes, and absent offers are left alone.
 
-Any number of days is merged in one pass, with the result that one merge per day would give.
+Any number of days is merged in one pass, with the result that one merge per day would give. The
+rules work on narrow periods. They yield a ``Revision`` for a stored history, or whole versions.
+Where a function takes ``buckets``, the history lies in so many and only the sightings move.
 """
 
+import datetime as dt
+from enum import StrEnum, auto
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions.offers import days_on_market
 from flatledger.functions.series import split_runs
-from flatledger.operators.sightings import daily_winners, first_sightings, price_series, with_id
+from flatledger.operators.sightings import daily_winners, first_sightings, with_id
 from flatledger.operators.skew import join_lookup
 from flatledger.operators.versions import current_versions
-from flatledger.schemas import HISTORY, OFFER, OFFER_ID, OPEN_END, STAGING, conform, empty_table
+from flatledger.schemas import (
+    HISTORY,
+    OFFER_ID,
+    OPEN_END,
+    PERIOD,
+    POINTERS,
+    STAGING,
+    conform,
+    empty_table,
+)
+from flatledger.sources.buckets import in_buckets
 
-_ATTRIBUTES = [name for name in HISTORY.names if name in OFFER.names]
 # 4,096 blocks of ten million keys leave room for 40 billion new offers a day.
 _SHARD_DIGITS = 3
 _KEYS_PER_BLOCK = 10**7
 
 
-def match_current(history: DataFrame, day: DataFrame) -> DataFrame:
-    """One row per offer of a day, with its current version and the ``etl_action`` that follows.
+class Change(StrEnum):
+    """What can happen to a version."""
 
-    The action is ``insert``, ``update`` (same price), ``SCD2`` (new price) or null (no effect).
-    """
-    current = current_versions(history).selectExpr(
-        OFFER_ID, "sk_offer", "price AS old_price", "offer_last_seen"
-    )
-    action = """CASE WHEN sk_offer IS NULL THEN 'insert'
-                     WHEN price = old_price THEN 'update'
-                     WHEN price != old_price THEN 'SCD2' END"""
-    matched = daily_winners(day).join(current, OFFER_ID, "left")
-    return matched.withColumn("etl_action", F.expr(action))
+    # By a day's merge.
+    INSERT = auto()
+    EXTEND = auto()
+    CLOSE = auto()
+    OPEN = auto()
+    # A sighting without effect, which is counted but not stored.
+    IGNORE = auto()
+    # By a repair or a rollback: the version goes, or stands from now on as given.
+    REMOVE = auto()
+    RESTATE = auto()
+    # By a rebuild: all versions go.
+    CLEAR = auto()
 
+    @classmethod
+    def whole(cls) -> list[str]:
+        """The changes that are published with the version's attributes."""
+        return [cls.INSERT.value, cls.OPEN.value, cls.RESTATE.value]
 
-def classify_changes(history: DataFrame, day: DataFrame) -> DataFrame:
-    """A day's working set: ``match_current`` in the column order of the history."""
-    return match_current(history, day).selectExpr("sk_offer", *_ATTRIBUTES, "etl_action", "ds")
 
+class Revision(NamedTuple):
+    """What one job does to a stored history."""
 
-def merge_effects(history: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The versions that a merge would write, with the ``effect`` that it has on each."""
-    periods = _with_new_keys(_price_periods(history, sightings), sightings, greatest_key(history))
-    return _apply_periods(history, sightings, periods).where("effect IS NOT NULL")
+    # A ``PERIOD`` as a day left it, with ``ds``, ``source``, ``change`` and ``is_final``.
+    changes: DataFrame
+    # A row for each offer whose changed periods point at no attributes yet.
+    attributes: DataFrame | None = None
+
+
+def as_periods(history: DataFrame) -> DataFrame:
+    """Whole versions with the pointers of a ``PERIOD``: each holds its own attributes."""
+    return history.selectExpr("*", "sk_offer AS base_key", "bigint(NULL) AS attributes_revision")
 
 
-def merge_counts(history: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Per source and day, the ``n_merged`` rows that a merge takes and what becomes of them.
+def with_periods(versions: DataFrame, periods: DataFrame, beside: str) -> DataFrame:
+    """Each whole version once for every period that points at it, or else as it is.
 
-    A row has no id, or is superseded by another of its offer and day, or else is inserted,
-    extends a version, reprices one or is ignored, given what the earlier days have left.
+    The periods' column ``beside`` comes along.
     """
-    current = current_versions(history).selectExpr(OFFER_ID, "sk_offer", "price AS old_price")
-    days = f"PARTITION BY {OFFER_ID} ORDER BY ds"
-    before = f"last(price, true) OVER ({days} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    fate = f"""CASE
-        WHEN sk_offer IS NULL AND row_number() OVER ({days}) = 1 THEN 'inserted'
-        WHEN price + IF(sk_offer IS NULL, first(price) OVER ({days}), old_price) IS NULL
-            THEN 'ignored'
-        WHEN price = coalesce({before}, old_price) THEN 'extended' ELSE 'repriced' END"""
-    fates = ("inserted", "extended", "repriced", "ignored")
-    winners = (
-        daily_winners(sightings)
-        .join(current, OFFER_ID, "left")
-        .withColumn("fate", F.expr(fate))
-        .groupBy("source", "ds")
-        .agg(F.expr("count(*) n_won"), *(F.expr(f"count_if(fate = '{f}') n_{f}") for f in fates))
-    )
-    taken = sightings.groupBy("source", "ds").agg(
-        F.expr("count(*) AS n_merged"), F.expr(f"count_if({OFFER_ID} IS NULL) AS n_null_ids")
+    changing = [name for name in PERIOD.names if name in HISTORY.names and name != OFFER_ID]
+    renamed = (f"{name} AS new_{name}" for name in (OFFER_ID, "base_key", *changing))
+    points_at = F.expr(f"new_base_key <=> sk_offer AND new_{OFFER_ID} <=> {OFFER_ID}")
+    chosen = {name: F.expr(f"IF(is_new, new_{name}, {name})") for name in changing}
+    return (
+        as_periods(versions)
+        .join(periods.selectExpr(*renamed, "true AS is_new", beside), points_at, "left")
+        .withColumns(chosen)
+        .select(*HISTORY.names, *POINTERS.names, beside)
     )
-    counts = taken.join(winners, ["source", "ds"], "left").fillna(0)
-    return counts.withColumn("n_superseded", F.expr("n_merged - n_null_ids - n_won")).drop("n_won")
 
 
-def greatest_key(history: DataFrame) -> Column:
-    """The greatest surrogate key in use, 0 for an empty history."""
-    return history.selectExpr("coalesce(max(sk_offer), 0)").scalar()
+def restated(periods: DataFrame, change: Change, day: dt.date) -> DataFrame:
+    """Periods as the changes of a ``Revision`` that is no day's merge."""
+    dated = f"DATE '{day}' AS ds", "string(NULL) AS source"
+    return periods.selectExpr(*PERIOD.names, *dated, f"'{change}' AS change", "true AS is_final")
 
 
-def build_history(sightings: DataFrame) -> DataFrame:
-    """The history of the given sightings alone."""
-    return merge_sightings(empty_table(sightings.sparkSession, HISTORY), sightings, F.lit(0))
-
-
-def merge_sightings(
-    history: DataFrame, sightings: DataFrame, last_key: Column | None = None
-) -> DataFrame:
-    """The history after merging the days of ``sightings`` in ascending order.
+def match_current(history: DataFrame, day: DataFrame, buckets: int | None = None) -> DataFrame:
+    """One row per offer of a day, with its current version and the ``etl_action`` that follows.
 
-    Closed versions and offers without a sighting pass through unchanged, so a caller may leave
-    them out. It then passes the ``greatest_key`` of the whole history as ``last_key``.
+    The action is ``insert``, ``update`` (same price), ``SCD2`` (new price) or null (no effect).
     """
-    last_key = greatest_key(history) if last_key is None else last_key
-    periods = _with_new_keys(_price_periods(history, sightings), sightings, last_key)
-    return _apply_periods(history, sightings, periods).drop("effect")
+    current = current_versions(history).selectExpr(
+        OFFER_ID, "sk_offer", "price AS old_price", "offer_last_seen"
+    )
+    action = """CASE WHEN sk_offer IS NULL THEN 'insert'
+                     WHEN price = old_price THEN 'update'
+                     WHEN price != old_price THEN 'SCD2' END"""
+    matched = in_buckets(daily_winners(day), buckets).join(current, OFFER_ID, "left")
+    return matched.withColumn("etl_action", F.expr(action))
 
 
-def implied_sightings(history: DataFrame) -> DataFrame:
-    """The sightings that versions vouch for, their first and last day, with no ``source``."""
-    ends = F.expr("explode(array_distinct(array(price_start, offer_last_seen)))")
-    return conform(history.withColumn("ds", ends), STAGING)
+def revise(
+    periods: DataFrame, sightings: DataFrame, last_key: int, buckets: int | None = None
+) -> Revision:
+    """What merging the days of ``sightings`` does, given their offers' current ``periods``."""
+    runs = _with_new_keys(_price_runs(periods, sightings, buckets), sightings, F.lit(last_key))
+    return Revision(_daily_changes(runs), _newcomers(periods, sightings, buckets))
 
 
 def overtaken_offers(history: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -127,43 +140,78 @@ def overtaken_offers(history: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def merge_out_of_order(
-    history: DataFrame,
-    sightings: DataFrame,
-    overtaken: DataFrame,
-    merged_before: DataFrame,
-    keep_key_order: bool,
-    last_key: Column | None = None,
-) -> DataFrame:
-    """Merge sightings as though they had arrived in time.
+def implied_sightings(history: DataFrame) -> DataFrame:
+    """The sightings that versions vouch for, their first and last day, with no ``source``."""
+    ends = F.expr("explode(array_distinct(array(price_start, offer_last_seen)))")
+    return conform(history.withColumn("ds", ends), STAGING)
+
+
+class Overtaken(NamedTuple):
+    """The offers that a merge out of order builds anew, and what it builds them from."""
+
+    # A stored ``overtaken_offers``.
+    offers: DataFrame
+    # Their versions, with pointers. These stand in for days that staging no longer holds.
+    versions: DataFrame
+    # Staged rows of days that were merged before.
+    merged_rows: DataFrame
+    # The day under which their changes are published.
+    day: dt.date
+
 
-    The ``overtaken`` offers (a stored ``overtaken_offers``) are built anew from ``sightings``
-    and the staged rows ``merged_before``. Their old versions stand in for days that staging no
-    longer holds, so a purge costs no history.
+def revise_out_of_order(
+    periods: DataFrame,
+    sightings: DataFrame,
+    overtaken: Overtaken,
+    last_key: int,
+    buckets: int | None = None,
+    keep_key_order: bool = True,
+) -> Revision:
+    """``revise`` as though the sightings had arrived in time.
 
     A version that still starts on the same day keeps its key. With ``keep_key_order`` it does
-    so only if all before it do, so that keys still rise within an offer. ``last_key`` is as for
-    ``merge_sightings``.
+    so only if all before it do, so that keys still rise within an offer.
     """
-    last_key = greatest_key(history) if last_key is None else last_key
-    marked = join_lookup(history, overtaken, [OFFER_ID], "left")
-    untouched = marked.where("since IS NULL").drop("since")
-    outdated = marked.where("since IS NOT NULL")
-    replayed = join_lookup(merged_before, overtaken, [OFFER_ID]).where("ds >= since").drop("since")
-    pooled = sightings.unionByName(replayed).unionByName(implied_sightings(outdated))
-
-    old_keys = outdated.groupBy(OFFER_ID, F.expr("price_start AS opened_on")).agg(
+    untouched = join_lookup(periods, overtaken.offers, [OFFER_ID], "left_anti")
+    replayed = join_lookup(overtaken.merged_rows, overtaken.offers, [OFFER_ID]).where("ds >= since")
+    pooled = sightings.unionByName(replayed.drop("since"))
+    pooled = pooled.unionByName(implied_sightings(overtaken.versions))
+
+    old_keys = overtaken.versions.groupBy(OFFER_ID, F.expr("price_start AS opened_on")).agg(
         F.max("sk_offer").alias("old_key")
     )
     keeps_key = F.isnotnull("old_key")
     if keep_key_order:
         keeps_key = F.every(keeps_key).over(Window.partitionBy(OFFER_ID).orderBy("opened_on"))
-    periods = (
-        _with_new_keys(_price_periods(untouched, pooled), sightings, last_key)
+    runs = (
+        _with_new_keys(_price_runs(untouched, pooled, buckets), sightings, F.lit(last_key))
         .join(old_keys, [OFFER_ID, "opened_on"], "left")
-        .withColumn("new_key", F.when(keeps_key, F.col("old_key")).otherwise(F.col("new_key")))
+        .withColumn("sk_offer", F.when(keeps_key, F.col("old_key")).otherwise(F.col("sk_offer")))
+    )
+    rebuilt = {"change": f"'{Change.RESTATE}'", "ds": f"DATE '{overtaken.day}'", "source": "NULL"}
+    changes = (
+        join_lookup(_daily_changes(runs), overtaken.offers, [OFFER_ID], "left")
+        .where("since IS NULL OR is_final")
+        .withColumns({c: F.expr(f"IF(since IS NULL, {c}, {new})") for c, new in rebuilt.items()})
+        .drop("since")
     )
-    return _apply_periods(untouched, pooled, periods).drop("effect")
+    removals = restated(overtaken.versions, Change.REMOVE, overtaken.day)
+    return Revision(changes.unionByName(removals), _newcomers(untouched, pooled, buckets))
+
+
+def merge_sightings(history: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The whole history after merging the days of ``sightings`` in ascending order."""
+    return _merged_versions(history, sightings).drop("effect")
+
+
+def merge_effects(history: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The versions that a merge would write, with the ``effect`` that it has on each."""
+    return _merged_versions(history, sightings).where("effect IS NOT NULL")
+
+
+def build_history(sightings: DataFrame) -> DataFrame:
+    """The history of the given sightings alone."""
+    return merge_sightings(empty_table(sightings.sparkSession, HISTORY), sightings)
 
 
 def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -186,42 +234,69 @@ def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _price_periods(history: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Cut each sighted offer's days into runs of one price, using only id, day and price.
+def _winning_days(sightings: DataFrame, buckets: int | None) -> DataFrame:
+    """Per offer, ``series``: its days in order, each with the price and source that count."""
+    bids = with_id(sightings).groupBy(OFFER_ID, "ds", "source").agg(F.min("price").alias("price"))
+    in_order = "sort_array(collect_list(struct(ds, price IS NULL AS is_unpriced, price, source)))"
+    first_of_day = "filter(bids, (bid, at) -> at = 0 OR bids[at - 1].ds != bid.ds)"
+    offers = in_buckets(bids, buckets).groupBy(OFFER_ID).agg(F.expr(f"{in_order} AS bids"))
+    return offers.selectExpr(OFFER_ID, f"{first_of_day} AS series")
+
+
+def _price_runs(periods: DataFrame, sightings: DataFrame, buckets: int | None) -> DataFrame:
+    """Cut each sighted offer's days into runs of one price, each a ``PERIOD`` before any closing.
 
-    The offer's current version leads its series as a sighting without a day. The first period
-    of a known offer therefore has no ``opened_on``: it is the rest of the version
-    ``matched_key``, and has no ``last_seen`` either if the price changed at once.
+    The offer's current version leads its series as a sighting without a day, so the first ``run``
+    of a known offer is the rest of that version. Any other is ``opened_on`` a day and has no key
+    yet. ``closed_by`` is the sighting that ends a run; the first also lists the ``ignored`` ones.
     """
-    current = current_versions(history).selectExpr(
-        OFFER_ID, "sk_offer AS matched_key", "struct(date(NULL) AS ds, price) AS lead"
-    )
-    led = "IF(lead IS NULL, series, concat(array(lead), series))"
-    is_comparable = "day.price IS NOT NULL AND led[0].price IS NOT NULL"
-    effective = f"filter(led, (day, at) -> at = 0 OR {is_comparable})"
+    current = current_versions(periods).select(OFFER_ID, F.struct(*PERIOD.names).alias("old"))
+    lead = "struct(date(NULL) AS ds, false AS is_unpriced, old.price, string(NULL) AS source)"
+    counts = "at = 0 OR day.price IS NOT NULL AND led[0].price IS NOT NULL"
     runs = split_runs(F.col("effective"), lambda before, day: before["price"] != day["price"])
     return (
-        price_series(sightings)
+        _winning_days(sightings, buckets)
         .join(current, OFFER_ID, "left")
-        .selectExpr(OFFER_ID, "matched_key", f"{led} AS led")
-        .selectExpr(OFFER_ID, "matched_key", f"{effective} AS effective")
-        .select(OFFER_ID, "matched_key", runs.alias("runs"))
-        # No offer is without runs; a plain explode would compute them twice to make sure.
-        .selectExpr("*", "size(runs) AS n_runs", "posexplode_outer(runs) AS (run_no, run)")
+        .selectExpr(OFFER_ID, "old", f"IF(old IS NULL, series, array({lead}) || series) AS led")
         .selectExpr(
             OFFER_ID,
-            "matched_key",
-            "run[0].price AS period_price",
+            "old",
+            f"filter(led, (day, at) -> {counts}) AS effective",
+            f"filter(led, (day, at) -> NOT ({counts})) AS ignored",
+        )
+        .select(OFFER_ID, "old", "ignored", runs.alias("runs"))
+        # No offer is without runs; a plain explode would compute them twice to make sure.
+        .selectExpr("*", "posexplode_outer(runs) AS (run_no, run)")
+        .selectExpr(
+            "*",
             "run[0].ds AS opened_on",
-            "element_at(run, -1).ds AS last_seen",
+            "element_at(run, -1).ds AS last_day",
+            "IF(old IS NULL, runs[0][0].ds, old.offer_first_seen) AS offer_first_seen",
+        )
+        .withColumn("days", days_on_market("last_day"))
+        .selectExpr(
+            "IF(opened_on IS NULL, old.sk_offer, NULL) AS sk_offer",
+            OFFER_ID,
+            "run[0].price AS price",
+            "offer_first_seen",
+            "coalesce(last_day, old.offer_last_seen) AS offer_last_seen",
+            "coalesce(days, old.offer_days_total) AS offer_days_total",
+            "IF(opened_on IS NULL, old.row_actv_flg, true) AS row_actv_flg",
+            "coalesce(opened_on, old.price_start) AS price_start",
+            f"IF(opened_on IS NULL, old.price_end, DATE '{OPEN_END}') AS price_end",
+            "old.base_key",
+            "old.attributes_revision",
+            "opened_on",
             "run_no > 0 AS is_repricing",
-            "run_no < n_runs - 1 AS is_closed",
+            "run",
+            "get(runs, run_no + 1)[0] AS closed_by",
+            "IF(run_no = 0, ignored, array()) AS ignored",
         )
     )
 
 
-def _with_new_keys(periods: DataFrame, sightings: DataFrame, last_key: Column) -> DataFrame:
-    """Add ``new_key``: above ``last_key``, rising by day, first versions before repricings.
+def _with_new_keys(runs: DataFrame, sightings: DataFrame, last_key: Column) -> DataFrame:
+    """Key the new versions: above ``last_key``, rising by day, first versions before repricings.
 
     The keys above ``last_key`` are cut into blocks by day, kind of version and a digest of the
     offer's id. Each block is numbered on its own, so no task sees more than a sliver of even one
@@ -232,43 +307,66 @@ def _with_new_keys(periods: DataFrame, sightings: DataFrame, last_key: Column) -
     block = f"(bigint(day_no) * 2 + int(is_repricing)) * {16**_SHARD_DIGITS} + {shard}"
     in_block = Window.partitionBy("block").orderBy(F.asc_nulls_last("opened_on"), OFFER_ID)
     checked = f"IF(serial <= {_KEYS_PER_BLOCK}, serial, raise_error('too many versions in a day'))"
+    new_key = last_key + F.expr(f"block * {_KEYS_PER_BLOCK} + {checked}")
     return (
-        periods.withColumn("day_no", F.greatest(F.datediff("opened_on", first_day), F.lit(0)))
+        runs.withColumn("day_no", F.greatest(F.datediff("opened_on", first_day), F.lit(0)))
         .withColumn("block", F.expr(block))
         .withColumn("serial", F.row_number().over(in_block))
-        .withColumn("new_key", last_key + F.expr(f"block * {_KEYS_PER_BLOCK} + {checked}"))
+        .withColumn("sk_offer", F.coalesce("sk_offer", new_key))
         .drop("day_no", "block", "serial")
     )
 
 
-def _apply_periods(history: DataFrame, sightings: DataFrame, periods: DataFrame) -> DataFrame:
-    """Turn periods into versions, in the only join that carries the wide columns.
+def _closed(periods: DataFrame, condition: str) -> DataFrame:
+    """Where the condition holds, the version ends on the day it was last seen."""
+    return periods.withColumns(
+        {
+            "row_actv_flg": F.expr(f"IF({condition}, false, row_actv_flg)"),
+            "price_end": F.expr(f"IF({condition}, offer_last_seen, price_end)"),
+        }
+    )
 
-    A period takes its attributes from the matched version, or else from the offer's first
-    sighting. Versions without a period come through as they are.
-    """
-    newcomers = first_sightings(sightings).withColumnRenamed("ds", "offer_first_seen")
-    templates = history.unionByName(conform(newcomers, HISTORY))
-    periods = periods.withColumnRenamed(OFFER_ID, "period_of")
-    belongs = F.expr(f"{OFFER_ID} = period_of AND sk_offer <=> matched_key")
-    opens, last_seen = "opened_on IS NOT NULL", "coalesce(last_seen, offer_last_seen)"
-    effect = f"""CASE WHEN is_repricing THEN 'opened' WHEN {opens} THEN 'inserted'
-                      WHEN is_closed THEN 'closed' WHEN last_seen IS NOT NULL THEN 'extended' END"""
-    return (
-        templates.join(periods, belongs, "left")
-        .where("sk_offer IS NOT NULL OR period_of IS NOT NULL")
+
+def _daily_changes(runs: DataFrame) -> DataFrame:
+    """Each run as every one of its days left it, and a row for each sighting without effect."""
+    change = f"""CASE WHEN at > n_days THEN '{Change.IGNORE}'
+                      WHEN at = n_days THEN '{Change.CLOSE}'
+                      WHEN at > 0 THEN '{Change.EXTEND}'
+                      WHEN is_repricing THEN '{Change.OPEN}' ELSE '{Change.INSERT}' END"""
+    is_final = "at = n_days - int(closed_by IS NULL) AS is_final"
+    days = (
+        runs.withColumn("n_days", F.size("run"))
+        .selectExpr("*", "posexplode_outer(run || array(closed_by) || ignored) AS (at, day)")
+        .where("day.ds IS NOT NULL")
+        .withColumn("seen_on", F.expr("IF(at < n_days, day.ds, NULL)"))
         .withColumns(
             {
-                "sk_offer": F.expr(f"IF({opens}, new_key, sk_offer)"),
-                "price": F.expr(f"IF({opens}, period_price, price)"),
-                "offer_last_seen": F.expr(last_seen),
-                "offer_days_total": F.coalesce(days_on_market("last_seen"), "offer_days_total"),
-                "row_actv_flg": F.expr(f"IF(is_closed, false, IF({opens}, true, row_actv_flg))"),
-                "price_start": F.coalesce("opened_on", "price_start"),
-                "price_end": F.expr(
-                    f"IF(is_closed, {last_seen}, IF({opens}, DATE '{OPEN_END}', price_end))"
-                ),
+                "offer_last_seen": F.coalesce("seen_on", "offer_last_seen"),
+                "offer_days_total": F.coalesce(days_on_market("seen_on"), "offer_days_total"),
             }
         )
-        .selectExpr(*HISTORY.names, f"{effect} AS effect")
     )
+    described = "day.ds", "day.source", f"{change} AS change", is_final
+    return _closed(days, "at = n_days").selectExpr(*PERIOD.names, *described)
+
+
+def _newcomers(periods: DataFrame, sightings: DataFrame, buckets: int | None) -> DataFrame:
+    """The first sighting of each offer that has no current version."""
+    known = current_versions(periods).select(OFFER_ID)
+    return in_buckets(first_sightings(sightings), buckets).join(known, OFFER_ID, "left_anti")
+
+
+def _merged_versions(history: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Whole versions with the ``effect`` on each, in the only join that carries wide columns.
+
+    A run takes its attributes from the matched version, or else from the offer's first sighting.
+    Versions without a run come through as they are.
+    """
+    last_key = history.selectExpr("coalesce(max(sk_offer), 0)").scalar()
+    effect = """CASE WHEN is_repricing THEN 'opened' WHEN opened_on IS NOT NULL THEN 'inserted'
+        WHEN closed_by IS NOT NULL THEN 'closed' WHEN size(run) > 1 THEN 'extended' END"""
+    runs = _closed(_price_runs(as_periods(history), sightings, None), "closed_by IS NOT NULL")
+    keyed = _with_new_keys(runs.withColumn("effect", F.expr(effect)), sightings, last_key)
+    templates = history.unionByName(conform(first_sightings(sightings), HISTORY))
+    versions = with_periods(templates, keyed, "effect")
+    return versions.where("base_key IS NOT NULL OR effect IS NOT NULL").drop(*POINTERS.names)

@@ -44,6 +44,12 @@ def condensed(tracker: DataFrame) -> DataFrame:
     return states.toDF(*TRACKER.names)
 
 
+def rolled_up(tracker: DataFrame) -> DataFrame:
+    """A shorter tracker that says the same: ``condensed``, and any rows about other tables."""
+    others = tracker.where(f"startswith(table_name, '{TABLE_PREFIX}') IS NOT TRUE")
+    return condensed(tracker).unionByName(others)
+
+
 def merged_days(tracker: DataFrame) -> DataFrame:
     """The days logged as merged."""
     return with_source(tracker).where("dwh_loaded").select(*SOURCE_DAY).distinct()

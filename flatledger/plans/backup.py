@@ -18,8 +18,9 @@ from flatledger.functions.snapshots import snapshot_name
 from flatledger.schemas import TEXTS, DefinitionError, check_columns
 from flatledger.sources import warehouse as tables
 from flatledger.sources.files import Folder
+from flatledger.sources.ledger import BASE, CHANGES
 from flatledger.sources.snapshots import read_lines, write_lines
-from flatledger.sources.warehouse import Warehouse, checked_greatest_key
+from flatledger.sources.warehouse import Warehouse
 
 MANIFEST = "manifest.json"
 
@@ -76,7 +77,8 @@ def _contents(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {
         tables.SNAPSHOTS.name: read_lines(warehouse.spark, warehouse.snapshot_paths().values()),
         tables.STAGING.name: warehouse.staging(),
-        tables.HISTORY.name: warehouse.history(),
+        BASE.name: warehouse.history(),
+        CHANGES.name: warehouse.ledger().changes(),
         **{table.name: warehouse.read(table) for table in (*_APPENDED, *_BY_DAY, tables.BAD_LINES)},
     }
 
@@ -104,9 +106,12 @@ def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
         warehouse.link(tables.SNAPSHOTS, write_lines(rows, warehouse.new_folder(tables.SNAPSHOTS)))
     elif name == tables.STAGING.name:
         warehouse.save_staging(rows)
-    elif name == tables.HISTORY.name:
-        warehouse.save_versions(rows)
-        checked_greatest_key(warehouse.history())
+    elif name == BASE.name:
+        folder = warehouse.new_folder(BASE)
+        rows.write.parquet(folder.path)
+        warehouse.ledger().start_from(folder.path)
+    elif name == CHANGES.name:
+        warehouse.ledger().add_whole_changes(rows)
     elif name == tables.BAD_LINES.name:
         warehouse.replace_parts(tables.BAD_LINES, rows, F.col("file_name"))
     else:

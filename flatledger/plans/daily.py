@@ -5,26 +5,20 @@ and started again.
 """
 
 import datetime as dt
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from flatledger.operators.catalog import snapshot_files
-from flatledger.operators.history import merge_counts
-from flatledger.operators.tracker import SOURCE_DAY, row_counts
-from flatledger.plans.merging import merge_day, merge_pending
+from flatledger.plans.merging import MERGE_COUNTS, merge_day, merge_pending
 from flatledger.plans.snapshots import take_missing_snapshots
 from flatledger.plans.staging import stage_snapshots
-from flatledger.sources.days import SourceDay
+from flatledger.sources.days import SourceDay, counts_table
 from flatledger.sources.offers import OfferSource
-from flatledger.sources.snapshots import read_lines
 from flatledger.sources.warehouse import Warehouse
 
-# The last six add up to n_merged.
-ROW_COUNTS = """n_extracted n_staged n_merged
-    n_null_ids n_superseded n_inserted n_extended n_repriced n_ignored""".split()
+ROW_COUNTS = ["n_extracted", "n_staged", *MERGE_COUNTS]
 
 
 @dataclass(frozen=True)
@@ -35,21 +29,13 @@ class RunReport:
     staged: list[SourceDay]
     failed: list[SourceDay]
     merged: list[SourceDay]
-    # The warehouse as the run's merge found it. Later runs do not change this view.
-    before_merge: Warehouse | None = field(default=None, compare=False, repr=False)
+    # Each day's ``ROW_COUNTS``, as the committed writes reported them.
+    counts: Mapping[SourceDay, Counter[str]] = field(default_factory=dict, compare=False)
 
     def row_counts(self) -> DataFrame:
-        """The ``ROW_COUNTS`` of each source and day of which the run took in any row."""
-        found = self.before_merge
-        paths = found.snapshot_paths()
-        written = snapshot_files(read_lines(found.spark, map(paths.get, self.extracted)))
-        return (
-            merge_counts(found.open_versions(), found.staging(self.merged))
-            .unionByName(row_counts(found.staging(self.staged), "n_staged"), True)
-            .unionByName(written.selectExpr(*SOURCE_DAY, "n_lines AS n_extracted"), True)
-            .groupBy(*SOURCE_DAY)
-            .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ROW_COUNTS))
-        )
+        """The counts as a table, with a row for each day of which the run took in any row."""
+        busy = {day: counts for day, counts in self.counts.items() if counts.total()}
+        return counts_table(SparkSession.active(), busy, ROW_COUNTS)
 
 
 def run_day(
@@ -69,10 +55,14 @@ def run_outstanding(warehouse: Warehouse, sources: Sequence[OfferSource]) -> Run
 
 def _run(warehouse: Warehouse, sources: Sequence[OfferSource], day: dt.date | None) -> RunReport:
     warehouse.create()
-    extracted = [
-        written for source in sources for written in take_missing_snapshots(warehouse, source, day)
-    ]
+    extracted = {}
+    for source in sources:
+        extracted |= take_missing_snapshots(warehouse, source, day)
     staged, failed = stage_snapshots(warehouse, day)
-    before_merge = warehouse.pinned()
     merged = merge_day(warehouse, day) if day else merge_pending(warehouse)
-    return RunReport(extracted, staged, failed, merged, before_merge)
+
+    counts = defaultdict(Counter, merged)
+    for name, sizes in (("n_extracted", extracted), ("n_staged", staged)):
+        for worked_day, rows in sizes.items():
+            counts[worked_day][name] = rows
+    return RunReport(list(extracted), list(staged), failed, list(merged), dict(counts))

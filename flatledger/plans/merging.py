@@ -1,42 +1,59 @@
 """Step three of a load: from staging to the price history.
 
-Each job commits the history, the tracker and the rows it could not use together. After a
-failure readers still see the old state, and running the job again completes it.
+Each job commits the history, its feed of changes, the tracker and the rows it could not use
+together. After a failure readers still see the old state, and running the job again completes it.
 
-A merge costs what its days hold, not what the history has grown to. It scans a few narrow columns
-for the shelves that hold its offers, rewrites those, and shuffles only those offers' versions.
+A merge writes a narrow row for each version that a day adds or alters, and a wide one for each new
+offer. It shuffles only its days. Of the history it scans the narrow periods, where they lie.
 """
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators import history as scd2
+from flatledger.operators.history import Change
 from flatledger.operators.sightings import without_id
 from flatledger.operators.skew import join_lookup
 from flatledger.operators.tracker import late_days, merged_days, pending_days
-from flatledger.schemas import OFFER_ID
+from flatledger.schemas import OFFER_ID, WORKING_SET
+from flatledger.session import side_by_side
 from flatledger.sources.days import SourceDay, collect_days
 from flatledger.sources.scratch import cached
-from flatledger.sources.warehouse import REPAIRS, ROWS_WITHOUT_ID, Warehouse, version_shelf
+from flatledger.sources.tallies import Tally
+from flatledger.sources.warehouse import REPAIRS, ROWS_WITHOUT_ID, Warehouse
 
 log = logging.getLogger(__name__)
 
+# What becomes of the row that counts for an offer and day. A repricing also closes a version.
+_FATES = {
+    "n_inserted": Change.INSERT,
+    "n_extended": Change.EXTEND,
+    "n_repriced": Change.OPEN,
+    "n_ignored": Change.IGNORE,
+}
+# The last six add up to the first. A superseded row lost to another of its offer and day.
+MERGE_COUNTS = ["n_merged", "n_null_ids", "n_superseded", *_FATES]
+
+# The days that a job merged, each with its ``MERGE_COUNTS`` and ``n_closed``, as they were written.
+Merged = dict[SourceDay, Counter[str]]
+
 
 class IncompleteStagingError(RuntimeError):
     """Staging no longer holds all the days that the history was built from."""
 
 
-def merge_day(warehouse: Warehouse, day: dt.date) -> list[SourceDay]:
+def merge_day(warehouse: Warehouse, day: dt.date) -> Merged:
     """Merge one day for the sources that have it staged and have merged only earlier days."""
     with warehouse.transaction() as warehouse:
         return _merge_in_order(warehouse, collect_days(pending_days(warehouse.tracker()), day))
 
 
-def merge_pending(warehouse: Warehouse, through: dt.date = dt.date.max) -> list[SourceDay]:
+def merge_pending(warehouse: Warehouse, through: dt.date = dt.date.max) -> Merged:
     """Merge the backlog, or the part of it up to ``through``, in one pass."""
     with warehouse.transaction() as warehouse:
         backlog = collect_days(pending_days(warehouse.tracker()))
@@ -48,12 +65,19 @@ def mergeable_rows(warehouse: Warehouse, day: dt.date) -> DataFrame:
     return warehouse.staging(collect_days(pending_days(warehouse.tracker()), day))
 
 
+def match_day(warehouse: Warehouse, day: dt.date) -> DataFrame:
+    """``match_current`` of the rows that ``merge_day`` would take."""
+    now = warehouse.pinned()
+    ledger, sightings = now.ledger(), mergeable_rows(now, day)
+    return scd2.match_current(ledger.periods_of(sightings), sightings, ledger.buckets)
+
+
 def preview_merge(warehouse: Warehouse, day: dt.date) -> DataFrame:
     """A dry run of ``merge_day``: each offer of the day, its matched version and its action."""
-    return scd2.classify_changes(warehouse.open_versions(), mergeable_rows(warehouse, day))
+    return match_day(warehouse, day).select(WORKING_SET.names)
 
 
-def rebuild_history(warehouse: Warehouse, force: bool = False) -> list[SourceDay]:
+def rebuild_history(warehouse: Warehouse, force: bool = False) -> Merged:
     """Replace the history with that of everything in staging, late and unlogged days included.
 
     Whatever came from days that have since been purged would be lost, so that takes ``force``.
@@ -64,38 +88,44 @@ def rebuild_history(warehouse: Warehouse, force: bool = False) -> list[SourceDay
         gone = set(collect_days(merged_days(warehouse.tracker()))) - set(days)
         if gone and not force:
             raise IncompleteStagingError(f"staging has no rows for {len(gone)} merged source-days")
-        warehouse.save_versions(scd2.build_history(staging))
+        warehouse.ledger().clear(min((day.ds for day in days), default=dt.date.today()))
         warehouse.unlink(ROWS_WITHOUT_ID)
-        return _finish(warehouse, staging, days)
+        return _store(warehouse, days, staging, _revision(warehouse, staging))
 
 
 def merge_in_any_order(
     warehouse: Warehouse, days: Sequence[SourceDay], keep_key_order: bool = True
-) -> list[SourceDay]:
+) -> None:
     """Merge days that may be no later than days merged before, as though they had come in time.
 
     Only offers whose history already covers such a day are built anew. If there are none, this
     is a plain merge.
     """
     with warehouse.transaction() as warehouse:
-        if not days or not warehouse.has_history():
-            return _merge_in_order(warehouse, days)
-        sightings = warehouse.staging(days)
-        recent = warehouse.history().where(F.col("offer_last_seen") >= min(day.ds for day in days))
-        with cached(scd2.overtaken_offers(recent, sightings)) as overtaken:
-            since = overtaken.selectExpr("min(since)").first()[0]
+        ledger = warehouse.ledger()
+        if not days or not ledger.exists:
+            _merge_in_order(warehouse, days)
+            return
+        sightings, versions = warehouse.staging(days), ledger.versions()
+        first_day, last_day = min(day.ds for day in days), max(day.ds for day in days)
+        recent = versions.where(F.col("offer_last_seen") >= first_day)
+        with cached(scd2.overtaken_offers(recent, sightings)) as offers:
+            since = offers.selectExpr("min(since)").first()[0]
             if since is None:
-                return _merge_in_order(warehouse, days)
+                _merge_in_order(warehouse, days)
+                return
             merged = collect_days(merged_days(warehouse.tracker()))
             replayed = warehouse.staging(day for day in merged if day.ds >= since)
-
-            def merge(versions: DataFrame, last_key: Column) -> DataFrame:
-                return scd2.merge_out_of_order(
-                    versions, sightings, overtaken, replayed, keep_key_order, last_key
+            with cached(join_lookup(versions, offers, [OFFER_ID], "left_semi")) as outdated:
+                revision = scd2.revise_out_of_order(
+                    ledger.periods_of(sightings),
+                    sightings,
+                    scd2.Overtaken(offers, outdated, replayed, last_day),
+                    ledger.greatest_key,
+                    ledger.buckets,
+                    keep_key_order,
                 )
-
-            _revise(warehouse, sightings, merge, _shelves(warehouse.history(), overtaken))
-        return _finish(warehouse, sightings, days)
+                _store(warehouse, days, sightings, revision)
 
 
 def repair_late_days(warehouse: Warehouse) -> DataFrame:
@@ -107,7 +137,7 @@ def repair_late_days(warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as warehouse:
         if not (days := collect_days(late_days(warehouse.tracker()))):
             return warehouse.read(REPAIRS, [])
-        with cached(_offer_ids(warehouse.staging(days))) as offers:
+        with cached(warehouse.staging(days).select(OFFER_ID).distinct()) as offers:
             before = join_lookup(warehouse.history(), offers, [OFFER_ID], "left_semi")
             merge_in_any_order(warehouse, days, keep_key_order=False)
             after = join_lookup(warehouse.history(), offers, [OFFER_ID], "left_semi")
@@ -115,52 +145,48 @@ def repair_late_days(warehouse: Warehouse) -> DataFrame:
         return warehouse.read(REPAIRS, [report])
 
 
-def _merge_in_order(warehouse: Warehouse, days: Sequence[SourceDay]) -> list[SourceDay]:
-    """Merge days as one run per day would. Closed versions are neither read nor rewritten."""
-    if not days:
-        return []
-    sightings = warehouse.staging(days)
-    if warehouse.has_history():
-        _revise(warehouse, sightings, lambda old, key: scd2.merge_sightings(old, sightings, key))
-    else:
-        warehouse.save_versions(scd2.build_history(sightings))
-    return _finish(warehouse, sightings, days)
-
-
-def _revise(
-    warehouse: Warehouse,
-    sightings: DataFrame,
-    merge: Callable[[DataFrame, Column], DataFrame],
-    more_shelves: Sequence[str] = (),
-) -> None:
-    """Replace the sighted offers' versions by ``merge(versions, greatest key)``.
-
-    Those are their open versions, and any others on ``more_shelves``.
-    """
-    with cached(_offer_ids(sightings)) as offers:
-        shelves = {*_shelves(warehouse.open_versions(), offers), *more_shelves}
-        sighted, others = (
-            join_lookup(warehouse.history(shelves), offers, [OFFER_ID], how)
-            for how in ("left_semi", "left_anti")
-        )
-        merged = merge(sighted, F.lit(warehouse.greatest_key()))
-        warehouse.save_versions(merged.unionByName(others), shelves)
+def compact_history(warehouse: Warehouse, buckets: int | None = None) -> None:
+    """Gather the history's files, in another number of buckets if it has outgrown its own."""
+    with warehouse.transaction() as warehouse:
+        warehouse.ledger().compact(buckets)
 
 
-def _offer_ids(sightings: DataFrame) -> DataFrame:
-    return sightings.select(OFFER_ID).distinct()
+def _merge_in_order(warehouse: Warehouse, days: Sequence[SourceDay]) -> Merged:
+    """Merge days as one run per day would."""
+    if not days:
+        return {}
+    sightings = warehouse.staging(days)
+    return _store(warehouse, days, sightings, _revision(warehouse, sightings))
 
 
-def _shelves(versions: DataFrame, offers: DataFrame) -> list[str]:
-    """The shelves, two a month at most, that hold one of the versions of some offers."""
-    own = join_lookup(versions.select(OFFER_ID, version_shelf().alias("shelf")), offers, [OFFER_ID])
-    return [row.shelf for row in own.select("shelf").distinct().collect()]
+def _revision(warehouse: Warehouse, sightings: DataFrame) -> scd2.Revision:
+    ledger = warehouse.ledger()
+    return scd2.revise(ledger.periods_of(sightings), sightings, ledger.greatest_key, ledger.buckets)
 
 
-def _finish(
-    warehouse: Warehouse, sightings: DataFrame, days: Sequence[SourceDay]
-) -> list[SourceDay]:
-    warehouse.append(ROWS_WITHOUT_ID, without_id(sightings).hint("rebalance"))
-    warehouse.log_merged(days)
+def _store(
+    warehouse: Warehouse, days: Sequence[SourceDay], sightings: DataFrame, revision: scd2.Revision
+) -> Merged:
+    """Write the revision, the quarantine and the log, and gather what those writes counted."""
+    taken = Tally(f"{OFFER_ID} IS NULL", "ds", "source")
+    written, *_ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.ledger().record(revision),
+        lambda: warehouse.append(ROWS_WITHOUT_ID, without_id(taken.watch(sightings))),
+        lambda: warehouse.log_merged(days),
+    )
     log.info("merged %d source-days", len(days))
-    return list(days)
+    rows = taken.counts()
+
+    def counts_of(ds: str, source: str) -> Counter[str]:
+        fates = Counter({name: written[change, ds, source] for name, change in _FATES.items()})
+        with_id, nameless = rows["false", ds, source], rows["true", ds, source]
+        return Counter(
+            fates,
+            n_merged=with_id + nameless,
+            n_null_ids=nameless,
+            n_superseded=with_id - fates.total(),
+            n_closed=written[Change.CLOSE, ds, source],
+        )
+
+    return {day: counts_of(str(day.ds), day.source) for day in days}

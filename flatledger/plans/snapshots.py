@@ -13,7 +13,6 @@ from flatledger.operators.tracker import unstaged_days
 from flatledger.schemas import STAGING, conform
 from flatledger.sources.days import SourceDay, collect_days, on_days
 from flatledger.sources.offers import OfferSource
-from flatledger.sources.snapshots import count_records, read_fragments
 from flatledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,19 +26,13 @@ def take_snapshots(
     Returns the number of offers in each snapshot. Those of a trial are kept apart: they are never
     staged, leave complete snapshots alone, and go when a complete one is written.
     """
-    written = _deliver(warehouse, source, collect_days(source.days(), day))
-    paths = warehouse.snapshot_paths(source.is_trial)
-    sizes = count_records(read_fragments(warehouse.spark, map(paths.get, written)))
-    counts = {SourceDay.of_file(file_name): count for file_name, count in sizes.items()}
-    for written_day, count in sorted(counts.items()):
-        log.info("%s holds %d offers", written_day.file_name, count)
-    return counts
+    return _deliver(warehouse, source, collect_days(source.days(), day))
 
 
 def take_missing_snapshots(
     warehouse: Warehouse, source: OfferSource, day: dt.date | None = None
-) -> list[SourceDay]:
-    """Write snapshots only for days that neither have one nor are staged; return those days."""
+) -> dict[SourceDay, int]:
+    """``take_snapshots``, but only of the days that neither have one nor are staged."""
     if source.is_trial:
         raise ValueError("a trial extraction cannot stand for whole days")
     with warehouse.transaction() as warehouse:
@@ -47,7 +40,9 @@ def take_missing_snapshots(
         return _deliver(warehouse, source, set(unstaged) - warehouse.snapshot_paths().keys())
 
 
-def store_offers(warehouse: Warehouse, offers: DataFrame, trial: bool = False) -> list[SourceDay]:
+def store_offers(
+    warehouse: Warehouse, offers: DataFrame, trial: bool = False
+) -> dict[SourceDay, int]:
     """Check the field names of offers, drop exact repeats, and write their days' snapshots."""
     check_field_names(offers.columns)
     with warehouse.transaction() as warehouse:
@@ -56,10 +51,10 @@ def store_offers(warehouse: Warehouse, offers: DataFrame, trial: bool = False) -
 
 def _deliver(
     warehouse: Warehouse, source: OfferSource, days: Iterable[SourceDay]
-) -> list[SourceDay]:
+) -> dict[SourceDay, int]:
     """Commit the days' snapshots with their rejects. A day without offers gets no snapshot."""
     if not (days := sorted(days)):
-        return []
+        return {}
     delivery = source.deliver(days)
     with warehouse.transaction() as warehouse:
         written = store_offers(warehouse, delivery.offers, source.is_trial)
@@ -68,6 +63,8 @@ def _deliver(
         for table, rejects in delivery.rejects:
             warehouse.unlink(table, [day.file_name for day in reported])
             warehouse.replace_parts(table, rejects.where(on_days(reported)), snapshot_name())
+    for written_day, count in written.items():
+        log.info("%s holds %d offers", written_day.file_name, count)
     for empty_day in sorted(set(days) - set(written)):
         log.warning("%s has no usable offers on %s; see the quarantine", *empty_day)
     return written

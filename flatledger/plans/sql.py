@@ -1,40 +1,71 @@
 """Ad hoc SQL on a warehouse, under fixed table names."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.operators.tracker import TABLE_PREFIX, with_source
 from flatledger.sources.days import SourceDay
 from flatledger.sources.warehouse import ADOPTED_STAGING, STAGING, Warehouse
 
+# Besides queries, these statements only look. Comments may come first, though not nested ones.
+_ONLY_LOOKS = re.compile(
+    r"(?:\s|--(?:\\\n|[^\r\n])*+|/\*(?:(?!/\*|\*/).)*+\*/)*+(?:DESC|DESCRIBE|EXPLAIN|SHOW)\b",
+    re.IGNORECASE | re.DOTALL,
+)
+
+
+def staging_tables(warehouse: Warehouse) -> dict[str, str]:
+    """The source behind each table name ``stg_<source>``, for all that were staged or logged."""
+    logged, adopted = with_source(warehouse.tracker()), warehouse.read(ADOPTED_STAGING)
+    named = logged.select("source").union(adopted.select("source")).distinct().collect()
+    sources = {day.source for day in [*named, *map(SourceDay.of_file, warehouse.parts(STAGING))]}
+    return {TABLE_PREFIX + source: source for source in sorted(sources)}
+
 
 def sql_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """``offers``, ``etl_tracker`` and ``stg_<source>`` for every source, all from one commit."""
+    """``offers``, ``offer_changes``, ``etl_tracker`` and the ``staging_tables``, of one commit."""
     now = warehouse.pinned()
-    logged, adopted = with_source(now.tracker()), now.read(ADOPTED_STAGING)
-    named = logged.select("source").union(adopted.select("source")).distinct().collect()
-    sources = {day.source for day in [*named, *map(SourceDay.of_file, now.parts(STAGING))]}
-    staging = now.staging()
     return {
         "offers": now.history(),
+        "offer_changes": now.ledger().changes(),
         "etl_tracker": now.tracker(),
-        **{TABLE_PREFIX + name: staging.where(F.col("source") == name) for name in sorted(sources)},
+        **{name: now.staging_of(source) for name, source in staging_tables(now).items()},
     }
 
 
-def query_warehouse(warehouse: Warehouse, text: str) -> DataFrame:
-    """The rows of a query on the ``sql_tables`` as they are now. Other statements are refused."""
-    views = sql_tables(warehouse)
-    try:
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(quoted(name))
-        # Only a query can stand in parentheses, so nothing can be written through the views.
-        return warehouse.spark.sql(f"(\n{text.strip().rstrip(';')}\n)")
-    finally:
-        for name in views:
-            warehouse.spark.catalog.dropTempView(name)
+def query_warehouse(
+    warehouse: Warehouse, text: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """The rows of a query on the ``sql_tables`` as they are now, with ``:name`` parameters bound.
+
+    ``DESCRIBE``, ``EXPLAIN`` and ``SHOW`` work too; any other statement is refused. The query runs
+    in a session of its own, so the caller's views are neither seen nor touched. If two sources
+    differ only in case, all names must be written in their exact case.
+    """
+    view = warehouse.pinned()
+    view.spark = session = _private_session(warehouse.spark)
+    tables = sql_tables(view)
+    if len({name.lower() for name in tables}) < len(tables):
+        session.conf.set("spark.sql.caseSensitive", True)
+    for name, rows in tables.items():
+        rows.createTempView(quoted(name))
+    arguments = dict(parameters or {})
+    if not _ONLY_LOOKS.match(text):
+        # Only a query can be described, and describing it runs nothing.
+        session.sql(f"DESCRIBE QUERY\n{text}", arguments)
+    return session.sql(text, arguments)
 
 
 def quoted(name: str) -> str:
     """Any table name as a SQL identifier."""
     return f"`{name.replace('`', '``')}`"
+
+
+def _private_session(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

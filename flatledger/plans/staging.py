@@ -7,24 +7,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatledger.functions.snapshots import snapshot_day, snapshot_source
 from flatledger.operators.records import parse_snapshot_lines
 from flatledger.operators.tracker import SOURCE_DAY, expired_days, row_counts, unstaged_days
-from flatledger.schemas import schema_of
+from flatledger.schemas import TEXT, conform, schema_of
+from flatledger.sources.day_folders import DayFolder, write_day_folders
 from flatledger.sources.days import SourceDay, collect_days, days_table
-from flatledger.sources.snapshots import join_quoted_spans, read_fragments, torn_files
-from flatledger.sources.store import Table
+from flatledger.sources.snapshots import read_fragments, torn_files
+from flatledger.sources.torn_records import join_quoted_spans
 from flatledger.sources.warehouse import BAD_LINES, STAGING, Warehouse
 
 log = logging.getLogger(__name__)
 
 # Folders with these columns can be read as either table.
-_SORTED_OUT = Table(STAGING.name, schema_of(STAGING.schema, BAD_LINES.schema))
+_SORTED_OUT = schema_of(STAGING.schema, BAD_LINES.schema, kind=TEXT)
 
 
 class StagingResult(NamedTuple):
-    """The days whose snapshots were loaded, and those whose snapshots had bad lines."""
+    """The rows loaded for each day, and the days whose snapshots had bad lines."""
 
-    loaded: list[SourceDay]
+    loaded: dict[SourceDay, int]
     failed: list[SourceDay]
 
 
@@ -34,7 +36,7 @@ def stage_snapshots(warehouse: Warehouse, day: dt.date | None = None) -> Staging
         paths = warehouse.snapshot_paths()
         waiting = unstaged_days(days_table(warehouse.spark, paths), warehouse.tracker())
         if not (days := collect_days(waiting, day)):
-            return StagingResult([], [])
+            return StagingResult({}, [])
         return stage_fragments(warehouse, read_fragments(warehouse.spark, map(paths.get, days)))
 
 
@@ -49,21 +51,20 @@ def stage_fragments(warehouse: Warehouse, fragments: DataFrame) -> StagingResult
     """
     with warehouse.transaction() as warehouse:
         sound, bad = _write_sorted_out(warehouse, fragments)
-        warehouse.link(BAD_LINES, bad)
-        if torn := torn_files(warehouse.read(BAD_LINES, bad)):
+        warehouse.link_days(BAD_LINES, bad)
+        if torn := bad and torn_files(warehouse.read(BAD_LINES, (day.file_name for day in bad))):
             records = join_quoted_spans(fragments.where(F.col("file_name").isin(torn)))
             now_sound, still_bad = _write_sorted_out(warehouse, records)
             sound |= now_sound
-            bad = {name: path for name, path in bad.items() if name not in torn} | still_bad
-            warehouse.link(BAD_LINES, still_bad)
-        failed = sorted(bad)
-        loaded = warehouse.link_staging({name: sound[name] for name in sound.keys() - bad.keys()})
+            bad = {day: bad[day] for day in bad if day.file_name not in torn} | still_bad
+            warehouse.link_days(BAD_LINES, still_bad)
+        loaded = warehouse.link_days(STAGING, {day: sound[day] for day in sound if day not in bad})
         warehouse.unlink(BAD_LINES, [day.file_name for day in loaded])
         warehouse.log_staged(loaded)
-    for name in failed:
-        log.warning("%s was not staged; its bad lines are in %s", name, BAD_LINES.name)
+    for day in sorted(bad):
+        log.warning("%s was not staged; its bad lines are in %s", day.file_name, BAD_LINES.name)
     log.info("staged %d snapshots", len(loaded))
-    return StagingResult(loaded, sorted(map(SourceDay.of_file, failed)))
+    return StagingResult(loaded, sorted(bad))
 
 
 def purge_staging(warehouse: Warehouse, keep_days: int = 3) -> DataFrame:
@@ -79,14 +80,16 @@ def purge_staging(warehouse: Warehouse, keep_days: int = 3) -> DataFrame:
     return before.join(after, SOURCE_DAY, "left").fillna({"rows_after": 0})
 
 
-def _write_sorted_out(warehouse: Warehouse, lines: DataFrame) -> list[dict[str, str]]:
-    """Parse lines, and write each file's sound and bad ones apart; give both folders by file."""
-    records = parse_snapshot_lines(lines.select("file_name", "csv_line")).withColumn(
-        "csv_line", F.expr("IF(problem IS NULL, NULL, csv_line)")
+def _write_sorted_out(warehouse: Warehouse, lines: DataFrame) -> list[dict[SourceDay, DayFolder]]:
+    """Parse lines, and write each day's sound and bad ones apart; give the folders of both."""
+    records = parse_snapshot_lines(lines.select("file_name", "csv_line")).withColumns(
+        {
+            "kind": F.expr("IF(problem IS NULL, 'sound', 'bad')"),
+            "source": F.coalesce("source", snapshot_source("file_name")),
+            "ds": F.coalesce("ds", snapshot_day("file_name")),
+            "csv_line": F.expr("IF(problem IS NULL, NULL, csv_line)"),
+        }
     )
-    name = F.expr("IF(problem IS NULL, 'sound-', 'bad-') || file_name")
-    parts = warehouse.write_parts(_SORTED_OUT, records, name, rebalance=False)
-    return [
-        {part.removeprefix(kind): path for part, path in parts.items() if part.startswith(kind)}
-        for kind in ("sound-", "bad-")
-    ]
+    folder = warehouse.new_folder(STAGING)
+    written = write_day_folders(conform(records, _SORTED_OUT), folder, rebalance=False)
+    return [written["sound"], written["bad"]]

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatledger.operators import audit, versions
 from flatledger.plans import merging
+from flatledger.plans.replica import replicate
+from flatledger.plans.rollback import roll_back
 from flatledger.queries import inputs
+from flatledger.sources.scratch import scratch_folder
+from flatledger.sources.store import Store
 from flatledger.sources.tables import stream_table
 from flatledger.streaming.announcements import keep_history
 
 MERGE_DAY = dt.date(2020, 10, 1)
+ROLLBACK_DAY = dt.date(2020, 9, 25)
 LOOK_BACK_DAY = dt.date(2020, 3, 15)
 
 
@@ -33,6 +38,26 @@ def scd2_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.exported(warehouse.history())
 
 
+def history_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the backlog, bring a copy of the history up to date from the feed, and return the feed.
+
+    It has a row for each day and version that the day added or altered.
+    """
+    warehouse = inputs.warehouse_as_found(spark, data_dir)
+    copy = Store(spark, scratch_folder(spark, "replica"))
+    replicate(warehouse, copy)
+    merging.merge_pending(warehouse)
+    replicate(warehouse, copy)
+    return inputs.exported(warehouse.ledger().changes().drop("revision"))
+
+
+def merge_rollback(spark: SparkSession, data_dir: str, day: dt.date = ROLLBACK_DAY) -> DataFrame:
+    """Undo all merges after a day, and return the history."""
+    warehouse = inputs.warehouse_as_found(spark, data_dir)
+    roll_back(warehouse, day)
+    return inputs.exported(warehouse.history())
+
+
 def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history from all of staging, and return it."""
     warehouse = inputs.trial_warehouse(spark, data_dir, staging="staged_offers")

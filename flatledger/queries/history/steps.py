@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flatledger.functions import offers
 from flatledger.operators import history, versions
-from flatledger.plans.merging import mergeable_rows
+from flatledger.plans.merging import match_day, mergeable_rows
 from flatledger.queries import inputs
 from flatledger.queries.history import MERGE_DAY
 from flatledger.schemas import OFFER_ID, STAGING
@@ -15,7 +15,8 @@ from flatledger.schemas import OFFER_ID, STAGING
 
 def day_slice(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -> DataFrame:
     """The staged rows that the day's merge takes."""
-    return mergeable_rows(inputs.warehouse_as_found(spark, data_dir), day)
+    tables = {"staging": "staged_offers", "tracker": "etl_tracker"}
+    return mergeable_rows(inputs.trial_warehouse(spark, data_dir, **tables), day)
 
 
 def match_current(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -> DataFrame:
@@ -75,7 +76,7 @@ def days_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
-    return history.match_current(inputs.history(spark, data_dir), day_slice(spark, data_dir, day))
+    return match_day(inputs.warehouse_as_found(spark, data_dir), day)
 
 
 def _effects(spark: SparkSession, data_dir: str, day: dt.date, effect: str) -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger import schemas
-from flatledger.operators.tracker import TABLE_PREFIX
 from flatledger.plans.backup import back_up, restore
 from flatledger.plans.merging import merge_day, preview_merge
-from flatledger.plans.sql import query_warehouse, quoted, sql_tables
+from flatledger.plans.sql import query_warehouse, quoted, staging_tables
 from flatledger.queries import inputs
 from flatledger.queries.history import MERGE_DAY
 from flatledger.queries.loading.steps import snapshot_stamp
+from flatledger.sources.ledger import BASE
 from flatledger.sources.scratch import scratch_folder
 from flatledger.sources.store import Table
-from flatledger.sources.warehouse import HISTORY, STAGING, TRACKER
+from flatledger.sources.warehouse import STAGING, TRACKER
 
 BACKUP_DAY = dt.date(2021, 1, 11)
 
@@ -55,7 +55,7 @@ def conform_tables(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY)
         Table("working_set", schemas.WORKING_SET): preview_merge(
             inputs.warehouse_as_found(spark, data_dir), day
         ),
-        HISTORY: inputs.history(spark, data_dir),
+        BASE: inputs.history(spark, data_dir),
         TRACKER: inputs.tracker(spark, data_dir),
     }
     stored = {}
@@ -83,9 +83,12 @@ def warehouse_backup(spark: SparkSession, data_dir: str, day: dt.date = BACKUP_D
 
 def warehouse_sql(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -> DataFrame:
     """Merge a day, then ask in SQL how much of each staged day the history already knows."""
-    warehouse = inputs.warehouse_as_found(spark, data_dir)
+    adopted = {"history": "offer_history", "tracker": "etl_tracker"}
+    warehouse = inputs.trial_warehouse(spark, data_dir, **adopted)
+    with warehouse.transaction() as view:
+        view.save_staging(inputs.staging(spark, data_dir))
     merge_day(warehouse, day)
-    names = (quoted(name) for name in sql_tables(warehouse) if name.startswith(TABLE_PREFIX))
+    names = map(quoted, staging_tables(warehouse))
     sources = [_NO_SIGHTINGS, *(f"SELECT source, ds, offer_source_id FROM {n}" for n in names)]
     text = STAGED_DAY_COVERAGE.format(staging=" UNION ALL ".join(sources))
     return query_warehouse(warehouse, text)

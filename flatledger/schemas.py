@@ -81,6 +81,22 @@ HISTORY = schema_of(
     price_end=DAY,
 )
 
+# The fields of a version that stay as first seen.
+FIXED = StructType(
+    [field for field in HISTORY if field in OFFER.fields and field.name not in (OFFER_ID, "price")]
+)
+# Those fields as the revision of the history that first saw an offer stored them.
+ATTRIBUTES = schema_of(schema_of(offer_source_id=TEXT, attributes_revision=LONG), FIXED)
+# Where a version's fixed fields lie: in the adopted version of that key, or else in ATTRIBUTES.
+POINTERS = schema_of(base_key=LONG, attributes_revision=LONG)
+# A version without its fixed fields.
+PERIOD = schema_of(StructType([field for field in HISTORY if field not in FIXED.fields]), POINTERS)
+
+# A version as a day left it: as stored, and as published.
+_CHANGE = schema_of(revision=LONG, ds=DAY, change=TEXT)
+PERIOD_CHANGE = schema_of(_CHANGE, PERIOD)
+CHANGE_FEED = schema_of(_CHANGE, HISTORY)
+
 # One offer of a day that is being merged: the version it matched, and what follows from that.
 WORKING_SET = schema_of(schema_of(sk_offer=LONG, offer_source=TEXT), _FLAT, etl_action=TEXT, ds=DAY)
 

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -30,3 +32,10 @@ def build_session(
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("flatledger").config(map={**SETTINGS, **(extra or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs at the same time, in the caller's job group; give their results."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]

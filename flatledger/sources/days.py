@@ -7,7 +7,8 @@ offers.
 
 import datetime as dt
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import or_
@@ -55,6 +56,15 @@ def days_table(spark: SparkSession, days: Iterable[SourceDay]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, _ARROW_SCHEMA))
 
 
+def counts_table(
+    spark: SparkSession, counts: Mapping[SourceDay, Counter[str]], names: Sequence[str]
+) -> DataFrame:
+    """Some counts of each day as columns beside ``source`` and ``ds``."""
+    schema = pa.schema([*_ARROW_SCHEMA, *((name, pa.int64()) for name in names)])
+    rows = [day._asdict() | {name: own[name] for name in names} for day, own in counts.items()]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
 def day_slice(rows: DataFrame, day: dt.date | None) -> DataFrame:
     """The rows of one business day, or all rows if no day is given."""
     return rows if day is None else rows.where(f"ds = DATE '{day.isoformat()}'")

@@ -76,19 +76,12 @@ class Folder:
 
 
 def write_by_name(
-    rows: DataFrame,
-    column: str,
-    folder: Folder,
-    file_format: str,
-    rebalance: bool = True,
-    **options: str,
+    rows: DataFrame, column: str, folder: Folder, file_format: str, **options: str
 ) -> dict[str, str]:
     """Fill a new folder with one subfolder per value of ``column``; return them by that value.
 
-    Rebalancing gathers a rare value in one file and spreads a frequent one over many tasks.
-    Without it there is no shuffle, and every task writes a file for each value it holds.
+    There is no shuffle, so every task writes a file for each value it holds.
     """
     named = rows.withColumn(column, F.url_encode(column)).withColumnRenamed(column, "part")
-    writer = (named.hint("rebalance", "part") if rebalance else named).write
-    writer.partitionBy("part").format(file_format).options(**options).save(folder.path)
+    named.write.partitionBy("part").format(file_format).options(**options).save(folder.path)
     return {unquote_plus(unquote(child.removeprefix("part="))): child for child in folder.names()}

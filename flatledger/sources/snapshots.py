@@ -7,7 +7,6 @@ whole file to one task and accepts records that the format forbids.
 
 import re
 from collections.abc import Iterable
-from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +15,17 @@ from pyspark.sql import functions as F
 from flatledger.functions import snapshots as csv
 from flatledger.operators.catalog import file_sizes
 from flatledger.operators.records import with_field_texts
-from flatledger.operators.skew import BLOCK, with_running_total
 from flatledger.schemas import LONG, STAGING, TEXT, empty_table, schema_of
+from flatledger.sources.day_folders import DayFolder
 from flatledger.sources.files import Folder, write_by_name
+from flatledger.sources.tallies import Tally
+from flatledger.sources.torn_records import join_quoted_spans
 
 _FRAGMENTS = schema_of(file_name=TEXT, path=TEXT, split_start=LONG, csv_line=TEXT)
 
 
-def write_snapshots(sightings: DataFrame, folder: Folder) -> dict[str, str]:
-    """Write one snapshot per source and day into a new folder; return their paths by name."""
+def write_snapshots(sightings: DataFrame, folder: Folder) -> dict[str, DayFolder]:
+    """Write one snapshot per source and day into a new folder; return them by name."""
     lines = sightings.select(csv.snapshot_name(), csv.encode_record())
     return _write_records(lines.toDF("file_name", "csv_line"), folder)
 
@@ -35,15 +36,21 @@ def write_lines(lines: DataFrame, folder: Folder) -> dict[str, str]:
     Every line is read back as one record, sound or bad as it was given.
     """
     record = csv.as_one_record(F.col("csv_line")).alias("csv_line")
-    return _write_records(lines.select("file_name", record), folder)
+    written = _write_records(lines.select("file_name", record), folder)
+    return {file_name: file.path for file_name, file in written.items()}
 
 
-def _write_records(records: DataFrame, folder: Folder) -> dict[str, str]:
+def _write_records(records: DataFrame, folder: Folder) -> dict[str, DayFolder]:
     """A snapshot gets its name only after all of its parts are written."""
-    written = write_by_name(records, "file_name", folder, "text", lineSep=csv.RECORD_END)
+    tally = Tally("file_name")
+    watched = tally.watch(records.hint("rebalance", "file_name"))
+    written = write_by_name(watched, "file_name", folder, "text", lineSep=csv.RECORD_END)
     for file_name, draft in written.items():
         folder.rename(draft, _folder_name(file_name))
-    return {file_name: f"{folder.path}/{_folder_name(file_name)}" for file_name in written}
+    return {
+        file_name: DayFolder(f"{folder.path}/{_folder_name(file_name)}", count)
+        for (file_name,), count in tally.counts().items()
+    }
 
 
 def list_files(folder: Folder) -> dict[str, str]:
@@ -88,40 +95,6 @@ def torn_files(fragments: DataFrame) -> list[str]:
     return [row.file_name for row in torn.distinct().collect()]
 
 
-def join_quoted_spans(fragments: DataFrame) -> DataFrame:
-    """Join the fragments from each unpaired quote to the next, if they make a proper record.
-
-    That is decided fragment by fragment, so a stray quote never gathers the rest of its file.
-    """
-    line = F.col("csv_line")
-    ordered = fragments.withColumns(
-        {
-            BLOCK: F.col("split_start"),
-            "position": F.monotonically_increasing_id(),
-            "unpaired": csv.has_unpaired_quote(line).cast("int"),
-        }
-    )
-    counted = with_running_total(ordered, ["path"], ["position"], F.col("unpaired"), "quotes")
-    spans = counted.withColumn(
-        "span", F.expr("IF(unpaired = 1 OR quotes % 2 = 1, (quotes + 1) DIV 2, NULL)")
-    )
-    inside = spans.where("span IS NOT NULL")
-    completed = F.expr(
-        """repeat('"', int((quotes - unpaired) % 2)) || csv_line || repeat('"', int(quotes % 2))"""
-    )
-    is_record = F.every(csv.is_properly_quoted(completed)) & (F.sum("unpaired") == 2)
-    verdicts = inside.groupBy("path", "span").agg(is_record.alias("is_record"))
-    judged = inside.join(verdicts, ["path", "span"])
-    pieces = F.expr(f"sort_array(collect_list(({BLOCK}, position, csv_line))).csv_line")
-    joined = (
-        judged.where("is_record")
-        .groupBy("file_name", "path", "span")
-        .agg(F.array_join(pieces, csv.RECORD_END).alias("csv_line"))
-    )
-    parts = spans.where("span IS NULL"), judged.where("NOT is_record"), joined
-    return reduce(DataFrame.union, (part.select("file_name", "csv_line") for part in parts))
-
-
 def count_records(fragments: DataFrame) -> dict[str, int]:
     """The number of records in each file. Only torn files are read a second time."""
     is_torn = F.some(csv.has_unpaired_quote(F.col("csv_line")))

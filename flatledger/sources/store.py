@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,24 +119,26 @@ class Store:
         Deleting them is left to whoever runs the warehouse, at a time when no job is at work.
         """
         used = {path for parts in self._commit().tables.values() for path in parts.values()}
-        partly_used = {path.rpartition("/")[0] for path in used}
+        partly_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
 
-        def children(path: str) -> list[str]:
-            return [f"{path}/{name}" for name in Folder(self.spark, self._absolute(path)).names()]
+        def unused(parent: str) -> Iterator[str]:
+            for name in Folder(self.spark, f"{self.root}/{parent}").names():
+                if (path := f"{parent}/{name}") in partly_used or parent == "tables":
+                    yield from unused(path)
+                elif path not in used:
+                    yield self._absolute(path)
 
-        folders = [
-            folder
-            for table_name in Folder(self.spark, f"{self.root}/tables").names()
-            for write in children(f"tables/{table_name}")
-            for folder in (children(write) if write in partly_used else [write])
-        ]
         old_commits = [f"{self._commits.path}/{name}" for name in self._commits.names()[:-1]]
-        return [self._absolute(folder) for folder in folders if folder not in used] + old_commits
+        return [*unused("tables"), *old_commits]
+
+    def folder_of(self, table: Table) -> str:
+        """The folder that holds all writes to a table."""
+        return f"{self.root}/tables/{table.name}"
 
     def new_folder(self, table: Table) -> Folder:
         """A fresh place for the output of one write."""
-        name = f"{self._writable().number:08d}-{uuid.uuid4().hex}"
-        return Folder(self.spark, f"{self.root}/tables/{table.name}/{name}")
+        name = f"write={self._writable().number:08d}-{uuid.uuid4().hex}"
+        return Folder(self.spark, f"{self.folder_of(table)}/{name}")
 
     def link(self, table: Table, parts: Mapping[str, str]) -> None:
         """Make finished folders parts of a table, in place of any parts with the same names."""
@@ -160,22 +163,19 @@ class Store:
         self.link(table, {part_name: folder.path})
         return part_name
 
-    def write_parts(
-        self, table: Table, rows: DataFrame, name: Column, rebalance: bool = True
-    ) -> dict[str, str]:
-        """Write one folder per value of ``name`` and return them, ready to ``link``."""
-        folder = self.new_folder(table)
-        named = conform(rows, table.schema).withColumn("part", name)
-        children = write_by_name(named, "part", folder, "parquet", rebalance)
-        return {part_name: f"{folder.path}/{child}" for part_name, child in children.items()}
-
     def replace_parts(
         self, table: Table, rows: DataFrame, name: Column, rebalance: bool = True
     ) -> list[str]:
-        """Store rows as one part per value of ``name``, and return the names written."""
-        parts = self.write_parts(table, rows, name, rebalance)
-        self.link(table, parts)
-        return sorted(parts)
+        """Store rows as one part per value of ``name``, and return the names written.
+
+        Rebalancing gathers a rare value in one file and spreads a frequent one over many tasks.
+        """
+        folder = self.new_folder(table)
+        named = conform(rows, table.schema).withColumn("part", name)
+        spread = named.hint("rebalance", "part") if rebalance else named
+        children = write_by_name(spread, "part", folder, "parquet")
+        self.link(table, {part: f"{folder.path}/{child}" for part, child in children.items()})
+        return sorted(children)
 
     def _absolute(self, path: str) -> str:
         return f"{self.root}/{path}" if path.startswith("tables/") else path

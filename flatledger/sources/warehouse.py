@@ -1,33 +1,33 @@
 """The warehouse: snapshots, staging, price history, load tracker and quarantine in one store."""
 
-import uuid
-from collections.abc import Collection, Iterable, Mapping
-from typing import Self
+import datetime as dt
+from collections.abc import Iterable, Mapping
+from typing import Self, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger import schemas
-from flatledger.functions.offers import is_open
-from flatledger.functions.snapshots import snapshot_name
-from flatledger.operators.tracker import TABLE_PREFIX
-from flatledger.schemas import DAY, FLAG, INT, LONG, MONEY, TEXT, schema_of
+from flatledger.operators.tracker import TABLE_PREFIX, rolled_up
+from flatledger.schemas import DAY, FLAG, INT, LONG, MONEY, TEXT, conform, schema_of
 from flatledger.sources import snapshots
+from flatledger.sources.day_folders import DayFolder, read_day_folders, write_day_folders
 from flatledger.sources.days import SourceDay, days_table, on_days
 from flatledger.sources.files import Folder
+from flatledger.sources.ledger import BASE, Ledger
 from flatledger.sources.store import Store, Table
 
-# One part per source and day, named like its snapshot.
+Value = TypeVar("Value")
+
+# One part per source and day, named like its snapshot. Those of staging are ``day_folders``.
 SNAPSHOTS = Table("snapshots", schemas.STAGING)
 TRIAL_SNAPSHOTS = Table("trial_snapshots", schemas.STAGING)
 STAGING = Table("staging", schemas.STAGING)
 # A staging table that existed before the warehouse, read where it lies.
 ADOPTED_STAGING = Table("adopted_staging", schemas.STAGING)
-# Versions lie on shelves, by whether they are open and the month they were last seen, so that a
-# merge leaves offers that vanished long ago alone. Parts are named "<shelf>.<write>".
-HISTORY = Table("history", schemas.HISTORY)
-ADOPTED_HISTORY = Table("adopted_history", schemas.HISTORY)
+# The state as last rolled up, and a file for each entry since.
 TRACKER = Table("tracker", schemas.TRACKER)
+MAX_TRACKER_PARTS = 8
 
 # Quarantine.
 REJECTED_CARDS = Table(
@@ -60,15 +60,8 @@ REPAIRS = Table(
     ),
 )
 
-# Days and shelves whose rows in the adopted tables were replaced or purged.
-_WITHDRAWN_DAYS, _WITHDRAWN_SHELVES = "withdrawn_days", "withdrawn_shelves"
-_GREATEST_KEY = "greatest_key"
-
-
-def version_shelf() -> Column:
-    """The shelf of the history on which a version lies, such as ``open-2020-11``."""
-    state = F.when(is_open(), "open").otherwise("closed")
-    return F.concat_ws("-", state, F.date_format("offer_last_seen", "yyyy-MM"))
+# Days whose rows in the adopted staging table were replaced or purged.
+_WITHDRAWN_DAYS = "withdrawn_days"
 
 
 class Warehouse(Store):
@@ -77,7 +70,7 @@ class Warehouse(Store):
     def create(self) -> Self:
         """Declare the staging, history and tracker tables, empty, unless they exist."""
         with self.transaction() as warehouse:
-            for table in (STAGING, HISTORY, TRACKER):
+            for table in (STAGING, BASE, TRACKER):
                 warehouse.link(table, {})
         return self
 
@@ -85,18 +78,18 @@ class Warehouse(Store):
         self, staging: str | None = None, history: str | None = None, tracker: str | None = None
     ) -> Self:
         """Start from existing Parquet tables. They are checked, but neither copied nor changed."""
-        roles = [(ADOPTED_STAGING, staging), (ADOPTED_HISTORY, history), (TRACKER, tracker)]
         with self.transaction() as warehouse:
-            for table, path in roles:
-                if path is None:
+            for table, given in [(ADOPTED_STAGING, staging), (BASE, history), (TRACKER, tracker)]:
+                if given is None:
                     continue
-                if warehouse.parts(table) or (table is ADOPTED_HISTORY and warehouse.has_history()):
+                if warehouse.parts(table) or (table is BASE and warehouse.ledger().exists):
                     raise ValueError(f"{self.root} already has a table {table.name}")
-                rows = self.spark.read.parquet(path)
-                schemas.check_columns(path, rows.schema, table.schema)
-                if table is ADOPTED_HISTORY:
-                    warehouse.set_note(_GREATEST_KEY, checked_greatest_key(rows))
-                warehouse.link(table, {"adopted": Folder(self.spark, path).path})
+                schemas.check_columns(given, self.spark.read.parquet(given).schema, table.schema)
+                path = Folder(self.spark, given).path
+                if table is BASE:
+                    warehouse.ledger().start_from(path)
+                else:
+                    warehouse.link(table, {"adopted": path})
         return self
 
     def adopt_snapshots(self, folder: str) -> Self:
@@ -114,61 +107,58 @@ class Warehouse(Store):
         """The content of all complete snapshots, or of all ``trial`` ones, with ``file_name``."""
         return snapshots.read_snapshots(self.spark, self.snapshot_paths(trial).values())
 
+    def loaded_rows(self, days: Iterable[SourceDay] | None = None) -> DataFrame:
+        """The rows that were staged here and not adopted: those of some days, or all of them."""
+        paths = _by_day(self.parts(STAGING))
+        wanted = paths if days is None else {day: paths[day] for day in days if day in paths}
+        return read_day_folders(self.spark, self.folder_of(STAGING), wanted, STAGING.schema)
+
     def staging(self, days: Iterable[SourceDay] | None = None) -> DataFrame:
         """The staged rows of some days, or all of them."""
         now = self.pinned()
-        withdrawn = set(map(SourceDay.of_file, now.note(_WITHDRAWN_DAYS, [])))
         if days is None:
-            own, wanted = now.read(STAGING), ~on_days(withdrawn)
-        else:
-            days = set(days)
-            own, wanted = now.read(STAGING, _names(days)), on_days(days - withdrawn)
-        return own.unionByName(now.read(ADOPTED_STAGING).where(wanted))
-
-    def has_history(self) -> bool:
-        """Whether any version was ever stored or adopted."""
-        return self.note(_GREATEST_KEY) is not None
+            return now.loaded_rows().union(now._adopted_rows())
+        days = set(days)
+        adopted = now.read(ADOPTED_STAGING).where(on_days(days - now._withdrawn_days()))
+        return now.loaded_rows(days).union(adopted)
 
-    def greatest_key(self) -> int:
-        """The greatest surrogate key in use, 0 for an empty history."""
-        return self.note(_GREATEST_KEY) or 0
-
-    def open_versions(self) -> DataFrame:
-        """The versions that a merge can extend or close."""
+    def staging_of(self, source: str) -> DataFrame:
+        """The staged rows of one source. A filter on ``ds`` leaves other days' folders unopened."""
         now = self.pinned()
-        own = now.read(HISTORY, (name for name in now.parts(HISTORY) if name.startswith("open")))
-        return own.unionByName(now._adopted_versions().where(is_open()))
+        own = now.loaded_rows(day for day in _by_day(now.parts(STAGING)) if day.source == source)
+        return own.union(now._adopted_rows().where(F.col("source") == source))
 
-    def history(self, shelves: Collection[str] | None = None) -> DataFrame:
-        """The whole price history, or the versions on some of its shelves."""
-        now = self.pinned()
-        if shelves is None:
-            return now.read(HISTORY).unionByName(now._adopted_versions())
-        adopted = now._adopted_versions().where(version_shelf().isin(*shelves))
-        return now.read(HISTORY, now._parts_on(shelves)).unionByName(adopted)
+    def ledger(self) -> Ledger:
+        """The stored history and its feed of changes, as they are now."""
+        return Ledger(self.pinned())
+
+    def history(self) -> DataFrame:
+        """The whole price history."""
+        return self.ledger().versions().select(schemas.HISTORY.names)
 
     def tracker(self) -> DataFrame:
-        """The load log, with a row for every time a day was staged or merged."""
-        return self.read(TRACKER)
+        """The load log. It has a few rows per source and day, so one task reads it."""
+        return self.read(TRACKER).coalesce(1)
 
-    def save_snapshots(self, sightings: DataFrame, trial: bool = False) -> list[SourceDay]:
-        """Write the snapshots of the days in ``sightings``, in place of any earlier ones."""
+    def save_snapshots(self, sightings: DataFrame, trial: bool = False) -> dict[SourceDay, int]:
+        """Write the days' snapshots, in place of any earlier ones; give the records of each."""
         table = TRIAL_SNAPSHOTS if trial else SNAPSHOTS
         written = snapshots.write_snapshots(sightings, self.new_folder(table))
         self.unlink(TRIAL_SNAPSHOTS, written)
-        self.link(table, written)
-        return sorted(_by_day(written))
+        return self.link_days(table, _by_day(written))
 
-    def save_staging(self, sightings: DataFrame) -> list[SourceDay]:
-        """Stage the days in ``sightings``, in place of any rows that those days had."""
-        return self.link_staging(self.write_parts(STAGING, sightings, snapshot_name()))
+    def save_staging(self, sightings: DataFrame) -> dict[SourceDay, int]:
+        """Stage the days in ``sightings``, in place of what they had; give the rows of each."""
+        rows = conform(sightings, STAGING.schema).withColumn("kind", F.lit("sound"))
+        written = write_day_folders(rows, self.new_folder(STAGING), rebalance=True)
+        return self.link_days(STAGING, written["sound"])
 
-    def link_staging(self, parts: Mapping[str, str]) -> list[SourceDay]:
-        """Stage finished folders, each named like its day's snapshot."""
-        self.link(STAGING, parts)
-        days = sorted(map(SourceDay.of_file, parts))
-        self._withdraw_adopted(days)
-        return days
+    def link_days(self, table: Table, days: Mapping[SourceDay, DayFolder]) -> dict[SourceDay, int]:
+        """Make finished folders a table's parts for their days; give the rows of each."""
+        self.link(table, {day.file_name: folder.path for day, folder in days.items()})
+        if table is STAGING:
+            self._withdraw_adopted(days)
+        return {day: days[day].rows for day in sorted(days)}
 
     def drop_staging(self, days: Iterable[SourceDay]) -> None:
         """Take whole days out of staging."""
@@ -176,65 +166,52 @@ class Warehouse(Store):
         self.unlink(STAGING, _names(days))
         self._withdraw_adopted(days)
 
-    def save_versions(self, versions: DataFrame, shelves: Collection[str] | None = None) -> None:
-        """Store versions in place of those on some ``shelves``, or of the whole history."""
-        name = F.concat(version_shelf(), F.lit(f".{uuid.uuid4().hex}"))
-        written = self.write_parts(HISTORY, versions, name, rebalance=False)
-        if shelves is None:
-            self.unlink(HISTORY)
-            self.unlink(ADOPTED_HISTORY)
+    def log(self, entries: DataFrame) -> None:
+        """Add rows to the tracker. Every few times, the same write rolls the whole log up."""
+        entries = conform(entries, TRACKER.schema)
+        if len(self.parts(TRACKER)) < MAX_TRACKER_PARTS:
+            self.append(TRACKER, entries.coalesce(1))
         else:
-            self.unlink(HISTORY, self._parts_on(shelves))
-            withdrawn = {*self.note(_WITHDRAWN_SHELVES, []), *shelves}
-            self.set_note(_WITHDRAWN_SHELVES, sorted(withdrawn))
-        self.link(HISTORY, written)
-        earlier = F.lit(None if shelves is None else self.note(_GREATEST_KEY))
-        greatest = self.read(HISTORY, written).select(F.greatest(F.max("sk_offer"), earlier))
-        self.set_note(_GREATEST_KEY, greatest.first()[0])
+            self._replace_tracker(rolled_up(self.tracker().union(entries)))
 
     def log_staged(self, days: Iterable[SourceDay]) -> None:
         """Record that days were staged just now."""
-        self._log(days, "localtimestamp() AS stg_load_ts", "false AS dwh_loaded")
+        self._log_days(days, "localtimestamp() AS stg_load_ts", "false AS dwh_loaded")
 
     def log_merged(self, days: Iterable[SourceDay]) -> None:
         """Record that days were merged just now."""
-        self._log(days, "localtimestamp() AS dwh_load_ts", "true AS dwh_loaded")
+        self._log_days(days, "localtimestamp() AS dwh_load_ts", "true AS dwh_loaded")
 
-    def _adopted_versions(self) -> DataFrame:
-        withdrawn = self.note(_WITHDRAWN_SHELVES, [])
-        return self.read(ADOPTED_HISTORY).where(~version_shelf().isin(withdrawn))
+    def log_unmerged(self, after: dt.date) -> None:
+        """Record that all merged days after a date are only staged."""
+        is_undone = f"dwh_loaded AND ds > '{after}' AND startswith(table_name, '{TABLE_PREFIX}')"
+        undone = {"stg_loaded": "true", "dwh_loaded": "false", "dwh_load_ts": "NULL"}
+        columns = {name: F.expr(f"IF({is_undone}, {new}, {name})") for name, new in undone.items()}
+        self._replace_tracker(self.tracker().withColumns(columns))
 
-    def _parts_on(self, shelves: Collection[str]) -> list[str]:
-        return [name for name in self.parts(HISTORY) if name.partition(".")[0] in shelves]
-
-    def _log(self, days: Iterable[SourceDay], *columns: str) -> None:
+    def _log_days(self, days: Iterable[SourceDay], *columns: str) -> None:
         if days := list(days):
-            rows = days_table(self.spark, days).selectExpr(
-                f"'{TABLE_PREFIX}' || source AS table_name", "ds", "true AS stg_loaded", *columns
-            )
-            self.append(TRACKER, rows.coalesce(1))
+            logged = f"'{TABLE_PREFIX}' || source AS table_name", "ds", "true AS stg_loaded"
+            self.log(days_table(self.spark, days).selectExpr(*logged, *columns))
 
-    def _withdraw_adopted(self, days: Iterable[SourceDay]) -> None:
-        if self.parts(ADOPTED_STAGING) and days:
-            self.set_note(_WITHDRAWN_DAYS, sorted({*self.note(_WITHDRAWN_DAYS, []), *_names(days)}))
+    def _replace_tracker(self, rows: DataFrame) -> None:
+        self.unlink(TRACKER)
+        self.append(TRACKER, rows.coalesce(1))
+
+    def _adopted_rows(self) -> DataFrame:
+        return self.read(ADOPTED_STAGING).where(~on_days(self._withdrawn_days()))
 
+    def _withdrawn_days(self) -> set[SourceDay]:
+        return set(map(SourceDay.of_file, self.note(_WITHDRAWN_DAYS, [])))
 
-def checked_greatest_key(history: DataFrame) -> int:
-    """The greatest ``sk_offer`` of a history from elsewhere; null or repeated keys are refused."""
-    uses = history.groupBy("sk_offer").count()
-    nulls, repeated, greatest = uses.selectExpr(
-        "any(sk_offer IS NULL)", "min(sk_offer) FILTER (WHERE count > 1)", "max(sk_offer)"
-    ).first()
-    if nulls:
-        raise schemas.DefinitionError("the history has a version without sk_offer")
-    if repeated is not None:
-        raise schemas.DefinitionError(f"the history has sk_offer {repeated} more than once")
-    return greatest or 0
+    def _withdraw_adopted(self, days: Iterable[SourceDay]) -> None:
+        if self.parts(ADOPTED_STAGING) and days:
+            self.set_note(_WITHDRAWN_DAYS, sorted(_names({*self._withdrawn_days(), *days})))
 
 
 def _names(days: Iterable[SourceDay]) -> list[str]:
     return [day.file_name for day in days]
 
 
-def _by_day(paths: Mapping[str, str]) -> dict[SourceDay, str]:
-    return {day: path for name, path in paths.items() if (day := SourceDay.of_file(name))}
+def _by_day(by_name: Mapping[str, Value]) -> dict[SourceDay, Value]:
+    return {day: value for name, value in by_name.items() if (day := SourceDay.of_file(name))}

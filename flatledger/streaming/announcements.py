@@ -12,7 +12,7 @@ from flatledger.plans.merging import merge_in_any_order
 from flatledger.schemas import DAY, FLAG, LONG, MOMENT, TEXT, schema_of
 from flatledger.sources.days import collect_days
 from flatledger.sources.store import Table
-from flatledger.sources.warehouse import TRACKER, Warehouse
+from flatledger.sources.warehouse import Warehouse
 from flatledger.streaming.batches import start_stream
 
 _ARRIVAL = schema_of(source=TEXT, ds=DAY, arrived_at=MOMENT, high_water_mark=DAY)
@@ -34,7 +34,7 @@ def keep_history(
         arrivals = classify_arrivals(batch, merged_days(warehouse.tracker()))
         in_time = collect_days(arrivals.where("NOT is_late"))
         staged = batch.where("stg_loaded").drop("dwh_loaded", "dwh_load_ts")
-        warehouse.append(TRACKER, staged.selectExpr("*", "false AS dwh_loaded"))
+        warehouse.log(staged.selectExpr("*", "false AS dwh_loaded"))
         merge_in_any_order(warehouse, in_time)
 
     return start_stream("history", announcements, warehouse, apply, every)

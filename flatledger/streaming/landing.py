@@ -14,7 +14,7 @@ from flatledger.schemas import LONG, OFFER_ID, TEXT, schema_of
 from flatledger.sources.days import collect_days, is_file_of
 from flatledger.sources.snapshots import count_records, stream_fragments
 from flatledger.sources.store import Table
-from flatledger.sources.warehouse import STAGING, Warehouse
+from flatledger.sources.warehouse import Warehouse
 from flatledger.streaming.batches import start_stream
 
 LANDED_FILES = Table("landed_files", schema_of(file_name=TEXT, outcome=TEXT, n_lines=LONG))
@@ -52,7 +52,7 @@ def stage_landing_files(
 def landing_report(warehouse: Warehouse) -> DataFrame:
     """Every landed file with its outcome, and the rows and offers that staging holds from it."""
     staged = (
-        warehouse.read(STAGING)
+        warehouse.loaded_rows()
         .groupBy(*SOURCE_DAY)
         .agg(F.count("*").alias("n_staged"), F.count_distinct(OFFER_ID).alias("n_offers"))
         .withColumns({"file_name": snapshot_name(), "outcome": F.lit("loaded")})

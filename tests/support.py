@@ -2,6 +2,9 @@
 
 import datetime as dt
 import math
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from decimal import Decimal
 
 import duckdb
@@ -98,6 +101,24 @@ def run_sql(data_dir, statement):
         return pa.table(connection.sql(statement))
 
 
+@contextmanager
+def task_figures(spark):
+    """Afterwards, how many rows the jobs in the block ``read``, ``shuffled`` and ``wrote``."""
+    context, group, figures = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield figures
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        figures.update(read=stage.inputRecords(), wrote=stage.outputRecords())
+        figures.update(shuffled=stage.shuffleWriteRecords())
+
+
 def assert_same_rows(actual, expected):
     """The same rows in any order, floating-point numbers agreeing to nine digits."""
     actual, expected = (

@@ -1,8 +1,10 @@
 """The load as an operator sees it: reruns, late days, failures, repairs and purges."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from flatledger import schemas
 from flatledger.operators.audit import audit_history
@@ -17,8 +19,7 @@ from flatledger.queries.loading.steps import load_tracker
 from flatledger.sources import warehouse as tables
 from flatledger.sources.days import SourceDay
 from flatledger.sources.files import Folder
-from flatledger.sources.offers import JsonFeed, RecordTable, StoredPages
-from tests.brute_force import merge_day_by_day
+from flatledger.sources.offers import JsonFeed, ProducedOffers, RecordTable, StoredPages
 from tests.support import (
     RENT_LISTING,
     assert_same_rows,
@@ -29,9 +30,9 @@ from tests.support import (
     run_sql,
     sighting,
     values,
-    without,
     write_parquet,
 )
+from tests.warehouses import assert_history_of, history_folders, stage
 
 IDLE = RunReport([], [], [], [])
 NOV_2, NOV_3 = SourceDay("demo", day("11-02")), SourceDay("demo", day("11-03"))
@@ -61,21 +62,11 @@ def records(spark, rows):
     return RecordTable("demo", frame(spark, rows, schemas.STAGING).drop("source"))
 
 
-def stage(warehouse, rows):
-    with warehouse.transaction() as view:
-        view.log_staged(view.save_staging(frame(warehouse.spark, rows, schemas.STAGING)))
-
-
 def states(warehouse):
     status = load_status(warehouse.tracker(), warehouse.staging())
     return [state for _, state in values(status, "ds", "state")]
 
 
-def assert_history_of(warehouse, rows):
-    expected = without(merge_day_by_day([], rows), "sk_offer")
-    assert_same_rows(warehouse.history().drop("sk_offer"), expected)
-
-
 def test_pages_reach_the_history_one_day_at_a_time(spark, warehouse):
     crawl = stored_pages(spark)
     assert run_day(warehouse, [crawl], NOV_2.ds) == RunReport([NOV_2], [NOV_2], [], [NOV_2])
@@ -122,7 +113,9 @@ def test_a_run_accounts_for_every_row_that_it_merges(warehouse):
         for at, price in enumerate(own, 1)
     ]
     stage(warehouse, [*rows, rows[0], sighting("A", "11-04", 3, source="other")])
-    assert values(run_outstanding(warehouse, []).row_counts(), "source", "ds", *ROW_COUNTS[2:]) == [
+    counts = run_outstanding(warehouse, []).row_counts()
+    assert counts.inputFiles() == []
+    assert values(counts, "source", "ds", *ROW_COUNTS[2:]) == [
         ("demo", day("11-01"), 4, 1, 1, 2, 0, 0, 0),
         ("demo", day("11-02"), 2, 0, 0, 0, 0, 0, 2),
         ("demo", day("11-03"), 1, 0, 0, 0, 1, 0, 0),
@@ -131,21 +124,20 @@ def test_a_run_accounts_for_every_row_that_it_merges(warehouse):
     ]
 
 
-def test_merges_leave_the_shelves_of_other_offers_in_place(warehouse):
+def test_merges_and_repairs_leave_all_earlier_folders_in_place(warehouse):
     old = [sighting("gone", "03-01", 9), sighting("gone", "04-01", 8), sighting("back", "05-01", 7)]
     recent = [sighting("back", "11-02", 6), sighting("back", "11-04", 6)]
     late = [sighting("back", "11-03", 5)]
     stage(warehouse, old)
     merging.merge_pending(warehouse)
-    parts = warehouse.parts(tables.HISTORY).items()
 
     for rows, merge in ((recent, merging.merge_pending), (late, merging.repair_late_days)):
+        folders = history_folders(warehouse)
         stage(warehouse, rows)
         merge(warehouse)
-        kept = parts & warehouse.parts(tables.HISTORY).items()
-        assert {name.partition(".")[0] for name, _ in kept} == {"closed-2020-03", "open-2020-04"}
+        assert folders < history_folders(warehouse)
     assert_history_of(warehouse, old + recent + late)
-    assert (warehouse.greatest_key(),) == values(warehouse.history(), "sk_offer")[-1]
+    assert (warehouse.ledger().greatest_key,) == values(warehouse.history(), "sk_offer")[-1]
 
 
 def test_the_day_is_today_and_missing_fields_are_null(spark, warehouse):
@@ -179,6 +171,60 @@ def test_a_refused_batch_is_reported_once_and_later_days_run(spark, warehouse):
     assert states(warehouse) == ["merged"]
 
 
+def test_a_producer_runs_on_the_executors_and_shares_check_staging_and_merge(spark, warehouse):
+    def read_export(export):
+        assert TaskContext.get() is not None
+        for line in export.body.splitlines():
+            yield dict(pair.split("=") for pair in line.split())
+
+    # Made-up exports: two sound days, and one for each reason to refuse a batch.
+    bodies = {
+        "11-01": "offer_source_id=A price=900.005\noffer_source_id=B price=",
+        "11-02": "offer_source_id=A floor=3",
+        "11-03": "offer_source_id=A price=1\noffer_source_id=B",
+        "11-04": "offer_source_id=A price=cheap",
+        "11-05": "offer_source_id=A price=1\ncut off",
+        "11-06": "offer_source_id=A price=800",
+        "11-07": "",
+    }
+    rows = [{"source": "agency", "ds": day(ds), "body": body} for ds, body in bodies.items()]
+    schema = schemas.schema_of(source=schemas.TEXT, ds=schemas.DAY, body=schemas.TEXT)
+    source = ProducedOffers(frame(spark, rows, schema), read_export)
+
+    assert [each.ds.day for each in run_outstanding(warehouse, [source]).merged] == [1, 6]
+    assert values(warehouse.history(), "offer_source_id", "price") == [
+        ("A", 800),
+        ("A", Decimal("900.01")),
+        ("B", None),
+    ]
+    reasons = [why for _, why in values(warehouse.read(tables.REFUSED_BATCHES), "ds", "reason")]
+    assert reasons == ["unknown_field", "multiple_schemas", "bad_price", "malformed"]
+
+
+def test_the_tracker_is_rolled_up_and_says_the_same(spark, warehouse, tmp_path):
+    found = [
+        {"table_name": "offers", "ds": day("01-01"), "dwh_loaded": True},
+        {"table_name": "stg_demo", "ds": day("01-01"), "stg_loaded": False},
+    ]
+    warehouse.adopt(tracker=write_parquet(tmp_path / "tracker.parquet", found, schemas.TRACKER))
+    steps = [(9, "stg_loaded", "stg_load_ts"), (10, "dwh_loaded", "dwh_load_ts")]
+    entries = [
+        {"table_name": "stg_demo", "ds": day(f"11-{number:02}"), flag: True}
+        | {stamp: dt.datetime(2020, 11, number, hour)}
+        for number in range(1, 13)
+        for hour, flag, stamp in steps
+        if hour == 9 or number % 4
+    ]
+    for entry in entries:
+        with warehouse.transaction() as view:
+            view.log(frame(spark, [entry], schemas.TRACKER))
+        assert len(warehouse.tracker().inputFiles()) <= tables.MAX_TRACKER_PARTS
+
+    whole_log, staging = frame(spark, found + entries, schemas.TRACKER), warehouse.staging()
+    assert_same_rows(load_status(warehouse.tracker(), staging), load_status(whole_log, staging))
+    assert warehouse.tracker().where("table_name = 'offers'").count() == 1
+
+
 def test_a_run_that_fails_before_every_commit_still_converges(spark, warehouse, monkeypatch):
     rows = [sighting("A", "11-02", 5), sighting("A", "11-03", 4), sighting(None, "11-03", 1)]
     source = records(spark, rows)
@@ -219,8 +265,8 @@ def test_a_failed_snapshot_waits_for_a_corrected_file(spark, warehouse, tmp_path
     assert warehouse.tracker().isEmpty()
 
     file.write_bytes(good * 2)
-    assert stage_snapshots(warehouse).loaded == [NOV_2]
-    assert stage_snapshots(warehouse).loaded == []
+    assert stage_snapshots(warehouse).loaded == {NOV_2: 2}
+    assert stage_snapshots(warehouse).loaded == {}
     assert values(warehouse.staging(), "offer_source_id") == [("A",), ("A",), ("other day",)]
     assert warehouse.read(tables.BAD_LINES).isEmpty()
 
@@ -230,11 +276,11 @@ def test_catching_up_in_instalments_leaves_closed_versions_in_place(warehouse):
     stage(warehouse, rows)
     merging.merge_pending(warehouse, through=NOV_2.ds)
     assert states(warehouse) == ["merged", "merged", "pending", "pending"]
-    folders = set(warehouse.parts(tables.HISTORY).values())
+    folders = history_folders(warehouse)
 
     merging.merge_pending(warehouse)
     assert_history_of(warehouse, rows)
-    assert len(folders & set(warehouse.parts(tables.HISTORY).values())) == 1
+    assert folders < history_folders(warehouse)
 
 
 def test_a_late_day_waits_for_a_repair(warehouse):

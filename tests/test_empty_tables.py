@@ -10,7 +10,8 @@ from tests.support import write_parquet
 ADAPTIVE_JOBS = """
     daily_etl_resume pages_to_snapshot snapshot_write scd2_backfill late_day_repair
     staging_retention stream_stage_load stream_weekly_market stream_bargains price_outliers
-    snapshot_catalog approx_heavy_hitters rent_segments
+    snapshot_catalog approx_heavy_hitters rent_segments history_change_feed merge_rollback
+    run_row_counts warehouse_sql custom_source
 """.split()
 
 

@@ -1,5 +1,6 @@
 import csv
 import random
+import re
 from itertools import product
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from flatledger.schemas import SNAPSHOT_LINES, STAGING
 from flatledger.sources import snapshots
 from flatledger.sources.files import Folder
 from flatledger.streaming import landing
-from tests.support import assert_same_rows, frame, rows_of, sighting, values
+from tests.support import assert_same_rows, frame, rows_of, sighting, task_figures, values
 
 
 def nasty_sightings(count):
@@ -66,6 +67,42 @@ def test_stray_quotes_do_not_swallow_the_lines_between_them(spark, tmp_path):
     assert values(read, "csv_line") == sorted((line,) for line in lines)
 
 
+def records_read_in_one_go(lines):
+    """Each span from one unpaired quote to the next is a record if it is properly quoted."""
+    field = r'(?:"(?:[^"]|"")*+"|[^",\r\n]*+)'
+    unpaired = [at for at, line in enumerate(lines) if line.count('"') % 2]
+    records = list(lines)
+    for first, last in reversed(list(zip(unpaired[::2], unpaired[1::2]))):
+        span = "\r\n".join(lines[first : last + 1])
+        if re.fullmatch(f"(?:{field},)*{field}", span):
+            records[first : last + 1] = [span]
+    return records
+
+
+def test_records_and_stray_quotes_across_any_number_of_splits(spark, tmp_path, settings):
+    # Made up: openings, closings and stray quotes in random order.
+    shapes = ['a,"b', 'c",d', "plain,line", "plain,line", '""', 'x"y', '"q",r', "long" * 20, ""]
+    files = {f"{seed}.csv": random.Random(seed).choices(shapes, k=150) for seed in range(3)}
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    settings({"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.maxPartitionNum": 6})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+
+    read = snapshots.read_lines(spark, [str(tmp_path / name) for name in files])
+    expected = [(name, each) for name in files for each in records_read_in_one_go(files[name])]
+    assert sum(len(record) > 64 and "\r\n" in record for _, record in expected) > 3
+    assert values(read, "file_name", "csv_line") == sorted(expected)
+
+
+def test_a_torn_file_shuffles_rows_in_proportion_to_its_splits(spark, tmp_path, settings):
+    (tmp_path / "x.csv").write_bytes(b'7,"two\r\nlines"\r\n' * 50_000)
+    settings({"spark.sql.files.maxPartitionBytes": 50_001})
+    lines = snapshots.read_lines(spark, [str(tmp_path / "x.csv")])
+    with task_figures(spark) as figures:
+        assert values(lines, "csv_line") == [('7,"two\r\nlines"',)] * 50_000
+    assert 0 < figures["shuffled"] < 8 * 16
+
+
 @pytest.mark.parametrize("is_streamed", [False, True])
 def test_loading_files_agrees_with_reading_their_lines(spark, tmp_path, warehouse, is_streamed):
     # Made up: sound and broken titles in every order, so that stray quotes meet.

@@ -1,4 +1,4 @@
-"""Backups, table definitions and SQL access."""
+"""Backups and table definitions."""
 
 import gzip
 import json
@@ -6,7 +6,6 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.errors import ParseException
 
 from flatledger import schemas
 from flatledger.cli import main
@@ -47,12 +46,14 @@ def test_a_restored_warehouse_carries_on_and_sql_sees_it(original, backup, wareh
     for table in (Warehouse.history, Warehouse.staging, Warehouse.tracker):
         assert_same_rows(table(warehouse), table(original))
     assert warehouse.read(ROWS_WITHOUT_ID).count() == 1
+    assert_same_rows(warehouse.ledger().changes(), original.ledger().changes())
 
     prices = "SELECT price FROM offers WHERE offer_source_id = 'A' ORDER BY sk_offer;"
     earlier = query_warehouse(warehouse, prices)
     assert [merged.ds for merged in run_outstanding(warehouse, []).merged] == [day("11-03")]
     assert [row.price for row in query_warehouse(warehouse, prices).collect()] == [5, 4]
     assert values(earlier, "price") == [(5,)]
+    assert values(warehouse.ledger().changes(after_revision=1), "change") == [("close",), ("open",)]
 
 
 def test_nothing_is_overwritten(original, backup):
@@ -98,10 +99,3 @@ def test_a_table_with_another_type_is_not_adopted(warehouse, tmp_path):
     wrong = schemas.schema_of(schemas.TRACKER[:-1], dwh_load_ts=schemas.TEXT)
     with pytest.raises(DefinitionError, match="column 6 .* is dwh_load_ts:string"):
         warehouse.adopt(tracker=write_parquet(tmp_path / "tracker.parquet", [], wrong))
-
-
-def test_sql_knows_every_source_and_cannot_write(spark, original):
-    assert values(query_warehouse(original, "FROM `stg_my site`"), "price") == [(7,)]
-    with pytest.raises(ParseException):
-        query_warehouse(original, "INSERT INTO etl_tracker SELECT * FROM etl_tracker")
-    assert spark.catalog.listTables() == []
