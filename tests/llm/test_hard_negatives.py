@@ -23,7 +23,7 @@ def brute_force(rows, every):
     for anchor, own, vector in (point for point in points if point[0] % every == 0):
         scored = ((sum(map(mul, vector, other)), key, label) for key, label, other in points)
         ranking = sorted(scored, key=lambda each: (-each[0], each[1]))
-        positives = [(score, key) for score, key, label in ranking if label == own and key != anchor]
+        positives = [(score, key) for score, key, of in ranking if of == own and key != anchor]
         for top, positive in positives[:5]:
             near = [(s, k) for s, k, of in ranking if of != own and 30 * top <= 100 * s <= 90 * top]
             for rank, (score, negative) in enumerate(near[:10], 1):
