@@ -4,6 +4,7 @@ They go through the session's Hadoop file system, so they work wherever Spark ca
 """
 
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,12 +62,15 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(old_name), target):
             raise FileExistsError(f"{self.path}/{new_name}")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a subfolder with a fresh name, which is removed when the application ends."""
+    def make_temporary(self, prefix: str) -> tuple[str, Callable[[], object]]:
+        """Make a subfolder with a fresh name; give its path and a function that removes it.
+
+        At the latest, it is removed when the application ends.
+        """
         child = self._child(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.mkdirs(child)
         self._fs.deleteOnExit(child)
-        return child.toString()
+        return child.toString(), lambda: self._fs.delete(child, True)
 
     def _java(self, class_name: str):
         return getattr(self._jvm, f"org.apache.{class_name}")

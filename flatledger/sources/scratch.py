@@ -1,8 +1,10 @@
 """Intermediate tables that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +13,33 @@ from flatledger.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class ScratchSpace:
+    """The scratch folders that are made inside its ``with`` block, which can be freed early."""
+
+    current: ContextVar["ScratchSpace | None"] = ContextVar("scratch_space", default=None)
+
+    def __init__(self):
+        self.removers: list[Callable[[], object]] = []
+
+    def __enter__(self) -> Self:
+        self._outer = self.current.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.current.reset(self._outer)
+
+    def release(self) -> None:
+        """Remove the folders. Tables that lie in them can no longer be read."""
+        while self.removers:
+            self.removers.pop()()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the cluster's checkpoint folder, kept until the application ends."""
-    return Folder(spark, _checkpoint_folder(spark)).make_temporary(f"flatledger-{purpose}")
+    path, remove = Folder(spark, _checkpoint_folder(spark)).make_temporary(f"flatledger-{purpose}")
+    if space := ScratchSpace.current.get():
+        space.removers.append(remove)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,11 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_narrow(rows: DataFrame) -> DataFrame:
-    """``materialize`` a table of ids or counts as one file per core.
+    """``materialize`` a table of ids or counts as at most one file per core.
 
     Shuffle partitions are sized for the wide tables, and a file for each would be nearly empty.
+    The rows are gathered after a shuffle of their own, so the work before keeps its small tasks.
     """
-    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows.hint("rebalance").coalesce(cores))
 
 
 @contextmanager

@@ -1,11 +1,12 @@
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from flatledger.schemas import DAY, INT, TEXT, schema_of
-from flatledger.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from flatledger.sources.scratch import CHECKPOINT_SETTING, ScratchSpace, materialize, scratch_folder
 from flatledger.sources.store import ConcurrentWriteError, Store, Table
 from flatledger.streaming.batches import fold_into
 from tests.support import day, frame, values
@@ -123,6 +124,16 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, pairs):
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
+def test_a_scratch_space_releases_only_its_own_folders(spark):
+    before = scratch_folder(spark, "before")
+    with ScratchSpace() as space:
+        inside = scratch_folder(spark, "inside")
+    after = scratch_folder(spark, "after")
+    space.release()
+    paths = (Path(folder.removeprefix("file:")) for folder in (before, inside, after))
+    assert [path.exists() for path in paths] == [True, False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
