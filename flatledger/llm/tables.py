@@ -1,7 +1,7 @@
 """Small tables from constants, ranking rows in parallel, and taking documents out by id."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ def text_table(
 
 
 def ranked(stored: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``rank``, gapless from 0 along ``order`` in each non-null ``group``, and its ``width``.
+    """Add ``rank``, gapless from 0 along ``order`` in each ``group``, and the group's ``width``.
 
     The rows are sorted in ranges of equal size, which cut through a large group and even through
     the repeats of one row. Only a count per range and group is passed on.
@@ -30,20 +30,34 @@ def ranked(stored: DataFrame, group: str, order: Sequence[Column | str]) -> Data
     ranges = stored.withColumn("_serial", serial).repartitionByRange(*keys)
     numbered = materialize(
         ranges.sortWithinPartitions(*keys).withColumns(
-            {"_serial": serial, "_range": F.spark_partition_id()}
+            {"_serial": serial, "_run": F.expr(f"({group} AS key, spark_partition_id() AS range)")}
         )
     )
-    runs = numbered.groupBy(group, "_range").agg(F.expr("min(_serial) first"), F.expr("count(*) n"))
+    runs = numbered.groupBy("_run").agg(F.expr("min(_serial) AS first"), F.expr("count(*) AS n"))
     shifts = runs.selectExpr(
-        group,
-        "_range",
-        f"sum(n) OVER (PARTITION BY {group} ORDER BY _range) - n - first AS _shift",
-        f"sum(n) OVER (PARTITION BY {group}) AS width",
+        "_run",
+        "sum(n) OVER (PARTITION BY _run.key ORDER BY _run.range) - n - first AS _shift",
+        "sum(n) OVER (PARTITION BY _run.key) AS width",
     )
-    placed = join_lookup(numbered, materialize(shifts), [group, "_range"])
+    placed = join_lookup(numbered, materialize(shifts), ["_run"])
     return placed.selectExpr(*stored.columns, "_serial + _shift AS rank", "width")
 
 
+def row_by_row(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that goes by ``doc_id`` so that every stored row is a document of its own.
+
+    If ids repeat or are null, the step sees each row's rank instead: by id, nulls last, then by
+    content. It must pass on the columns that it does not know.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return step(docs)
+    order = [F.asc_nulls_last("doc_id"), "_content"]
+    hashed = docs.withColumns({"_content": F.xxhash64(F.to_json(F.struct("*"))), "_all": F.lit(0)})
+    numbered = ranked(hashed, "_all", order).withColumnRenamed("doc_id", "_given_id")
+    result = step(numbered.withColumnRenamed("rank", "doc_id"))
+    return result.withColumn("doc_id", F.col("_given_id")).select(docs.columns)
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not in ``unwanted``. Null counts as an id like any other."""
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
