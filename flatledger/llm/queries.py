@@ -87,7 +87,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of equal row counts that keep equal texts together."""
+    """Each document's place in eight shards of equal row counts that keep equal texts together.
+
+    A null text counts as empty, and texts of any length are compared by digest.
+    """
     content = "binary(coalesce(string(text), ''))"
     docs = materialize(
         read_corpus_table(spark, data_dir).selectExpr(

@@ -1,30 +1,44 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-After Ugander and Backstrom (WSDM 2013), in Spark SQL. Linked documents are dealt out evenly.
-In every round each asks for the shard that holds most of its neighbours, and quotas admit as
-many moves as the shards have room for, the most useful first. Neighbours never move in the same
-round, so every move lowers the number of cut links. Unlinked documents then fill what is left.
-
-Only ids are shuffled, and each round is stored. The loop sees one count per pair of shards.
+After Ugander and Backstrom (WSDM 2013), in Spark SQL. Hubs are spread over the shards by the size
+of their following, and pass their shard on to it while there is room. In every further round each
+document asks for the shard that holds most of its neighbours, and quotas admit as many moves as the
+shards can take, the most useful first. Where full shards admit none, documents swap places if that
+is a net gain. Neighbours never move in the same round, so every round lowers the number of cut
+links, and the rounds come to an end. Unlinked documents then fill what is left.
+
+Only ids are shuffled, and each round is stored. The loop sees one count per pair of shards, and at
+the start one per size of following.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from graphlib import CycleError, TopologicalSorter
+from itertools import accumulate, count, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.operators.skew import BLOCK, hot_groups, join_lookup, with_running_total
+from flatledger.llm.tables import ranked, text_table
+from flatledger.operators.skew import hot_groups, join_lookup
 from flatledger.sources.scratch import materialize_narrow
 
-MAX_ROUNDS = 12
-
-# Rows are numbered in this many blocks side by side.
-_BLOCKS = 1024
+log = logging.getLogger(__name__)
 
 Moves = Mapping[tuple[int, int], int]
 
 
+class Packing(NamedTuple):
+    """Groups dealt to shards."""
+
+    # How many members are not in the first shard of their group.
+    apart: int
+    # ``(size, end, shard)``: the members of all groups of a size, up to that number, go there.
+    runs: list[tuple[int, int, int]]
+    room: list[int]
+
+
 def links_between_equals(rows: DataFrame, column: str) -> DataFrame:
     """Links ``(a, b)`` from each ``doc_id`` to the smallest one with the same non-null value."""
     valued = rows.select("doc_id", F.col(column).alias("value")).where("value IS NOT NULL")
@@ -34,18 +48,19 @@ def links_between_equals(rows: DataFrame, column: str) -> DataFrame:
 
 
 def assign_shards(
-    rows: DataFrame, links: DataFrame, shard_count: int, max_rounds: int = MAX_ROUNDS
+    rows: DataFrame, links: DataFrame, shard_count: int, max_rounds: int | None = None
 ) -> DataFrame:
     """Add ``shard`` and, gapless from 0 within it, ``slot``, replacing columns of those names.
 
     The shards' row counts are at most one apart. ``links`` has pairs ``(a, b)`` of ``doc_id``;
     their direction and repeats do not matter, and links to unknown ids are ignored. A group too
-    large for one shard is split. ``rows`` is read several times and shuffled once, so it should
-    be stored and narrow.
+    large for one shard is split. Rounds go on until nobody can gain, unless ``max_rounds`` ends
+    them with a warning. ``rows`` is read and sorted several times, so it should be stored and
+    narrow.
 
     Every row gets a place of its own; those with a null or repeated id count as unlinked. Ties
-    are settled by hashes of ids, so the result does not depend on partitioning. No rows give
-    no rows.
+    are settled by hashes of ids and rows, so the result depends on neither order nor partitioning.
+    No rows give no rows.
     """
     if shard_count < 1:
         raise ValueError("there must be at least one shard")
@@ -55,40 +70,60 @@ def assign_shards(
     capacities = [len(range(shard, total, shard_count)) for shard in range(shard_count)]
 
     both_ways = "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
-    edges = materialize_narrow(links.where("a != b").selectExpr(both_ways).distinct())
+    graph = _Graph(materialize_narrow(links.where("a != b").selectExpr(both_ways).distinct()))
     unique = packed.groupBy("node").count().where("count = 1").select("node")
-    linked = _numbered(unique.join(edges.select("node").distinct(), "node"))
-    in_turn = f"int(number % {shard_count:d}) AS shard"
-    placed = materialize_narrow(linked.selectExpr("node", in_turn))
-    dealt = placed.count()
-    room = [most - len(range(shard, dealt, shard_count)) for shard, most in enumerate(capacities)]
-
-    graph = _Graph(edges)
-    for number in range(max_rounds):
-        wishes = materialize_narrow(_wishes(graph, placed, number))
-        if wishes.isEmpty():
+    placed, room = _around_hubs(graph, unique, capacities)
+    for number in count():
+        moves, room_after = _round(graph, placed, room, number)
+        if moves is None:
             break
-        movers = materialize_narrow(_unopposed(graph, wishes))
-        asked = movers.groupBy("shard", "target").count().collect()
-        wanted = {(source, target): count for source, target, count in asked}
-        quotas, room = move_quotas(wanted, room)
-        if not any(quotas.values()):
+        if number == max_rounds:
+            log.warning("the shards had not settled after %d rounds", number)
             break
-        admitted = movers if quotas == wanted else _within_quotas(movers, quotas)
-        moved = placed.join(admitted.select("node", "target"), "node", "left")
+        moved = placed.join(moves.select("node", "target"), "node", "left")
         placed = materialize_narrow(moved.selectExpr("node", "coalesce(target, shard) AS shard"))
+        room = room_after
     return _filled(packed, placed, capacities, room).select("row.*", "shard", "slot")
 
 
+def pack_groups(counts: Mapping[int, int], capacities: Sequence[int]) -> Packing:
+    """Deal so many groups of each size, largest first: evenly, unless a tight fit splits fewer."""
+
+    def packed(is_tight: bool) -> Packing:
+        room, runs, apart = list(capacities), [], 0
+        for size, groups in sorted(counts.items(), reverse=True):
+            dealt, share = 0, groups if is_tight else -(-groups // len(room))
+            while left := size * groups - dealt:
+                rest = left % size or size
+                fitting = [free for free in room if free >= rest]
+                free = min(fitting) if fitting and is_tight else max(room)
+                whole = 0 if left % size else min(free // size, share, left // size)
+                taken, shard = whole * size or min(rest, free), room.index(free)
+                apart += taken if left % size else 0
+                dealt += taken
+                room[shard] -= taken
+                runs.append((size, dealt, shard))
+        return Packing(apart, runs, room)
+
+    return min(packed(False), packed(True), key=lambda packing: packing.apart)
+
+
 def move_quotas(wanted: Moves, room: Sequence[int]) -> tuple[Moves, list[int]]:
     """How many of the moves ``wanted`` between two shards may happen, and the room left then.
 
-    Opposite moves cancel and need no room. The rest take what is free, or is freed by others.
+    Moves around a cycle of shards need no room. The rest take what is free, or is freed by others.
     """
     room = list(room)
-    quotas = {way: min(count, wanted.get(way[::-1], 0)) for way, count in wanted.items()}
-    while waiting := [way for way in sorted(wanted) if quotas[way] < wanted[way] and room[way[1]]]:
-        for source, target in waiting:
+    quotas = {way: min(moves, wanted.get(way[::-1], 0)) for way, moves in wanted.items()}
+
+    def waiting() -> list[tuple[int, int]]:
+        return [way for way in sorted(wanted) if quotas[way] < wanted[way]]
+
+    while cycle := _cycle(waiting()):
+        more = min(wanted[way] - quotas[way] for way in cycle)
+        quotas |= {way: quotas[way] + more for way in cycle}
+    while ways := [way for way in waiting() if room[way[1]]]:
+        for source, target in ways:
             more = min(wanted[source, target] - quotas[source, target], room[target])
             quotas[source, target] += more
             room[target] -= more
@@ -96,66 +131,137 @@ def move_quotas(wanted: Moves, room: Sequence[int]) -> tuple[Moves, list[int]]:
     return quotas, room
 
 
+def _cycle(ways: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    sorter = TopologicalSorter()
+    for source, target in ways:
+        sorter.add(target, source)
+    try:
+        sorter.prepare()
+    except CycleError as found:
+        return list(pairwise(found.args[1]))
+    return []
+
+
 class _Graph:
-    """Stored edges ``(node, other)`` in both directions, whose hubs are found once."""
+    """Stored ``edges (node, other)`` in both directions, whose hot nodes are found once."""
 
     def __init__(self, edges: DataFrame):
-        self._edges = edges
-        self._hubs = hot_groups(edges, ["node"])
+        self.edges = edges
+        self._hot = hot_groups(edges, ["node"])
 
     def tell_neighbours(self, news: DataFrame) -> DataFrame:
         """Each stored row once for every neighbour of its node, with that neighbour as node."""
-        told = join_lookup(self._edges, news, ["node"], hot=self._hubs)
+        told = join_lookup(self.edges, news, ["node"], hot=self._hot)
         return told.drop("node").withColumnRenamed("other", "node")
 
+    def best_around(self, claims: DataFrame) -> DataFrame:
+        """Add ``best``, the highest ``priority`` that the node or a neighbour claims."""
+        own = claims.select("node", "priority")
+        heard = self.tell_neighbours(own).unionByName(own)
+        return claims.join(heard.groupBy("node").agg(F.max("priority").alias("best")), "node")
+
+
+def _around_hubs(
+    graph: _Graph, nodes: DataFrame, capacities: list[int]
+) -> tuple[DataFrame, list[int]]:
+    """The linked nodes, each in the shard of the best-linked node around it; and the room left."""
+    degrees = graph.edges.groupBy("node").count().join(nodes, "node")
+    claims = degrees.selectExpr("node", "struct(count, xxhash64(node) AS lot, node) AS priority")
+    followers = materialize_narrow(graph.best_around(materialize_narrow(claims)))
+    sizes = materialize_narrow(followers.groupBy("best").agg(F.expr("count(*) AS size")))
+    packing = pack_groups(dict(sizes.groupBy("size").count().collect()), capacities)
+
+    listed = ([str(number) for number in run] for run in packing.runs)
+    runs = (
+        text_table(nodes.sparkSession, listed, ["size", "end", "shard"])
+        .groupBy(F.expr("bigint(size) AS size"))
+        .agg(F.expr("sort_array(collect_list((bigint(end) AS end, int(shard) AS shard))) AS runs"))
+    )
+    queued = ranked(join_lookup(followers, sizes, ["best"]), "size", ["best", F.desc("priority")])
+    placed = join_lookup(queued, runs, ["size"]).selectExpr(
+        "node", "filter(runs, run -> rank < run.end)[0].shard AS shard"
+    )
+    return materialize_narrow(placed), packing.room
+
 
-def _wishes(graph: _Graph, placed: DataFrame, seed: int) -> DataFrame:
-    """The nodes with more neighbours in a ``target`` shard than in their own, by ``gain`` more."""
+def _round(
+    graph: _Graph, placed: DataFrame, room: list[int], seed: int
+) -> tuple[DataFrame | None, list[int]]:
+    """The next moves ``(node, target)``, or None if nobody can gain; and the room after them."""
     votes = graph.tell_neighbours(placed).groupBy("node", "shard").count()
+    votes = votes.toDF("node", "target", "votes")
+    wishes = materialize_narrow(_wishes(votes, placed, seed))
+    if wishes.isEmpty():
+        return None, room
+    movers = materialize_narrow(graph.best_around(wishes).where("priority = best"))
+    wanted = {tuple(way): moves for way, moves in movers.groupBy("way").count().collect()}
+    quotas, room = move_quotas(wanted, room)
+    if any(quotas.values()):
+        return movers if quotas == wanted else _within_quotas(movers, quotas), room
+    swaps = _swaps(graph, materialize_narrow(votes), placed, wishes)
+    return None if swaps.isEmpty() else swaps, room
+
+
+def _wishes(votes: DataFrame, placed: DataFrame, seed: int) -> DataFrame:
+    """The nodes with more neighbours in a ``target`` shard than in their own, by ``gain`` more."""
     favourite = f"max(struct(votes, xxhash64({seed}, node, target), target)).target"
     return (
-        votes.toDF("node", "target", "votes")
-        .join(placed, "node")
+        votes.join(placed, "node")
         .groupBy("node", "shard")
         .agg(
             F.expr(f"{favourite} AS target"),
             F.expr("max(votes) - max(IF(target = shard, votes, 0)) AS gain"),
         )
         .where("gain > 0")
+        .withColumn("way", F.struct("shard", "target"))
         .withColumn("priority", F.expr(f"struct(gain, xxhash64({seed}, node) AS lot, node)"))
     )
 
 
-def _unopposed(graph: _Graph, wishes: DataFrame) -> DataFrame:
-    """The wishes that outrank those of all their neighbours."""
-    told = graph.tell_neighbours(wishes.select("node", "priority"))
-    rivals = told.groupBy("node").agg(F.max("priority").alias("rival"))
-    ahead = wishes.join(rivals, "node", "left").where("rival IS NULL OR priority > rival")
-    return ahead.drop("priority", "rival")
+def _by_gain(candidates: DataFrame) -> DataFrame:
+    """Add each stored candidate's ``rank`` among those for its ``way``."""
+    return ranked(candidates, "way", [F.desc("gain"), F.xxhash64("node")])
 
 
 def _within_quotas(movers: DataFrame, quotas: Moves) -> DataFrame:
     """The movers with the greatest gains between each two shards, as many as are allowed."""
     listed = ", ".join(f"({way[0]}, {way[1]}, {quota})" for way, quota in quotas.items())
     limits = movers.sparkSession.sql(f"VALUES {listed}").toDF("shard", "target", "quota")
-    queued = _numbered(movers, ["shard", "target"], "-floor(log2(gain))")
-    return queued.join(F.broadcast(limits), ["shard", "target"]).where("number < quota")
+    return _by_gain(movers).join(F.broadcast(limits), ["shard", "target"]).where("rank < quota")
+
+
+def _swaps(graph: _Graph, votes: DataFrame, placed: DataFrame, wishes: DataFrame) -> DataFrame:
+    """Pair the keenest wishes with the nodes that lose least by going the opposite way."""
+    ways = materialize_narrow(wishes.selectExpr("way", "target shard", "shard target").distinct())
+    partners = (
+        join_lookup(placed, ways, ["shard"])
+        .join(votes, ["node", "target"], "left")
+        .join(votes.toDF("node", "shard", "own"), ["node", "shard"], "left")
+        .selectExpr("way", "node", "zeroifnull(votes) - zeroifnull(own) AS gain")
+    )
+    offers = _by_gain(partners).selectExpr("way", "rank", "node AS other", "gain AS other_gain")
+    # Each of two neighbours counts the other as a gain, but the link between them stays cut.
+    net = "gain + other_gain - IF(are_linked, 2, 0) AS net"
+    sides = "inline(array(struct(node, target), struct(other AS node, shard AS target)))"
+    claims = materialize_narrow(
+        _by_gain(wishes)
+        .join(offers, ["way", "rank"])
+        .join(graph.edges.withColumn("are_linked", F.lit(True)), ["node", "other"], "left")
+        .selectExpr(sides, f"struct({net}, priority) AS priority")
+        .where("priority.net > 0")
+    )
+    unopposed = graph.best_around(claims).where("priority = best")
+    return unopposed.withColumn("n", F.expr("count(*) OVER (PARTITION BY priority)")).where("n = 2")
 
 
 def _filled(
     packed: DataFrame, placed: DataFrame, capacities: list[int], room: list[int]
 ) -> DataFrame:
     """Give the placed rows the first slots of their shards, and the others all remaining ones."""
-    numbered = _numbered(materialize_narrow(packed.join(placed, "node", "left")), ["shard"])
+    order = [F.xxhash64("node"), F.xxhash64(F.to_json("row"))]
+    numbered = ranked(materialize_narrow(packed.join(placed, "node", "left")), "shard", order)
     ends = F.lit(list(accumulate(room))).cast("array<long>")
-    number, is_placed = F.col("number"), F.isnotnull("shard")
+    number, is_placed = F.col("rank"), F.isnotnull("shard")
     free = F.size(F.filter(ends, lambda end: end <= number))
     slot = F.when(is_placed, number).otherwise(F.lit(capacities)[free] - ends[free] + number)
     return numbered.select("row", F.coalesce("shard", free).alias("shard"), slot.alias("slot"))
-
-
-def _numbered(rows: DataFrame, keys: Sequence[str] = (), first: str = "0") -> DataFrame:
-    """Add ``number``, from 0 in each group, rising with ``first`` and then with a hash of node."""
-    block = F.expr(f"({first}) * {_BLOCKS} + pmod(xxhash64(node), {_BLOCKS})")
-    counted = with_running_total(rows.withColumn(BLOCK, block), keys, ["node"], F.lit(1), "number")
-    return counted.withColumn("number", F.col("number") - 1).drop(BLOCK)

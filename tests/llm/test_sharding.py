@@ -1,12 +1,14 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from flatledger.llm import queries
-from flatledger.llm.sharding import assign_shards, move_quotas
+from flatledger.llm.sharding import assign_shards, move_quotas, pack_groups
 from tests.llm.corpus import in_any_order, table, tuples
 from tests.support import load
 
@@ -17,9 +19,13 @@ def assert_even_and_gapless(places, shard_count):
     assert sorted(places) == sorted(expected)
 
 
-def shards_of(spark, ids, links, shard_count, **options):
+def cut(shard, links):
+    return sum(shard[a] != shard[b] for a, b in links)
+
+
+def shards_of(spark, ids, links, shard_count, max_rounds=None):
     rows = table(spark, ((doc_id, "text") for doc_id in ids))
-    result = assign_shards(rows, table(spark, links, "a long, b long"), shard_count, **options)
+    result = assign_shards(rows, table(spark, links, "a long, b long"), shard_count, max_rounds)
     assert set(result.columns) == set(rows.columns)
     found = tuples(result, "doc_id", "shard", "slot")
     assert in_any_order(row[0] for row in found) == in_any_order(ids)
@@ -31,11 +37,36 @@ def test_propagation_finds_communities_in_full_shards(spark):
     draw = random.Random(0)
     links = [(node, node // 6 * 6 + draw.randrange(6)) for node in range(240) for _ in range(2)]
 
-    def cut(rounds):
-        shard = shards_of(spark, range(240), links, 3, max_rounds=rounds)
-        return sum(shard[a] != shard[b] for a, b in links)
+    dealt = {node: node % 3 for node in range(240)}
+    started, settled = (shards_of(spark, range(240), links, 3, rounds) for rounds in (0, None))
+    assert cut(settled, links) < 0.5 * cut(started, links) < 0.25 * cut(dealt, links)
+
+
+@pytest.mark.parametrize(("groups", "size"), [(8, 100), (80, 10)])
+def test_groups_that_fill_the_shards_exactly_stay_whole(spark, groups, size):
+    links = [(node, node % groups) for node in range(groups * size)]
+    assert cut(shards_of(spark, range(groups * size), links, 8), links) == 0
+
+
+@pytest.mark.parametrize(
+    "links",
+    [
+        [*combinations(range(4), 2), *combinations(range(4, 8), 2), (0, 4), (0, 5)],
+        [*combinations(range(5), 2), (4, 5), (5, 6), (6, 7), (7, 8), (8, 9), (9, 5)],
+    ],
+)
+def test_small_graphs_get_the_best_possible_cut(spark, links):
+    nodes = sorted({node for link in links for node in link})
+    halves = combinations(nodes, len(nodes) // 2)
+    best = min(cut({node: node in half for node in nodes}, links) for half in halves)
+    assert cut(shards_of(spark, nodes, links, 2), links) == best
+
 
-    assert cut(4) < 0.5 * cut(0)
+def test_the_order_of_rows_does_not_matter(spark):
+    rows = [(doc_id, f"text {at}") for at, doc_id in enumerate([1, 2, 7, 7, 7, None, None, None])]
+    links = table(spark, [(1, 2)], "a long, b long")
+    one, other = (assign_shards(table(spark, given), links, 3) for given in (rows, rows[::-1]))
+    assert tuples(one, "text", "shard", "slot") == tuples(other, "text", "shard", "slot")
 
 
 def test_odd_ids_and_a_group_too_large_for_a_shard(spark, as_if_huge):
@@ -62,6 +93,28 @@ def test_quotas_never_overfill_and_refuse_only_for_lack_of_room(wanted, room):
     assert left == room and min(left) >= 0
 
 
+def test_full_shards_admit_a_cycle_of_moves():
+    wanted = {(0, 1): 5, (1, 2): 4, (2, 0): 9}
+    assert move_quotas(wanted, [0, 0, 0]) == (dict.fromkeys(wanted, 4), [0, 0, 0])
+
+
+@given(st.dictionaries(st.integers(1, 30), st.integers(1, 20)), st.integers(1, 5))
+def test_packing_places_every_member_and_overfills_nothing(counts, shard_count):
+    total = sum(size * groups for size, groups in counts.items())
+    packing = pack_groups(counts, [len(range(at, total, shard_count)) for at in range(shard_count)])
+    assert packing.room == [0] * shard_count
+    assert {size: end // size for size, end, _ in packing.runs} == counts
+    assert pack_groups({3: 2, 2: 3}, [6, 6]).apart == 0
+
+
+def test_the_query_takes_null_empty_and_long_texts(spark, tmp_path):
+    texts = [None, "", "ż" * 10**6, "ż" * 10**6, *map(str, range(12))]
+    table(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.balanced_shards(spark, str(tmp_path)).orderBy("doc_id").take(4)
+    assert [row.size for row in rows] == [1, 1, 2_000_001, 2_000_001]
+    assert rows[0].shard == rows[1].shard != rows[2].shard == rows[3].shard
+
+
 def test_the_query_keeps_equal_texts_together(spark, data_dir):
     texts = {doc["doc_id"]: (doc["text"] or "").encode() for doc in load(data_dir, "documents")}
     rows = queries.balanced_shards(spark, data_dir).collect()
