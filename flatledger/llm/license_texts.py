@@ -1,14 +1,19 @@
 """A starter catalogue of licences by SPDX id: short ones in full, standard headers, and notices.
 
-The wording is that of the public licences. Any other table of the same three columns, such as
-the whole SPDX list, can be used in its place.
+The wording is that of the public licences. Long ones are kept only as digests, in
+``long_licenses.csv``: the ``license_digests`` of the texts that Debian ships as its common
+licences, whole and up to the end of their terms. Any other texts, such as the whole SPDX list,
+can be digested and used in the same way.
 """
 
+import csv
 from collections.abc import Iterator
 from itertools import product
+from pathlib import Path
 
 # From the fewest conditions on reuse to the most.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "restricted", "reserved")
+RESERVED, NON_COMMERCIAL = "LicenseRef-All-Rights-Reserved", "LicenseRef-Non-Commercial"
 
 # Each licence's category and the names that notices call it by.
 _NAMES = {
@@ -43,6 +48,17 @@ _SUBJECTS = ("", "This work is", "This software is", "This project is", "This fi
 _VERBS = ("licensed under", "released under", "distributed under")
 _ARTICLES = ("", "a", "the", "the terms of the")
 _ENDINGS = ("", "license")
+# Sentences that restrict use without naming a licence.
+_RESTRICTIONS = (
+    "Commercial use is forbidden.",
+    "Commercial use is prohibited.",
+    "Commercial use is not permitted.",
+    "Commercial use is not allowed.",
+    "No commercial use.",
+    "Not for commercial use.",
+    "For non-commercial use only.",
+    "For personal use only.",
+)
 
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted{condition}.
@@ -128,12 +144,19 @@ def catalogue() -> Iterator[tuple[str, str, str]]:
         title = f"Creative Commons {full} {version}"
         named[f"CC-{short}-{version}"] = category, [title, f"{title} {reach}"]
 
-    yield "LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."
+    yield RESERVED, "reserved", "All rights reserved."
+    yield from ((NON_COMMERCIAL, "restricted", text) for text in _RESTRICTIONS)
     for spdx_id, (category, names) in named.items():
         for text in _wordings(spdx_id, sorted({spdx_id, *names})):
             yield spdx_id, category, text
 
 
+def long_license_digests() -> list[list[str]]:
+    """The rows of ``long_licenses.csv``."""
+    with Path(__file__).with_name("long_licenses.csv").open(encoding="utf-8", newline="") as file:
+        return list(csv.reader(file))[1:]
+
+
 def _wordings(spdx_id: str, names: list[str]) -> Iterator[str]:
     yield f"SPDX-License-Identifier: {spdx_id}"
     yield from map(" ".join, product(_SUBJECTS, _VERBS, _ARTICLES, names, _ENDINGS))

@@ -1,18 +1,24 @@
 """Recognising licences by the digest of their canonical form, in Spark SQL.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, list
-numbers, copyright lines and variant spellings make no difference. Every other word does, so an
-amended licence or a mere mention of one is no match. Texts are not shuffled, only digests.
+numbers, copyright statements, holders' names and variant spellings make no difference. Every other
+word does, so an amended licence or a mere mention of one is no match. Only digests are shuffled.
+
+A notice must be a whole text, paragraph or sentence. A longer wording may run over any number of
+them: the catalogue has its *frame*, the opening, length and closing, which says where to digest.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatledger.llm.license_texts import CATEGORIES, catalogue
+from flatledger.functions.evaluation import computed_once, let
+from flatledger.llm.license_texts import CATEGORIES, RESERVED, catalogue, long_license_digests
 from flatledger.llm.tables import text_table
 from flatledger.operators.skew import join_lookup
 from flatledger.sources.scratch import materialize_narrow
 
+DIGEST_COLUMNS = ["license", "category", "digest", "opening", "length", "closing"]
+
 # Spellings that count as the same word, and the one that stands for both.
 SPELLINGS = {
     "&": "and",
@@ -29,50 +35,73 @@ SPELLINGS = {
     "utilis": "utiliz",
     "whilst": "while",
 }
-
-# At the start of a line, behind any comment marks: a whole copyright line, or a list number.
-_LINE_NOISE = r"""(?mx) ^ [^\p{L}\p{N}©(\n]*+
-    (?: (?: copyright \h* (?: \(c\) | [©\d<\[] ) | \(c\) \h* \d{4} | © ) .*
-      | \(? \d{1,2} [.)] \h )"""
+# Words with which terms of use begin. They are never taken for part of a holder's name.
+TERM_WORDS = """all commercial confidential distributed do for licenced licensed may no non
+    noncommercial not only permission proprietary redistribution released spdx this use""".split()
+
+# A copyright statement starts a line, behind any comment marks or a licence's title. It ends with
+# its sentence or line, or where terms begin. Initials and company forms do not end a sentence.
+_STATEMENT = rf"""(?mx) ( ^ [^\p{{L}}\p{{N}}©(\n]*+ | licen[cs]e \h (?: \( \w+ \) \h )? )
+    (?: copyright \h* (?: \(c\) | [©\d<\[] ) | \(c\) \h* \d{{4}} | © ) .{{0,200}}?
+    (?: $ | ; | (?<! \h \p{{L}} ) \. (?= \h+ \p{{L}} ) (?! \h+ (?: and | inc | ltd ) \b )
+      | (?= \b (?: {"|".join(TERM_WORDS)} ) \b ) )"""
+_LIST_NUMBER = r"(?m)(?:^[^\p{L}\p{N}(\n]*+|([.:;]\h++))\(?\d{1,2}[.)]\h"
+_SENTENCE_END = r"[.!?]\h++(?=\p{L})"
+# In canonical text, the places where short licences name their holder.
+_HOLDER = """(?x) (neitherthenameof | isprovidedby | providedasisand | innoeventshall) .{1,80}?
+    (?= northenames | asisandany | disclaims | beliable)"""
 _RESERVATION = "allrightsreserved"
 
+# Wordings of this many letters and digits have a frame, with so many of them at either end.
+_FRAMED, _EDGE = 128, 24
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: ``license``, ``category`` and ``text``."""
-    return text_table(spark, catalogue(), ["license", "category", "text"])
+    """The ``license_digests`` of the built-in catalogue."""
+    short = license_digests(text_table(spark, catalogue(), ["license", "category", "text"]))
+    long = text_table(spark, long_license_digests(), DIGEST_COLUMNS)
+    return short.unionByName(long.withColumn("length", F.col("length").cast("int")))
+
+
+def license_digests(wordings: DataFrame) -> DataFrame:
+    """Rows of ``license``, ``category`` and ``text`` as a catalogue of ``DIGEST_COLUMNS``."""
+    form = computed_once(_entire(_canonical_lines("text"))).alias("form")
+    return (
+        wordings.select("license", "category", form)
+        .where("form != ''")
+        .selectExpr(
+            "license",
+            "category",
+            "sha2(form, 256) AS digest",
+            f"left(form, {_EDGE}) AS opening",
+            "length(form) AS length",
+            f"right(form, {_EDGE}) AS closing",
+        )
+    )
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Look up each entire ``text``, and each entire paragraph and line of it, among ``known``.
+    """Look up each entire ``text``, and its entire parts, among the ``license_digests`` known.
 
     Gives ``doc_id``, the text's ``canonical_sha256``, ``whole_license`` if all of it is a licence,
     the sorted ``licenses`` that it is or else carries, and the ``category`` of the strictest; one
     not among ``CATEGORIES`` counts as the strictest of all. A wording that several licences share
-    finds them all, and the first by name as ``whole_license``.
+    finds them all, and the first by name as ``whole_license``. Beside a licence's full text or
+    standard header, "all rights reserved" is a formality and is not reported.
 
     Null and empty texts match nothing, and length is not limited. Rows with the same id, null or
     not, and the same text give one row. Other columns are ignored, and no rows give no rows.
     """
-    forms = known.select("license", "category", _entire(_canonical_lines("text")).alias("form"))
+    known = materialize_narrow(known)
     position = F.nullif(F.array_position(F.lit(list(CATEGORIES)), F.col("category")), F.lit(0))
     strictness = F.coalesce(position, F.lit(len(CATEGORIES) + 1)).alias("strictness")
-    digests = materialize_narrow(
-        forms.where("form != ''")
-        .groupBy(F.sha2("form", 256).alias("digest"))
-        .agg(F.collect_set(F.struct(strictness, "category", "license")).alias("found"))
-    )
+    entry = F.struct(strictness, "category", "license", "length")
+    digests = materialize_narrow(known.groupBy("digest").agg(F.collect_set(entry).alias("found")))
 
-    canonical = docs.select(
-        "doc_id", F.xxhash64("text").alias("variant"), _canonical_lines("text").alias("lines")
-    )
-    lines = F.col("lines")
-    paragraphs = F.transform(F.split(lines, r"\n\n+"), lambda part: F.replace(part, F.lit("\n")))
-    parts = F.array_distinct(F.concat(F.array(_entire(lines)), paragraphs, F.split(lines, "\n")))
-    hashed = canonical.select("doc_id", "variant", F.posexplode(parts)).selectExpr(
-        "doc_id", "variant", "pos = 0 AS is_whole", "sha2(col, 256) AS digest"
-    )
+    is_granted = f"array_max(anywhere.length) >= {_FRAMED}"
+    carried = f"filter(anywhere, it -> NOT (it.license = '{RESERVED}' AND {is_granted}))"
     return (
-        join_lookup(hashed, digests, ["digest"], "left")
+        join_lookup(_part_digests(docs, known), digests, ["digest"], "left")
         .where("is_whole OR found IS NOT NULL")
         .groupBy("doc_id", "variant")
         .agg(
@@ -80,7 +109,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
             F.expr("max(found) FILTER (WHERE is_whole) AS whole"),
             F.expr("flatten(collect_set(found)) AS anywhere"),
         )
-        .withColumn("found", F.coalesce("whole", "anywhere"))
+        .withColumn("found", F.coalesce("whole", F.expr(carried)))
         .selectExpr(
             "doc_id",
             "canonical_sha256",
@@ -91,15 +120,46 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _part_digests(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The digests of each text, its paragraphs and sentences, and the stretches in a frame."""
+    pattern = f"opening || '.{{' || (length - {2 * _EDGE}) || '}}' || closing AS pattern"
+    frames = known.where(f"length >= {_FRAMED}").selectExpr(f"collect_set((opening, {pattern}))")
+    # The first letters from the start of every sentence on, however the lines are broken.
+    starts = rf"regexp_extract_all(lines, r'(?m)^(?=(.(?:\n*+.){{{_EDGE - 1}}}))')"
+    framed = """transform(filter(frames, frame -> array_contains(openings, frame.opening)),
+        frame -> regexp_extract_all(entire, frame.pattern, 0))"""
+    parts = rf"""array_distinct(concat(
+        array(entire),
+        transform(split(lines, r'\n\n+'), paragraph -> replace(paragraph, '\n')),
+        split(lines, '\n'),
+        IF(size(openings) = 0, array(), flatten({framed}))))"""
+    variant, lines = F.xxhash64("text").alias("variant"), _canonical_lines("text").alias("lines")
+    return (
+        docs.select("doc_id", variant, lines, frames.scalar().alias("frames"))
+        .withColumn("entire", _entire(F.col("lines")))
+        .withColumn("starts", F.expr(rf"transform({starts}, start -> replace(start, '\n'))"))
+        .withColumn("openings", F.array_intersect("starts", "frames.opening"))
+        .selectExpr("doc_id", "variant", f"posexplode_outer({parts})")
+        .selectExpr("doc_id", "variant", "pos = 0 AS is_whole", "sha2(col, 256) AS digest")
+    )
+
+
 def _canonical_lines(column: str) -> Column:
-    """A text as lines of nothing but lower-case letters and digits."""
+    """A text as lines of nothing but lower-case letters and digits, a new one for each sentence."""
     text = F.lower(F.coalesce(F.col(column).cast("string"), F.lit("")))
-    text = F.regexp_replace(text, _LINE_NOISE, "")
+    for noise, replacement in ((_STATEMENT, "$1\n"), (_LIST_NUMBER, "$1"), (_SENTENCE_END, "\n")):
+        text = F.regexp_replace(text, noise, replacement)
     for variant, standard in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 
 def _entire(lines: Column) -> Column:
-    """Canonical lines as one, less a reservation of rights that only ends a copyright line."""
-    return F.regexp_replace(F.replace(lines, F.lit("\n")), f"{_RESERVATION}(?=.)", "")
+    """Canonical lines as one, less holders' names and a reservation that more text follows."""
+
+    def without_holders(text: Column) -> Column:
+        unnamed = F.regexp_replace(text, _HOLDER, "$1")
+        return F.when(text.contains("innoeventshall"), unnamed).otherwise(text)
+
+    joined = F.regexp_replace(F.replace(lines, F.lit("\n")), f"{_RESERVATION}(?=.)", "")
+    return let(joined, without_holders)

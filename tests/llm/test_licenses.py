@@ -1,13 +1,42 @@
+import re
 import textwrap
 from hashlib import sha256
+from pathlib import Path
+
+import pytest
 
 from flatledger.llm import queries
-from flatledger.llm.license_texts import FULL_TEXTS, HEADERS
-from flatledger.llm.licenses import known_licenses, scan_licenses
+from flatledger.llm.license_texts import (
+    CATEGORIES,
+    FULL_TEXTS,
+    HEADERS,
+    NON_COMMERCIAL,
+    RESERVED,
+    catalogue,
+    long_license_digests,
+)
+from flatledger.llm.licenses import SPELLINGS, known_licenses, license_digests, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, in_any_order, prose, table, tuples
 from tests.support import load
 
-RESERVED = "LicenseRef-All-Rights-Reserved"
+WORDINGS = "license string, category string, text string"
+COMMON_LICENSES = Path("/usr/share/common-licenses")
+# The licence and category of each long text in that folder.
+LONG_TEXTS = {
+    "Apache-2.0": ("Apache-2.0", "permissive"),
+    "Artistic": ("Artistic-1.0-Perl", "copyleft"),
+    "CC0-1.0": ("CC0-1.0", "public_domain"),
+    "GFDL-1.2": ("GFDL-1.2-only", "copyleft"),
+    "GFDL-1.3": ("GFDL-1.3-only", "copyleft"),
+    "GPL-1": ("GPL-1.0-only", "copyleft"),
+    "GPL-2": ("GPL-2.0-only", "copyleft"),
+    "GPL-3": ("GPL-3.0-only", "copyleft"),
+    "LGPL-2": ("LGPL-2.0-only", "copyleft"),
+    "LGPL-2.1": ("LGPL-2.1-only", "copyleft"),
+    "LGPL-3": ("LGPL-3.0-only", "copyleft"),
+    "MPL-1.1": ("MPL-1.1", "copyleft"),
+    "MPL-2.0": ("MPL-2.0", "copyleft"),
+}
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -21,6 +50,18 @@ def commented(text, width):
     return "\n".join(f" * {line}" for line in textwrap.wrap(text, width))
 
 
+def named(license_id):
+    return license_id, [license_id]
+
+
+def long_wordings():
+    """What ``long_licenses.csv`` was made from."""
+    for file_name, entry in LONG_TEXTS.items():
+        text = (COMMON_LICENSES / file_name).read_text()
+        for wording in {text, "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])}:
+            yield *entry, wording
+
+
 def test_layout_does_not_matter_but_words_do(spark):
     # The copyright holders are made up.
     mit, bsd, filler = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"], " ".join(prose(0, 100_000))
@@ -36,6 +77,17 @@ def test_layout_does_not_matter_but_words_do(spark):
         ("This is not released under the MIT License.", None, []),
         (f"{commented(HEADERS['Apache-2.0'], 60)}\n *\nimport os", None, ["Apache-2.0"]),
         (f"{filler}\nSPDX-License-Identifier: MPL-2.0\n{filler}", None, ["MPL-2.0"]),
+        ("© 2020 Acme. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", ["CC-BY-NC-4.0"]),
+        ("Copyright 2020 Acme Inc. All rights reserved.", RESERVED, [RESERVED]),
+        ("(c) 2020 Acme Co. Ltd, not for commercial use", NON_COMMERCIAL, [NON_COMMERCIAL]),
+        (" ".join(f"Copyright (c) 2020 Acme {mit}".split()), "MIT", ["MIT"]),
+        (" ".join(f"MIT License Copyright 2020 J. Doe. {mit}".split()), "MIT", ["MIT"]),
+        (" ".join(bsd.replace("the copyright holder", "Acme").split()), *named("BSD-3-Clause")),
+        (f"© 2020 Acme. Commercial use is forbidden.\n{mit}", None, [NON_COMMERCIAL, "MIT"]),
+        (f"Copyright 2020 Acme. Ask us first.\n{mit}", None, ["MIT"]),
+        (f"Copyright 2001 X\nAll rights reserved.\n\n{bsd}\n\nimport os", None, ["BSD-3-Clause"]),
+        (f"{FULL_TEXTS['0BSD']}\nx\n{FULL_TEXTS['ISC']}\nimport os", None, ["0BSD", "ISC"]),
+        (f"{bsd.replace('binary form must', 'binary form need')}\nimport os", None, []),
         *((notice, name, [name]) for notice, name in NOTICES.items()),
         *((text, None, []) for text in ODD_TEXTS),
     ]
@@ -45,9 +97,25 @@ def test_layout_does_not_matter_but_words_do(spark):
     assert found == in_any_order((number, *case[1:]) for number, case in enumerate(cases))
 
 
+@pytest.mark.skipif(not COMMON_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_real_licence_texts_match_whole_and_inside_other_text(spark):
+    digests = license_digests(table(spark, long_wordings(), WORDINGS))
+    assert sorted([*map(str, row)] for row in digests.collect()) == long_license_digests()
+
+    names = {name: entry[0] for name, entry in LONG_TEXTS.items()} | {"BSD": "BSD-3-Clause"}
+    texts = {names[name]: (COMMON_LICENSES / name).read_text() for name in names}
+    rows = [*texts.items(), *((f"in {key}", f"Notes\n{texts[key]}\nimport os") for key in texts)]
+    scanned = scan_licenses(table(spark, rows, "doc_id string, text string"), known_licenses(spark))
+    found = {key: rest for key, *rest in tuples(scanned, "doc_id", "whole_license", "licenses")}
+    for key in texts:
+        whole, carried = found[f"in {key}"]
+        assert found[key] == [key, [key]]
+        assert whole is None and key in carried and RESERVED not in carried
+
+
 def test_a_catalogue_of_ones_own_and_repeated_rows(spark):
     entries = [("A", "permissive", "Take it."), ("B", "restricted", "Ask first!"), ("C", "x", None)]
-    known = table(spark, entries, "license string, category string, text string")
+    known = license_digests(table(spark, entries, WORDINGS))
     rows = [(1, "take it\nask first"), (1, "take it\nask first"), (1, "TAKE IT"), (None, None)]
     found = scan_licenses(table(spark, rows), known)
     assert tuples(found, "doc_id", "licenses", "category", "canonical_sha256") == [
@@ -65,3 +133,24 @@ def test_the_query_finds_every_notice_line(spark, data_dir):
         for doc in load(data_dir, "documents")
     }
     assert any(expected.values()) and found == expected
+
+
+def test_the_query_equals_a_plain_python_scan(spark, data_dir):
+    def form(text):
+        text = text.lower()
+        for variant, standard in SPELLINGS.items():
+            text = text.replace(variant, standard)
+        return "".join(filter(str.isalnum, text))
+
+    known = {form(text): (CATEGORIES.index(kind), kind, name) for name, kind, text in catalogue()}
+
+    def scan(doc):
+        entire = re.sub("allrightsreserved(?=.)", "", form(doc["text"]))
+        parts = [*re.split(r"\n\s*\n", doc["text"]), *re.split(r"\n|[.!?] +(?=\D)", doc["text"])]
+        found = {known[part] for part in map(form, parts) if part in known}
+        whole = known[entire][2] if entire in known else None
+        names, category = sorted(name for *_, name in found), max(found)[1] if found else None
+        return doc["doc_id"], sha256(entire.encode()).hexdigest(), whole, names, category
+
+    expected = in_any_order(map(scan, load(data_dir, "documents")))
+    assert tuples(queries.document_licenses(spark, data_dir), "*") == expected
