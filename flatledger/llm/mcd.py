@@ -5,13 +5,16 @@ which lowers the determinant until it settles. Two deterministic starts are conc
 side and the smaller determinant wins (Hubert et al., 2012). A ridge keeps the fit regular where a
 feature is constant in most rows (Boudt et al., 2020).
 
+Groups nest, and every level is fitted. A group's centre and scatter are then drawn towards those of
+the level above, the more so the fewer rows it has.
+
 A step is one aggregation over all rows, into moments per group and band of distance. A group
 therefore sends a few thousand rows through the shuffle at most, however large it is. Models stay
 in tables, so there may be any number of groups.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +22,6 @@ from pyspark.sql import functions as F
 from flatledger.operators.skew import first_rows, join_lookup
 from flatledger.sources.scratch import materialize_narrow
 
-MAX_STEPS = 20
-
 # Bands per unit of ln(1 + squared distance). The band on the edge counts in proportion.
 _BANDS = 256
 # The fall of the log-determinant below which a fit has settled.
@@ -28,23 +29,36 @@ _SETTLED = 0.01
 
 
 def robust_distances(
-    rows: DataFrame, group: str, ridges: Mapping[str, float], support: float = 0.75
+    rows: DataFrame,
+    keys: Sequence[str],
+    ridges: Mapping[str, float],
+    support: float = 0.75,
+    even_at: int = 0,
 ) -> DataFrame:
     """Add ``distance``, the Mahalanobis distance of each row from the core of its group.
 
-    ``rows`` is a stored table. ``ridges`` names the feature columns, which are never null, each
-    with the spread that is added to the fitted one. ``support`` is the core's share of a group.
+    ``rows`` is a stored table, grouped by ``keys`` from the widest to the narrowest. ``ridges``
+    names the feature columns, which are never null, each with the spread that is added to the
+    fitted one. ``support`` is the core's share of a group.
+
+    In a group of ``even_at`` rows, its own fit and that of the next wider group weigh the same. The
+    own weight rises with the cube of the rows, since a handful cannot outvote even one outlier.
     """
     if not 0.5 <= support < 1 or min(ridges.values()) <= 0:
         raise ValueError("the support must lie in [0.5, 1), and every ridge must be positive")
-    fit = _Fit(group, ridges, support)
-    features = rows.select(group, *ridges)
-    models = fit.starts(features)
-    for _ in range(MAX_STEPS):
-        models = fit.concentrate(features, models)
-        if models.where(f"coalesce(earlier - log_det > {_SETTLED}, true)").isEmpty():
-            break
-    scored = fit.with_distance(rows, first_rows(models, [group], ["log_det", "start"]))
+    fit, depths = _Fit("_scope", ridges, support), range(len(keys) + 1)
+    scopes = F.explode(F.array([_scope(keys, depth) for depth in depths]))
+    fitted = fit.settled(rows.select(scopes.alias("_scope"), *ridges))
+
+    own_keys = [f"_scope.key_{at}" for at in range(len(keys))]
+    pull = f"{even_at**3:d} / (pow(n_rows, 3) + {even_at**3:d})"
+    blended = [f"{name} + {pull} * (wider.{name} - {name}) AS {name}" for name in fit.parameters]
+    models = fitted.where("_scope.depth = 0")
+    for depth in depths[1:]:
+        wider = models.select(F.col("_scope").alias("up"), F.struct(*fit.parameters).alias("wider"))
+        own = fitted.where(f"_scope.depth = {depth}").withColumn("up", _scope(own_keys, depth - 1))
+        models = materialize_narrow(join_lookup(own, wider, ["up"]).selectExpr("_scope", *blended))
+    scored = fit.with_distance(rows.withColumn("_scope", _scope(keys, len(keys))), models)
     return scored.select(*rows.columns, F.sqrt("squared").alias("distance"))
 
 
@@ -72,10 +86,20 @@ class _Fit:
         self.names, self.ridges = list(ridges), list(ridges.values())
         self.axes = range(len(ridges))
         self.pairs = [(i, j) for i in self.axes for j in range(i + 1)]
+        self.parameters = [f"m_{i}" for i in self.axes] + [f"l_{i}_{j}" for i, j in self.pairs]
         # The core of a normal sample is narrower than the whole by this factor.
         edge = chi_square_quantile(support, len(ridges))
         self.narrowing = chi_square_cdf(edge, len(ridges) + 2) / support
 
+    def settled(self, features: DataFrame) -> DataFrame:
+        """Each group's best model. A model goes on only while its bounded determinant falls."""
+        is_falling = F.expr(f"coalesce(earlier - log_det > {_SETTLED}, true)")
+        models = materialize_narrow(self.starts(features))
+        while not (falling := models.where(is_falling)).isEmpty():
+            stepped = self.concentrate(features, falling)
+            models = materialize_narrow(stepped.unionByName(models.where(~is_falling)))
+        return materialize_narrow(first_rows(models, [self.group], ["log_det", "start"]))
+
     def starts(self, features: DataFrame) -> DataFrame:
         """Medians and quartile spreads: without correlations, and with robust pairwise ones.
 
@@ -99,7 +123,7 @@ class _Fit:
             join_lookup(features, margins, [self.group])
             .groupBy(self.group)
             .agg(*(F.first(f"q_{i}").alias(f"q_{i}") for i in self.axes), *paired)
-            .selectExpr("*", "double(NULL) AS earlier", "explode(array(0, 1)) AS start")
+            .selectExpr("*", "0L n_rows", "double(NULL) earlier", "explode(array(0, 1)) AS start")
         )
 
         def covariance(i: int, j: int) -> str:
@@ -127,7 +151,7 @@ class _Fit:
         moments = (
             bands.selectExpr("*", f"least(greatest(double({room}) / n, 0), 1) AS share")
             .groupBy(self.group, "start")
-            .agg(F.max("log_det").alias("earlier"), *means)
+            .agg(F.sum("n").alias("n_rows"), F.max("log_det").alias("earlier"), *means)
         )
         return self._models(
             moments,
@@ -151,8 +175,15 @@ class _Fit:
             entry = diagonal if i == j else f"({rest}) / l_{j}_{j}"
             models = models.withColumn(f"l_{i}_{j}", F.expr(entry))
         log_det = " + ".join(f"2 * ln(l_{i}_{i})" for i in self.axes) + " AS log_det"
-        kept = [name for name in models.columns if name not in moments.columns]
-        return materialize_narrow(models.selectExpr(self.group, "start", *kept, "earlier", log_det))
+        kept = self.group, "start", "n_rows", "earlier", *self.parameters
+        return models.selectExpr(*kept, log_det)
+
+
+def _scope(keys: Sequence[str], depth: int) -> Column:
+    """The group that shares the first ``depth`` keys, as one value."""
+    shared = (F.when(F.lit(at < depth), F.col(key)) for at, key in enumerate(keys))
+    named = (value.alias(f"key_{at}") for at, value in enumerate(shared))
+    return F.struct(F.lit(depth).alias("depth"), *named)
 
 
 def _quartiles(value: str, grain: float) -> Column:

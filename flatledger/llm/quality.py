@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.llm.mcd import chi_square_quantile, robust_distances
-from flatledger.operators.skew import hot_groups
 from flatledger.sources.scratch import materialize
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -33,7 +32,7 @@ def judge_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     tail: float = 1e-6,
-    pooled_up_to: int = 19,
+    even_at: int = 4 * len(FEATURES),
 ) -> DataFrame:
     """For every row: ``doc_id``, its ``STATISTICS``, ``base_failed``, ``kept`` and ``distance``.
 
@@ -41,10 +40,11 @@ def judge_quality(
     empty texts always do. The others are fitted per group, and kept unless a normal sample would
     lie at their robust distance with a chance below ``tail``.
 
-    Groups of up to ``pooled_up_to`` documents are too small for a fit of their own, and are fitted
-    together. Null is a language or source like any other, and equal documents of a group get equal
-    verdicts. Repeated rows and null ids are judged like any row, length is not limited, other
-    columns are ignored, and no rows give no rows.
+    Every source's fit is blended with its language's, and that with the whole corpus's: half and
+    half at ``even_at`` documents, and ever less above. So a lone odd document is not its own norm.
+    Null is a language or source like any other, and equal documents of a group get equal verdicts.
+    Repeated rows and null ids are judged like any row, length is not limited, other columns are
+    ignored, and no rows give no rows.
     """
     group = F.struct(*(F.col(name).alias(f"key_{at}") for at, name in enumerate(group_by)))
     fails = f"n_words < {max(min_words, 1):d}"
@@ -55,9 +55,8 @@ def judge_quality(
     features = {name: F.expr(formula) for name, (formula, _) in FEATURES.items()}
     ridges = {name: ridge for name, (_, ridge) in FEATURES.items()}
     passed = measured.where("NOT base_failed").withColumns(features)
-    sized = hot_groups(passed, ["peers"], above=max(pooled_up_to, 1)).mark(passed, ["peers"])
-    pooled = sized.withColumn("peers", F.expr("struct(IF(_group_rows > 0, peers, NULL) AS own)"))
-    judged = robust_distances(pooled.drop("_group_rows"), "peers", ridges).unionByName(
+    keys = [f"peers.key_{at}" for at in range(len(group_by))]
+    judged = robust_distances(passed, keys, ridges, even_at=even_at).unionByName(
         measured.where("base_failed"), allowMissingColumns=True
     )
     cutoff = math.sqrt(chi_square_quantile(1 - tail, len(FEATURES)))

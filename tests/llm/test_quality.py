@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -27,10 +28,11 @@ def statistics(text):
     )
 
 
-def test_odd_rows_are_measured_and_outliers_depend_on_the_group(spark):
-    def written(seed, between=" "):
-        return between.join(prose(seed, 60 + 5 * seed))
+def written(seed, between=" "):
+    return between.join(prose(seed, 60 + 5 * seed))
+
 
+def test_odd_rows_are_measured_and_outliers_depend_on_the_group(spark):
     odd = [*ODD_TEXTS, "a a a a", "a b\n \n \na b\na b\r\n", "a b c d " * 40, written(9000)]
     rows = [(number, text, None, None) for number, text in enumerate(odd)]
     rows += [(100 + n, written(n), "en", "prose") for n in range(40)]
@@ -46,6 +48,16 @@ def test_odd_rows_are_measured_and_outliers_depend_on_the_group(spark):
     assert rejected == {*range(len(odd) - 1), *range(200, 208), None}
 
 
+def test_a_source_becomes_its_own_norm_gradually(spark):
+    sizes = range(1, 26)
+    rows = [(0, written(n % 50), "en", "prose") for n in range(1500)]
+    rows += [(size, written(1, " | "), "en", f"t{size}") for size in sizes for _ in range(size)]
+    judged = judge_quality(table(spark, rows, DOCUMENTS)).where("doc_id > 0")
+    _, distances, kept = zip(*sorted(set(tuples(judged, "doc_id", "distance", "kept"))))
+    assert len(kept) == len(sizes) and not kept[0] and kept[18] and kept[19]
+    assert -1 < min(np.diff(distances)) and max(np.diff(distances)) < 0
+
+
 def test_a_fifth_of_outliers_does_not_bend_a_correlated_fit(spark):
     draw = np.random.default_rng(0)
     scatter = np.array([[1, 0.95], [0.95, 1]])
@@ -55,7 +67,7 @@ def test_a_fifth_of_outliers_does_not_bend_a_correlated_fit(spark):
     rows = [(number, 1, *point) for number, point in enumerate(points.tolist())]
     rows = table(spark, rows, "id long, kind long, x double, y double").select("id", "kind", *"xy")
 
-    fitted = mcd.robust_distances(rows, "kind", {"x": 0.01, "y": 0.01}).orderBy("id").collect()
+    fitted = mcd.robust_distances(rows, ["kind"], {"x": 0.01, "y": 0.01}).orderBy("id").collect()
     found = np.array([row.distance for row in fitted])
     centred = points - [5, -2]
     true = np.sqrt(np.sum(centred @ np.linalg.inv(scatter) * centred, axis=1))
@@ -63,6 +75,27 @@ def test_a_fifth_of_outliers_does_not_bend_a_correlated_fit(spark):
     assert found[1600:].min() > found[:1600].max()
 
 
+def test_small_fits_equal_the_best_of_all_subsets(spark):
+    draw = np.random.default_rng(1)
+    groups = draw.multivariate_normal([0, 0], [[1, 0.6], [0.6, 1]], (5, 12))
+    groups[:, :3] += draw.choice([-9, 9], (5, 3, 2))
+    rows = [(kind, at, *groups[kind, at].tolist()) for kind in range(5) for at in range(12)]
+    rows = table(spark, rows, "kind long, id long, x double, y double").select("kind", "id", *"xy")
+    fitted = mcd.robust_distances(rows, ["kind"], {"x": 0.01, "y": 0.01}).orderBy("kind", "id")
+
+    narrowing = mcd.chi_square_cdf(mcd.chi_square_quantile(0.75, 2), 4) / 0.75
+
+    def scatter(core):
+        return np.cov(np.transpose(core), bias=True) / narrowing + 0.01**2 * np.eye(2)
+
+    expected = []
+    for points in groups:
+        core = min(combinations(points, 9), key=lambda core: np.linalg.det(scatter(core)))
+        centred = points - np.mean(core, axis=0)
+        expected += list(np.sqrt(np.sum(centred @ np.linalg.inv(scatter(core)) * centred, axis=1)))
+    assert [row.distance for row in fitted.collect()] == pytest.approx(expected)
+
+
 def test_chi_square_quantiles():
     assert mcd.chi_square_quantile(0.975, 4) == pytest.approx(11.1433, abs=1e-3)
     assert mcd.chi_square_quantile(0.95, 1) == pytest.approx(3.8415, abs=1e-3)
@@ -72,7 +105,9 @@ def test_no_documents(spark):
     assert judge_quality(table(spark, [], DOCUMENTS)).isEmpty()
 
 
-def test_the_query_agrees_with_brute_force_and_with_labels_it_never_saw(spark, data_dir):
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_the_query_agrees_with_brute_force_and_with_labels_it_never_saw(spark, data_root, sample):
+    data_dir = f"{data_root}/{sample}"
     result = queries.quality_verdicts(spark, data_dir)
     found = tuples(result, "doc_id", *STATISTICS, "base_failed", "kept")
     expected = [(doc["doc_id"], *statistics(doc["text"])) for doc in load(data_dir, "documents")]
