@@ -32,8 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 
-# tiktoken's own matcher overflows its stack on a run of white space some ten times this long.
-_LONGEST_FOR_TIKTOKEN = 100_000
+# The same pre-tokens, but a long run of white space does not overflow tiktoken's stack.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{1024})*\s{1,1024}(?!\S)")
+# A scan that starts anywhere is in step after this many characters, the longest contraction.
+_OUT_OF_STEP = 3
 _TOKENS_AT_A_TIME = 2**20
 _DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -121,16 +123,15 @@ class _Vocabulary:
         entries = map(bytes.split, rank_lines.strip().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "ranks", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        self._ranks = ranks
-        self._merger = None
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
     def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Replace the column ``text`` by ``ids``."""
-        ids = list(map(self._text_ids, batch["text"].to_pylist()))
+        texts = batch["text"].to_pylist()
+        ids = [self._encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
         offsets = offsets_of(list(map(len, ids))).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids).view(np.int32))
         return batch.drop_columns("text").append_column("ids", lists)
@@ -152,15 +153,6 @@ class _Vocabulary:
         }
         return pa.record_batch(columns)
 
-    def _text_ids(self, text: str) -> np.ndarray:
-        if len(text) <= _LONGEST_FOR_TIKTOKEN:
-            return self._encoding.encode_to_numpy(text, disallowed_special=())
-        self._merger = self._merger or tiktoken.Encoding(
-            "merges", pat_str=r"[\s\S]+", mergeable_ranks=self._ranks, special_tokens={}
-        )
-        merged = map(self._merger.encode_ordinary, regex.findall(SPLIT_PATTERN, text))
-        return np.array([token for tokens in merged for token in tokens], np.uint32)
-
     def _joined(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
         is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
@@ -197,7 +189,8 @@ def _outer_boundaries(chunk: str, size: int, overlap: int) -> tuple[list[int], l
     """Pre-token boundaries in the first and in the last overlap, each from that overlap's start."""
     # The last two pre-tokens may be artefacts of the cut.
     ends = list(accumulate(map(len, regex.findall(SPLIT_PATTERN, chunk)[:-2]), initial=0))
-    tail = [end - size for end in ends[bisect_left(ends, size) :] if _can_cut(chunk, end)]
+    late = ends[bisect_left(ends, max(size, _OUT_OF_STEP + 1)) :]
+    tail = [end - size for end in late if _can_cut(chunk, end)]
     return ends[: bisect_left(ends, overlap)], tail
 
 
@@ -213,20 +206,17 @@ def _can_cut(chunk: str, at: int) -> bool:
 def _stitched(chunks: DataFrame, size: int) -> DataFrame:
     """The ``text`` of each ``piece`` between two seams.
 
-    Where a pre-token outlasts the overlap there is no seam and later scans are unconfirmed,
-    so the rest of that text stays one piece.
+    Where a pre-token outlasts an overlap there is no seam, and the two chunks share a piece.
     """
     in_text = Window.partitionBy("row").orderBy("number")
     head, tail = F.col("boundaries")[0], F.col("boundaries")[1]
     shared = F.array_min(F.array_intersect(head, F.lag(tail).over(in_text)))
-    is_confirmed = F.bool_and(F.isnotnull("seam")).over(in_text)
     end = F.coalesce(size + F.lead("start").over(in_text), F.length("chunk"))
     own = F.substring("chunk", F.col("start") + 1, end - F.col("start"))
     return (
         chunks.withColumn("seam", F.when(F.col("number") == 0, 0).otherwise(shared))
-        .withColumn("is_confirmed", is_confirmed)
-        .withColumn("start", F.expr("IF(is_confirmed, seam, 0)"))
-        .withColumn("piece", F.count_if("is_confirmed").over(in_text))
+        .withColumn("start", F.zeroifnull("seam"))
+        .withColumn("piece", F.count("seam").over(in_text))
         .withColumn("part", F.struct("number", own.alias("text")))
         .groupBy("row", "copies", "piece")
         .agg(F.array_join(F.sort_array(F.collect_list("part"))["text"], "").alias("text"))

@@ -47,6 +47,23 @@ def test_prose_is_stitched_at_every_overlap(spark):
     assert len(pieces) == chunks.count() > 20 and "".join(pieces) == text
 
 
+def test_a_pre_token_across_an_overlap_costs_only_its_own_seam(spark, codec, encode_whole):
+    # Matchers disagree on whether the recent character near the end is a letter.
+    ending = " a\u0558's b"
+    texts = ["word " * 6540 + "x" * 600 + " more text" * 12000 + ending, "y" * 110_000 + ending]
+    docs = table(spark, enumerate(texts)).select("doc_id", "text")
+    assert tuples(codec.encode(docs), "*") == list(enumerate(map(encode_whole, texts)))
+    chunks = byte_bpe._chunks(docs.where("doc_id = 0"), 32_768, 256)
+    assert byte_bpe._stitched(chunks, 32_768).count() == chunks.count() - 1 == 4
+
+
+def test_runs_of_white_space_of_any_length(spark, codec, encode_whole):
+    lengths = [1, 2, *range(1022, 1028), *range(2047, 2051)]
+    texts = [f"a{gap * n}{end}" for n in lengths for gap in " \n" for end in ("", "b")]
+    encoded = codec.encode(table(spark, enumerate(texts)))
+    assert dict(tuples(encoded, "*")) == dict(enumerate(map(encode_whole, texts)))
+
+
 def test_very_long_texts(spark, codec, encode_whole):
     texts = [" ".join(prose(2, 200_000)), "ab" * 20_000 + " cd" * 40_000, " " * 1_100_000 + "x"]
     encoded = codec.encode(table(spark, enumerate(texts)))
