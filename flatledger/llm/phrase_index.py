@@ -2,25 +2,27 @@
 
 The index is partitioned by document. Each row of its Parquet table is a segment: a few
 megabytes of documents with their own terms and postings. No list outgrows a segment however
-common its term, and neither building nor searching shuffles the corpus. One index serves any
-number of benchmarks.
+common its term, and neither building nor searching shuffles the corpus: a task decodes each of its
+segments once, and streams the benchmark past it. One index serves any number of benchmarks.
 
 Words are runs of anything but ASCII signs and white space, with A-Z in lower case.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.llm.arrays import offsets_of, portions, ranges, run_offsets
 from flatledger.llm.tasks import id_and_bytes, in_portions
 from flatledger.llm.words import NOT_ALPHANUMERIC, Words
-from flatledger.operators.skew import BROADCAST_BYTES, setting
+from flatledger.operators.skew import fits_broadcast
+from flatledger.sources.scratch import materialize_narrow
 
 # The benchmark text that is searched for in one segment at a time.
 QUERY_BYTES = 2**20
@@ -28,7 +30,7 @@ QUERY_BYTES = 2**20
 _SEGMENT = """doc_ids array<long>, n_words array<long>,
     terms array<binary>, frequencies array<long>, gaps binary"""
 _CANDIDATES_AT_A_TIME = 2**19
-_ITEM_BYTES = 32
+_ITEMS_AT_A_TIME = 1024
 # A posting is sorted and searched as one number: its term times this, plus its position.
 _TERM = 2**33
 
@@ -68,28 +70,17 @@ def find_matches(
     if window_words < 1 or slack < 0:
         raise ValueError("a window needs at least one word, and slack cannot be negative")
     items = benchmark.select("item_id", F.col("text").cast("string").cast("binary").alias("text"))
-    items = items.where("text IS NOT NULL").distinct()
-    size = items.select(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 1
-    parts = math.ceil(size / query_bytes)
-    queries = items.groupBy(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part")).agg(
-        F.collect_list(F.struct("item_id", "text")).alias("items")
-    )
-    strategy = "broadcast" if size <= setting(index, BROADCAST_BYTES) else "merge"
-    work = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    if strategy == "merge":
-        # Each part must meet every segment; slices keep that from happening in a single task.
-        slices = index.sparkSession.sparkContext.defaultParallelism
-        work = work.withColumn("slice", F.pmod(F.hash("segment"), F.lit(slices)))
-        queries = queries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-    work = work.join(queries.hint(strategy), queries.drop("items").columns)
+    read_items = _shared(materialize_narrow(items.where("text IS NOT NULL").distinct()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_struct_array():
-                yield _search(row, window_words, slack)
+            for segment in batch.to_struct_array():
+                postings = _Postings(segment)
+                for part in in_portions(read_items(), query_bytes):
+                    yield _search(segment, postings, part, window_words, slack)
 
     item_type = items.schema["item_id"].dataType.simpleString()
-    return work.mapInArrow(
+    return index.mapInArrow(
         search, f"segment long, doc_no long, doc_id long, item_id {item_type}, start long, end long"
     )
 
@@ -120,6 +111,21 @@ def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _shared(stored: DataFrame) -> Callable[[], Iterable[pa.RecordBatch]]:
+    """A way for tasks to read a stored table: from a broadcast if it is small, else its files."""
+    if fits_broadcast(stored):
+        copy = stored.sparkSession.sparkContext.broadcast(stored.toArrow().combine_chunks())
+        return lambda: copy.value.to_batches()
+    files = stored.inputFiles()
+
+    def batches() -> Iterator[pa.RecordBatch]:
+        for store, path in map(FileSystem.from_uri, files):
+            with pq.ParquetFile(path, filesystem=store) as file:
+                yield from file.iter_batches(_ITEMS_AT_A_TIME, use_threads=False)
+
+    return batches
+
+
 def _segment(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Invert a batch. Positions run through the segment and are stored as gaps, term by term."""
     words = Words(batch["text"], NOT_ALPHANUMERIC, lower=True)
@@ -164,10 +170,11 @@ class _Postings:
         return np.searchsorted(self.doc_starts, positions, "right") - 1
 
 
-def _search(row: pa.StructScalar, width: int, slack: int) -> pa.RecordBatch:
+def _search(
+    row: pa.StructScalar, postings: _Postings, part: pa.RecordBatch, width: int, slack: int
+) -> pa.RecordBatch:
     """All matches of one part of the benchmark in one segment."""
-    postings = _Postings(row)
-    item_ids, texts = row["items"].values.flatten()
+    item_ids, texts = part.columns
     words = Words(texts, NOT_ALPHANUMERIC, lower=True)
     distinct, places = words.vocabulary()
     terms = pc.index_in(distinct, postings.terms).fill_null(-1).to_numpy().astype(np.int64)[places]

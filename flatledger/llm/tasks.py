@@ -26,11 +26,13 @@ def id_and_bytes() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text")]
 
 
-def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``BLOCK_BYTES`` of ``text``. No text is cut."""
+def in_portions(
+    batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of ``text``. No text is cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        yield from (batch[rows] for rows in portions(sizes + _ROW_BYTES, BLOCK_BYTES))
+        yield from (batch[rows] for rows in portions(sizes + _ROW_BYTES, size))
 
 
 def in_blocks(texts: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:

@@ -62,6 +62,14 @@ def test_agrees_with_brute_force(spark, tmp_path, settings, width, slack, broadc
     assert found == in_any_order(brute_force(rows, items, width, slack))
 
 
+def test_the_index_stays_in_its_scan_however_large_the_benchmark(
+    spark, tmp_path, as_if_huge, capsys
+):
+    index = build_index(table(spark, [(1, "a b c")]), str(tmp_path / "index"))
+    find_matches(index, table(spark, enumerate("abc"), ITEMS), query_bytes=1).explain()
+    assert not re.search("Exchange|Generate|Join", capsys.readouterr().out)
+
+
 def test_matches_name_their_words_and_stay_within_a_document(spark, tmp_path):
     rows = [(1, "x a b c d y a b c"), (2, "z a b"), (3, "c z a q b c")]
     index = build_index(table(spark, rows).orderBy("doc_id").coalesce(1), str(tmp_path / "index"))
