@@ -16,23 +16,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import GroupedData
 
-from flatledger.llm.arrays import pack, run_offsets, unpack
+from flatledger.llm.parcels import FAN_OUT, Post, answers_in
 from flatledger.llm.words import scramble
 
 # With these, about one single key in a hundred is taken for a repeated one.
 DEPTH = 3
 COUNTERS_PER_KEY = 4.0
 
-_BLOCKS_PER_SHARD = 2
-_PARCELS = "block long, shard long, slots binary, counts binary"
+_SLOTS = {"slots": np.uint32, "counts": np.uint8}
 _HALF = np.uint64(32)
 
 
 class CountMin:
     """Estimates how often 64-bit keys occur in ``block_count`` blocks taken together."""
 
-    def __init__(self, block_count: int, counters_per_key: float = COUNTERS_PER_KEY):
-        self.shards = -(-block_count // _BLOCKS_PER_SHARD)
+    def __init__(
+        self, block_count: int, counters_per_key: float = COUNTERS_PER_KEY, fan_out: int = FAN_OUT
+    ):
+        self._post = Post(block_count, _SLOTS, fan_out)
         self._counters_per_key = counters_per_key
 
     def estimates(
@@ -42,33 +43,20 @@ class CountMin:
 
         def sketch(block: pa.Table) -> pa.Table:
             addresses, counts = np.unique(self._addresses(keys_of(block)), return_counts=True)
-            shards = (addresses >> _HALF).astype(np.int64)
-            offsets = run_offsets(shards)
-            parcels = {
-                "block": pa.repeat(block["block"][0], len(offsets) - 1),
-                "shard": shards[offsets[:-1]],
-                "slots": pack(addresses.astype(np.uint32), offsets),
-                "counts": pack(np.minimum(counts, 255).astype(np.uint8), offsets),
-            }
-            return pa.table(parcels)
-
-        def merge(parcels: pa.Table) -> pa.Table:
-            slots, offsets = unpack(parcels["slots"], np.uint32)
-            counts, _ = unpack(parcels["counts"], np.uint8)
-            levels = pack(self._merged_levels(slots, counts), offsets)
-            return parcels.select(["block", "shard"]).append_column("levels", levels)
-
-        shards = blocks.applyInArrow(sketch, _PARCELS).groupBy("shard")
-        return shards.applyInArrow(merge, "block long, shard long, levels binary").groupBy("block")
+            number, counts = block["block"][0].as_py(), np.minimum(counts, 255)
+            return self._post.parcels(number, addresses >> _HALF, slots=addresses, counts=counts)
+
+        parcels = blocks.applyInArrow(sketch, self._post.schema)
+        return self._post.ask(parcels, self._merged_levels, np.uint8)
 
     def levels(self, keys: np.ndarray, estimates: pa.Table) -> np.ndarray:
         """The level of each of the keys that a block was sketched from."""
-        levels, _ = unpack(estimates.sort_by("shard")["levels"], np.uint8)
-        return levels[np.unique(self._addresses(keys), return_inverse=True)[1]]
+        places = np.unique(self._addresses(keys), return_inverse=True)[1]
+        return answers_in(estimates, np.uint8)[places]
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """The shard that counts each key. It never falls as keys rise."""
-        return _scaled(keys, self.shards)
+        return _scaled(keys, self._post.shards)
 
     def _addresses(self, keys: np.ndarray) -> np.ndarray:
         return self.shard_of(keys).view(np.uint64) << _HALF | keys.astype(np.uint32)

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatledger.llm.arrays import offsets_of, pack, run_offsets, unpack
+from flatledger.llm.arrays import offsets_of, run_offsets
 from flatledger.llm.count_min import COUNTERS_PER_KEY, CountMin
+from flatledger.llm.parcels import FAN_OUT, Post, answers_in
 from flatledger.llm.tasks import BLOCK_BYTES, id_and_bytes, in_blocks, in_order
 from flatledger.llm.words import Words, window_hashes
 
-_SUSPECTS = "block long, shard long, high binary, low binary, doc_ids binary, starts binary"
+_SUSPECTS = {"high": np.uint64, "low": np.uint64, "doc_ids": np.int64, "starts": np.int32}
 _ADDED = "text binary, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -27,6 +28,7 @@ def remove_repeated_passages(
     window_words: int = 50,
     block_bytes: int = BLOCK_BYTES,
     counters_per_key: float = COUNTERS_PER_KEY,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every word in a window that also occurs in a document with a smaller ``doc_id``.
 
@@ -47,25 +49,22 @@ def remove_repeated_passages(
     rest = F.struct("*").dropFields("text").cast(others.drop("text").schema.toNullable())
     rows = others.select(*id_and_bytes(), rest.alias("rest"))
     blocks, block_count = in_blocks(rows, block_bytes)
-    sketch = CountMin(block_count, counters_per_key)
+    sketch = CountMin(block_count, counters_per_key, fan_out)
+    post = Post(block_count, _SUSPECTS, fan_out)
 
     def keys_of(block: pa.Table) -> np.ndarray:
         words = Words(block["text"])
         return window_hashes(words.hashes()[0], window_words)[words.window_starts(window_words)]
 
     def suspects(block: pa.Table, estimates: pa.Table) -> pa.Table:
-        return _suspects(in_order(block), estimates, sketch, window_words)
+        return _suspects(in_order(block), estimates, sketch, post, window_words)
 
     def cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
-        return _cut(in_order(block), unpack(repeats["starts"], np.int32)[0], window_words)
+        starts = answers_in(repeats, np.int32)
+        return _cut(in_order(block), starts[starts >= 0], window_words)
 
-    repeats = (
-        blocks.cogroup(sketch.estimates(blocks, keys_of))
-        .applyInArrow(suspects, _SUSPECTS)
-        .groupBy("shard")
-        .applyInArrow(_repeats, "block long, starts binary")
-    )
-    result = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
+    parcels = blocks.cogroup(sketch.estimates(blocks, keys_of)).applyInArrow(suspects, post.schema)
+    result = blocks.cogroup(post.ask(parcels, _repeats, np.int32)).applyInArrow(
         cut, StructType([rows.schema["rest"], *added])
     )
     text = F.col("text").cast("string")
@@ -76,12 +75,14 @@ def remove_repeated_passages(
     return result.select(*columns, *added.names[1:])
 
 
-def _suspects(block: pa.Table, estimates: pa.Table, sketch: CountMin, width: int) -> pa.Table:
-    """The block's windows that may be repeated, in one parcel per shard.
+def _suspects(
+    block: pa.Table, estimates: pa.Table, sketch: CountMin, post: Post, width: int
+) -> pa.Table:
+    """The block's windows that may be repeated, as parcels.
 
     However common a window is, its shard hears only of the block's first document to have it.
-    Its places in later documents are repeats already, and go to a negative shard of this
-    block's own, which hands them back unexamined.
+    Its places in later documents are repeats already. They are marked by a negative start, and go
+    to a shard of this block's own, which hands them back unexamined.
     """
     words = Words(block["text"])
     starts = words.window_starts(width)
@@ -91,30 +92,21 @@ def _suspects(block: pa.Table, estimates: pa.Table, sketch: CountMin, width: int
     chosen = np.flatnonzero(sketch.levels(high, estimates) > 1)
     is_late = _has_earlier(high[chosen], low[chosen], doc_ids[chosen])
     number = block["block"][0].as_py()
-    shards = np.where(is_late, -1 - number, sketch.shard_of(high[chosen]))
+    shards = np.where(is_late, number % post.shards, sketch.shard_of(high[chosen]))
+    starts[chosen[is_late]] = ~starts[chosen[is_late]]
     order = np.argsort(shards, kind="stable")
-    chosen, shards = chosen[order], shards[order]
-    offsets = run_offsets(shards)
-    parcels = {
-        "block": np.full(len(offsets) - 1, number),
-        "shard": shards[offsets[:-1]],
-        "high": pack(high[chosen], offsets),
-        "low": pack(low[chosen], offsets),
-        "doc_ids": pack(doc_ids[chosen], offsets),
-        "starts": pack(starts[chosen].astype(np.int32), offsets),
-    }
-    return pa.table(parcels)
-
-
-def _repeats(parcels: pa.Table) -> pa.Table:
-    """Group a shard's windows exactly, and tell each block where its repeats start."""
-    if parcels["shard"][0].as_py() < 0:
-        return parcels.select(["block", "starts"])
-    high, low, doc_ids = (unpack(parcels[name], np.int64)[0] for name in ("high", "low", "doc_ids"))
-    starts, offsets = unpack(parcels["starts"], np.int32)
-    is_late = _has_earlier(high, low, doc_ids)
-    late_starts = pack(starts[is_late], offsets_of(is_late)[offsets])
-    return pa.table({"block": parcels["block"], "starts": late_starts})
+    fields = (column[chosen[order]] for column in (high, low, doc_ids, starts))
+    return post.parcels(number, shards[order], **dict(zip(_SUSPECTS, fields)))
+
+
+def _repeats(
+    high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """Group a shard's windows exactly; give the start of each repeat, and -1 for the others."""
+    answers, asked = ~starts, np.flatnonzero(starts >= 0)
+    is_late = _has_earlier(high[asked], low[asked], doc_ids[asked])
+    answers[asked] = np.where(is_late, starts[asked], -1)
+    return answers
 
 
 def _has_earlier(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:

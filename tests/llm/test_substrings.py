@@ -6,11 +6,12 @@ import pytest
 
 from flatledger.llm import queries
 from flatledger.llm.count_min import CountMin
+from flatledger.llm.parcels import FAN_OUT
 from flatledger.llm.substrings import remove_repeated_passages
 from flatledger.llm.tasks import in_blocks
 from flatledger.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, in_any_order, prose, spaced_words, table, tuples
-from tests.support import load
+from tests.support import load, task_figures
 
 
 def brute_force(rows, width):
@@ -23,13 +24,16 @@ def brute_force(rows, width):
         yield doc_id, len(words), len(removed), [w for n, w in enumerate(words) if n not in removed]
 
 
-@pytest.mark.parametrize(("width", "counters_per_key"), [(1, 4), (4, 4), (5, 0.001), (13, 1)])
-def test_agrees_with_brute_force_however_crowded_the_sketch(spark, width, counters_per_key):
+@pytest.mark.parametrize(
+    ("width", "counters", "fan_out"),
+    [(1, 4, FAN_OUT), (4, 4, FAN_OUT), (5, 0.001, FAN_OUT), (13, 1, FAN_OUT), (4, 4, 3)],
+)
+def test_agrees_with_brute_force_however_crowded_the_sketch(spark, width, counters, fan_out):
     passage, long_text = " ".join(prose(0, 20)), " ".join(prose(1, 50_000))
     texts = [*ODD_TEXTS, long_text, *(" ".join(prose(seed, seed, 5)) for seed in range(60))]
     texts += [f"{' '.join(prose(seed, 9))}\n{passage}" for seed in range(40)] + [long_text[999:]]
     rows = [*enumerate(texts), (70, texts[70]), (-1, passage), (-1, passage), (None, texts[30])]
-    result = remove_repeated_passages(table(spark, rows), width, 20_000, counters_per_key)
+    result = remove_repeated_passages(table(spark, rows), width, 20_000, counters, fan_out)
     found = tuples(result, "doc_id", "n_words", "n_removed", "text")
     found = [(*row[:3], spaced_words(row[3])) for row in found]
     assert in_any_order(found) == in_any_order(brute_force(rows, width))
@@ -87,6 +91,21 @@ def test_the_sketch_misses_no_repeat_and_clears_most_single_keys(spark):
     assert sum(level > counts[key].bit_length() for key, level in levels) < 0.03 * len(counts)
 
 
+def test_parcels_grow_with_the_blocks_and_not_with_their_square(spark):
+    def parcels(blocks):
+        rows = ((at, " ".join(prose(at, 400, 10**9))) for at in range(blocks))
+        grouped = table(spark, rows, "block long, text string").select("block", "text")
+        estimates = CountMin(blocks, fan_out=8).estimates(
+            grouped.groupBy("block"), lambda block: Words(block["text"]).hashes()[0]
+        )
+        with task_figures(spark) as figures:
+            assert len(estimates.count().collect()) == blocks
+        return figures["shuffled"]
+
+    # Four times the blocks, and three hops in place of two.
+    assert parcels(256) < 7 * parcels(64)
+
+
 def test_the_query_agrees_with_brute_force(spark, data_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in load(data_dir, "documents")]
     expected = [
