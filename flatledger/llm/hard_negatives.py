@@ -175,7 +175,7 @@ class _Search:
         try:
             return materialize(top_rows(local, ["anchor", "band"], [F.desc("score"), "id"], count))
         finally:
-            shared.unpersist()
+            shared.destroy()
 
 
 def _padded(lists: pa.ChunkedArray, length: int, filler: int) -> np.ndarray:
