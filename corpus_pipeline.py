@@ -2,13 +2,14 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before kept. All but
 the last return ``DOCUMENT_COLUMNS``; other columns are dropped, whatever their names. Texts are
-taken whole, and no rows give no rows. A stage that drops documents does so by ``doc_id``, so rows
-that share an id, or have none, stay or go together.
+taken whole, and no rows give no rows. Every row is judged on its own, even if it shares its id or
+has none. "First" means the smallest id, nulls last, and of repeated rows any one.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +20,26 @@ from flatledger.llm.phrase_index import build_index, find_matches
 from flatledger.llm.quality import judge_quality
 from flatledger.llm.queries import BYTE_RANKS, read_corpus_table, vocabulary_file
 from flatledger.llm.substrings import remove_repeated_passages
-from flatledger.llm.tables import without_documents
+from flatledger.llm.tables import row_by_row, without_documents
 from flatledger.session import build_session
-from flatledger.sources.scratch import materialize, scratch_folder
+from flatledger.sources.scratch import ScratchSpace, materialize, scratch_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop null, short and repetitive texts, and the outliers of each language and source."""
-    return without_documents(docs.select(DOCUMENT_COLUMNS), judge_quality(docs).where("NOT kept"))
+    return _without(docs, lambda rows: judge_quality(rows).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of similar texts, and every text without words."""
-    classes = near_duplicate_classes(docs, shingle_words=5, threshold=0.8)
-    return without_documents(docs.select(DOCUMENT_COLUMNS), classes.where("doc_id != component_id"))
+    """Keep the first row of each class of similar texts, and every text without words."""
+
+    def later_copies(rows: DataFrame) -> DataFrame:
+        classes = near_duplicate_classes(rows, shingle_words=5, threshold=0.8)
+        return classes.where("doc_id != component_id")
+
+    return _without(docs, later_copies)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,17 +47,24 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A text that loses every word goes. One that loses none, null or empty too, stays as it is.
     """
-    cut = remove_repeated_passages(docs.select(DOCUMENT_COLUMNS), window_words=50)
-    n_chars = F.expr("IF(n_removed = 0, n_chars, length(text))")
-    left = cut.where("n_removed = 0 OR n_removed < n_words")
-    return left.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+
+    def shortened(rows: DataFrame) -> DataFrame:
+        cut = remove_repeated_passages(rows, window_words=50)
+        n_chars = F.expr("IF(n_removed = 0, n_chars, length(text))")
+        left = cut.where("n_removed = 0 OR n_removed < n_words")
+        return left.withColumn("n_chars", n_chars).select(rows.columns)
+
+    return row_by_row(docs.select(DOCUMENT_COLUMNS), shortened)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with ten consecutive words of a benchmark item; texts without words stay."""
-    index = build_index(docs, f"{scratch_folder(spark, 'index')}/segments")
-    matches = find_matches(index, read_corpus_table(spark, data_dir, "benchmark"), window_words=10)
-    return without_documents(docs.select(DOCUMENT_COLUMNS), matches)
+
+    def matches(rows: DataFrame) -> DataFrame:
+        index = build_index(rows, f"{scratch_folder(spark, 'index')}/segments")
+        return find_matches(index, read_corpus_table(spark, data_dir, "benchmark"), window_words=10)
+
+    return _without(docs, matches)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -71,13 +83,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result in the checkpoint folder."""
-    docs = read_corpus_table(spark, data_dir)
+    """Apply all stages to ``documents``, storing each result in the checkpoint folder.
+
+    Once a result is stored, the one before it and the stage's working tables are removed.
+    """
+    docs, earlier = read_corpus_table(spark, data_dir), ScratchSpace()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        with ScratchSpace() as working:
+            result = stage(spark, docs, data_dir)
+        with ScratchSpace() as stored:
+            docs = materialize(result)
+        working.release()
+        earlier.release()
+        earlier = stored
     return docs
 
 
+def _without(docs: DataFrame, unwanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    documents = docs.select(DOCUMENT_COLUMNS)
+    return row_by_row(documents, lambda rows: without_documents(rows, unwanted(rows)))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
