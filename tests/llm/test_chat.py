@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from hashlib import sha256
 
 import pytest
@@ -15,7 +16,8 @@ from flatledger.llm.chat import (
 )
 from flatledger.llm.queries import formatted_chat_digests
 from flatledger.operators.skew import BROADCAST_BYTES
-from tests.llm.corpus import table, tuples
+from tests.llm.corpus import in_any_order, table, tuples
+from tests.support import load
 
 # All conversations here are made up.
 LOG = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
@@ -93,5 +95,24 @@ def test_only_conversations_of_several_parts_are_gathered_again(spark, settings,
     assert {row.conv_id: row.turns_sha256 for row in digests} == dict.fromkeys(turns, expected)
 
 
+def test_the_sample_conversations_streamed_in_halves_agree_with_brute_force(spark, data_dir):
+    events, turns = [], defaultdict(list)
+    for at, row in enumerate(sorted(load(data_dir, "conversations"), key=lambda row: row["turn"])):
+        text = row["text"] or ""
+        steps = ("message", "a draft"), ("regenerate", text[:40]), ("delta", text[40:])
+        for seq, (kind, piece) in enumerate(steps):
+            events.append((row["conv_id"], row["turn"], at, seq, kind, row["role"], piece))
+        turns[row["conv_id"]].append((row["role"], text))
+
+    def digests(conv_id, own):
+        spoken = "".join(f"{role}\n{text}\n" for role, text in own)
+        trained = "".join(text for role, text in own if role == "assistant")
+        hashes = [sha256(text.encode()).hexdigest() for text in (spoken, trained)]
+        return conv_id, len(own), hashes[0], len(trained), hashes[1]
+
+    found = formatted_chat_digests(table(spark, events, LOG)).drop("formatted_chars")
+    assert tuples(found, "*") == in_any_order(digests(*each) for each in turns.items())
+
+
 def test_an_empty_log(spark):
     assert formatted_chat_digests(table(spark, [], LOG)).isEmpty()
