@@ -2,7 +2,7 @@
 
 import datetime as dt
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +11,9 @@ from flatledger.operators.records import check_field_names
 from flatledger.operators.sightings import distinct_sightings
 from flatledger.operators.tracker import unstaged_days
 from flatledger.schemas import STAGING, conform
+from flatledger.session import side_by_side
 from flatledger.sources.days import SourceDay, collect_days, on_days
-from flatledger.sources.offers import OfferSource
+from flatledger.sources.offers import Delivery, OfferSource
 from flatledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,14 +58,21 @@ def _deliver(
         return {}
     delivery = source.deliver(days)
     with warehouse.transaction() as warehouse:
-        written = store_offers(warehouse, delivery.offers, source.is_trial)
         # The quarantine of a day describes its complete snapshot, if it has one.
         reported = set(days) - warehouse.snapshot_paths().keys() if source.is_trial else days
-        for table, rejects in delivery.rejects:
-            warehouse.unlink(table, [day.file_name for day in reported])
-            warehouse.replace_parts(table, rejects.where(on_days(reported)), snapshot_name())
+        written, _ = side_by_side(
+            warehouse.spark,
+            lambda: store_offers(warehouse, delivery.offers, source.is_trial),
+            lambda: _quarantine(warehouse, delivery, reported),
+        )
     for written_day, count in written.items():
         log.info("%s holds %d offers", written_day.file_name, count)
     for empty_day in sorted(set(days) - set(written)):
         log.warning("%s has no usable offers on %s; see the quarantine", *empty_day)
     return written
+
+
+def _quarantine(warehouse: Warehouse, delivery: Delivery, days: Collection[SourceDay]) -> None:
+    for table, rejects in delivery.rejects:
+        warehouse.unlink(table, [day.file_name for day in days])
+        warehouse.replace_parts(table, rejects.where(on_days(days)), snapshot_name())
