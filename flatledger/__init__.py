@@ -1,3 +1,3 @@
 """Flat adverts on Spark: from stored result pages to a price history and market reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -63,6 +63,9 @@ def restore(path: str, warehouse: Warehouse) -> Warehouse:
         if not view.is_empty():
             raise FileExistsError(f"{warehouse.root} is not empty")
         for name, empty in _contents(view).items():
+            # Backups from before there was a feed of changes are still whole.
+            if name == CHANGES.name and name not in manifest:
+                continue
             if name not in manifest:
                 raise IncompleteBackupError(f"{backup.path} has no table {name}")
             entry = manifest[name]

@@ -57,6 +57,8 @@ class Ledger:
 
     def __init__(self, store: Store):
         self._store, self._spark = store, store.spark
+        if self.exists and store.note(_BUCKETS) is None:
+            raise schemas.DefinitionError(f"{store.root} has an older layout; restore its backup")
 
     @property
     def exists(self) -> bool:

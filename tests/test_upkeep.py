@@ -95,6 +95,19 @@ def test_an_unfinished_backup_is_refused(backup, warehouse, tmp_path):
         restore(str(copy), warehouse)
 
 
+def test_an_older_layout_is_refused_but_its_backup_is_restored(backup, warehouse, tmp_path):
+    with Warehouse(warehouse.spark, str(tmp_path / "older")).transaction() as older:
+        older.set_note("greatest_key", 2)
+    with pytest.raises(DefinitionError, match="older layout"):
+        older.history()
+
+    copy = shutil.copytree(backup, tmp_path / "copy", ignore=shutil.ignore_patterns("*manifest*"))
+    manifest = json.loads((backup / MANIFEST).read_text())
+    del manifest["changes"]
+    (copy / MANIFEST).write_text(json.dumps(manifest))
+    assert restore(str(copy), warehouse).history().count() == 2
+
+
 def test_a_table_with_another_type_is_not_adopted(warehouse, tmp_path):
     wrong = schemas.schema_of(schemas.TRACKER[:-1], dwh_load_ts=schemas.TEXT)
     with pytest.raises(DefinitionError, match="column 6 .* is dwh_load_ts:string"):
