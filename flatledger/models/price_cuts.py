@@ -2,16 +2,16 @@
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatledger.models.features import NothingToLearnError, clamp, fit_model, traits
 from flatledger.models.valuation import Valuation
 from flatledger.operators.versions import earliest_versions, last_day
 from flatledger.schemas import OFFER_ID
-from flatledger.sources.scratch import materialize
+from flatledger.sources.scratch import materialize, scratch_folder
 
 # Overpricing is measured in tenths of the log price and counted up to this many.
 _MAX_OVERPRICING = 4.0
@@ -63,12 +63,26 @@ def predict_price_cuts(
         }
     )
     model = fit_model(described.where(is_training), _NUMBERS, _logistic)
+    model.stages[-1] = _without_summary(history.sparkSession, model.stages[-1])
     scored = model.transform(described.where(~is_training))
     return scored.select(
         OFFER_ID, "was_cut", vector_to_array(F.col("probability"))[1].alias("cut_probability")
     )
 
 
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The model as saved and loaded again.
+
+    A fresh model's training summary would take the session along to the tasks, and Spark 4.1 cannot
+    serialise a session that has observed a write.
+    """
+    path = f"{scratch_folder(spark, 'model')}/classifier"
+    model.save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def _logistic(examples: int) -> LogisticRegression:
     return LogisticRegression(
         family="binomial", regParam=_PENALTY / examples, standardization=False, maxIter=30, tol=1e-4
