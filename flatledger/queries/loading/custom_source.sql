@@ -1,4 +1 @@
-SELECT DISTINCT records.* EXCLUDE (record_id, problem)
-FROM ${conform_records} records JOIN ${schema_check} USING (source, ds)
-WHERE verdict = 'ok'
-QUALIFY count(problem) OVER (PARTITION BY source, ds) = 0
+SELECT DISTINCT * FROM ${accepted_records}

@@ -1,2 +1,2 @@
-WITH sightings AS ${custom_source}
+WITH sightings AS ${accepted_records}
 FROM ${fresh_history}

@@ -185,7 +185,7 @@ def test_all_sources_together(spark, folder, crawl):
 
     wanted = set(brute_force.wanted_pages(*crawl))
     cards = brute_force.parsed_cards([p for p in crawl[2] if brute_force.page_key(p) in wanted])
-    fed = run_sql(folder, plain_sql("custom_source")).to_pylist()
+    fed = run_sql(folder, plain_sql("accepted_records")).to_pylist()
     together = rows_of(QUERIES["union_batches"](spark, folder))
     assert counted(together) == counted([card for card in cards if not card["reason"]] + fed)
 
