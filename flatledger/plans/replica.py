@@ -29,7 +29,10 @@ Applied = Counter[tuple[dt.date, str]]
 
 
 def replicate(warehouse: Warehouse, replica: Store) -> Applied:
-    """Bring a copy up to date. The first call copies the history; later ones read only the feed."""
+    """Bring a copy up to date. The first call copies the history; later ones read only the feed.
+
+    A copy follows one line of revisions, so start a new one after restoring an older backup.
+    """
     now = warehouse.pinned()
     with replica.transaction() as replica:
         if (applied := replica.note(_APPLIED)) is not None:

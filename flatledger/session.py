@@ -36,6 +36,6 @@ def build_session(
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs at the same time, in the caller's job group; give their results."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from flatledger import schemas
 from flatledger.operators.tracker import TABLE_PREFIX, rolled_up
 from flatledger.schemas import DAY, FLAG, INT, LONG, MONEY, TEXT, conform, schema_of
+from flatledger.session import side_by_side
 from flatledger.sources import snapshots
 from flatledger.sources.day_folders import DayFolder, read_day_folders, write_day_folders
 from flatledger.sources.days import SourceDay, days_table, on_days
@@ -78,18 +80,10 @@ class Warehouse(Store):
         self, staging: str | None = None, history: str | None = None, tracker: str | None = None
     ) -> Self:
         """Start from existing Parquet tables. They are checked, but neither copied nor changed."""
+        given = {ADOPTED_STAGING: staging, BASE: history, TRACKER: tracker}
         with self.transaction() as warehouse:
-            for table, given in [(ADOPTED_STAGING, staging), (BASE, history), (TRACKER, tracker)]:
-                if given is None:
-                    continue
-                if warehouse.parts(table) or (table is BASE and warehouse.ledger().exists):
-                    raise ValueError(f"{self.root} already has a table {table.name}")
-                schemas.check_columns(given, self.spark.read.parquet(given).schema, table.schema)
-                path = Folder(self.spark, given).path
-                if table is BASE:
-                    warehouse.ledger().start_from(path)
-                else:
-                    warehouse.link(table, {"adopted": path})
+            jobs = (partial(warehouse._adopt, table, path) for table, path in given.items() if path)
+            side_by_side(self.spark, *jobs)
         return self
 
     def adopt_snapshots(self, folder: str) -> Self:
@@ -189,6 +183,15 @@ class Warehouse(Store):
         columns = {name: F.expr(f"IF({is_undone}, {new}, {name})") for name, new in undone.items()}
         self._replace_tracker(self.tracker().withColumns(columns))
 
+    def _adopt(self, table: Table, path: str) -> None:
+        if self.parts(table) or (table is BASE and self.ledger().exists):
+            raise ValueError(f"{self.root} already has a table {table.name}")
+        schemas.check_columns(path, self.spark.read.parquet(path).schema, table.schema)
+        if table is BASE:
+            self.ledger().start_from(Folder(self.spark, path).path)
+        else:
+            self.link(table, {"adopted": Folder(self.spark, path).path})
+
     def _log_days(self, days: Iterable[SourceDay], *columns: str) -> None:
         if days := list(days):
             logged = f"'{TABLE_PREFIX}' || source AS table_name", "ds", "true AS stg_loaded"
