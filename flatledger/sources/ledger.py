@@ -5,6 +5,9 @@
 ``periods``
     Price, dates and flag. A revision appends the versions that it adds or alters, and the latest
     row of a version counts. Small parts are folded together now and then.
+``ended``
+    The periods of closed and removed versions, set apart whenever all parts are folded. Merges
+    never read them, so what a merge scans follows the open versions and not the history's length.
 ``changes``
     The feed: the same folders as first written, and the states that versions passed through when
     several days were merged at once.
@@ -12,7 +15,7 @@
     Whole versions that were adopted or restored. They are never rewritten. They hold the
     attributes of their successors, and periods that point at them override their own.
 
-The first three are bucketed by offer. A day meets its current versions, and periods meet their
+The first four are bucketed by offer. A day meets its current versions, and periods meet their
 attributes, without a shuffle of anything stored.
 """
 
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from flatledger import schemas
 from flatledger.operators.history import Change, Revision, as_periods, with_periods
 from flatledger.operators.skew import first_rows
-from flatledger.operators.versions import current_versions
+from flatledger.operators.versions import current_versions, is_open
 from flatledger.schemas import OFFER_ID, conform
 from flatledger.session import side_by_side
 from flatledger.sources.buckets import in_buckets, read_buckets, write_buckets
@@ -35,13 +38,15 @@ from flatledger.sources.tallies import Tally
 
 # The session setting from which a new history takes its buckets; by default one per core.
 BUCKETS = "spark.flatledger.historyBuckets"
-# The most folders of periods that a reader opens.
+# The most folders of periods that a merge opens.
 MAX_PERIOD_PARTS = 16
 
 BASE = Table("history", schemas.HISTORY)
 ATTRIBUTES = Table("attributes", schemas.ATTRIBUTES)
 # Parts are named "<revision> <rows>".
 PERIODS = Table("periods", schemas.PERIOD_CHANGE)
+# Its folders lie among those of the periods, so that one bucketed scan reads both.
+ENDED = Table("ended", schemas.PERIOD_CHANGE)
 # Parts are named "<revision> <first day> <last day> <state>".
 CHANGES = Table("changes", schemas.PERIOD_CHANGE)
 # Rows of the feed that point at no attributes: restored ones, and the notice of a rebuild.
@@ -83,7 +88,7 @@ class Ledger:
 
     def versions(self) -> DataFrame:
         """The whole history, each version with the pointers of its ``schemas.PERIOD``."""
-        latest = _latest(self._bucketed(PERIODS).where("change IS NOT NULL"))
+        latest = _latest(self._all_periods().where("change IS NOT NULL"))
         based = with_periods(self._store.read(BASE), latest.where("base_key IS NOT NULL"), "change")
         versions = self._with_own_attributes(latest).select(based.columns).union(based)
         return versions.where(_IS_ALIVE).drop("change")
@@ -141,7 +146,7 @@ class Ledger:
         """Empty the history and its feed, leaving a notice dated ``day`` for their followers."""
         if not self.exists:
             return
-        for table in (BASE, ATTRIBUTES, PERIODS, CHANGES, WHOLE_CHANGES):
+        for table in (BASE, ATTRIBUTES, PERIODS, ENDED, CHANGES, WHOLE_CHANGES):
             self._store.unlink(table)
         self._store.set_note(_GREATEST_KEY, 0)
         notice = {"revision": self.revision + 1, "ds": day, "change": Change.CLEAR.value}
@@ -160,12 +165,12 @@ class Ledger:
         return side_by_side(self._spark, *writes)[0]
 
     def compact(self, buckets: int | None = None) -> None:
-        """Rewrite periods and attributes as one folder each, in so many buckets if given."""
-        periods, attributes = self._bucketed(PERIODS), self._bucketed(ATTRIBUTES)
-        self._store.unlink(PERIODS)
-        self._store.unlink(ATTRIBUTES)
+        """Rewrite the bucketed tables as one folder each, in so many buckets if given."""
+        periods, attributes = self._all_periods(), self._bucketed(ATTRIBUTES)
+        for table in (PERIODS, ENDED, ATTRIBUTES):
+            self._store.unlink(table)
         self._store.set_note(_BUCKETS, buckets or self.buckets)
-        self._add_periods(_latest(periods), self.revision)
+        self._add_by_state(_latest(periods))
         self._add_attributes(attributes)
 
     def _bucketed(self, table: Table, part_names: Iterable[str] | None = None) -> DataFrame:
@@ -174,6 +179,11 @@ class Ledger:
         parent = self._store.folder_of(table)
         return read_buckets(self._spark, parent, paths, table.schema, self.buckets)
 
+    def _all_periods(self) -> DataFrame:
+        paths = [path for table in (PERIODS, ENDED) for path in self._store.parts(table).values()]
+        parent = self._store.folder_of(PERIODS)
+        return read_buckets(self._spark, parent, paths, PERIODS.schema, self.buckets)
+
     def _with_own_attributes(self, periods: DataFrame) -> DataFrame:
         attributes = self._bucketed(ATTRIBUTES).withColumnRenamed("attributes_revision", "written")
         # An equality would become a second join key, and the buckets would no longer serve.
@@ -216,6 +226,16 @@ class Ledger:
         if tally["rows"]:
             self._store.link(PERIODS, {f"{revision} {tally['rows']}": folder.path})
 
+    def _add_by_state(self, periods: DataFrame) -> None:
+        """Store open and ended versions apart, in one write. No older part may show them open."""
+        folder, tally = self._store.new_folder(PERIODS), Tally("is_open")
+        rows = in_buckets(conform(periods, PERIODS.schema), self.buckets)
+        marked = rows.withColumn("is_open", F.expr(_IS_ALIVE) & is_open())
+        write_buckets(tally.watch(marked), folder.path, self.buckets, "is_open")
+        for (state,), count in tally.counts().items():
+            part = {f"{self.revision} {count}": f"{folder.path}/is_open={state}"}
+            self._store.link(PERIODS if state == "true" else ENDED, part)
+
     def _fold_small_parts(self) -> None:
         """Once there are too many parts, join the latest. Old ones that outweigh the rest stay."""
         names = sorted(self._store.parts(PERIODS), key=lambda name: int(name.split()[0]))
@@ -226,7 +246,10 @@ class Ledger:
             kept += 1
         folded = _latest(self._bucketed(PERIODS, names[kept:]))
         self._store.unlink(PERIODS, names[kept:])
-        self._add_periods(folded, self.revision)
+        if kept:
+            self._add_periods(folded, self.revision)
+        else:
+            self._add_by_state(folded)
 
 
 def _latest(periods: DataFrame) -> DataFrame:

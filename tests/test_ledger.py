@@ -112,7 +112,8 @@ def test_small_parts_are_folded_and_buckets_can_change(warehouse, monkeypatch):
         assert len(warehouse.parts(ledger.PERIODS).items() ^ large) == 1
 
     main(["compact", warehouse.root, "--buckets", "3"])
-    assert len(warehouse.history().inputFiles()) == 6
+    # Three buckets of attributes, three of open periods, and one with the closed version.
+    assert len(warehouse.history().inputFiles()) == 7
     merging.merge_pending(warehouse)
     assert_history_of(warehouse, rows)
     third_day = warehouse.ledger().changes(day("11-03"), day("11-03"))
@@ -120,6 +121,36 @@ def test_small_parts_are_folded_and_buckets_can_change(warehouse, monkeypatch):
     assert sum("/periods/" in path for path in third_day.inputFiles()) == 1
 
 
+def test_merges_stop_reading_ended_versions_which_a_rollback_can_reopen(warehouse, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_PERIOD_PARTS", 1)
+    early = series("A", 9, 8) + series("B", 5, 5)
+    late = series("A", 0, 0, 7, 6) + series("C", 0, 0, 3, 2)
+    stage(warehouse, early + late)
+    merging.merge_pending(warehouse, through=day("11-03"))
+    merging.merge_pending(warehouse)
+
+    def scanned_by_a_merge():
+        files = warehouse.ledger().periods_of(warehouse.staging()).inputFiles()
+        periods = warehouse.spark.read.parquet(*(path for path in files if "/periods/" in path))
+        return values(periods, "offer_source_id", "price")
+
+    assert scanned_by_a_merge() == [("A", 6), ("B", 5), ("C", 2)]
+    assert_history_of(warehouse, early + late)
+
+    set_apart = warehouse.parts(ledger.ENDED).items()
+    roll_back(warehouse, day("11-02"))
+    assert scanned_by_a_merge() == [("A", 8), ("B", 5)]
+    assert set_apart < warehouse.parts(ledger.ENDED).items()
+    assert_history_of(warehouse, early)
+
+    merging.merge_pending(warehouse)
+    merging.compact_history(warehouse, buckets=2)
+    assert len(warehouse.parts(ledger.ENDED)) == 1
+    assert_history_of(warehouse, early + late)
+    merging.rebuild_history(warehouse)
+    assert_history_of(warehouse, early + late)
+
+
 def test_the_feed_commits_with_its_merge_and_deliveries_can_fail(warehouse, copy, monkeypatch):
     stage(warehouse, series("A", 5, 5, 4) + series("B", 0, 7, None))
     replicate(warehouse, copy)

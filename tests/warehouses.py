@@ -1,7 +1,7 @@
 """Filling small warehouses and looking into them."""
 
 from flatledger.schemas import STAGING
-from flatledger.sources.ledger import ATTRIBUTES, BASE, PERIODS
+from flatledger.sources.ledger import ATTRIBUTES, BASE, ENDED, PERIODS
 from tests.brute_force import merge_day_by_day
 from tests.support import assert_same_rows, frame, without
 
@@ -17,4 +17,5 @@ def assert_history_of(warehouse, rows, adopted=()):
 
 
 def history_folders(warehouse):
-    return {path for t in (BASE, ATTRIBUTES, PERIODS) for path in warehouse.parts(t).values()}
+    tables = (BASE, ATTRIBUTES, PERIODS, ENDED)
+    return {path for table in tables for path in warehouse.parts(table).values()}
