@@ -63,6 +63,12 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
         warehouse.adopt_snapshots(args.snapshots)
 
 
+def _partition(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy an adopted staging table into a folder per source and day, which queries can prune."""
+    copied = Warehouse(spark, args.warehouse).partition_staging()
+    print(f"source-days: {len(copied)}, rows: {sum(copied.values())}")
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one day's CSV snapshots, replacing earlier ones."""
     for source in _sources(spark, args):
@@ -221,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     adopt = add(_adopt, warehouse)
     for option in ("--staging", "--history", "--tracker", "--snapshots"):
         adopt.add_argument(option, metavar="PATH")
+    add(_partition, warehouse)
     extract = add(_extract, warehouse, sources, day)
     extract.add_argument("--page-limit", type=int, help="a trial of so many pages; never loaded")
     add(_run, warehouse, sources, day)

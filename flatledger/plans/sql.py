@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ _ONLY_LOOKS = re.compile(
     r"(?:\s|--(?:\\\n|[^\r\n])*+|/\*(?:(?!/\*|\*/).)*+\*/)*+(?:DESC|DESCRIBE|EXPLAIN|SHOW)\b",
     re.IGNORECASE | re.DOTALL,
 )
+# With these words a statement can reach a table without spelling its name.
+_NAMES_ANY_TABLE = re.compile(r"\b(?:IDENTIFIER|SHOW)\b", re.IGNORECASE)
 
 
 def staging_tables(warehouse: Warehouse) -> dict[str, str]:
@@ -24,15 +27,25 @@ def staging_tables(warehouse: Warehouse) -> dict[str, str]:
     return {TABLE_PREFIX + source: source for source in sorted(sources)}
 
 
-def sql_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """``offers``, ``offer_changes``, ``etl_tracker`` and the ``staging_tables``, of one commit."""
-    now = warehouse.pinned()
-    return {
-        "offers": now.history(),
-        "offer_changes": now.ledger().changes(),
-        "etl_tracker": now.tracker(),
-        **{name: now.staging_of(source) for name, source in staging_tables(now).items()},
+def sql_tables(warehouse: Warehouse, text: str) -> dict[str, DataFrame]:
+    """The tables that a statement may name, all of one commit. No other's folders are listed.
+
+    They are among ``offers``, ``offer_changes``, ``etl_tracker`` and the ``staging_tables``.
+    """
+    now, spelled = warehouse.pinned(), text.replace("``", "`").casefold()
+
+    def may_name(name: str) -> bool:
+        return name.casefold() in spelled or bool(_NAMES_ANY_TABLE.search(text))
+
+    readers = {
+        "offers": now.history,
+        "offer_changes": lambda: now.ledger().changes(),
+        "etl_tracker": now.tracker,
     }
+    if may_name(TABLE_PREFIX):
+        sources = staging_tables(now).items()
+        readers |= {name: partial(now.staging_of, source) for name, source in sources}
+    return {name: read() for name, read in readers.items() if may_name(name)}
 
 
 def query_warehouse(
@@ -41,12 +54,12 @@ def query_warehouse(
     """The rows of a query on the ``sql_tables`` as they are now, with ``:name`` parameters bound.
 
     ``DESCRIBE``, ``EXPLAIN`` and ``SHOW`` work too; any other statement is refused. The query runs
-    in a session of its own, so the caller's views are neither seen nor touched. If two sources
-    differ only in case, all names must be written in their exact case.
+    in a session of its own, so the caller's views are neither seen nor touched. If it names one of
+    two sources that differ only in case, all names must be written in their exact case.
     """
     view = warehouse.pinned()
     view.spark = session = _private_session(warehouse.spark)
-    tables = sql_tables(view)
+    tables = sql_tables(view, text)
     if len({name.lower() for name in tables}) < len(tables):
         session.conf.set("spark.sql.caseSensitive", True)
     for name, rows in tables.items():

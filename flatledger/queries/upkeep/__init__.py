@@ -83,10 +83,8 @@ def warehouse_backup(spark: SparkSession, data_dir: str, day: dt.date = BACKUP_D
 
 def warehouse_sql(spark: SparkSession, data_dir: str, day: dt.date = MERGE_DAY) -> DataFrame:
     """Merge a day, then ask in SQL how much of each staged day the history already knows."""
-    adopted = {"history": "offer_history", "tracker": "etl_tracker"}
-    warehouse = inputs.trial_warehouse(spark, data_dir, **adopted)
-    with warehouse.transaction() as view:
-        view.save_staging(inputs.staging(spark, data_dir))
+    warehouse = inputs.warehouse_as_found(spark, data_dir)
+    warehouse.partition_staging()
     merge_day(warehouse, day)
     names = map(quoted, staging_tables(warehouse))
     sources = [_NO_SIGHTINGS, *(f"SELECT source, ds, offer_source_id FROM {n}" for n in names)]

@@ -64,6 +64,7 @@ REPAIRS = Table(
 
 # Days whose rows in the adopted staging table were replaced or purged.
 _WITHDRAWN_DAYS = "withdrawn_days"
+_HAS_DAY = f"source != '' AND ds BETWEEN DATE '{dt.date.min}' AND DATE '{dt.date.max}'"
 
 
 class Warehouse(Store):
@@ -93,6 +94,21 @@ class Warehouse(Store):
             warehouse.link(SNAPSHOTS, {day.file_name: at for day, at in _by_day(found).items()})
         return self
 
+    def partition_staging(self) -> dict[SourceDay, int]:
+        """Copy the adopted staging table into day folders, and stop reading it; give their rows.
+
+        Days that were replaced or purged since stay so. A row without source or day is refused.
+        """
+        with self.transaction() as warehouse:
+            if not warehouse.parts(ADOPTED_STAGING):
+                return {}
+            if not warehouse.read(ADOPTED_STAGING).where(f"({_HAS_DAY}) IS NOT true").isEmpty():
+                raise schemas.DefinitionError("the adopted staging has a row without source or day")
+            rows = warehouse._adopted_rows()
+            warehouse.unlink(ADOPTED_STAGING)
+            warehouse.set_note(_WITHDRAWN_DAYS, [])
+            return warehouse.save_staging(rows)
+
     def snapshot_paths(self, trial: bool = False) -> dict[SourceDay, str]:
         """Where the complete snapshot of each day lies, or that of a ``trial``."""
         return _by_day(self.parts(TRIAL_SNAPSHOTS if trial else SNAPSHOTS))

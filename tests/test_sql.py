@@ -5,11 +5,13 @@ import re
 import pytest
 from pyspark.errors import AnalysisException
 
+from flatledger import schemas
 from flatledger.cli import main
 from flatledger.plans.merging import merge_pending
 from flatledger.plans.sql import query_warehouse
+from flatledger.sources.days import SourceDay
 from flatledger.sources.warehouse import Warehouse
-from tests.support import day, sighting, task_figures, values
+from tests.support import assert_same_rows, day, sighting, task_figures, values, write_parquet
 from tests.warehouses import stage
 
 
@@ -42,6 +44,54 @@ def test_a_one_day_query_opens_one_folder(spark, stored, source):
     assert figures["read"] == 1
 
 
+def test_only_the_tables_that_a_statement_names_are_opened(stored, monkeypatch):
+    opened, staging_of = [], Warehouse.staging_of
+
+    def noted(warehouse, source):
+        opened.append(source)
+        return staging_of(warehouse, source)
+
+    monkeypatch.setattr(Warehouse, "staging_of", noted)
+    monkeypatch.delattr(Warehouse, "ledger")
+    assert query_warehouse(stored, "FROM STG_Demo").count() == 3
+    assert not query_warehouse(stored, "FROM etl_tracker").isEmpty()
+    assert opened == ["demo"]
+
+
+def test_tables_can_be_listed_and_their_names_computed(stored):
+    assert query_warehouse(stored, "SHOW TABLES").where("isTemporary").count() == 6
+    text = "FROM IDENTIFIER('st' || 'g_' || :source)"
+    assert query_warehouse(stored, text, {"source": "demo"}).count() == 3
+
+
+def test_an_adopted_staging_table_is_pruned_once_partitioned(spark, warehouse, tmp_path, capsys):
+    days = ["11-01", "11-02", "11-03", "11-04", "11-04"]
+    rows = [sighting("A", ds, 5, source) for source in ("demo", "other") for ds in days]
+    warehouse.adopt(staging=write_parquet(tmp_path / "flat.parquet", rows, schemas.STAGING))
+    corrected = [sighting("B", "11-02", 6)]
+    stage(warehouse, corrected)
+    with warehouse.transaction() as view:
+        view.drop_staging([SourceDay("demo", day("11-01"))])
+
+    main(["partition", warehouse.root])
+    assert "source-days: 6, rows: 8" in capsys.readouterr().out
+    assert_same_rows(warehouse.staging(), rows[2:] + corrected)
+    assert warehouse.partition_staging() == {} and (tmp_path / "flat.parquet").exists()
+    one_day = query_warehouse(warehouse, "SELECT * FROM stg_other WHERE ds = '2020-11-04'")
+    with task_figures(spark) as figures:
+        assert len(one_day.collect()) == 2
+    assert figures["read"] == 2
+
+
+@pytest.mark.parametrize("flaw", [{"source": None}, {"source": ""}, {"ds": None}])
+def test_rows_that_fit_no_day_folder_stop_the_partitioning(warehouse, tmp_path, flaw):
+    rows = [sighting("A", "11-01", 5), sighting("B", "11-01", 5) | flaw]
+    warehouse.adopt(staging=write_parquet(tmp_path / "flat.parquet", rows, schemas.STAGING))
+    with pytest.raises(schemas.DefinitionError):
+        warehouse.partition_staging()
+    assert_same_rows(warehouse.staging(), rows)
+
+
 @pytest.mark.parametrize(
     "text",
     [
