@@ -14,7 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from flatledger.llm.arrays import offsets_of
 from flatledger.llm.shared_lists import HIGHEST, LOWEST, BandSearch, Points, cluster_by_angle
 from flatledger.llm.tasks import gathered
 from flatledger.operators.skew import top_rows
@@ -28,8 +30,8 @@ CLUSTER_SIZE = 128
 
 _TRIPLETS = """anchor_id long, positive_id long, rank int,
     negative_id long, positive_score long, negative_score long"""
-# Vectors shorter than this have components that fit an int, and scores that fit a long.
-_LONGEST = 2**30
+# Far beyond any 32-bit float, yet small enough for the squares in a vector's length to be finite.
+_LARGEST_COMPONENT = 1e100
 
 
 def mine_hard_negatives(
@@ -52,22 +54,24 @@ def mine_hard_negatives(
     ``negatives`` rows of other labels that score between the two ``percent`` of its own score.
     Where there are fewer, all count. The last three parameters do not affect the result.
 
-    A row takes no part if its id, label, vector or a component is null, if a component is not
-    finite, or if its scaled length reaches 2 ** 30, where scores could overflow. A shorter or empty
-    vector counts as padded with zeros. Repeated rows count separately, other columns are ignored,
-    and no rows give no rows.
+    A row takes no part if its id, label, vector or a component is null, or if a component is not
+    finite. All others do, however long: a score beyond a long counts as ±(2 ** 63 - 1), and a
+    component beyond ±1e100 as that. A shorter or empty vector counts as padded with zeros.
+    Repeated rows count separately, other columns are ignored, and no rows give no rows.
     """
     if min(positives, negatives, scale, cluster_size) < 1:
         raise ValueError("counts, scale and cluster size must be positive")
     if not 0 <= percent[0] <= percent[1] <= 100:
         raise ValueError("the band must lie between 0 and 100 percent")
-    points = _quantised(embeddings, is_anchor, scale)
+    points = embeddings.select(
+        F.expr("bigint(vec_id) AS vec_id"), "label", "embedding", is_anchor.alias("is_anchor")
+    ).where("vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL")
     anchors, candidates = points.where("is_anchor").drop("is_anchor"), points.drop("is_anchor")
-    count, width = anchors.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+    count, width = anchors.selectExpr("count(*)", "greatest(max(size(embedding)), 1)").first()
     anchor_bytes = 8 * (width + 2 * positives * (negatives + 1))
     waves = max(math.ceil(count * anchor_bytes / wave_bytes), 1)
-    anchors = _clustered(anchors, waves, width, cluster_size)
-    search = _Search(candidates, width, max(block_bytes // (8 * width), 1))
+    anchors = _clustered(anchors, waves, scale, width, cluster_size)
+    search = _Search(candidates, scale, width, max(block_bytes // (8 * width), 1))
 
     folder = scratch_folder(embeddings.sparkSession, "triplets")
     for wave in range(waves):
@@ -80,32 +84,29 @@ def mine_hard_negatives(
     return embeddings.sparkSession.read.schema(_TRIPLETS).parquet(f"{folder}/*")
 
 
-def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
-    """The rows that take part. A null or infinite component spoils the length, as NaN does."""
-    scaled = f"{scale:d} * double(x)"
-    length = f"sqrt(aggregate(embedding, 0D, (total, x) -> total + pow({scaled}, 2)))"
-    return (
-        embeddings.select("vec_id", "label", "embedding", is_anchor.alias("is_anchor"))
-        .where(f"vec_id IS NOT NULL AND label IS NOT NULL AND {length} < {_LONGEST}")
-        .selectExpr(
-            "bigint(vec_id) AS vec_id",
-            "label",
-            f"transform(embedding, x -> int(floor({scaled}))) AS vector",
-            "is_anchor",
-        )
-    )
+def _quantised(rows: pa.Table, scale: int) -> pa.Table:
+    """The rows whose ``embedding`` is all finite, with a ``vector`` of whole numbers instead."""
+    offsets = offsets_of(pc.list_value_length(rows["embedding"]).to_numpy())
+    components = pc.list_flatten(rows["embedding"]).cast(pa.float64(), safe=False).to_numpy()
+    is_sound = np.ones(len(rows), bool)
+    is_sound[np.searchsorted(offsets, np.flatnonzero(~np.isfinite(components)), "right") - 1] = 0
+    whole = np.floor(scale * components.clip(-_LARGEST_COMPONENT, _LARGEST_COMPONENT))
+    vectors = pa.ListArray.from_arrays(offsets.astype(np.int32), whole)
+    return rows.drop_columns("embedding").append_column("vector", vectors).filter(is_sound)
 
 
-def _clustered(anchors: DataFrame, waves: int, width: int, size: int) -> DataFrame:
-    """The anchors, stored, each with a number of its own, its ``wave`` and its ``cluster``."""
+def _clustered(anchors: DataFrame, waves: int, scale: int, width: int, size: int) -> DataFrame:
+    """The anchors, quantised and stored, each with a number, its ``wave`` and its ``cluster``."""
 
-    def cluster(wave: pa.Table) -> pa.Table:
+    def cluster(given: pa.Table) -> pa.Table:
+        wave = _quantised(given, scale)
         points = Points.of(wave, wave["label"].unique(), width)
         return wave.append_column("cluster", [cluster_by_angle(points, size)])
 
     numbered = materialize(anchors.withColumn("anchor", F.monotonically_increasing_id()))
     dealt = numbered.withColumn("wave", F.pmod(F.xxhash64("anchor"), F.lit(waves)))
-    schema = dealt.withColumn("cluster", F.col("anchor")).schema
+    added = StructType.fromDDL("vector array<double>, cluster long")
+    schema = StructType([*dealt.drop("embedding").schema, *added])
     return materialize(dealt.groupBy("wave").applyInArrow(cluster, schema))
 
 
@@ -136,12 +137,13 @@ def _triplets(near: DataFrame, misses: DataFrame) -> DataFrame:
 class _Search:
     """Streams all candidates past one wave of anchors."""
 
-    def __init__(self, candidates: DataFrame, width: int, block_rows: int):
-        self._candidates, self._width, self._block_rows = candidates, width, block_rows
+    def __init__(self, candidates: DataFrame, scale: int, width: int, block_rows: int):
+        self._candidates = candidates
+        self._scale, self._width, self._block_rows = scale, width, block_rows
 
     def best(self, wave: DataFrame, bands: int, count: int, alike: bool) -> DataFrame:
         """Stored rows of ``anchor, anchor_id, band, position, id, score``."""
-        width, block_rows = self._width, self._block_rows
+        scale, width, block_rows = self._scale, self._width, self._block_rows
         shared = wave.sparkSession.sparkContext.broadcast(wave.toArrow())
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,7 +161,8 @@ class _Search:
             )
             cut = (b[at : at + block_rows] for b in batches for at in range(0, len(b), block_rows))
             for block in gathered(cut, len, block_rows):
-                state.visit(Points.of(pa.Table.from_batches(block), labels, width))
+                rows = _quantised(pa.Table.from_batches(block), scale)
+                state.visit(Points.of(rows, labels, width))
             found = anchor, band, _ = np.nonzero(state.scores > LOWEST)
             columns = {
                 "anchor": anchors["anchor"].to_numpy()[anchor],

@@ -21,10 +21,12 @@ _CLUSTERING_ROUNDS = 4
 _FIRST_STRIDE, _SCORES_AT_A_TIME = 64, 2**19
 # More than rounding can take off a cosine.
 _SLACK = 1e-6
+# No score between shorter vectors reaches 2 ** 53, so floats, which multiply fastest, are exact.
+_LONG = 2**26
 
 
 class Points(NamedTuple):
-    """Integer vectors with their ids, label numbers and Euclidean lengths."""
+    """Vectors of whole numbers with their ids, label numbers and Euclidean lengths."""
 
     ids: np.ndarray
     labels: np.ndarray
@@ -35,14 +37,11 @@ class Points(NamedTuple):
     def of(cls, rows: pa.Table, labels: pa.Array, width: int) -> Self:
         """Rows cut or padded to ``width``. A label's number is its place in ``labels``, or -1."""
         cut = pc.list_slice(rows["vector"], 0, width)
-        vectors = np.zeros((len(rows), width), np.int64)
+        vectors = np.zeros((len(rows), width))
         is_given = np.arange(width) < pc.list_value_length(cut).to_numpy()[:, None]
         vectors[is_given] = pc.list_flatten(cut).to_numpy()
         numbers = pc.index_in(rows["label"], labels).fill_null(-1).to_numpy()
-        lengths = np.linalg.norm(vectors, axis=1)
-        # Floats multiply much faster, and are exact while no score can reach 2 ** 53.
-        exact = vectors.astype(np.float64) if lengths.max() < 2**26 else vectors
-        return cls(rows["vec_id"].to_numpy(), numbers, exact, lengths)
+        return cls(rows["vec_id"].to_numpy(), numbers, vectors, np.linalg.norm(vectors, axis=1))
 
     def take(self, rows: np.ndarray) -> Self:
         """Some of the points."""
@@ -57,14 +56,22 @@ class Points(NamedTuple):
         return np.arccos(np.clip(self.vectors @ direction / np.maximum(self.lengths, 1), -1, 1))
 
     def scores(self, others: Self) -> np.ndarray:
-        """The exact inner products with other points."""
-        if self.vectors.dtype == others.vectors.dtype:
-            return (self.vectors @ others.vectors.T).astype(np.int64)
-        return self.vectors.astype(np.int64) @ others.vectors.astype(np.int64).T
+        """The exact inner products with other points, kept within ±``HIGHEST``."""
+        products = self.vectors @ others.vectors.T
+        rows, columns = self.lengths >= _LONG, others.lengths >= _LONG
+        products[rows] = products[:, columns] = 0
+        scores = products.astype(np.int64)
+        if rows.any():
+            scores[rows] = _integer_scores(self.take(rows), others)
+        if columns.any():
+            scores[:, columns] = _integer_scores(self, others.take(columns))
+        return scores
 
 
 def cluster_by_angle(points: Points, size: int) -> np.ndarray:
     """A cluster number for each point, by spherical k-means with about ``size`` to a cluster."""
+    if len(points.ids) <= size:
+        return np.zeros(len(points.ids), np.int64)
     directions = points.directions().astype(np.float32)
     centres = directions[::size]
     pieces = np.array_split(directions, -(-len(directions) * len(centres) // _SCORES_AT_A_TIME))
@@ -150,6 +157,14 @@ class BandSearch:
         best_scores[changed], best_ids[changed] = scores[kept], ids[kept]
 
 
+def _integer_scores(left: Points, right: Points) -> np.ndarray:
+    """Inner products in 64 bits if they must fit, and else in integers of any size."""
+    if left.lengths.max(initial=1) * right.lengths.max(initial=1) < 2**62:
+        return left.vectors.astype(np.int64) @ right.vectors.astype(np.int64).T
+    unbounded = np.frompyfunc(int, 1, 1)
+    return (unbounded(left.vectors) @ unbounded(right.vectors).T).clip(-HIGHEST, HIGHEST)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
     return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 0)

@@ -13,15 +13,19 @@ from tests.llm.corpus import in_any_order, table, tuples
 EMBEDDINGS = "vec_id long, label string, embedding array<double>"
 
 
+def score_of(vector, other):
+    return max(-HIGHEST, min(HIGHEST, sum(map(mul, vector, other))))
+
+
 def brute_force(rows, every):
     points = [
         (key, label, [math.floor(256 * x) for x in vector])
         for key, label, vector in rows
         if None not in (key, label, vector)
-        and all(x is not None and abs(x) < 1e20 for x in vector)
+        and all(x is not None and math.isfinite(x) for x in vector)
     ]
     for anchor, own, vector in (point for point in points if point[0] % every == 0):
-        scored = ((sum(map(mul, vector, other)), key, label) for key, label, other in points)
+        scored = ((score_of(vector, other), key, label) for key, label, other in points)
         ranking = sorted(scored, key=lambda each: (-each[0], each[1]))
         positives = [(score, key) for score, key, of in ranking if of == own and key != anchor]
         for top, positive in positives[:5]:
@@ -58,7 +62,20 @@ def test_triplets_equal_brute_force_however_the_work_is_cut(spark, layout):
     assert found.selectExpr("max(positive_score)").first()[0] > 2**53
 
 
-@pytest.mark.parametrize("rows", [[], [(0, "a", [1.0]), (1, "b", [0.5])]])
+def test_outsize_vectors_take_part_with_exact_scores(spark):
+    vectors = [[1, 1, 1], [1e7, 0, 0], [3e38, -3e38, 2], [-3e38, -1e200, 0], [1e30, 0, 0], [0] * 3]
+    rows = [
+        (2 * at + key, label, [share * x for x in vector])
+        for at, vector in enumerate(vectors)
+        for key, label, share in ((0, "a", 1.0), (1, "b", 0.5))
+    ]
+    found = tuples(mine_hard_negatives(table(spark, rows, EMBEDDINGS), F.lit(True)), "*")
+    assert found == in_any_order(brute_force(rows, 1))
+    # Against anchor 0, the huge components of rows 4 and 5 cancel.
+    assert {(0, 2, 1, 3, 2**16 * 10**7, 2**15 * 10**7), (0, 4, 2, 5, 2**17, 2**16)} < set(found)
+
+
+@pytest.mark.parametrize("rows", [[], [(0, "a", [1.0]), (1, "b", [0.5])], [(0, "a", [math.nan])]])
 def test_no_rows_or_no_positives_give_no_triplets(spark, rows):
     assert mine_hard_negatives(table(spark, rows, EMBEDDINGS), F.lit(True)).isEmpty()
 
