@@ -2,7 +2,8 @@
 
 Texts are cut wherever two bytes meet that no piece has side by side, since no merge can cross
 there. Each distinct stretch of a batch is split once, by a ``PrefixTable``, and its ids are
-gathered for all its places. The sentencepiece library only reads the model and vets it.
+gathered for all its places. The sentencepiece library reads the model and vets it, and applies its
+normalisation rules if it has any; it produces none of the ids.
 """
 
 import re
@@ -33,11 +34,15 @@ _PROBE = "  Aa\tb \xa0 \N{LATIN SMALL LIGATURE FI}e\N{COMBINING ACUTE ACCENT}\x0
 
 
 class UnsupportedModelError(ValueError):
-    """The model does not encode by plain merges of unnormalised text with byte fallback."""
+    """The model does not encode by merges alone: it is a unigram model, or has fixed symbols."""
 
 
 class SentencePieces:
-    """Encodes and decodes exactly as the sentencepiece library does, without sampling."""
+    """Encodes and decodes exactly as the sentencepiece library does, without sampling.
+
+    The model may normalise text, trim white space or add no leading space. Without byte fallback,
+    each run of characters that it lacks is one unknown id.
+    """
 
     def __init__(self, spark: SparkSession, model_file: str):
         content = Path(model_file).read_bytes()
@@ -101,6 +106,14 @@ class _Model:
         self._opens_word = np.zeros(len(surfaces), bool)
         self._opens_word[[token for piece, token in self._ids.items() if piece[0] == " "]] = True
 
+        self._is_plain = self._normalised(_PROBE.encode()) == _spaced(_PROBE.encode())
+        # Decoding drops none of a text's opening spaces, the first, or all that are lone pieces.
+        space = self._ids.get(" ", model.unk_id())
+        spaces_left = len(model.decode([space, space]))
+        self._opens_word &= spaces_left < 2
+        self._is_skipped_at_start = self._is_control.copy()
+        self._is_skipped_at_start[space] = spaces_left == 0
+
         # 0xFF is in no UTF-8 text, so it can stand between the pieces.
         inside = np.frombuffer(b"\xff".join(map(str.encode, self._ids)), np.uint8)
         self._is_border = np.ones((256, 256), bool)
@@ -109,17 +122,19 @@ class _Model:
         self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._stretch_ids)
 
     def vet(self) -> None:
-        """Refuse a model for whose own pieces the library gives other ids."""
+        """Refuse a model for whose own pieces the library gives other ids, or another text."""
         text = _PROBE + "".join(self._ids)
-        is_covered = len(self._byte_ids) == 256 and self._ids.keys() >= set("".join(self._ids))
-        own = is_covered and self.encode(pa.array([text.encode()]), False, False)[0].as_py()
-        if own != self._library.encode(text):
+        ids, own = self._library.encode(text), self.encode(pa.array([text.encode()]), False, False)
+        is_covered = self._ids.keys() >= set("".join(self._ids))
+        results = own[0].as_py(), self.decode(own)[0].as_py()
+        if not is_covered or results != (ids, self._library.decode(ids)):
             raise UnsupportedModelError(UnsupportedModelError.__doc__)
 
     def encode(self, texts: pa.Array, begin: bool, end: bool) -> pa.ListArray:
         """The ids of each text, given as bytes."""
-        spaced = (_valid(text or b"").replace(SPACE_MARK, " ") for text in texts.to_pylist())
-        data, text_starts = unpack(pa.array(text and f" {text}" for text in spaced), np.uint8)
+        prepare = _spaced if self._is_plain else self._normalised
+        prepared = pa.array([prepare(text or b"") for text in texts.to_pylist()], pa.large_binary())
+        data, text_starts = unpack(prepared, np.uint8)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._is_border[data[:-1], data[1:]]
         is_cut[text_starts] = True
@@ -132,6 +147,8 @@ class _Model:
         ]
         ids, starts = unpack(pa.array(distinct, pa.large_binary()).take(stretches.indices), "<i4")
         offsets = starts[np.searchsorted(cuts, text_starts)]
+        if not self._byte_ids:
+            ids, offsets = _runs_joined(ids, offsets, self._library.unk_id())
         if end:
             ids = np.insert(ids, offsets[1:], self._library.eos_id())
             offsets += np.arange(len(offsets))
@@ -145,11 +162,18 @@ class _Model:
         parts = portions(pc.list_value_length(lists).fill_null(0).to_numpy(), _TOKENS_AT_A_TIME)
         return pa.array([text for rows in parts for text in self._texts(lists[rows])], pa.string())
 
+    def _normalised(self, text: bytes) -> bytes:
+        return text and self._library.normalize(text).replace(SPACE_MARK.encode(), b" ")
+
     def _stretch_ids(self, stretch: bytes) -> bytes:
         ids = []
         for token in self._table.split(stretch.decode()):
-            known = self._ids.get(token)
-            ids += map(self._byte_ids.get, token.encode()) if known is None else [known]
+            if token in self._ids:
+                ids.append(self._ids[token])
+            elif self._byte_ids:
+                ids += map(self._byte_ids.get, token.encode())
+            else:
+                ids.append(self._library.unk_id())
         return np.array(ids, "<i4").tobytes()
 
     def _texts(self, lists: pa.Array) -> Iterator[str | None]:
@@ -161,12 +185,25 @@ class _Model:
             if not is_list or not is_known[first:end].all():
                 yield None
                 continue
-            own = ids[first:end]
-            is_control = self._is_control[own]
+            first += np.logical_and.accumulate(self._is_skipped_at_start[ids[first:end]]).sum()
             # The bytes on either side of a control id never make one character.
-            edges = starts[[first, *(first + np.flatnonzero(is_control)), end]]
+            controls = first + np.flatnonzero(self._is_control[ids[first:end]])
+            edges = starts[[first, *controls, end]]
             text = "".join(_valid(data[a:b].tobytes()) for a, b in zip(edges, edges[1:]))
-            yield text[1:] if text and self._opens_word[own[is_control.argmin()]] else text
+            yield text[1:] if text and self._opens_word[ids[first]] else text
+
+
+def _spaced(text: bytes) -> bytes:
+    """A text as a model without normalisation rules reads it, behind one more space."""
+    return text and b" " + _valid(text).replace(SPACE_MARK, " ").encode()
+
+
+def _runs_joined(ids: np.ndarray, offsets: np.ndarray, token: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and their texts' offsets, with each run of ``token`` in a text cut down to one."""
+    is_kept = np.ones(len(ids) + 1, bool)
+    is_kept[1:-1] = (ids[1:] != token) | (ids[:-1] != token)
+    is_kept[offsets] = True
+    return ids[is_kept[:-1]], offsets_of(is_kept)[offsets]
 
 
 def _valid(data: bytes) -> str:

@@ -1,4 +1,5 @@
 import random
+import struct
 from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
@@ -6,7 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from flatledger.llm.prefix_table import PrefixTable
 from flatledger.llm.queries import PIECE_MODEL, sentence_piece_round_trip, vocabulary_file
@@ -77,12 +78,65 @@ def test_any_ids_decode_as_in_the_library(spark, codec, library):
     assert dict(tuples(given_ids, "doc_id", codec.decode("ids"))) == dict(enumerate(expected))
 
 
-def test_a_model_that_normalises_is_refused(spark, tmp_path):
-    # One more field of the model's message, which turns the trimming of white space on.
-    trimming = Path(vocabulary_file(PIECE_MODEL)).read_bytes() + b"\x1a\x02\x20\x01"
-    (tmp_path / "trimming.model").write_bytes(trimming)
+def field(number, content):
+    """A protocol-buffer field that holds bytes. Added to a model, it overrides those settings."""
+    length, size = [], len(content)
+    while size > 127:
+        size, low = divmod(size, 128)
+        length.append(128 + low)
+    return bytes([8 * number + 2, *length, size]) + content
+
+
+def given_model():
+    return Path(vocabulary_file(PIECE_MODEL)).read_bytes()
+
+
+def model_without_bytes():
+    """A tiny merge-type model with no byte fallback, made up for the test."""
+    kinds = {"<unk>": 2, "<s>": 3, "</s>": 3} | dict.fromkeys(["ab", "▁a", "▁ab", *"▁ab"], 1)
+    pieces = (
+        field(1, piece.encode()) + struct.pack("<BfBB", 0x15, -at, 0x18, kind)
+        for at, (piece, kind) in enumerate(kinds.items())
+    )
+    return b"".join(field(1, piece) for piece in pieces) + field(2, b"\x18\x02")
+
+
+def case_folding_rules():
+    return SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_normalizer_spec()
+
+
+# The normaliser's switches: 0x18 adds a leading space, 0x20 trims spaces, and 0x28 marks them.
+OTHER_MODELS = {
+    "trimming": lambda: given_model() + field(3, b"\x20\x01"),
+    "no leading space": lambda: given_model() + field(3, b"\x18\x00"),
+    "both": lambda: given_model() + field(3, b"\x18\x00\x20\x01"),
+    "case folding": lambda: given_model() + field(3, case_folding_rules() + b"\x18\x01\x28\x01"),
+    "no byte fallback": model_without_bytes,
+}
+
+
+@pytest.mark.parametrize("name", OTHER_MODELS)
+def test_other_kinds_of_model_equal_the_library(spark, tmp_path, name):
+    (path := tmp_path / "other.model").write_bytes(OTHER_MODELS[name]())
+    library, codec = SentencePieceProcessor(model_file=str(path)), SentencePieces(spark, str(path))
+    draw = random.Random(7)
+    texts = [*ODD_TEXTS, *("".join(draw.choices("aab  ▁\tÉ①ﬁ?😀", k=at % 9)) for at in range(400))]
+    ids = [library.encode(text or "") for text in texts]
+    found = codec.round_trip(table(spark, enumerate(texts)), end=False)
+    expected = ((key, own, library.decode(own) or "") for key, own in enumerate(ids))
+    assert tuples(found, "*") == in_any_order(expected)
+
+    awkward = ["<unk>", "</s>", "<0x20>", "<0xC3>", "▁", "▁", "▁▁", "▁a", "b"]
+    lists = [library.piece_to_id(draw.choices(awkward, k=1 + at % 5)) for at in range(400)]
+    given_ids = table(spark, enumerate(lists), "doc_id long, ids array<int>")
+    decoded = dict(tuples(given_ids, "doc_id", codec.decode("ids")))
+    assert decoded == dict(enumerate(map(library.decode, lists)))
+
+
+def test_a_unigram_model_is_refused(spark, tmp_path):
+    (tmp_path / "unigram.model").write_bytes(given_model() + field(2, b"\x18\x01"))
     with pytest.raises(UnsupportedModelError):
-        SentencePieces(spark, str(tmp_path / "trimming.model"))
+        SentencePieces(spark, str(tmp_path / "unigram.model"))
 
 
 def test_the_query_digests_the_whole_sample(spark, data_dir, library):
