@@ -209,9 +209,9 @@ def test_the_tracker_is_rolled_up_and_says_the_same(spark, warehouse, tmp_path):
     warehouse.adopt(tracker=write_parquet(tmp_path / "tracker.parquet", found, schemas.TRACKER))
     steps = [(9, "stg_loaded", "stg_load_ts"), (10, "dwh_loaded", "dwh_load_ts")]
     entries = [
-        {"table_name": "stg_demo", "ds": day(f"11-{number:02}"), flag: True}
-        | {stamp: dt.datetime(2020, 11, number, hour)}
-        for number in range(1, 13)
+        {"table_name": "stg_demo", "ds": day("08-01") + dt.timedelta(number), flag: True}
+        | {stamp: dt.datetime(2020, 8, 1, hour) + dt.timedelta(number)}
+        for number in range(1, 101)
         for hour, flag, stamp in steps
         if hour == 9 or number % 4
     ]
