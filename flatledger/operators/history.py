@@ -78,14 +78,21 @@ def as_periods(history: DataFrame) -> DataFrame:
     return history.selectExpr("*", "sk_offer AS base_key", "bigint(NULL) AS attributes_revision")
 
 
-def with_periods(versions: DataFrame, periods: DataFrame, beside: str) -> DataFrame:
+def with_periods(
+    versions: DataFrame, periods: DataFrame, beside: str, by_offer: bool = False
+) -> DataFrame:
     """Each whole version once for every period that points at it, or else as it is.
 
-    The periods' column ``beside`` comes along.
+    The periods' column ``beside`` comes along. ``by_offer`` makes the id the only join key, so that
+    buckets serve; every version must then have an id, and no id very many versions.
     """
     changing = [name for name in PERIOD.names if name in HISTORY.names and name != OFFER_ID]
     renamed = (f"{name} AS new_{name}" for name in (OFFER_ID, "base_key", *changing))
-    points_at = F.expr(f"new_base_key <=> sk_offer AND new_{OFFER_ID} <=> {OFFER_ID}")
+    points_at = F.expr(
+        f"new_{OFFER_ID} = {OFFER_ID} AND new_base_key BETWEEN sk_offer AND sk_offer"
+        if by_offer
+        else f"new_base_key <=> sk_offer AND new_{OFFER_ID} <=> {OFFER_ID}"
+    )
     chosen = {name: F.expr(f"IF(is_new, new_{name}, {name})") for name in changing}
     return (
         as_periods(versions)

@@ -12,11 +12,11 @@
     The feed: the same folders as first written, and the states that versions passed through when
     several days were merged at once.
 ``history``
-    Whole versions that were adopted or restored. They are never rewritten. They hold the
-    attributes of their successors, and periods that point at them override their own.
+    Whole versions that were adopted or restored. No merge rewrites them. They hold the attributes
+    of their successors, and periods that point at them override their own.
 
-The first four are bucketed by offer. A day meets its current versions, and periods meet their
-attributes, without a shuffle of anything stored.
+The first four are bucketed by offer, and so is the last once compacted. A day meets its current
+versions, and periods meet their attributes, without a shuffle of anything that lies in buckets.
 """
 
 import datetime as dt
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas
 from flatledger.operators.history import Change, Revision, as_periods, with_periods
-from flatledger.operators.skew import first_rows
+from flatledger.operators.skew import first_rows, hot_groups
 from flatledger.operators.versions import current_versions, is_open
 from flatledger.schemas import OFFER_ID, conform
 from flatledger.session import side_by_side
@@ -40,6 +40,8 @@ from flatledger.sources.tallies import Tally
 BUCKETS = "spark.flatledger.historyBuckets"
 # The most folders of periods that a merge opens.
 MAX_PERIOD_PARTS = 16
+# An offer with more adopted versions stays outside the buckets, and is joined version by version.
+MAX_BUCKETED_VERSIONS = 1000
 
 BASE = Table("history", schemas.HISTORY)
 ATTRIBUTES = Table("attributes", schemas.ATTRIBUTES)
@@ -53,6 +55,7 @@ CHANGES = Table("changes", schemas.PERIOD_CHANGE)
 WHOLE_CHANGES = Table("whole_changes", schemas.CHANGE_FEED)
 
 _BUCKETS, _GREATEST_KEY, _REVISION = "buckets", "greatest_key", "revision"
+_IN_BUCKETS = "in buckets"
 # The index of the adopted versions has no change.
 _IS_ALIVE = f"change IS DISTINCT FROM '{Change.REMOVE}'"
 
@@ -89,7 +92,7 @@ class Ledger:
     def versions(self) -> DataFrame:
         """The whole history, each version with the pointers of its ``schemas.PERIOD``."""
         latest = _latest(self._all_periods().where("change IS NOT NULL"))
-        based = with_periods(self._store.read(BASE), latest.where("base_key IS NOT NULL"), "change")
+        based = self._base_after(latest.where("base_key IS NOT NULL"))
         versions = self._with_own_attributes(latest).select(based.columns).union(based)
         return versions.where(_IS_ALIVE).drop("change")
 
@@ -165,13 +168,18 @@ class Ledger:
         return side_by_side(self._spark, *writes)[0]
 
     def compact(self, buckets: int | None = None) -> None:
-        """Rewrite the bucketed tables as one folder each, in so many buckets if given."""
+        """Rewrite the history as one bucketed folder per table, in so many buckets if given.
+
+        An adopted table is copied into buckets too, and no longer read afterwards.
+        """
         periods, attributes = self._all_periods(), self._bucketed(ATTRIBUTES)
         for table in (PERIODS, ENDED, ATTRIBUTES):
             self._store.unlink(table)
         self._store.set_note(_BUCKETS, buckets or self.buckets)
         self._add_by_state(_latest(periods))
         self._add_attributes(attributes)
+        if self._store.parts(BASE):
+            self._bucket_base()
 
     def _bucketed(self, table: Table, part_names: Iterable[str] | None = None) -> DataFrame:
         parts = self._store.parts(table)
@@ -184,6 +192,26 @@ class Ledger:
         parent = self._store.folder_of(PERIODS)
         return read_buckets(self._spark, parent, paths, PERIODS.schema, self.buckets)
 
+    def _base_after(self, periods: DataFrame) -> DataFrame:
+        names = self._store.parts(BASE).keys()
+        loose = with_periods(self._store.read(BASE, names - {_IN_BUCKETS}), periods, "change")
+        if _IN_BUCKETS not in names:
+            return loose
+        bucketed = self._bucketed(BASE, [_IN_BUCKETS])
+        return with_periods(bucketed, periods, "change", by_offer=True).union(loose)
+
+    def _bucket_base(self) -> None:
+        base, folder = self._store.read(BASE), self._store.new_folder(BASE)
+        marked = hot_groups(base, [OFFER_ID], above=MAX_BUCKETED_VERSIONS).mark(base, [OFFER_ID])
+        fits = F.expr(f"{OFFER_ID} IS NOT NULL AND _group_rows IS NULL")
+        rows = in_buckets(conform(marked.where(fits), BASE.schema), self.buckets)
+        write_buckets(rows, folder.path, self.buckets)
+        self._store.unlink(BASE)
+        if folder.names():
+            self._store.link(BASE, {_IN_BUCKETS: folder.path})
+        if not marked.where(~fits).isEmpty():
+            self._store.append(BASE, marked.where(~fits).hint("rebalance"))
+
     def _with_own_attributes(self, periods: DataFrame) -> DataFrame:
         attributes = self._bucketed(ATTRIBUTES).withColumnRenamed("attributes_revision", "written")
         # An equality would become a second join key, and the buckets would no longer serve.

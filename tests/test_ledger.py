@@ -101,6 +101,39 @@ def test_stored_history_meets_a_day_without_an_exchange(warehouse, settings, cap
     assert warehouse.spark.catalog.listTables() == []
 
 
+def test_a_compacted_adopted_history_needs_no_shuffle(spark, warehouse, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    adopted = merge_day_by_day([], series("A", 5, 6) + series("B", 7) + series("gone", 1))
+    warehouse.adopt(history=write_parquet(tmp_path / "history.parquet", adopted, schemas.HISTORY))
+    merging.compact_history(warehouse, buckets=3)
+    rows = series("A", 0, 0, 4) + series("B", 0, 0, 7) + series("C", 0, 0, 2)
+    stage(warehouse, rows)
+    merging.merge_pending(warehouse)
+
+    with task_figures(spark) as figures:
+        assert_history_of(warehouse, rows, adopted)
+    assert figures["read"] > 0 and figures["shuffled"] == 0
+    assert not any("history.parquet" in path for path in warehouse.history().inputFiles())
+
+
+def test_null_and_crowded_ids_stay_outside_the_buckets(warehouse, monkeypatch, tmp_path):
+    monkeypatch.setattr(ledger, "MAX_BUCKETED_VERSIONS", 2)
+    adopted = merge_day_by_day([], series("crowded", 5, 6, 7) + series("B", 7, 8))
+    # Damaged on purpose: a version without an id.
+    adopted.append(adopted[0] | {"sk_offer": 99, "offer_source_id": None})
+    warehouse.adopt(history=write_parquet(tmp_path / "history.parquet", adopted, schemas.HISTORY))
+    stage(warehouse, series("crowded", 0, 0, 0, 8) + series("B", 0, 0, 0, 9))
+    merging.merge_pending(warehouse)
+    history, feed = warehouse.history(), warehouse.ledger().changes()
+
+    for buckets in (2, 3):
+        merging.compact_history(warehouse, buckets)
+        sizes = (warehouse.read(ledger.BASE, [at]).count() for at in warehouse.parts(ledger.BASE))
+        assert sorted(sizes) == [2, 4]
+    assert_same_rows(warehouse.history(), history)
+    assert_same_rows(warehouse.ledger().changes(), feed)
+
+
 def test_small_parts_are_folded_and_buckets_can_change(warehouse, monkeypatch):
     monkeypatch.setattr(ledger, "MAX_PERIOD_PARTS", 2)
     rows = series("A", 5, 5, 4, 4, 3) + [sighting(f"once {at}", "11-01", 1) for at in range(20)]
