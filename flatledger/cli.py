@@ -12,7 +12,7 @@ from flatledger.operators.audit import audit_history
 from flatledger.operators.reports import BIG_CITY_RENTS, CLASSIC_RENTS, monthly_price_report
 from flatledger.operators.tracker import load_status
 from flatledger.plans import backup, daily, merging, sql
-from flatledger.plans.replica import replicate
+from flatledger.plans.replica import replicate, settle_replica
 from flatledger.plans.rollback import roll_back
 from flatledger.plans.snapshots import take_snapshots
 from flatledger.plans.staging import purge_staging
@@ -115,7 +115,10 @@ def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a separate copy of the history, or bring it up to date from the changes since."""
-    applied = replicate(Warehouse(spark, args.warehouse), Store(spark, args.copy))
+    replica = Store(spark, args.copy)
+    applied = replicate(Warehouse(spark, args.warehouse), replica)
+    if args.settle:
+        settle_replica(replica)
     for (day, change), count in sorted(applied.items()):
         print(day, change, count)
 
@@ -243,7 +246,9 @@ def _parser() -> argparse.ArgumentParser:
     changes = add(_changes, warehouse, table)
     changes.add_argument("--first", type=dt.date.fromisoformat, default=dt.date.min)
     changes.add_argument("--last", type=dt.date.fromisoformat, default=dt.date.max)
-    add(_replicate, warehouse).add_argument("copy", help="folder of the copy")
+    delivery = add(_replicate, warehouse)
+    delivery.add_argument("copy", help="folder of the copy")
+    delivery.add_argument("--settle", action="store_true", help="rewrite every changed month")
     add(_compact, warehouse).add_argument("--buckets", type=int)
     add(_purge, warehouse, table).add_argument("--keep-days", type=int, default=3)
     add(_unused, warehouse)

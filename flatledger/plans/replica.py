@@ -1,12 +1,14 @@
 """A downstream copy of the price history, kept current from the feed of changes alone.
 
-The copy is made for reading: whole versions in plain Parquet, by month of ``price_start``.
-A delivery takes any number of days at once, and rewrites the months that hold a changed version.
-The last revision applied commits with the rows, so a delivery can be interrupted or repeated.
+The copy is made for reading: whole versions in plain Parquet, by month of ``price_start``. A day
+touches a few versions in many months, so a delivery only stores its changes beside their months,
+and readers apply them. A month is rewritten once enough changes wait to pay for it. The last
+revision applied commits with the rows, so a delivery can be interrupted or repeated.
 """
 
 import datetime as dt
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +16,25 @@ from pyspark.sql import functions as F
 from flatledger import schemas
 from flatledger.operators.history import Change
 from flatledger.operators.skew import join_lookup
-from flatledger.sources.scratch import materialize
+from flatledger.sources.files import write_by_name
+from flatledger.sources.scratch import ScratchSpace, materialize
 from flatledger.sources.store import Store, Table
 from flatledger.sources.tallies import Tally
 from flatledger.sources.warehouse import Warehouse
 
+# Each month as it was last rewritten.
 VERSIONS = Table("versions", schemas.HISTORY)
+# The changes since. Parts are named "<month> <revision> <rows>".
+WAITING = Table("waiting_changes", schemas.CHANGE_FEED)
+# A month is rewritten when a change waits for every so many of its versions, or more parts wait.
+VERSIONS_PER_CHANGE = 2
+MAX_WAITING_PARTS = 32
 
-_APPLIED = "applied_revision"
-_MONTH = "date_format(price_start, 'yyyy-MM')"
+_APPLIED, _CLEARED, _SIZES = "applied_revision", "cleared_revision", "month_sizes"
+# Only the notice of a rebuild has no month.
+_MONTH = "coalesce(date_format(price_start, 'yyyy-MM'), 'undated')"
 
-# The rows of the feed that a delivery applied, by day and change.
+# The rows of the feed that a delivery wrote to the copy, by day and change.
 Applied = Counter[tuple[dt.date, str]]
 
 
@@ -35,42 +45,59 @@ def replicate(warehouse: Warehouse, replica: Store) -> Applied:
     """
     now = warehouse.pinned()
     with replica.transaction() as replica:
-        if (applied := replica.note(_APPLIED)) is not None:
-            return apply_changes(replica, now.ledger().changes(after_revision=applied))
-        start_replica(replica, now.history(), now.ledger().revision)
+        applied, ledger = replica.note(_APPLIED), now.ledger()
+        if applied is None:
+            start_replica(replica, now.history(), ledger.revision)
+        elif applied != ledger.revision:
+            return apply_changes(replica, ledger.changes(after_revision=applied))
         return Counter()
 
 
+def copied_history(replica: Store) -> DataFrame:
+    """The history as of the last delivery. Months for which no change waits are a plain scan."""
+    now = replica.pinned()
+    changed = _waiting(now).keys()
+    settled = now.read(VERSIONS, now.parts(VERSIONS).keys() - changed)
+    return settled.unionByName(_up_to_date(now, changed)) if changed else settled
+
+
 def start_replica(replica: Store, history: DataFrame, revision: int = 0) -> None:
     """Fill a copy with the history as it stood after a revision."""
     with replica.transaction() as replica:
-        replica.unlink(VERSIONS)
-        replica.replace_parts(VERSIONS, history, F.expr(_MONTH))
+        _clear(replica, revision)
+        _write_months(replica, _by_month(history))
         replica.set_note(_APPLIED, revision)
 
 
 def apply_changes(replica: Store, feed: DataFrame) -> Applied:
     """Apply whole revisions of a ``schemas.CHANGE_FEED``, passing over those applied before."""
     with replica.transaction() as replica:
-        tally = Tally(
-            "ds",
-            "change",
-            latest="max(revision)",
-            cleared=f"max(IF(change = '{Change.CLEAR}', revision, NULL))",
-            months=f"collect_set({_MONTH})",
-        )
-        fresh = materialize(tally.watch(feed.where(f"revision > {replica.note(_APPLIED, 0):d}")))
-        if tally["latest"] is None:
+        cleared = f"max(IF(change = '{Change.CLEAR}', revision, NULL))"
+        tally = Tally("ds", "change", "month", latest="max(revision)", cleared=cleared)
+        fresh = feed.where(f"revision > {replica.note(_APPLIED, 0):d}")
+        rows = tally.watch(_by_month(schemas.conform(fresh, WAITING.schema)))
+        folder = replica.new_folder(WAITING)
+        if not (children := write_by_name(rows, "month", folder, "parquet")):
             return Counter()
+
+        applied, sizes = Counter(), Counter()
+        for (ds, change, month), count in tally.counts().items():
+            applied[dt.date.fromisoformat(ds), change] += count
+            sizes[month] += count
         if tally["cleared"]:
-            replica.unlink(VERSIONS)
-            fresh = fresh.where(f"revision > {tally['cleared']:d}")
-        versions = with_changes(replica.read(VERSIONS, tally["months"]), fresh)
-        replica.unlink(VERSIONS, tally["months"])
-        replica.replace_parts(VERSIONS, versions, F.expr(_MONTH), rebalance=False)
+            _clear(replica, tally["cleared"])
+        for month, child in children.items():
+            name = f"{month} {tally['latest']} {sizes[month]}"
+            replica.link(WAITING, {name: f"{folder.path}/{child}"})
+        _rewrite(replica, _due_months(replica))
         replica.set_note(_APPLIED, tally["latest"])
-    counts = tally.counts().items()
-    return Counter({(dt.date.fromisoformat(ds), change): n for (ds, change), n in counts})
+    return applied
+
+
+def settle_replica(replica: Store) -> None:
+    """Rewrite every month for which changes wait, so that ``VERSIONS`` alone is the history."""
+    with replica.transaction() as replica:
+        _rewrite(replica, _waiting(replica).keys())
 
 
 def with_changes(versions: DataFrame, feed: DataFrame) -> DataFrame:
@@ -97,3 +124,61 @@ def with_changes(versions: DataFrame, feed: DataFrame) -> DataFrame:
         .select("sk_offer", "last.*", "fixed.*")
     )
     return unchanged.unionByName(revised.select(schemas.HISTORY.names))
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.expr(_MONTH)).hint("rebalance", "month")
+
+
+def _waiting(replica: Store) -> dict[str, list[str]]:
+    """The names of the waiting parts, by month."""
+    names = defaultdict(list)
+    for name in replica.parts(WAITING):
+        names[name.split()[0]].append(name)
+    return names
+
+
+def _waiting_in(replica: Store, months: Collection[str]) -> list[str]:
+    return [name for name in replica.parts(WAITING) if name.split()[0] in months]
+
+
+def _due_months(replica: Store) -> list[str]:
+    sizes = replica.note(_SIZES, {})
+    return [
+        month
+        for month, names in _waiting(replica).items()
+        if len(names) > MAX_WAITING_PARTS
+        or VERSIONS_PER_CHANGE * sum(int(name.split()[2]) for name in names) >= sizes.get(month, 0)
+    ]
+
+
+def _up_to_date(replica: Store, months: Collection[str]) -> DataFrame:
+    changes = replica.read(WAITING, _waiting_in(replica, months))
+    since_cleared = changes.where(f"revision > {replica.note(_CLEARED, 0):d}")
+    return with_changes(replica.read(VERSIONS, months), since_cleared)
+
+
+def _rewrite(replica: Store, months: Collection[str]) -> None:
+    if not months:
+        return
+    with ScratchSpace() as working:
+        versions = _up_to_date(replica, months)
+    replica.unlink(WAITING, _waiting_in(replica, months))
+    _write_months(replica, versions, replaced=months)
+    working.release()
+
+
+def _write_months(replica: Store, versions: DataFrame, replaced: Collection[str] = ()) -> None:
+    tally = Tally(_MONTH)
+    replica.unlink(VERSIONS, replaced)
+    replica.replace_parts(VERSIONS, tally.watch(versions), F.expr(_MONTH), rebalance=False)
+    kept = {month: n for month, n in replica.note(_SIZES, {}).items() if month not in replaced}
+    replica.set_note(_SIZES, kept | {month: n for (month,), n in tally.counts().items()})
+
+
+def _clear(replica: Store, revision: int) -> None:
+    """Empty the copy, and let no change up to a revision count any more."""
+    replica.unlink(VERSIONS)
+    replica.unlink(WAITING)
+    replica.set_note(_SIZES, {})
+    replica.set_note(_CLEARED, revision)

@@ -10,7 +10,7 @@ from flatledger import schemas
 from flatledger.cli import main
 from flatledger.operators.tracker import pending_days
 from flatledger.plans import merging
-from flatledger.plans.replica import VERSIONS, apply_changes, replicate
+from flatledger.plans.replica import VERSIONS, WAITING, apply_changes, copied_history, replicate
 from flatledger.plans.rollback import roll_back
 from flatledger.queries import inputs
 from flatledger.sources import ledger
@@ -230,6 +230,53 @@ def test_a_copy_follows_merges_repairs_rollbacks_and_rebuilds(spark, warehouse,
     assert_follows(copy)
 
 
+@pytest.fixture
+def copied_month(warehouse, copy):
+    """A copy of six versions from 1 November, of which only A's is sighted on later days."""
+    stage(warehouse, series("A", 5, 5, 4) + [sighting(f"once {at}", "11-01", 1) for at in range(5)])
+    merging.merge_day(warehouse, day("11-01"))
+    replicate(warehouse, copy)
+    merging.merge_day(warehouse, day("11-02"))
+    return copy.parts(VERSIONS)
+
+
+def test_a_delivery_writes_only_its_changes_until_they_pay_for_the_month(
+    spark, warehouse, copy, copied_month
+):
+    with task_figures(spark) as figures:
+        assert replicate(warehouse, copy) == {(day("11-02"), "extend"): 1}
+    assert figures["wrote"] == 1 and copy.parts(VERSIONS) == copied_month
+    assert_same_rows(copied_history(copy), warehouse.history())
+
+    merging.merge_pending(warehouse)
+    replicate(warehouse, copy)
+    assert not copy.parts(WAITING)
+    assert_same_rows(copy.read(VERSIONS), warehouse.history())
+
+
+def test_waiting_changes_are_bounded_and_follow_a_rollback(
+    warehouse, copy, copied_month, monkeypatch, as_if_huge
+):
+    monkeypatch.setattr("flatledger.plans.replica.VERSIONS_PER_CHANGE", 0)
+    monkeypatch.setattr("flatledger.plans.replica.MAX_WAITING_PARTS", 2)
+    merging.merge_pending(warehouse)
+    replicate(warehouse, copy)
+    roll_back(warehouse, day("11-02"))
+    replicate(warehouse, copy)
+    assert len(copy.parts(WAITING)) == 2 and copy.parts(VERSIONS) == copied_month
+    assert_same_rows(copied_history(copy), warehouse.history())
+
+    merging.merge_pending(warehouse)
+    replicate(warehouse, copy)
+    assert not copy.parts(WAITING)
+    assert_same_rows(copied_history(copy), warehouse.history())
+
+
+def test_a_settled_copy_is_plain_parquet(warehouse, copy, copied_month):
+    main(["replicate", warehouse.root, copy.root, "--settle"])
+    assert_same_rows(copy.read(VERSIONS), warehouse.history())
+
+
 def test_a_bad_day_is_undone_corrected_and_merged_again(warehouse, monkeypatch):
     good = series("A", 5, 5) + series("B", 7, 6) + series(None, 1, 1)
     bad = series("A", 0, 0, 50, 5) + series("B", 0, 0, 6) + series("C", 0, 0, 1)
