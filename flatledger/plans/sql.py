@@ -1,7 +1,7 @@
 """Ad hoc SQL on a warehouse, under fixed table names."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Set
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,27 @@ _ONLY_LOOKS = re.compile(
 )
 # With these words a statement can reach a table without spelling its name.
 _NAMES_ANY_TABLE = re.compile(r"\b(?:IDENTIFIER|SHOW)\b", re.IGNORECASE)
+_STAGING_NAME = re.compile(rf"`({TABLE_PREFIX}(?:[^`]|``)*)`|({TABLE_PREFIX}\w*)", re.IGNORECASE)
 
 
-def staging_tables(warehouse: Warehouse) -> dict[str, str]:
-    """The source behind each table name ``stg_<source>``, for all that were staged or logged."""
-    logged, adopted = with_source(warehouse.tracker()), warehouse.read(ADOPTED_STAGING)
-    named = logged.select("source").union(adopted.select("source")).distinct().collect()
-    sources = {day.source for day in [*named, *map(SourceDay.of_file, warehouse.parts(STAGING))]}
-    return {TABLE_PREFIX + source: source for source in sorted(sources)}
+def staging_tables(warehouse: Warehouse, wanted: Set[str] | None = None) -> dict[str, str]:
+    """The source behind each table name ``stg_<source>``, for all that were staged or logged.
+
+    The search ends early once it has all ``wanted`` names, exactly as spelled, which mostly spares
+    it the scan of an adopted staging table. Adopted rows without a source are in no table.
+    """
+
+    def named(sources: Iterable[str | None]) -> dict[str, str]:
+        return {TABLE_PREFIX + source: source for source in sources if source is not None}
+
+    def found_in(rows: DataFrame) -> dict[str, str]:
+        return named(row.source for row in rows.select("source").distinct().collect())
+
+    tables = named(SourceDay.of_file(part).source for part in warehouse.parts(STAGING))
+    for rows in (with_source(warehouse.tracker()), warehouse.read(ADOPTED_STAGING)):
+        if wanted is None or not wanted <= tables.keys():
+            tables |= found_in(rows)
+    return dict(sorted(tables.items()))
 
 
 def sql_tables(warehouse: Warehouse, text: str) -> dict[str, DataFrame]:
@@ -43,7 +56,7 @@ def sql_tables(warehouse: Warehouse, text: str) -> dict[str, DataFrame]:
         "etl_tracker": now.tracker,
     }
     if may_name(TABLE_PREFIX):
-        sources = staging_tables(now).items()
+        sources = staging_tables(now, _staging_names(text)).items()
         readers |= {name: partial(now.staging_of, source) for name, source in sources}
     return {name: read() for name, read in readers.items() if may_name(name)}
 
@@ -76,6 +89,13 @@ def quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
+def _staging_names(text: str) -> set[str] | None:
+    """All words of a statement that look like a staging table's name; None if it may reach any."""
+    if _NAMES_ANY_TABLE.search(text):
+        return None
+    return {plain or enclosed.replace("``", "`") for enclosed, plain in _STAGING_NAME.findall(text)}
+
+
 def _private_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():

@@ -119,3 +119,16 @@ def test_sources_that_differ_only_in_case_stay_apart(warehouse):
     stage(warehouse, [sighting("A", "11-02", 1, "site"), sighting("B", "11-02", 2, "Site")])
     text = "SELECT a.price AS small, b.price AS capital FROM stg_site a JOIN stg_Site b USING (ds)"
     assert values(query_warehouse(warehouse, text), "small", "capital") == [(1, 2)]
+
+
+def test_an_adopted_staging_table_is_searched_only_for_unknown_names(spark, warehouse, tmp_path):
+    rows = [sighting("A", "11-01", 1, source) for source in ("demo", "Demo", "demo 2", None)]
+    warehouse.adopt(staging=write_parquet(tmp_path / "flat.parquet", rows, schemas.STAGING))
+    stage(warehouse, [sighting("B", "11-02", 2)])
+
+    with task_figures(spark) as figures:
+        known = query_warehouse(warehouse, "FROM stg_demo")
+    assert figures["read"] == 0
+    assert values(known, "source", "price") == [("demo", 1), ("demo", 2)]
+    for source in ("Demo", "demo 2"):
+        assert values(query_warehouse(warehouse, f"FROM `stg_{source}`"), "source") == [(source,)]
