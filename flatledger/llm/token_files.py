@@ -32,6 +32,7 @@ from flatledger.llm import simple8b
 from flatledger.llm.arrays import offsets_of, portions
 from flatledger.llm.tasks import gathered, id_and_bytes, in_portions, per_worker
 from flatledger.llm.text_encoders import TextEncoder, WordEncoder
+from flatledger.operators.skew import hot_group_sizes
 from flatledger.sources.files import Folder
 from flatledger.sources.scratch import materialize
 
@@ -40,6 +41,8 @@ FILE_TOKENS = 16 * 2**20
 
 _MANIFEST = "file string, start long, n_tokens long"
 _TOKENS_AT_A_TIME = 2**20
+# The order of rows with one id. It is short, since the bounds of ranges pass through one place.
+_TIE_ORDER = ("substring(text, 1, 64)", "sha2(text, 256)")
 
 
 class TokenFile(NamedTuple):
@@ -87,7 +90,8 @@ def write_token_files(
     the same ids many times faster, since each distinct word is encoded once.
 
     A null or empty text is the end id alone. A text stays in one file however long it is.
-    Every row is written, repeats too: equal ids in the order of their texts, null ids last.
+    Every row is written, repeats too, and null ids last. Equal ids go by their texts' first 64
+    bytes, then by the texts' digests, and fill as many tasks and files as they need.
     An empty table gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -118,11 +122,8 @@ def write_token_files(
             tokens = int(content.lengths.sum())
             yield pa.record_batch({"task": [task], "file": [name], "n_tokens": [tokens]})
 
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = docs.select(id_and_bytes()).repartitionByRange(by_id)
-    files = ordered.sortWithinPartitions(by_id, "text").mapInArrow(
-        write, "task long, file string, n_tokens long"
-    )
+    ordered = _in_file_order(docs.select(id_and_bytes()))
+    files = ordered.mapInArrow(write, "task long, file string, n_tokens long")
     _with_starts(materialize(files)).write.parquet(f"{root}/manifest")
 
 
@@ -145,6 +146,18 @@ def checksum_token_files(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path, summed, "n_tokens long, ids_crc32 long")
 
 
+def _in_file_order(texts: DataFrame) -> DataFrame:
+    """Sorted ranges of rows. Where an id is hot, a range may end even among the repeats of a row.
+
+    Such rows are numbered and stored first, so that a retried task deals them as before.
+    """
+    order = [F.asc_nulls_last("doc_id"), *map(F.expr, _TIE_ORDER)]
+    if hot_group_sizes(texts, ["doc_id"]).isEmpty():
+        return texts.repartitionByRange(order[0]).sortWithinPartitions(order)
+    numbered = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+    return numbered.repartitionByRange(*order, "number").sortWithinPartitions(order).drop("number")
+
+
 def _scan(
     spark: SparkSession, path: str, finish: Callable[[pa.RecordBatch], pa.RecordBatch], columns: str
 ) -> DataFrame:

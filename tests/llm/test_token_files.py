@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from flatledger.llm import queries, simple8b
 from flatledger.llm.text_encoders import TextEncoder, WordEncoder
 from flatledger.llm.token_files import TokenFile, read_token_files, write_token_files
+from flatledger.operators.skew import HOT_GROUP_ROWS
 from tests.llm.corpus import ODD_TEXTS, in_any_order, prose, table, tuples
 from tests.support import load
 
@@ -92,6 +93,21 @@ def test_starts_run_through_many_files_and_strays_are_ignored(
         write_token_files(table(spark, rows), str(tmp_path), word_tokenizer, 2)
 
 
+@pytest.mark.parametrize("hot_id", [5, None])
+def test_the_repeats_of_a_hot_id_are_spread_and_keep_their_order(
+    spark, settings, tmp_path, word_tokenizer, hot_id
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, HOT_GROUP_ROWS: 50})
+    rows = [(hot_id, " ".join(prose(0, 40)))] * 300 + [(hot_id, text) for text in ODD_TEXTS]
+    rows += [(number, f"text {number}") for number in range(93)]
+    write_token_files(table(spark, rows), str(tmp_path), word_tokenizer, 2)
+
+    files = [TokenFile.parse(file.read_bytes()) for file in tmp_path.glob("*.s8b")]
+    assert max(len(file.doc_ids) for file in files) <= 60
+    stored = tuples(read_token_files(spark, str(tmp_path)), "doc_id", "start", "ids")
+    assert stored == in_any_order(expected_documents(rows, word_tokenizer))
+
+
 def test_word_by_word_gives_the_ids_of_whole_texts(word_tokenizer):
     draw = random.Random(0)
     latin = [chr(code) for code in range(0x180)]
