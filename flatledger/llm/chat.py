@@ -27,27 +27,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flatledger.llm.tasks import as_batches, as_tuples
+from flatledger.llm.tasks import BLOCK_BYTES, as_batches, as_tuples, gathered
 from flatledger.operators.skew import join_lookup
 from flatledger.sources.scratch import materialize_narrow
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 KINDS = ("message", "edit", "regenerate", "delta", "delete")
-# The turns in one row of output. Longer conversations are folded by several tasks.
+# The turns in one part. Longer conversations are folded by several tasks.
 PART_TURNS = 64
 
 _Event = namedtuple("_Event", "conv_id part turn message_id seq kind role text")
-_FORMATTED = "part long, text string, loss_spans array<struct<start: long, end: long>>"
+_FORMATTED = "part long, piece long, text string, loss_spans array<struct<start: long, end: long>>"
 _TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
 
 
 def format_chats(
-    events: DataFrame, trained_role: str = "assistant", part_turns: int = PART_TURNS
+    events: DataFrame,
+    trained_role: str = "assistant",
+    part_turns: int = PART_TURNS,
+    piece_chars: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Fold a log into final messages and render them: ``conv_id, part, text, loss_spans``.
+    """Fold a log into final messages and render them: ``conv_id, part, piece, text, loss_spans``.
 
-    A conversation is its parts end to end. The spans are the code points of ``text`` that hold
-    what ``trained_role`` said, without the marks.
+    A conversation is its parts end to end, and a part its pieces. A piece ends with the message
+    that takes it to ``piece_chars``, so memory is bounded however many messages share a turn.
+    The spans are the code points of ``text`` that hold what ``trained_role`` said, without marks.
 
     An event delivered twice counts once, and one of an unknown kind is ignored. Events that tie
     on ``seq`` apply in the order of ``KINDS``, then of their texts. Null turns, ids and sequence
@@ -72,9 +76,8 @@ def format_chats(
         ordered = map(_Event._make, as_tuples(batches))
         for key, part in groupby(ordered, attrgetter("conv_id", "part")):
             messages = (_fold(own) for _, own in groupby(part, attrgetter("turn", "message_id")))
-            text, spans = render_chat(filter(None, messages), trained_role)
-            if text:
-                yield *key, text, spans
+            for piece, some in enumerate(gathered(filter(None, messages), _length, piece_chars)):
+                yield *key, piece, *render_chat(some, trained_role)
 
     in_order = log.repartition("conv_id", "part").sortWithinPartitions(
         *map(F.asc_nulls_last, log.columns)
@@ -126,6 +129,11 @@ def unescape(text: str) -> str:
     return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
+def _length(message: tuple[str, str]) -> int:
+    """The characters of a rendered message, escapes aside."""
+    return sum(map(len, (TURN_START, *message, "\n", TURN_END)))
+
+
 def _fold(events: Iterable[_Event]) -> tuple[str, str] | None:
     """The final role and text of one message, unless it was withdrawn."""
     role, pieces = "", []

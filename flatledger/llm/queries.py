@@ -119,7 +119,8 @@ def formatted_chat_digests(events: DataFrame) -> DataFrame:
         conversations = groupby(as_tuples(batches), itemgetter(0))
         return as_batches(((key, *_chat_digest(own)) for key, own in conversations), arrow_schema)
 
-    met = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    order = "conv_id", F.asc_nulls_last("part"), "piece"
+    met = parts.repartition("conv_id").sortWithinPartitions(*order)
     return whole.mapInArrow(digests, schema).union(met.mapInArrow(digests, schema))
 
 
@@ -202,7 +203,7 @@ def training_triplets(embeddings: DataFrame) -> DataFrame:
 def _chat_digest(parts: Iterable[tuple]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for _, _, text, spans in parts:
+    for *_, text, spans in parts:
         messages = parse_chat(text)
         trained = "".join(unescape(text[span["start"] : span["end"]]) for span in spans)
         turns.update("".join(f"{role}\n{said}\n" for role, said in messages).encode())

@@ -79,6 +79,19 @@ def test_a_long_conversation_is_folded_in_parts_and_digested_whole(spark):
     ]
 
 
+@pytest.mark.parametrize("turn", [3, None])
+def test_the_messages_of_a_crowded_turn_come_in_bounded_pieces(spark, turn):
+    turns = [(("user", "assistant")[n % 2], f"{n} " + "word " * 20_000) for n in range(100)]
+    log = table(spark, ((7, turn, n, 0, "message", *own) for n, own in enumerate(turns)), LOG)
+    pieces = [text for _, text in tuples(format_chats(log), "piece", "text")]
+    assert len(pieces) == 3 and max(map(len, pieces)) < 4_300_000
+    assert parse_chat("".join(pieces)) == turns
+
+    spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
+    found = tuples(formatted_chat_digests(log), "n_turns", "turns_sha256")
+    assert found == [(100, sha256(spoken.encode()).hexdigest())]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
 def test_only_conversations_of_several_parts_are_gathered_again(spark, settings, broadcast_bytes):
     settings({BROADCAST_BYTES: broadcast_bytes})
