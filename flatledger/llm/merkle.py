@@ -24,6 +24,10 @@ BLOCK_LEAVES = 1024
 _PROOF = "array<struct<before:string,after:string>>"
 
 
+class ForgedManifestError(ValueError):
+    """The leaves of a manifest do not give the root that was trusted."""
+
+
 class _Tier(NamedTuple):
     """Stored rows ``(tree, rank, width, node)``, each node nesting ``levels`` levels."""
 
@@ -86,6 +90,38 @@ def build_manifest(
     return trees.unfold(lower, groups).select("node.row.*", "tops.*", "proof")
 
 
+def departures(
+    rows: DataFrame,
+    manifest: DataFrame,
+    root: str | None,
+    group_by: str = "lang",
+    order_by: str = "doc_id",
+    fan_out: int = 2,
+) -> DataFrame:
+    """Where a copy of a dataset departs from a stored manifest, of which only ``root`` is trusted.
+
+    A proof shows that a row was sealed, but not that none was dropped. So the root is first built
+    anew from the manifest's leaves, and a manifest that gives another is refused. That of no rows
+    has the root None.
+
+    The result has ``order_by``, ``leaf``, ``n_sealed`` and ``n_found`` for each leaf that the copy
+    holds too seldom or too often. An altered row thus gives two, and a faithful copy none. Repeats
+    are counted before the shuffle, a null is a value like any other, and other columns are ignored.
+    """
+    leaves = manifest.select(F.col(group_by).alias("key"), F.col(order_by).alias("place"), "leaf")
+    top = build_manifest(leaves, "key", "place", fan_out).select("root").first()
+    if (top and top.root) != root:
+        raise ForgedManifestError(f"the leaves of the manifest do not give the root {root}")
+
+    sealed, found = (
+        side.select(order_by, "leaf", F.lit(is_sealed).alias("is_sealed"))
+        for side, is_sealed in ((manifest, True), (rows, False))
+    )
+    counts = F.expr("count_if(is_sealed) AS n_sealed"), F.expr("count_if(NOT is_sealed) AS n_found")
+    by_leaf = sealed.union(found).groupBy("leaf").agg(F.min(order_by).alias(order_by), *counts)
+    return by_leaf.where("n_sealed != n_found").select(order_by, "leaf", "n_sealed", "n_found")
+
+
 class _Trees:
     def __init__(self, fan_out: int, block_leaves: int):
         self._fan_out = fan_out

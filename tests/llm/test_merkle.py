@@ -5,7 +5,13 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from flatledger.llm.merkle import build_manifest, fold_proof, leaf_digest
+from flatledger.llm.merkle import (
+    ForgedManifestError,
+    build_manifest,
+    departures,
+    fold_proof,
+    leaf_digest,
+)
 from flatledger.llm.queries import MANIFEST_COLUMNS, manifest_audit
 from flatledger.llm.tables import ranked
 from tests.llm.corpus import ODD_TEXTS, in_any_order, table, tuples
@@ -86,6 +92,24 @@ def test_an_audit_fails_exactly_the_altered_documents_without_a_join(spark, caps
     assert not re.search("Join|Python|Arrow", capsys.readouterr().out)
 
 
+def test_a_copy_is_compared_with_a_stored_manifest_under_a_trusted_root(spark, tmp_path):
+    build_manifest(with_leaves(spark, ROWS)).write.parquet(str(tmp_path / "manifest"))
+    manifest, root = spark.read.parquet(str(tmp_path / "manifest")), brute_force(ROWS)[0][3]
+    # Damaged on purpose: a row altered, one doubled, one lost, and one of ten repeats lost.
+    altered = (*ROWS[0][:-1], "other text")
+    copy = with_leaves(spark, [altered, ROWS[1], ROWS[1], *ROWS[4:]])
+    counts = {ROWS[0]: (1, 0), altered: (0, 1), ROWS[1]: (1, 2), ROWS[2]: (1, 0), ROWS[3]: (10, 9)}
+    assert tuples(departures(copy, manifest, root), "*") == in_any_order(
+        (row[0], leaf_of(row), *own) for row, own in counts.items()
+    )
+
+    # Every proof that is left still holds.
+    shortened = manifest.where(F.col("leaf") != leaf_of(ROWS[2]))
+    with pytest.raises(ForgedManifestError):
+        departures(copy, shortened, root)
+    assert departures(copy.limit(0), manifest.limit(0), None).isEmpty()
+
+
 def test_a_lone_leaf_is_the_root_and_no_rows_give_none(spark):
     lone = build_manifest(with_leaves(spark, ROWS[:1]))
     assert tuples(lone, "subroot", "root", "proof") == [(leaf_of(ROWS[0]), leaf_of(ROWS[0]), [])]
