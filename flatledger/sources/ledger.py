@@ -21,7 +21,7 @@ versions, and periods meet their attributes, without a shuffle of anything that
 
 import datetime as dt
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,11 +113,11 @@ class Ledger:
 
         narrow = self._store.read(CHANGES, filter(is_wanted, self._store.parts(CHANGES)))
         is_whole = F.col("change").isin(*Change.whole())
-        whole, base = narrow.where(is_whole), self._store.read(BASE)
+        whole = narrow.where(is_whole)
         pieces = [
             narrow.where(~is_whole),
             self._with_own_attributes(in_buckets(whole, self.buckets)),
-            whole.join(base.selectExpr("sk_offer AS base_key", *schemas.FIXED.names), "base_key"),
+            *self._with_base_attributes(whole.where("base_key IS NOT NULL")),
         ]
         feed = self._store.read(WHOLE_CHANGES)
         for piece in pieces:
@@ -218,6 +218,16 @@ class Ledger:
         joined = periods.where("base_key IS NULL").join(attributes, OFFER_ID)
         return joined.where("written - attributes_revision = 0")
 
+    def _with_base_attributes(self, periods: DataFrame) -> Iterator[DataFrame]:
+        """Periods with the attributes of the loose, and of the bucketed, adopted versions."""
+        names, fixed = self._store.parts(BASE).keys(), ["sk_offer AS held", *schemas.FIXED.names]
+        loose = self._store.read(BASE, names - {_IN_BUCKETS})
+        yield periods.join(loose.selectExpr(*fixed), F.expr("base_key = held"))
+        if _IN_BUCKETS in names:
+            bucketed = self._bucketed(BASE, [_IN_BUCKETS]).selectExpr(OFFER_ID, *fixed)
+            joined = in_buckets(periods, self.buckets).join(bucketed, OFFER_ID)
+            yield joined.where("base_key BETWEEN held AND held")
+
     def _add_changes(self, changes: DataFrame, revision: int) -> Counter[tuple[str, str, str]]:
         pointer = f"IF(base_key IS NULL, coalesce(attributes_revision, {revision}), NULL)"
         stamped = in_buckets(changes, self.buckets).withColumns(

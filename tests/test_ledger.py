@@ -116,6 +116,20 @@ def test_a_compacted_adopted_history_needs_no_shuffle(spark, warehouse, settings
     assert not any("history.parquet" in path for path in warehouse.history().inputFiles())
 
 
+def test_the_feed_shuffles_none_of_a_compacted_history(spark, warehouse, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    adopted = merge_day_by_day([], [sighting(str(at), "11-01", 9, area=at) for at in range(50)])
+    warehouse.adopt(history=write_parquet(tmp_path / "history.parquet", adopted, schemas.HISTORY))
+    merging.compact_history(warehouse, buckets=3)
+    stage(warehouse, series("7", 0, 8) + series("new", 0, 2))
+    merging.merge_pending(warehouse)
+
+    with task_figures(spark) as figures:
+        feed = values(warehouse.ledger().changes(), "change", "price", "area")
+    assert feed == [("close", 9, None), ("insert", 2, 40), ("open", 8, 7)]
+    assert figures["shuffled"] == 2
+
+
 def test_null_and_crowded_ids_stay_outside_the_buckets(warehouse, monkeypatch, tmp_path):
     monkeypatch.setattr(ledger, "MAX_BUCKETED_VERSIONS", 2)
     adopted = merge_day_by_day([], series("crowded", 5, 6, 7) + series("B", 7, 8))
