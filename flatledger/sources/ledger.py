@@ -44,8 +44,8 @@ MAX_PERIOD_PARTS = 16
 MAX_BUCKETED_VERSIONS = 1000
 
 BASE = Table("history", schemas.HISTORY)
+# The parts of these two are named "<revision> <rows>".
 ATTRIBUTES = Table("attributes", schemas.ATTRIBUTES)
-# Parts are named "<revision> <rows>".
 PERIODS = Table("periods", schemas.PERIOD_CHANGE)
 # Its folders lie among those of the periods, so that one bucketed scan reads both.
 ENDED = Table("ended", schemas.PERIOD_CHANGE)
@@ -135,7 +135,9 @@ class Ledger:
         base = self._store.read(BASE)
         index = current_versions(as_periods(base)).withColumn("revision", F.lit(0))
         greatest, _ = side_by_side(
-            self._spark, lambda: _checked_greatest_key(base), lambda: self._add_periods(index, 0)
+            self._spark,
+            lambda: _checked_greatest_key(base),
+            lambda: self._add_part(PERIODS, index, 0),
         )
         self._store.set_note(_GREATEST_KEY, greatest)
 
@@ -168,22 +170,27 @@ class Ledger:
         return side_by_side(self._spark, *writes)[0]
 
     def compact(self, buckets: int | None = None) -> None:
-        """Rewrite the history as one bucketed folder per table, in so many buckets if given.
+        """Gather the periods, and the small folders of attributes; large ones stay as they are.
 
-        An adopted table is copied into buckets too, and no longer read afterwards.
+        An adopted table is copied into buckets once, and no longer read afterwards. Given a number
+        of buckets, this rewrites everything, as one folder per table.
         """
-        periods, attributes = self._all_periods(), self._bucketed(ATTRIBUTES)
-        for table in (PERIODS, ENDED, ATTRIBUTES):
+        names = list(self._store.parts(ATTRIBUTES))
+        gathered = names if buckets else _small_parts(names)
+        periods, attributes = self._all_periods(), self._bucketed(ATTRIBUTES, gathered)
+        for table in (PERIODS, ENDED):
             self._store.unlink(table)
         self._store.set_note(_BUCKETS, buckets or self.buckets)
         self._add_by_state(_latest(periods))
-        self._add_attributes(attributes)
-        if self._store.parts(BASE):
+        if buckets or len(gathered) > 1:
+            self._store.unlink(ATTRIBUTES, gathered)
+            self._add_attributes(attributes)
+        if (base := self._store.parts(BASE)) and (buckets or _IN_BUCKETS not in base):
             self._bucket_base()
 
     def _bucketed(self, table: Table, part_names: Iterable[str] | None = None) -> DataFrame:
         parts = self._store.parts(table)
-        paths = [parts[name] for name in part_names or parts]
+        paths = [parts[name] for name in (parts if part_names is None else part_names)]
         parent = self._store.folder_of(table)
         return read_buckets(self._spark, parent, paths, table.schema, self.buckets)
 
@@ -251,18 +258,14 @@ class Ledger:
         return counts
 
     def _add_attributes(self, attributes: DataFrame) -> None:
-        folder = self._store.new_folder(ATTRIBUTES)
-        rows = in_buckets(conform(attributes, ATTRIBUTES.schema), self.buckets)
-        write_buckets(rows, folder.path, self.buckets)
-        if folder.names():
-            self._store.link(ATTRIBUTES, {str(self.revision): folder.path})
+        self._add_part(ATTRIBUTES, attributes, self.revision)
 
-    def _add_periods(self, periods: DataFrame, revision: int) -> None:
-        folder, tally = self._store.new_folder(PERIODS), Tally(rows="count(*)")
-        rows = in_buckets(conform(periods, PERIODS.schema), self.buckets)
-        write_buckets(tally.watch(rows), folder.path, self.buckets)
+    def _add_part(self, table: Table, rows: DataFrame, revision: int) -> None:
+        folder, tally = self._store.new_folder(table), Tally(rows="count(*)")
+        bucketed = in_buckets(conform(rows, table.schema), self.buckets)
+        write_buckets(tally.watch(bucketed), folder.path, self.buckets)
         if tally["rows"]:
-            self._store.link(PERIODS, {f"{revision} {tally['rows']}": folder.path})
+            self._store.link(table, {f"{revision} {tally['rows']}": folder.path})
 
     def _add_by_state(self, periods: DataFrame) -> None:
         """Store open and ended versions apart, in one write. No older part may show them open."""
@@ -276,20 +279,26 @@ class Ledger:
 
     def _fold_small_parts(self) -> None:
         """Once there are too many parts, join the latest. Old ones that outweigh the rest stay."""
-        names = sorted(self._store.parts(PERIODS), key=lambda name: int(name.split()[0]))
-        if len(names) <= MAX_PERIOD_PARTS:
+        if len(names := self._store.parts(PERIODS)) <= MAX_PERIOD_PARTS:
             return
-        sizes, kept = [int(name.split()[1]) for name in names], 0
-        while kept < MAX_PERIOD_PARTS // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        folded = _latest(self._bucketed(PERIODS, names[kept:]))
-        self._store.unlink(PERIODS, names[kept:])
-        if kept:
-            self._add_periods(folded, self.revision)
+        small = _small_parts(names)
+        folded = _latest(self._bucketed(PERIODS, small))
+        self._store.unlink(PERIODS, small)
+        if len(small) < len(names):
+            self._add_part(PERIODS, folded, self.revision)
         else:
             self._add_by_state(folded)
 
 
+def _small_parts(names: Iterable[str]) -> list[str]:
+    """The latest parts: all but a few of the oldest, each of which outweighs those after it."""
+    by_age = sorted(names, key=lambda name: int(name.split()[0]))
+    sizes, kept = [int(name.partition(" ")[2] or 0) for name in by_age], 0
+    while kept < min(MAX_PERIOD_PARTS // 2, len(sizes)) and sizes[kept] > sum(sizes[kept + 1 :]):
+        kept += 1
+    return by_age[kept:]
+
+
 def _latest(periods: DataFrame) -> DataFrame:
     """The last row of each version. A repair may reuse a key, but not with the same pointers."""
     identity = [OFFER_ID, "sk_offer", *schemas.POINTERS.names]

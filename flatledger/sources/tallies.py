@@ -28,10 +28,9 @@ class Tally:
     def watch(self, rows: DataFrame) -> DataFrame:
         """The same rows, counted as they pass."""
         key = F.concat_ws(" ", *(F.expr(f"coalesce(string({key}), '')") for key in self._keys))
-        figures = self._measures | {
-            "_total": "count(*)",
-            "_by_key": f"approx_top_k(_key, {_MOST_KEYS}, {_MOST_KEYS})",
-        }
+        figures = self._measures | {"_total": "count(*)"}
+        if self._keys:
+            figures["_by_key"] = f"approx_top_k(_key, {_MOST_KEYS}, {_MOST_KEYS})"
         named = (F.expr(figure).alias(name) for name, figure in figures.items())
         return rows.withColumn("_key", key).observe(self._observation, *named).drop("_key")
 

@@ -168,6 +168,25 @@ def test_small_parts_are_folded_and_buckets_can_change(warehouse, monkeypatch):
     assert sum("/periods/" in path for path in third_day.inputFiles()) == 1
 
 
+def test_a_routine_compaction_rewrites_only_recent_wide_rows(warehouse, tmp_path):
+    adopted = merge_day_by_day([], [sighting("old", "05-01", 1)])
+    warehouse.adopt(history=write_parquet(tmp_path / "history.parquet", adopted, schemas.HISTORY))
+    rows = [sighting(f"once {at}", "11-01", 1) for at in range(9)]
+    rows += series("A", 0, 5, 4) + series("B", 0, 0, 7) + series("old", 0, 2)
+    stage(warehouse, rows)
+    merging.merge_day(warehouse, day("11-01"))
+    merging.compact_history(warehouse)
+    base, large = (warehouse.parts(table) for table in (ledger.BASE, ledger.ATTRIBUTES))
+
+    for ds in ("11-02", "11-03"):
+        merging.merge_day(warehouse, day(ds))
+    merging.compact_history(warehouse)
+    ((_, gathered),) = warehouse.parts(ledger.ATTRIBUTES).items() ^ large.items()
+    assert values(warehouse.spark.read.parquet(gathered), "offer_source_id") == [("A",), ("B",)]
+    assert warehouse.parts(ledger.BASE) == base
+    assert_history_of(warehouse, rows, adopted)
+
+
 def test_merges_stop_reading_ended_versions_which_a_rollback_can_reopen(warehouse, monkeypatch):
     monkeypatch.setattr(ledger, "MAX_PERIOD_PARTS", 1)
     early = series("A", 9, 8) + series("B", 5, 5)
