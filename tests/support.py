@@ -112,9 +112,13 @@ def task_figures(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     status = context.statusTracker()
-    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
-    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+    store, stage_ids = context._jsc.sc().statusStore(), set()
+    for job in map(status.getJobInfo, status.getJobIdsForGroup(group)):
+        # A long session forgets skipped stages first, even new ones. They handled no rows.
+        known = set(filter(status.getStageInfo, job.stageIds))
+        assert len(job.stageIds) - len(known) <= store.job(job.jobId).numSkippedStages()
+        stage_ids |= known
+    for stage in map(store.lastStageAttempt, stage_ids):
         figures.update(read=stage.inputRecords(), wrote=stage.outputRecords())
         figures.update(shuffled=stage.shuffleWriteRecords())
 
