@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType
 import flatledger.sites
 from flatledger.operators import markup
 from flatledger.schemas import FLAG, TEXT, TEXTS, schema_of
+from flatledger.session import limit_arrow_batches
 from flatledger.sites import POLISH_FLATS, Site
 
 # These two modules travel with the tasks, so executors need not have the package installed.
@@ -29,10 +30,13 @@ CARD = schema_of(
     footer=TEXTS,
     repairs=TEXTS,
 )
+# Findings take several times more room as Python objects, so they go to Arrow after so many pages.
+PAGES_AT_ONCE = 64
 
 
 def offer_cards(pages: DataFrame, site: Site = POLISH_FLATS, wary: bool = False) -> DataFrame:
     """One row per advert card: the page's columns but ``html``, ``card_no``, and ``CARD``."""
+    limit_arrow_batches(pages.sparkSession)
     cards = _from_html(partial(markup.read_cards, site=site, wary=wary), CARD)
     kept = [name for name in pages.columns if name != "html"]
     exploded = pages.select("*", F.posexplode(cards).alias("card_at", "card"))
@@ -41,6 +45,7 @@ def offer_cards(pages: DataFrame, site: Site = POLISH_FLATS, wary: bool = False)
 
 def location_links(pages: DataFrame, site: Site = POLISH_FLATS) -> DataFrame:
     """One row per link to a nearby listing: the page's columns but ``html``, and ``target``."""
+    limit_arrow_batches(pages.sparkSession)
     targets = _from_html(partial(markup.read_links, site=site), TEXT)
     return pages.withColumn("target", F.explode(targets)).where("target != '#'").drop("html")
 
@@ -49,8 +54,12 @@ def _from_html(read: Callable[[str], list], item_type: DataType) -> Column:
     """The array that ``read`` finds in each row's ``html``, which need not be valid UTF-8."""
     arrow_type = to_arrow_type(ArrayType(item_type))
 
-    def read_pages(pages: pa.Array) -> pa.Array:
+    def read_portion(pages: pa.Array) -> pa.Array:
         texts = ((page.as_py() or b"").decode(errors="replace") for page in pages)
         return pa.array(list(map(read, texts)), arrow_type)
 
+    def read_pages(pages: pa.Array) -> pa.Array:
+        starts = range(0, len(pages) or 1, PAGES_AT_ONCE)
+        return pa.concat_arrays([read_portion(pages.slice(at, PAGES_AT_ONCE)) for at in starts])
+
     return F.arrow_udf(read_pages, ArrayType(item_type))(F.col("html").cast("binary"))

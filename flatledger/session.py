@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,7 +16,7 @@ SETTINGS = {
     # Split a skewed join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A page can be 60 KB, so batches of them are limited by size as well as by number.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    ARROW_BATCH_BYTES: "8m",
     # Every source-day is a folder; list them in batches rather than with a task each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression slows planning severalfold.
@@ -34,6 +36,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the same batch size, unless it has chosen its own."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs at the same time, in the caller's job group; give their results."""
     with ThreadPoolExecutor(len(jobs) or 1) as pool:
