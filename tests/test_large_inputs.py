@@ -22,6 +22,7 @@ QUERIES = all_queries()
 PAGE_QUERIES = [
     "daily_etl_run",
     "pages_to_snapshot",
+    "card_numbers",
 ]
 
 
