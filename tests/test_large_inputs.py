@@ -23,6 +23,7 @@ PAGE_QUERIES = [
     "daily_etl_run",
     "pages_to_snapshot",
     "card_numbers",
+    "run_row_counts",
 ]
 
 
