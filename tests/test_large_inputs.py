@@ -24,6 +24,7 @@ PAGE_QUERIES = [
     "pages_to_snapshot",
     "card_numbers",
     "run_row_counts",
+    "card_filter",
 ]
 
 
