@@ -25,6 +25,7 @@ PAGE_QUERIES = [
     "card_numbers",
     "run_row_counts",
     "card_filter",
+    "parse_area",
 ]
 
 
