@@ -26,6 +26,7 @@ PAGE_QUERIES = [
     "run_row_counts",
     "card_filter",
     "parse_area",
+    "daily_etl_resume",
 ]
 
 
