@@ -27,6 +27,7 @@ PAGE_QUERIES = [
     "card_filter",
     "parse_area",
     "daily_etl_resume",
+    "card_advertiser",
 ]
 
 
