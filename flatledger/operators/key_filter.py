@@ -19,7 +19,10 @@ _WORDS = range(8)
 
 
 def probably_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose ``keys`` are in the stored table ``listed``, and a few more; no shuffle."""
+    """All rows whose ``keys`` are in ``listed``, and a few more; they are not shuffled.
+
+    ``listed`` is read twice, so it should be stored or cheap to compute.
+    """
     blocks = min(max(math.ceil(listed.count() / _KEYS_PER_BLOCK), 1), MAX_BLOCKS)
     texts = ", ".join(f"string({key})" for key in keys)
     hashes = f"pmod(xxhash64({texts}), {blocks}) AS _block", f"xxhash64(1, {texts}) AS _hash"

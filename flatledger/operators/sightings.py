@@ -4,10 +4,13 @@ A promoted advert can be a tenth of all rows. Every function here shrinks it bef
 shuffle; after that an offer has at most one row per calendar day.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.operators.skew import first_rows
+from flatledger.operators.key_filter import probably_listed
+from flatledger.operators.skew import TASK_ROWS, first_rows, setting
 from flatledger.schemas import OFFER_ID, STAGING, TEXT
 
 
@@ -50,7 +53,7 @@ def first_sightings(sightings: DataFrame) -> DataFrame:
 
 def last_sightings(sightings: DataFrame) -> DataFrame:
     """The row that counts on each offer's last day."""
-    return first_rows(with_id(sightings), [OFFER_ID], [F.desc("ds"), *precedence()])
+    return first_rows(_contenders(sightings, F.max), [OFFER_ID], [F.desc("ds"), *precedence()])
 
 
 def dedup_by_key(sightings: DataFrame) -> DataFrame:
@@ -73,3 +76,16 @@ def price_series(sightings: DataFrame) -> DataFrame:
         .groupBy(OFFER_ID)
         .agg(F.expr("sort_array(collect_list(struct(ds, price))) AS series"))
     )
+
+
+def _contenders(sightings: DataFrame, choose_day: Callable[[str], Column]) -> DataFrame:
+    """The rows of each offer's chosen day, those without a day, and maybe others.
+
+    Ranking sorts every row of a split, and a split of staging unpacks to millions of wide rows.
+    So a large table is first thinned, without a shuffle, by a pass over ids and days alone.
+    """
+    rows = with_id(sightings)
+    if sightings.count() <= setting(rows, TASK_ROWS):
+        return rows
+    days = rows.groupBy(OFFER_ID, F.isnull("ds")).agg(choose_day("ds").alias("ds"))
+    return probably_listed(rows, days, [OFFER_ID, "ds"])

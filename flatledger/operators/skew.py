@@ -15,7 +15,8 @@ from flatledger.sources.scratch import materialize_narrow
 # Session settings and their defaults.
 HOT_GROUP_ROWS = "spark.flatledger.hotGroupRows"
 BROADCAST_BYTES = "spark.flatledger.broadcastBytes"
-_DEFAULTS = {HOT_GROUP_ROWS: 50_000, BROADCAST_BYTES: 64 * 2**20}
+TASK_ROWS = "spark.flatledger.taskRows"
+_DEFAULTS = {HOT_GROUP_ROWS: 50_000, BROADCAST_BYTES: 64 * 2**20, TASK_ROWS: 250_000}
 
 # Only this many hot groups are broadcast. Any further one holds less than a ten-thousandth of
 # the table, so a shuffle can find its rows.

@@ -6,19 +6,32 @@ import pyarrow as pa
 import pytest
 
 from flatledger import schemas
-from flatledger.operators import pages
+from flatledger.operators import pages, sightings
+from flatledger.operators.skew import TASK_ROWS, first_rows
 from flatledger.queries import all_queries
 from flatledger.session import ARROW_BATCH_BYTES
 from flatledger.sources.tables import INPUT_SCHEMAS
+from tests.brute_force import merge_day_by_day
 from tests.support import (
     RENT_LISTING,
+    assert_same_rows,
     card_html,
+    day,
     frame,
     page,
+    sighting,
+    values,
     write_parquet,
 )
 
 QUERIES = all_queries()
+DAYS = [f"11-{number:02}" for number in range(1, 21)]
+# Ten offers, each seen daily under a new title, and repriced once.
+SIGHTINGS = [
+    sighting(f"A{offer}", ds, 2000 if ds < "11-10" else 1900, offer_title=ds)
+    for offer in range(10)
+    for ds in DAYS
+]
 PAGE_QUERIES = [
     "daily_etl_run",
     "pages_to_snapshot",
@@ -40,6 +53,24 @@ def plain_session(spark):
     spark.conf.set(ARROW_BATCH_BYTES, chosen)
 
 
+@pytest.fixture
+def small_tasks(settings):
+    settings({TASK_ROWS: 20})
+
+
+@pytest.fixture
+def ranked(small_tasks, monkeypatch):
+    """How many whole sightings went into each ranking."""
+    sizes = []
+
+    def counting(rows, keys, order):
+        sizes.append(rows.count())
+        return first_rows(rows, keys, order)
+
+    monkeypatch.setattr(sightings, "first_rows", counting)
+    return sizes
+
+
 def data_folder(folder, **tables):
     for name, schema in INPUT_SCHEMAS.items():
         write_parquet(folder / f"{name}.parquet", tables.get(name, []), schema)
@@ -81,3 +112,26 @@ def test_pages_reach_python_in_small_batches_in_any_session(plain_session, tmp_p
     )
     assert QUERIES[name](plain_session, folder).collect()
     assert plain_session.conf.get(ARROW_BATCH_BYTES) == "8m"
+
+
+def test_drift_ranks_only_the_last_day_of_each_offer(spark, tmp_path, ranked):
+    history = merge_day_by_day([], SIGHTINGS)
+    folder = data_folder(tmp_path, staged_offers=SIGHTINGS, offer_history=history)
+    drift = QUERIES["attribute_drift"](spark, folder)
+    assert values(drift, "ds", "title_changed") == [(day("11-20"), True)] * 10
+    assert ranked == [10]
+
+
+@pytest.mark.parametrize("pick", [sightings.first_sightings, sightings.last_sightings])
+def test_thinning_changes_no_winner(spark, settings, pick):
+    odd = [
+        sighting("A1", "11-01", 5),
+        sighting("A1", "11-20", None),
+        sighting(None, "11-01", 5),
+        sighting("A2", "11-01", 5) | {"ds": None},
+        sighting("undated", "11-01", 5) | {"ds": None},
+    ]
+    rows = frame(spark, SIGHTINGS + odd + odd, schemas.STAGING)
+    expected = pick(rows)
+    settings({TASK_ROWS: 20})
+    assert_same_rows(pick(rows), expected)
