@@ -48,7 +48,7 @@ def daily_winners(sightings: DataFrame) -> DataFrame:
 
 def first_sightings(sightings: DataFrame) -> DataFrame:
     """The row that counts on each offer's first day."""
-    return first_rows(with_id(sightings), [OFFER_ID], ["ds", *precedence()])
+    return first_rows(_contenders(sightings, F.min), [OFFER_ID], ["ds", *precedence()])
 
 
 def last_sightings(sightings: DataFrame) -> DataFrame:

@@ -89,6 +89,7 @@ def rebuild_history(warehouse: Warehouse, force: bool = False) -> Merged:
         if gone and not force:
             raise IncompleteStagingError(f"staging has no rows for {len(gone)} merged source-days")
         warehouse.ledger().clear(min((day.ds for day in days), default=dt.date.today()))
+        warehouse.ledger().size_for(staging)
         warehouse.unlink(ROWS_WITHOUT_ID)
         return _store(warehouse, days, staging, _revision(warehouse, staging))
 

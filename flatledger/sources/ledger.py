@@ -20,6 +20,7 @@ versions, and periods meet their attributes, without a shuffle of anything that
 """
 
 import datetime as dt
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas
 from flatledger.operators.history import Change, Revision, as_periods, with_periods
-from flatledger.operators.skew import first_rows, hot_groups
+from flatledger.operators.skew import TASK_ROWS, first_rows, hot_groups, setting
 from flatledger.operators.versions import current_versions, is_open
 from flatledger.schemas import OFFER_ID, conform
 from flatledger.session import side_by_side
@@ -36,8 +37,10 @@ from flatledger.sources.buckets import in_buckets, read_buckets, write_buckets
 from flatledger.sources.store import Store, Table
 from flatledger.sources.tallies import Tally
 
-# The session setting from which a new history takes its buckets; by default one per core.
+# The session setting from which a new history takes its buckets; by default they follow its size.
 BUCKETS = "spark.flatledger.historyBuckets"
+# So many narrow periods take about the room of one whole sighting.
+PERIODS_PER_SIGHTING = 3
 # The most folders of periods that a merge opens.
 MAX_PERIOD_PARTS = 16
 # An offer with more adopted versions stays outside the buckets, and is joined version by version.
@@ -125,6 +128,18 @@ class Ledger:
         in_range = f"ds BETWEEN DATE '{first}' AND DATE '{last}'"
         return feed.where(f"{in_range} AND revision > {after_revision:d}")
 
+    def size_for(self, *tables: DataFrame) -> None:
+        """Give a history that holds nothing yet enough buckets for the rows of these tables.
+
+        A merge sorts each bucket in one task, so a fixed number would let tasks grow with the data.
+        """
+        is_filled = any(self._store.parts(table) for table in (BASE, ATTRIBUTES, PERIODS, ENDED))
+        if is_filled or self._spark.conf.get(BUCKETS, None):
+            return
+        rows = sum(side_by_side(self._spark, *(table.count for table in tables)))
+        needed = math.ceil(rows / (PERIODS_PER_SIGHTING * setting(tables[0], TASK_ROWS)))
+        self._store.set_note(_BUCKETS, max(self.buckets, needed))
+
     def start_from(self, path: str) -> None:
         """Take a Parquet table of whole versions as the history, indexing the current ones.
 

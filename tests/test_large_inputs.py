@@ -4,10 +4,12 @@ import weakref
 
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 
 from flatledger import schemas
 from flatledger.operators import pages, sightings
 from flatledger.operators.skew import TASK_ROWS, first_rows
+from flatledger.plans import merging
 from flatledger.queries import all_queries
 from flatledger.session import ARROW_BATCH_BYTES
 from flatledger.sources.tables import INPUT_SCHEMAS
@@ -23,6 +25,7 @@ from tests.support import (
     values,
     write_parquet,
 )
+from tests.warehouses import assert_history_of
 
 QUERIES = all_queries()
 DAYS = [f"11-{number:02}" for number in range(1, 21)]
@@ -58,6 +61,11 @@ def small_tasks(settings):
     settings({TASK_ROWS: 20})
 
 
+@pytest.fixture
+def two_cores(monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+
+
 @pytest.fixture
 def ranked(small_tasks, monkeypatch):
     """How many whole sightings went into each ranking."""
@@ -77,6 +85,10 @@ def data_folder(folder, **tables):
     return str(folder)
 
 
+def staging_file(folder, rows=SIGHTINGS):
+    return write_parquet(folder / "staging.parquet", rows, schemas.STAGING)
+
+
 def test_only_a_few_pages_are_held_as_python_objects(spark, monkeypatch):
     class Finding(str):
         pass
@@ -135,3 +147,9 @@ def test_thinning_changes_no_winner(spark, settings, pick):
     expected = pick(rows)
     settings({TASK_ROWS: 20})
     assert_same_rows(pick(rows), expected)
+
+
+def test_a_rebuild_ranks_first_days_and_sizes_its_buckets(warehouse, tmp_path, ranked, two_cores):
+    merging.rebuild_history(warehouse.adopt(staging=staging_file(tmp_path)))
+    assert ranked == [10] and warehouse.ledger().buckets == 4
+    assert_history_of(warehouse, SIGHTINGS)
