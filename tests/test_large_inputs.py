@@ -153,3 +153,9 @@ def test_a_rebuild_ranks_first_days_and_sizes_its_buckets(warehouse, tmp_path, r
     merging.rebuild_history(warehouse.adopt(staging=staging_file(tmp_path)))
     assert ranked == [10] and warehouse.ledger().buckets == 4
     assert_history_of(warehouse, SIGHTINGS)
+
+
+def test_the_report_ranks_only_the_first_day_of_each_offer(spark, tmp_path, ranked):
+    report = QUERIES["staging_to_report"](spark, data_folder(tmp_path, staged_offers=SIGHTINGS))
+    assert values(report, "city", "no_offers", "avg_price") == [("warszawa", 10, 1900)]
+    assert ranked == [10]
