@@ -159,3 +159,11 @@ def test_the_report_ranks_only_the_first_day_of_each_offer(spark, tmp_path, rank
     report = QUERIES["staging_to_report"](spark, data_folder(tmp_path, staged_offers=SIGHTINGS))
     assert values(report, "city", "no_offers", "avg_price") == [("warszawa", 10, 1900)]
     assert ranked == [10]
+
+
+def test_thinning_changes_no_key(spark, tmp_path, ranked, settings):
+    folder = data_folder(tmp_path, staged_offers=SIGHTINGS)
+    thinned = QUERIES["surrogate_keys"](spark, folder)
+    settings({TASK_ROWS: len(SIGHTINGS)})
+    assert_same_rows(thinned, QUERIES["surrogate_keys"](spark, folder))
+    assert ranked == [10, len(SIGHTINGS)]
