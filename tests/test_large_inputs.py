@@ -44,6 +44,7 @@ PAGE_QUERIES = [
     "parse_area",
     "daily_etl_resume",
     "card_advertiser",
+    "extract_rejects",
 ]
 
 
