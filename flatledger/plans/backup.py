@@ -3,6 +3,9 @@
 A backup is a folder ``warehouse_MM_DD_YYYY``. Each table is a set of gzip files with a row per
 line, as a JSON array of texts and nulls. ``manifest.json`` gives every table's definition, folder
 and number of rows. It is written last, so a backup without it is unfinished.
+
+Staging comes back in the layout that it had: loaded days as day folders, and an adopted table as a
+flat one, which takes no shuffle.
 """
 
 import datetime as dt
@@ -49,6 +52,7 @@ def back_up(warehouse: Warehouse, folder: str, day: dt.date | None = None) -> st
             line = F.to_json(F.array([F.col(column).cast("string") for column in rows.columns]))
             rows.select(line).write.text(f"{backup.path}/{entry['folder']}", compression="gzip")
         manifest[name] = entry
+    manifest[tables.STAGING.name]["continued_in"] = tables.ADOPTED_STAGING.name
     backup.publish_text(MANIFEST, json.dumps(manifest, indent=2))
     return backup.path
 
@@ -59,12 +63,14 @@ def restore(path: str, warehouse: Warehouse) -> Warehouse:
     if not backup.has(MANIFEST):
         raise IncompleteBackupError(f"{backup.path} has no {MANIFEST}")
     manifest = json.loads(backup.read_text(MANIFEST))
+    # Backups from before there was a feed of changes, or with staging as one table, are whole.
+    optional = {CHANGES.name, tables.ADOPTED_STAGING.name}
+    optional.discard(manifest.get(tables.STAGING.name, {}).get("continued_in"))
     with warehouse.transaction() as view:
         if not view.is_empty():
             raise FileExistsError(f"{warehouse.root} is not empty")
         for name, empty in _contents(view).items():
-            # Backups from before there was a feed of changes are still whole.
-            if name == CHANGES.name and name not in manifest:
+            if name in optional and name not in manifest:
                 continue
             if name not in manifest:
                 raise IncompleteBackupError(f"{backup.path} has no table {name}")
@@ -79,7 +85,8 @@ def restore(path: str, warehouse: Warehouse) -> Warehouse:
 def _contents(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {
         tables.SNAPSHOTS.name: read_lines(warehouse.spark, warehouse.snapshot_paths().values()),
-        tables.STAGING.name: warehouse.staging(),
+        tables.STAGING.name: warehouse.loaded_rows(),
+        tables.ADOPTED_STAGING.name: warehouse.adopted_rows(),
         BASE.name: warehouse.history(),
         CHANGES.name: warehouse.ledger().changes(),
         **{table.name: warehouse.read(table) for table in (*_APPENDED, *_BY_DAY, tables.BAD_LINES)},
@@ -109,6 +116,8 @@ def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
         warehouse.link(tables.SNAPSHOTS, write_lines(rows, warehouse.new_folder(tables.SNAPSHOTS)))
     elif name == tables.STAGING.name:
         warehouse.save_staging(rows)
+    elif name == tables.ADOPTED_STAGING.name:
+        warehouse.append(tables.ADOPTED_STAGING, rows)
     elif name == BASE.name:
         folder = warehouse.new_folder(BASE)
         rows.write.parquet(folder.path)

@@ -94,7 +94,9 @@ class Ledger:
 
     def versions(self) -> DataFrame:
         """The whole history, each version with the pointers of its ``schemas.PERIOD``."""
-        latest = _latest(self._all_periods().where("change IS NOT NULL"))
+        # Told that no change was ever stored, the optimizer leaves adopted versions unshuffled.
+        is_changed = F.isnotnull("change") & F.lit(bool(self._store.parts(CHANGES)))
+        latest = _latest(self._all_periods().where(is_changed))
         based = self._base_after(latest.where("base_key IS NOT NULL"))
         versions = self._with_own_attributes(latest).select(based.columns).union(based)
         return versions.where(_IS_ALIVE).drop("change")

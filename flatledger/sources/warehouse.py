@@ -104,7 +104,7 @@ class Warehouse(Store):
                 return {}
             if not warehouse.read(ADOPTED_STAGING).where(f"({_HAS_DAY}) IS NOT true").isEmpty():
                 raise schemas.DefinitionError("the adopted staging has a row without source or day")
-            rows = warehouse._adopted_rows()
+            rows = warehouse.adopted_rows()
             warehouse.unlink(ADOPTED_STAGING)
             warehouse.set_note(_WITHDRAWN_DAYS, [])
             return warehouse.save_staging(rows)
@@ -123,11 +123,15 @@ class Warehouse(Store):
         wanted = paths if days is None else {day: paths[day] for day in days if day in paths}
         return read_day_folders(self.spark, self.folder_of(STAGING), wanted, STAGING.schema)
 
+    def adopted_rows(self) -> DataFrame:
+        """The rows of the adopted staging table, but for days replaced or purged since."""
+        return self.read(ADOPTED_STAGING).where(~on_days(self._withdrawn_days()))
+
     def staging(self, days: Iterable[SourceDay] | None = None) -> DataFrame:
         """The staged rows of some days, or all of them."""
         now = self.pinned()
         if days is None:
-            return now.loaded_rows().union(now._adopted_rows())
+            return now.loaded_rows().union(now.adopted_rows())
         days = set(days)
         adopted = now.read(ADOPTED_STAGING).where(on_days(days - now._withdrawn_days()))
         return now.loaded_rows(days).union(adopted)
@@ -136,7 +140,7 @@ class Warehouse(Store):
         """The staged rows of one source. A filter on ``ds`` leaves other days' folders unopened."""
         now = self.pinned()
         own = now.loaded_rows(day for day in _by_day(now.parts(STAGING)) if day.source == source)
-        return own.union(now._adopted_rows().where(F.col("source") == source))
+        return own.union(now.adopted_rows().where(F.col("source") == source))
 
     def ledger(self) -> Ledger:
         """The stored history and its feed of changes, as they are now."""
@@ -217,9 +221,6 @@ class Warehouse(Store):
         self.unlink(TRACKER)
         self.append(TRACKER, rows.coalesce(1))
 
-    def _adopted_rows(self) -> DataFrame:
-        return self.read(ADOPTED_STAGING).where(~on_days(self._withdrawn_days()))
-
     def _withdrawn_days(self) -> set[SourceDay]:
         return set(map(SourceDay.of_file, self.note(_WITHDRAWN_DAYS, [])))
 

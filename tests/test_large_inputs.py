@@ -10,9 +10,11 @@ from flatledger import schemas
 from flatledger.operators import pages, sightings
 from flatledger.operators.skew import TASK_ROWS, first_rows
 from flatledger.plans import merging
+from flatledger.plans.backup import back_up, restore
 from flatledger.queries import all_queries
 from flatledger.session import ARROW_BATCH_BYTES
 from flatledger.sources.tables import INPUT_SCHEMAS
+from flatledger.sources.warehouse import Warehouse
 from tests.brute_force import merge_day_by_day
 from tests.support import (
     RENT_LISTING,
@@ -22,10 +24,11 @@ from tests.support import (
     frame,
     page,
     sighting,
+    task_figures,
     values,
     write_parquet,
 )
-from tests.warehouses import assert_history_of
+from tests.warehouses import assert_history_of, stage
 
 QUERIES = all_queries()
 DAYS = [f"11-{number:02}" for number in range(1, 21)]
@@ -168,3 +171,27 @@ def test_thinning_changes_no_key(spark, tmp_path, ranked, settings):
     settings({TASK_ROWS: len(SIGHTINGS)})
     assert_same_rows(thinned, QUERIES["surrogate_keys"](spark, folder))
     assert ranked == [10, len(SIGHTINGS)]
+
+
+def test_an_unchanged_adopted_history_is_a_plain_scan(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    adopted = merge_day_by_day([], SIGHTINGS)
+    warehouse.adopt(history=write_parquet(tmp_path / "history.parquet", adopted, schemas.HISTORY))
+    with task_figures(spark) as figures:
+        assert_same_rows(warehouse.history(), adopted)
+    assert figures["shuffled"] == 0
+
+
+def test_adopted_staging_is_restored_without_a_shuffle(spark, warehouse, tmp_path):
+    first, second = sighting("B", "11-01", 7), sighting("C", "11-02", 8)
+    stage(warehouse.adopt(staging=staging_file(tmp_path)), [first])
+    backup = back_up(warehouse, str(tmp_path / "backups"))
+    with task_figures(spark) as figures:
+        restored = restore(backup, Warehouse(spark, str(tmp_path / "restored")))
+    assert figures["shuffled"] < 10
+    assert_same_rows(restored.staging(), warehouse.staging())
+    assert_same_rows(restored.loaded_rows(), [first])
+
+    stage(restored, [second])
+    later = [row for row in SIGHTINGS if row["ds"] > second["ds"]]
+    assert_same_rows(restored.staging(), [first, second, *later])

@@ -108,6 +108,19 @@ def test_an_older_layout_is_refused_but_its_backup_is_restored(backup, warehouse
     assert restore(str(copy), warehouse).history().count() == 2
 
 
+def test_only_an_older_backup_may_hold_staging_as_one_table(backup, warehouse, tmp_path):
+    copy = shutil.copytree(backup, tmp_path / "copy", ignore=shutil.ignore_patterns("*manifest*"))
+    manifest = json.loads((backup / MANIFEST).read_text())
+    del manifest["adopted_staging"]
+    (copy / MANIFEST).write_text(json.dumps(manifest))
+    with pytest.raises(IncompleteBackupError, match="no table adopted_staging"):
+        restore(str(copy), warehouse)
+
+    del manifest["staging"]["continued_in"]
+    (copy / MANIFEST).write_text(json.dumps(manifest))
+    assert restore(str(copy), warehouse).staging().count() == 3
+
+
 def test_a_table_with_another_type_is_not_adopted(warehouse, tmp_path):
     wrong = schemas.schema_of(schemas.TRACKER[:-1], dwh_load_ts=schemas.TEXT)
     with pytest.raises(DefinitionError, match="column 6 .* is dwh_load_ts:string"):
