@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.key_filter import probably_listed
-from flatledger.operators.skew import TASK_ROWS, first_rows, setting
+from flatledger.operators.skew import TASK_ROWS, distinct_rows, first_rows, setting
 from flatledger.schemas import OFFER_ID, STAGING, TEXT
 
 
@@ -38,7 +38,7 @@ def blank_as_null(rows: DataFrame) -> DataFrame:
 
 def distinct_sightings(rows: DataFrame) -> DataFrame:
     """The staging columns, with rows that are equal in all of them kept once."""
-    return blank_as_null(rows.selectExpr(*STAGING.names)).distinct()
+    return distinct_rows(blank_as_null(rows.selectExpr(*STAGING.names)), OFFER_ID)
 
 
 def daily_winners(sightings: DataFrame) -> DataFrame:

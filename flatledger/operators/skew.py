@@ -4,6 +4,7 @@ Promoted adverts, the capital and the private sellers each make such a group. No
 drops or samples rows: a group is either split or small enough to leave whole.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import cached_property, lru_cache
 
@@ -84,6 +85,23 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], above: int | None = None) -
     return HotGroups(materialize_narrow(hot_group_sizes(rows, keys, above)), keys)
 
 
+def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
+    """``distinct`` for wide rows, in tasks that hold about ``TASK_ROWS`` each.
+
+    A plain one first gathers a whole split in a hash table. That pays only for the hot values of
+    ``key``, whose repeats must not all meet in one task. Other rows are spread first.
+    """
+    total, task_rows = rows.count(), setting(rows, TASK_ROWS)
+    if total <= task_rows:
+        return rows.distinct()
+    tasks = max(math.ceil(total / task_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    above = max(setting(rows, HOT_GROUP_ROWS), total // MAX_BROADCAST_GROUPS)
+    hot = F.broadcast(hot_group_sizes(rows, [key], above).select(F.col(key).alias("_hot")))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    spread = rows.join(hot, is_hot, "left_anti").repartition(tasks, key)
+    return spread.distinct().union(rows.join(hot, is_hot, "left_semi").distinct())
+
+
 def join_salted(
     rows: DataFrame,
     other: DataFrame,

@@ -1,6 +1,7 @@
 """What a task holds, and what a job moves, as inputs grow. All adverts are made up."""
 
 import weakref
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ from pyspark import SparkContext
 
 from flatledger import schemas
 from flatledger.operators import pages, sightings
-from flatledger.operators.skew import TASK_ROWS, first_rows
+from flatledger.operators.skew import HOT_GROUP_ROWS, TASK_ROWS, first_rows
 from flatledger.plans import merging
 from flatledger.plans.backup import back_up, restore
 from flatledger.queries import all_queries
@@ -195,3 +196,19 @@ def test_adopted_staging_is_restored_without_a_shuffle(spark, warehouse, tmp_pat
     stage(restored, [second])
     later = [row for row in SIGHTINGS if row["ds"] > second["ds"]]
     assert_same_rows(restored.staging(), [first, second, *later])
+
+
+def test_repeats_are_dropped_in_small_tasks_and_hot_ones_early(spark, tmp_path, settings):
+    settings({TASK_ROWS: 20, HOT_GROUP_ROWS: 50})
+    usual = [sighting(f"A{offer}", "11-01", 5) for offer in range(300)]
+    hot = [sighting("promoted", "11-01", 5), sighting(None, "11-01", None, area=float("nan"))]
+    folder = data_folder(tmp_path, staged_offers=usual + usual[:20] + hot * 150)
+    distinct = QUERIES["dedup_exact"](spark, folder)
+    by_task = Counter(values(distinct.selectExpr("spark_partition_id() AS task"), "task"))
+    assert max(by_task.values()) <= 20
+    assert_same_rows(distinct, usual + hot)
+
+    with task_figures(spark) as figures:
+        repeats = spark.read.parquet(staging_file(tmp_path, hot * 150))
+        assert_same_rows(sightings.distinct_sightings(repeats), hot)
+    assert figures["shuffled"] < 20
