@@ -212,3 +212,17 @@ def test_repeats_are_dropped_in_small_tasks_and_hot_ones_early(spark, tmp_path,
         repeats = spark.read.parquet(staging_file(tmp_path, hot * 150))
         assert_same_rows(sightings.distinct_sightings(repeats), hot)
     assert figures["shuffled"] < 20
+
+
+def test_snapshots_are_deduplicated_in_small_tasks(spark, tmp_path, small_tasks, monkeypatch):
+    rows, tasks = [sighting(f"A{offer}", "11-01", 5) for offer in range(150)], []
+    save = Warehouse.save_snapshots
+
+    def counting(warehouse, offers, trial):
+        tasks.append(offers.rdd.getNumPartitions())
+        return save(warehouse, offers, trial)
+
+    monkeypatch.setattr(Warehouse, "save_snapshots", counting)
+    written = QUERIES["snapshot_write"](spark, data_folder(tmp_path, staged_offers=rows * 2))
+    assert_same_rows(written.drop("file_name"), rows)
+    assert tasks[0] >= 15
