@@ -121,7 +121,7 @@ def _store(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     elif name == BASE.name:
         folder = warehouse.new_folder(BASE)
         rows.write.parquet(folder.path)
-        warehouse.ledger().start_from(folder.path)
+        warehouse.ledger().start_from(folder.path, warehouse.staging())
     elif name == CHANGES.name:
         warehouse.ledger().add_whole_changes(rows)
     elif name == tables.BAD_LINES.name:

@@ -142,11 +142,12 @@ class Ledger:
         needed = math.ceil(rows / (PERIODS_PER_SIGHTING * setting(tables[0], TASK_ROWS)))
         self._store.set_note(_BUCKETS, max(self.buckets, needed))
 
-    def start_from(self, path: str) -> None:
+    def start_from(self, path: str, *backlog: DataFrame) -> None:
         """Take a Parquet table of whole versions as the history, indexing the current ones.
 
-        Null or repeated keys are refused.
+        Null or repeated keys are refused. The buckets leave room for a ``backlog`` of sightings.
         """
+        self.size_for(self._spark.read.schema(BASE.schema).parquet(path), *backlog)
         self._store.set_note(_BUCKETS, self.buckets)
         self._store.link(BASE, {"base": path})
         base = self._store.read(BASE)

@@ -81,10 +81,13 @@ class Warehouse(Store):
         self, staging: str | None = None, history: str | None = None, tracker: str | None = None
     ) -> Self:
         """Start from existing Parquet tables. They are checked, but neither copied nor changed."""
-        given = {ADOPTED_STAGING: staging, BASE: history, TRACKER: tracker}
+        given = {ADOPTED_STAGING: staging, TRACKER: tracker}
         with self.transaction() as warehouse:
             jobs = (partial(warehouse._adopt, table, path) for table, path in given.items() if path)
             side_by_side(self.spark, *jobs)
+            # The history comes last, because its buckets are sized for the staged rows too.
+            if history:
+                warehouse._adopt(BASE, history)
         return self
 
     def adopt_snapshots(self, folder: str) -> Self:
@@ -208,7 +211,7 @@ class Warehouse(Store):
             raise ValueError(f"{self.root} already has a table {table.name}")
         schemas.check_columns(path, self.spark.read.parquet(path).schema, table.schema)
         if table is BASE:
-            self.ledger().start_from(Folder(self.spark, path).path)
+            self.ledger().start_from(Folder(self.spark, path).path, self.staging())
         else:
             self.link(table, {"adopted": Folder(self.spark, path).path})
 

@@ -14,6 +14,7 @@ from flatledger.plans import merging
 from flatledger.plans.backup import back_up, restore
 from flatledger.queries import all_queries
 from flatledger.session import ARROW_BATCH_BYTES
+from flatledger.sources.days import SourceDay
 from flatledger.sources.tables import INPUT_SCHEMAS
 from flatledger.sources.warehouse import Warehouse
 from tests.brute_force import merge_day_by_day
@@ -226,3 +227,13 @@ def test_snapshots_are_deduplicated_in_small_tasks(spark, tmp_path, small_tasks,
     written = QUERIES["snapshot_write"](spark, data_folder(tmp_path, staged_offers=rows * 2))
     assert_same_rows(written.drop("file_name"), rows)
     assert tasks[0] >= 15
+
+
+def test_an_adopted_history_has_buckets_for_its_backlog(warehouse, tmp_path, ranked, two_cores):
+    adopted = merge_day_by_day([], [sighting("A1", "10-01", 2100), sighting("gone", "10-01", 5)])
+    history = write_parquet(tmp_path / "history.parquet", adopted, schemas.HISTORY)
+    with warehouse.adopt(staging_file(tmp_path), history).transaction() as view:
+        view.log_staged(SourceDay("demo", day(ds)) for ds in DAYS)
+    merging.merge_pending(warehouse)
+    assert ranked == [10] and warehouse.ledger().buckets == 4
+    assert_history_of(warehouse, SIGHTINGS, adopted)
