@@ -157,6 +157,7 @@ def _merge_in_order(warehouse: Warehouse, days: Sequence[SourceDay]) -> Merged:
     if not days:
         return {}
     sightings = warehouse.staging(days)
+    warehouse.ledger().size_for(sightings)
     return _store(warehouse, days, sightings, _revision(warehouse, sightings))
 
 

@@ -237,3 +237,12 @@ def test_an_adopted_history_has_buckets_for_its_backlog(warehouse, tmp_path, ran
     merging.merge_pending(warehouse)
     assert ranked == [10] and warehouse.ledger().buckets == 4
     assert_history_of(warehouse, SIGHTINGS, adopted)
+
+
+def test_only_the_first_announced_days_size_the_buckets(warehouse, tmp_path, settings, two_cores):
+    settings({TASK_ROWS: 5})
+    warehouse.adopt(staging=staging_file(tmp_path))
+    for days in (DAYS[:6], DAYS[6:]):
+        merging.merge_in_any_order(warehouse, [SourceDay("demo", day(ds)) for ds in days])
+        assert warehouse.ledger().buckets == 4
+    assert_history_of(warehouse, SIGHTINGS)
