@@ -128,7 +128,9 @@ def revise(
 ) -> Revision:
     """What merging the days of ``sightings`` does, given their offers' current ``periods``."""
     runs = _with_new_keys(_price_runs(periods, sightings, buckets), sightings, F.lit(last_key))
-    return Revision(_daily_changes(runs), _newcomers(periods, sightings, buckets))
+    # Runs go back to their buckets before they become a row a day.
+    changes = _daily_changes(in_buckets(runs, buckets))
+    return Revision(changes, _newcomers(periods, sightings, buckets))
 
 
 def overtaken_offers(history: DataFrame, sightings: DataFrame) -> DataFrame:

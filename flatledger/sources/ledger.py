@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas
 from flatledger.operators.history import Change, Revision, as_periods, with_periods
+from flatledger.operators.key_filter import probably_listed
 from flatledger.operators.skew import TASK_ROWS, first_rows, hot_groups, setting
 from flatledger.operators.versions import current_versions, is_open
 from flatledger.schemas import OFFER_ID, conform
@@ -247,6 +248,9 @@ class Ledger:
         """Periods with the attributes of the loose, and of the bucketed, adopted versions."""
         names, fixed = self._store.parts(BASE).keys(), ["sk_offer AS held", *schemas.FIXED.names]
         loose = self._store.read(BASE, names - {_IN_BUCKETS})
+        if names - {_IN_BUCKETS} and self._store.parts(CHANGES):
+            # Few adopted versions are repriced, and the others need not be shuffled.
+            loose = probably_listed(loose, periods.selectExpr("base_key AS sk_offer"), ["sk_offer"])
         yield periods.join(loose.selectExpr(*fixed), F.expr("base_key = held"))
         if _IN_BUCKETS in names:
             bucketed = self._bucketed(BASE, [_IN_BUCKETS]).selectExpr(OFFER_ID, *fixed)

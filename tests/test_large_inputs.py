@@ -246,3 +246,15 @@ def test_only_the_first_announced_days_size_the_buckets(warehouse, tmp_path, set
         merging.merge_in_any_order(warehouse, [SourceDay("demo", day(ds)) for ds in days])
         assert warehouse.ledger().buckets == 4
     assert_history_of(warehouse, SIGHTINGS)
+
+
+def test_the_feed_shuffles_only_repriced_adopted_versions(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    first = [sighting(f"A{offer}", "10-01", 5, offer_title=f"T{offer}") for offer in range(300)]
+    adopted = merge_day_by_day([], first)
+    warehouse.adopt(history=write_parquet(tmp_path / "history.parquet", adopted, schemas.HISTORY))
+    stage(warehouse, [sighting("A7", "11-01", 4)])
+    merging.merge_pending(warehouse)
+    with task_figures(spark) as figures:
+        feed = values(warehouse.ledger().changes(), "change", "offer_title")
+    assert feed == [("close", None), ("open", "T7")] and figures["shuffled"] < 20
