@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from flatledger.functions.offers import days_on_market
 from flatledger.functions.series import split_runs
 from flatledger.operators.sightings import daily_winners, first_sightings, with_id
-from flatledger.operators.skew import join_lookup
+from flatledger.operators.skew import TASK_ROWS, join_lookup, setting, spread_by_key
 from flatledger.operators.versions import current_versions
 from flatledger.schemas import (
     HISTORY,
@@ -243,12 +243,27 @@ def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _bids(sightings: DataFrame, buckets: int | None) -> DataFrame:
+    """Offers' prices by day and source: the lowest of each, and maybe others.
+
+    Most offers have one row a day, so a hash table of lowest prices is as large as its input. In a
+    large table only hot offers go through one.
+    """
+
+    def lowest(bids: DataFrame) -> DataFrame:
+        return bids.groupBy(OFFER_ID, "ds", "source").agg(F.min("price").alias("price"))
+
+    bids, total = with_id(sightings).select(OFFER_ID, "ds", "source", "price"), sightings.count()
+    if total <= setting(bids, TASK_ROWS):
+        return in_buckets(lowest(bids), buckets)
+    return spread_by_key(bids, OFFER_ID, lowest, total, buckets)
+
+
 def _winning_days(sightings: DataFrame, buckets: int | None) -> DataFrame:
     """Per offer, ``series``: its days in order, each with the price and source that count."""
-    bids = with_id(sightings).groupBy(OFFER_ID, "ds", "source").agg(F.min("price").alias("price"))
     in_order = "sort_array(collect_list(struct(ds, price IS NULL AS is_unpriced, price, source)))"
     first_of_day = "filter(bids, (bid, at) -> at = 0 OR bids[at - 1].ds != bid.ds)"
-    offers = in_buckets(bids, buckets).groupBy(OFFER_ID).agg(F.expr(f"{in_order} AS bids"))
+    offers = _bids(sightings, buckets).groupBy(OFFER_ID).agg(F.expr(f"{in_order} AS bids"))
     return offers.selectExpr(OFFER_ID, f"{first_of_day} AS series")
 
 

@@ -85,6 +85,21 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], above: int | None = None) -
     return HotGroups(materialize_narrow(hot_group_sizes(rows, keys, above)), keys)
 
 
+def spread_by_key(
+    rows: DataFrame,
+    key: str,
+    shrink: Callable[[DataFrame], DataFrame],
+    total: int,
+    tasks: int | None = None,
+) -> DataFrame:
+    """About ``total`` rows partitioned by ``key``, into ``tasks`` or by ``TASK_ROWS`` to a task.
+
+    Only the rows of hot values are held before the shuffle: ``shrink`` reduces them to a few.
+    """
+    usual, hot = _set_apart(rows, key, _hot_values(rows, key, total))
+    return usual.unionByName(shrink(hot)).repartition(tasks or _task_count(rows, total), key)
+
+
 def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
     """``distinct`` for wide rows, in tasks that hold about ``TASK_ROWS`` each.
 
@@ -199,6 +214,23 @@ def with_running_total(
     )
 
 
+def _task_count(rows: DataFrame, total: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(total / setting(rows, TASK_ROWS)), cores)
+
+
+def _hot_values(rows: DataFrame, key: str, total: int) -> DataFrame:
+    """The hot values of ``key`` as ``_hot``, with ``_group_rows``; few enough to broadcast."""
+    above = max(setting(rows, HOT_GROUP_ROWS), total // MAX_BROADCAST_GROUPS)
+    return F.broadcast(hot_group_sizes(rows, [key], above).withColumnRenamed(key, "_hot"))
+
+
+def _set_apart(rows: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is not among some ``_hot_values``, and those whose key is."""
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 def _group(keys: Sequence[str]) -> Column:
     """The keys as one value that can be joined on, whatever their names and even if null."""
     return F.struct(*(F.col(key).alias(f"_{at}") for at, key in enumerate(keys)))

@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 
 from flatledger import schemas
-from flatledger.operators import pages, sightings
+from flatledger.operators import history, pages, sightings
 from flatledger.operators.skew import HOT_GROUP_ROWS, TASK_ROWS, first_rows
 from flatledger.plans import merging
 from flatledger.plans.backup import back_up, restore
@@ -258,3 +258,40 @@ def test_the_feed_shuffles_only_repriced_adopted_versions(spark, warehouse, tmp_
     with task_figures(spark) as figures:
         feed = values(warehouse.ledger().changes(), "change", "offer_title")
     assert feed == [("close", None), ("open", "T7")] and figures["shuffled"] < 20
+
+
+def test_the_report_gathers_prices_in_more_tasks_as_staging_grows(
+    spark, tmp_path, small_tasks, two_cores, monkeypatch
+):
+    winning_days, tasks = history._winning_days, []
+
+    def counting(rows, buckets):
+        series = winning_days(rows, buckets)
+        tasks.append(series.rdd.getNumPartitions())
+        return series
+
+    monkeypatch.setattr(history, "_winning_days", counting)
+    for offers in (10, 30):
+        rows = [sighting(f"A{offer}", ds, 2000) for offer in range(offers) for ds in DAYS]
+        folder = data_folder(tmp_path / str(offers), staged_offers=rows)
+        report = QUERIES["staging_to_report"](spark, folder)
+        assert values(report, "no_offers", "avg_price") == [(offers, 2000)]
+    assert tasks == [10, 30]
+
+
+@pytest.mark.parametrize("buckets", [None, 3])
+def test_spreading_prices_changes_no_series(spark, tmp_path, settings, buckets):
+    rivals = [
+        sighting(offer, ds, price, source)
+        for offer in ("A1", "promoted", None)
+        for ds, price in (("11-01", None), ("11-01", 7), ("11-01", 5), ("11-21", None))
+        for source in ("demo", "other")
+    ]
+    promoted = [sighting("promoted", "11-02", price) for price in range(1, 1001)]
+    undated = [sighting("A2", "11-01", 5) | {"ds": None}]
+    rows = spark.read.parquet(staging_file(tmp_path, SIGHTINGS + (rivals + undated) * 2 + promoted))
+    expected = history._winning_days(rows, buckets).collect()
+    settings({TASK_ROWS: 20, HOT_GROUP_ROWS: 50})
+    with task_figures(spark) as figures:
+        assert sorted(history._winning_days(rows, buckets).collect()) == sorted(expected)
+    assert figures["shuffled"] < 300
