@@ -18,12 +18,14 @@ _KEYS_PER_BLOCK = 32
 _WORDS = range(8)
 
 
-def probably_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def probably_listed(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], count: int | None = None
+) -> DataFrame:
     """All rows whose ``keys`` are in ``listed``, and a few more; they are not shuffled.
 
-    ``listed`` is read twice, so it should be stored or cheap to compute.
+    Unless its ``count`` is given, ``listed`` is read twice and should be stored or cheap.
     """
-    blocks = min(max(math.ceil(listed.count() / _KEYS_PER_BLOCK), 1), MAX_BLOCKS)
+    blocks = min(max(math.ceil((count or listed.count()) / _KEYS_PER_BLOCK), 1), MAX_BLOCKS)
     texts = ", ".join(f"string({key})" for key in keys)
     hashes = f"pmod(xxhash64({texts}), {blocks}) AS _block", f"xxhash64(1, {texts}) AS _hash"
     bits = [f"shiftleft(1L, int(shiftright(_hash, {6 * word}) & 63))" for word in _WORDS]

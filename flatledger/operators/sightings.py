@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger.operators.key_filter import probably_listed
-from flatledger.operators.skew import TASK_ROWS, distinct_rows, first_rows, setting
+from flatledger.operators.skew import TASK_ROWS, distinct_rows, first_rows, setting, spread_by_key
 from flatledger.schemas import OFFER_ID, STAGING, TEXT
 
+# With fewer rows to an offer than this, keeping one day of each leaves too much of a split.
+_ROWS_WORTH_THINNING = 8
+
 
 def precedence() -> list[Column]:
     """The order in which an offer's rows of one day compete: lowest price, then column order."""
@@ -48,12 +51,12 @@ def daily_winners(sightings: DataFrame) -> DataFrame:
 
 def first_sightings(sightings: DataFrame) -> DataFrame:
     """The row that counts on each offer's first day."""
-    return first_rows(_contenders(sightings, F.min), [OFFER_ID], ["ds", *precedence()])
+    return _winners(sightings, F.min, F.asc("ds"))
 
 
 def last_sightings(sightings: DataFrame) -> DataFrame:
     """The row that counts on each offer's last day."""
-    return first_rows(_contenders(sightings, F.max), [OFFER_ID], [F.desc("ds"), *precedence()])
+    return _winners(sightings, F.max, F.desc("ds"))
 
 
 def dedup_by_key(sightings: DataFrame) -> DataFrame:
@@ -78,14 +81,24 @@ def price_series(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _contenders(sightings: DataFrame, choose_day: Callable[[str], Column]) -> DataFrame:
-    """The rows of each offer's chosen day, those without a day, and maybe others.
+def _winners(
+    sightings: DataFrame, choose_day: Callable[[str], Column], day_order: Column
+) -> DataFrame:
+    """The row that counts on each offer's chosen day, which comes first in ``day_order``.
 
     Ranking sorts every row of a split, and a split of staging unpacks to millions of wide rows.
-    So a large table is first thinned, without a shuffle, by a pass over ids and days alone.
+    So a large table is first thinned, without a shuffle, by a pass over ids and days alone. If its
+    offers are too short-lived for that to help, it is spread over small tasks instead.
     """
-    rows = with_id(sightings)
-    if sightings.count() <= setting(rows, TASK_ROWS):
-        return rows
+
+    def rank(contenders: DataFrame) -> DataFrame:
+        return first_rows(contenders, [OFFER_ID], [day_order, *precedence()])
+
+    rows, total = with_id(sightings), sightings.count()
+    if total <= setting(rows, TASK_ROWS):
+        return rank(rows)
     days = rows.groupBy(OFFER_ID, F.isnull("ds")).agg(choose_day("ds").alias("ds"))
-    return probably_listed(rows, days, [OFFER_ID, "ds"])
+    offers = days.count()
+    if total < offers * _ROWS_WORTH_THINNING:
+        return rank(spread_by_key(rows, OFFER_ID, rank, total))
+    return rank(probably_listed(rows, days, [OFFER_ID, "ds"], offers))

@@ -295,3 +295,30 @@ def test_spreading_prices_changes_no_series(spark, tmp_path, settings, buckets):
     with task_figures(spark) as figures:
         assert sorted(history._winning_days(rows, buckets).collect()) == sorted(expected)
     assert figures["shuffled"] < 300
+
+
+def test_short_lived_offers_are_keyed_in_small_tasks(spark, tmp_path, settings, monkeypatch):
+    rows = [sighting(f"A{offer}", "11-01", 5) for offer in range(300)]
+    promoted = [sighting("promoted", "11-01", price) for price in range(1, 301)]
+    folder, largest = data_folder(tmp_path, staged_offers=rows + promoted), []
+    expected = QUERIES["surrogate_keys"](spark, folder)
+
+    def counting(contenders, keys, order):
+        largest.append(max(contenders.rdd.glom().map(len).collect()))
+        return first_rows(contenders, keys, order)
+
+    monkeypatch.setattr(sightings, "first_rows", counting)
+    settings({TASK_ROWS: 60, HOT_GROUP_ROWS: 50})
+    assert_same_rows(QUERIES["surrogate_keys"](spark, folder), expected)
+    assert largest[-1] <= 60
+
+
+@pytest.mark.parametrize("pick", [sightings.first_sightings, sightings.last_sightings])
+def test_spreading_short_lived_offers_changes_no_winner(spark, settings, pick):
+    brief = [sighting(f"A{offer}", ds, 5) for offer in range(100) for ds in DAYS[:2]]
+    promoted = [sighting("promoted", ds, price) for ds in DAYS for price in (7, None, 5)]
+    odd = [sighting(None, "11-01", 5), sighting("A2", "11-01", 4) | {"ds": None}]
+    rows = frame(spark, brief + (promoted + odd) * 2, schemas.STAGING)
+    expected = pick(rows)
+    settings({TASK_ROWS: 40, HOT_GROUP_ROWS: 50})
+    assert_same_rows(pick(rows), expected)
