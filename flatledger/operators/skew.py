@@ -103,18 +103,20 @@ def spread_by_key(
 def distinct_rows(rows: DataFrame, key: str) -> DataFrame:
     """``distinct`` for wide rows, in tasks that hold about ``TASK_ROWS`` each.
 
-    A plain one first gathers a whole split in a hash table. That pays only for the hot values of
-    ``key``, whose repeats must not all meet in one task. Other rows are spread first.
+    A plain one first gathers a whole split in a hash table. That pays only for a row with so many
+    copies that they must not all meet in one task. Other rows are spread first: by ``key``, and
+    within its hot values by a digest of the whole row.
     """
-    total, task_rows = rows.count(), setting(rows, TASK_ROWS)
-    if total <= task_rows:
+    total = rows.count()
+    if total <= setting(rows, TASK_ROWS):
         return rows.distinct()
-    tasks = max(math.ceil(total / task_rows), rows.sparkSession.sparkContext.defaultParallelism)
-    above = max(setting(rows, HOT_GROUP_ROWS), total // MAX_BROADCAST_GROUPS)
-    hot = F.broadcast(hot_group_sizes(rows, [key], above).select(F.col(key).alias("_hot")))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-    spread = rows.join(hot, is_hot, "left_anti").repartition(tasks, key)
-    return spread.distinct().union(rows.join(hot, is_hot, "left_semi").distinct())
+    digest = F.when(F.isnotnull("_group_rows"), F.xxhash64(*rows.columns)).alias("_digest")
+    marked = rows.join(_hot_values(rows, key, total), F.col(key).eqNullSafe(F.col("_hot")), "left")
+    marked = marked.select(*rows.columns, digest)
+    common = _hot_values(marked.where("_digest IS NOT NULL"), "_digest", total)
+    usual, copies = _set_apart(marked, "_digest", common)
+    spread = usual.union(copies.distinct()).repartition(_task_count(rows, total), key, "_digest")
+    return spread.distinct().drop("_digest")
 
 
 def join_salted(

@@ -322,3 +322,21 @@ def test_spreading_short_lived_offers_changes_no_winner(spark, settings, pick):
     expected = pick(rows)
     settings({TASK_ROWS: 40, HOT_GROUP_ROWS: 50})
     assert_same_rows(pick(rows), expected)
+
+
+@pytest.mark.parametrize("offer", ["promoted", None])
+def test_differing_rows_of_one_id_are_deduplicated_in_small_tasks(
+    spark, tmp_path, settings, monkeypatch, offer
+):
+    settings({TASK_ROWS: 60, HOT_GROUP_ROWS: 50})
+    rows, sizes = [sighting(offer, "11-01", price) for price in range(1, 301)], []
+    save = Warehouse.save_snapshots
+
+    def counting(warehouse, offers, trial):
+        sizes.extend(offers.rdd.glom().map(len).collect())
+        return save(warehouse, offers, trial)
+
+    monkeypatch.setattr(Warehouse, "save_snapshots", counting)
+    folder = data_folder(tmp_path, staged_offers=rows * 2 + rows[:1] * 100)
+    assert_same_rows(QUERIES["snapshot_write"](spark, folder).drop("file_name"), rows)
+    assert max(sizes) <= 60
